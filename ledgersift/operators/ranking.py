@@ -16,6 +16,7 @@ from ledgersift.functions.features import LABEL, is_anomalous, is_labelled, is_n
 from ledgersift.functions.numeric import min_max_scale
 from ledgersift.operators.joins import attach, null_safe_join
 from ledgersift.operators.metrics import confusion_counts, precision_recall_f1
+from ledgersift.operators.ordering import number_rows
 from ledgersift.operators.quantiles import SKETCH_ACCURACY
 from ledgersift.workspace import materialize
 
@@ -103,7 +104,10 @@ def roc_curve(swept: DataFrame, keys: Sequence[str]) -> DataFrame:
     repeats_step = (F.col("_next.hits") == F.col("_hits")) & (F.col("_next.alarms") == F.col("_alarms"))
     corners = swept.where((F.col("point_no") == 1) | F.col("_next").isNull() | ~repeats_step)
     rates = {"fpr": (0.0, F.try_divide("fp", "n_normals")), "tpr": (0.0, F.try_divide("tp", "n_anomalies"))}
-    return _curve(corners, keys, rates)
+    numbered = number_rows(corners, *keys, "point_no")
+    starts = numbered.where(F.col("point_no") == 1).select(*keys, F.col("row_index").alias("_start"))
+    renumbered = attach(numbered, starts, keys).withColumn("point_no", F.col("row_index") - F.col("_start") + 1)
+    return _curve(renumbered, keys, rates)
 
 
 def pr_curve(swept: DataFrame, keys: Sequence[str]) -> DataFrame:
