@@ -1,4 +1,4 @@
-"""Lay the figures of one row out as the lines of a report."""
+"""Generators: expressions that decide which rows a row turns into."""
 
 from __future__ import annotations
 
@@ -15,3 +15,8 @@ def as_lines(lines: Iterable[Mapping[str, Any]]) -> Column:
     Applied to a global aggregate it gives a report with a fixed set of lines, even when the input is empty.
     """
     return F.inline(F.array(*(F.struct(*(F.lit(cell).alias(name) for name, cell in line.items())) for line in lines)))
+
+
+def computed_once(value: Column) -> Column:
+    """A generator of the single ``value``. The optimizer cannot copy it into later expressions or filters."""
+    return F.explode(F.array(value))

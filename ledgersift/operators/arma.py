@@ -19,11 +19,14 @@ _LARGEST_PARTIAL = 1 - 1e-7
 _DIFFERENCE_STEP = 2e-4
 _LONGEST_STEP = 1.0
 
+# Mere noise hardly ever has a frequency with this many times the average power.
+_CYCLE_PROMINENCE = 15
+
 
 def fit_orders(values: np.ndarray, d: int, orders: list[tuple[int, int]], horizon: int) -> list[dict]:
     """Fit ARIMA(p, d, q) for each of the ascending ``orders``, with a mean only if ``d`` is 0, and forecast with it.
 
-    Each search starts from the best model so far that is nested in it, so a larger order never fits worse.
+    Each search starts no lower than the best model so far that is nested in it, so a larger order never fits worse.
     """
     changes = np.diff(values, d)
     centre = changes.mean() if d == 0 else 0.0
@@ -36,7 +39,9 @@ def fit_orders(values: np.ndarray, d: int, orders: list[tuple[int, int]], horizo
             return _solve(standard, _stable(points[:, :p]), -_stable(points[:, p:]), with_mean=d == 0)
 
         _, ar, ma = max((fit for fit in reached if len(fit[1]) <= p and len(fit[2]) <= q), key=lambda fit: fit[0])
-        point, converged = _maximise(lambda points: solve(points)["loglik"], np.r_[_padded(ar, p), _padded(ma, q)])
+        guesses = [(ar, ma), *(_cycle_guesses(standard) if min(p, q) >= 2 else [])]
+        starts = np.array([np.r_[_padded(ar, p), _padded(ma, q)] for ar, ma in guesses])
+        point, converged = _maximise(lambda points: solve(points)["loglik"], starts)
         best = {name: batch[0] for name, batch in solve(point[None]).items()}
         reached.append((best["loglik"], point[:p], point[p:]))
 
@@ -74,6 +79,18 @@ def _stable(points: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _cycle_guesses(values: np.ndarray) -> list[list[np.ndarray]]:
+    """Points whose roots nearly cancel at the strongest frequency. A faint daily cycle is not found from elsewhere."""
+    power = np.abs(np.fft.rfft(values, 8 * len(values))) ** 2
+    if power.max() < _CYCLE_PROMINENCE * power.mean():
+        return []
+    angle = np.pi * power.argmax() / (len(power) - 1)
+    return [
+        [np.arctanh([2 * radius * np.cos(angle) / (1 + radius**2), -(radius**2)]) for radius in radii]
+        for radii in ((0.99, 0.9), (0.999, 0.97), (0.9999, 0.99))
+    ]
+
+
 def _multiply(signals: np.ndarray, coefficients: np.ndarray, stride: int = 1) -> np.ndarray:
     """Apply the lag polynomial ``1 + c1 B^stride + c2 B^(2 stride) + ...`` along the last axis."""
     result = signals.copy()
@@ -102,13 +119,16 @@ def _companion(coefficients: np.ndarray) -> np.ndarray:
 def _solve(values: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) -> dict:
     """For each row of coefficients: the best mean and variance, the log-likelihood, and the smoothed residuals."""
     batch, n, order = len(ar), len(values), max(ar.shape[1], ma.shape[1], 1)
-    signals = np.zeros((batch, 2, n))
-    signals[:, :1], signals[:, 1, 0] = _multiply(np.broadcast_to(values, (batch, 1, n)), -ar), 1.0
-    signals = _divide(signals, ma)
-    start_effects = np.zeros((batch, order, n))
+
+    # Undo the moving average on the series, a constant 1 and a single pulse; many rows share their coefficients.
+    distinct = {}
+    place = [distinct.setdefault(tuple(row), len(distinct)) for row in ma.tolist()]
+    undone = _divide(np.tile([values, np.arange(n) == 0], (len(distinct), 1, 1)), np.array(list(distinct)))
+    start_effects = np.zeros((len(distinct), order, n))
     for lag in range(order):
-        start_effects[:, lag, lag:] = signals[:, 1, : n - lag]
-    signals[:, 1:] = _multiply(np.cumsum(signals[:, 1:], axis=2), -ar)
+        start_effects[:, lag, lag:] = undone[:, 1, : n - lag]
+    undone[:, 1] = np.cumsum(undone[:, 1], axis=1)
+    signals, start_effects = _multiply(undone[place], -ar), start_effects[place]
 
     # Under stationarity the start's covariance is left unchanged by one step of the process.
     ar, ma = _padded(ar, order), _padded(ma, order)
@@ -134,8 +154,8 @@ def _solve(values: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool)
     }
 
 
-def _maximise(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Climb to a local maximum with damped Newton steps; also say whether the climb came to rest."""
+def _maximise(objective: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Climb from the best start to a local maximum by damped Newton steps; also say whether the climb came to rest."""
 
     def heights(points: np.ndarray) -> np.ndarray:
         try:
@@ -145,7 +165,7 @@ def _maximise(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray)
             return np.full(len(points), -np.inf)
         return np.where(np.isfinite(found), found, -np.inf)
 
-    size = len(point)
+    point, size = starts[heights(starts).argmax()], starts.shape[1]
     if size == 0:
         return point, True
     pairs, axes = list(itertools.combinations(range(size), 2)), np.eye(size)
@@ -167,6 +187,10 @@ def _maximise(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray)
         steps /= np.maximum(1, np.abs(steps).max(axis=1, keepdims=True) / _LONGEST_STEP)
         steps = np.vstack([steps, np.outer([1.8, 0.4, 0.1], steps[0]), np.outer([0.1, -0.1], directions[:, -1])])
         tried = heights(point + steps)
+        if tried.max() - here < LOGLIK_TOLERANCE:
+            # Next to the unit circle the mapping is so flat that only a long step shows whether the ground rises.
+            steps = np.vstack([length * -np.sign(point) * axes for length in (0.5, 1.5, 3.0)])
+            tried = heights(point + steps)
         if tried.max() - here < LOGLIK_TOLERANCE:
             return point, bool(np.isfinite(tried.max()))
         point = point + steps[tried.argmax()]

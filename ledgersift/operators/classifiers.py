@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.draws import DEFAULT_SEED
 from ledgersift.functions.features import FEATURES, LABEL, is_anomalous
 from ledgersift.operators.quantiles import quantile_edges
-from ledgersift.operators.ranking import ranking_quality, score_points
+from ledgersift.operators.ranking import condense, ranking_quality, score_points
 from ledgersift.operators.sampling import class_sizes
 from ledgersift.workspace import materialize, small_table, spread
 
@@ -154,8 +154,8 @@ def learning_curve(boosting: TreeClassifier, rows: DataFrame, keys: Sequence[str
         *keys, LABEL, "count", F.posexplode(running_scores(vector_to_array("_leaves"))).alias("_tree", "score")
     )
     group = [*keys, "round_no"]
-    points = score_points(staged.withColumn("round_no", F.col("_tree") + 1), group, weight=F.col("count"))
-    return ranking_quality(points, group)
+    cases = condense(staged.withColumn("round_no", F.col("_tree") + 1), group)
+    return ranking_quality(score_points(cases, group, weight=F.col("count")), group)
 
 
 def _both_class_sizes(training: DataFrame) -> tuple[int, int]:

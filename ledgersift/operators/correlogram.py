@@ -4,63 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import normal_quantile
-from ledgersift.operators.joins import null_safe_join
-from ledgersift.operators.series import by_hour, whole_series
+from ledgersift.functions.tabular import computed_once
+from ledgersift.operators.series import pack
 
 MAX_LAG = 48
 
 
 def acf(series: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG, alpha: float = 0.05) -> DataFrame:
-    """Rows ``(keys..., lag_hours, acf, band)``, where ``band`` is the half-width of Bartlett's band around zero.
-
-    Both figures are null for a constant series.
-    """
-    lag, value = F.col("lag_hours"), F.col("acf")
-    shorter_lags = Window.partitionBy(*keys).orderBy(lag).rowsBetween(Window.unboundedPreceding, -1)
-    squares = F.coalesce(F.sum(F.when(lag > 0, value * value)).over(shorter_lags), F.lit(0.0))
-    return (
-        _autocorrelations(series, keys, max_lag)
-        .select(*keys, "_n", F.posexplode("_acf").alias("lag_hours", "acf"))
-        .where(lag < F.col("_n"))
-        .select(*keys, lag, value, _band(value, (1 + 2 * squares) / F.col("_n"), alpha))
-    )
+    """Rows ``(keys..., lag_hours, acf, band)`` of the ``correlogram``."""
+    return correlogram(series, keys, max_lag, alpha).select(*keys, "lag_hours", "acf", F.col("acf_band").alias("band"))
 
 
 def pacf(series: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG, alpha: float = 0.05) -> DataFrame:
-    """Rows ``(keys..., lag_hours, pacf, band)`` by the Yule-Walker equations, up to half the series' length.
+    """Rows ``(keys..., lag_hours, pacf, band)`` of the ``correlogram``, up to half the series' length."""
+    estimable = correlogram(series, keys, max_lag, alpha).where(2 * F.col("lag_hours") <= F.col("n_hours"))
+    return estimable.select(*keys, "lag_hours", "pacf", F.col("pacf_band").alias("band"))
 
-    Both figures are null for a constant series.
+
+def correlogram(series: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG, alpha: float = 0.05) -> DataFrame:
+    """Rows ``(keys..., n_hours, lag_hours, acf, acf_band, pacf, pacf_band)`` for the lags that fit in each series.
+
+    The bands are half-widths around zero, Bartlett's for ``acf``. ``pacf`` solves the Yule-Walker equations and is
+    null beyond half the series' length. All four figures are null for a constant series.
     """
-    last_lag = F.least(F.lit(max_lag), F.floor(F.col("_n") / 2)).cast("int")
+    n, lag, correlations = F.col("n_hours"), F.col("lag_hours"), F.col("_correlations")
+    partials = _durbin_levinson(correlations, F.least(F.lit(max_lag), F.floor(n / 2)).cast("int"))
+    shorter_lags = F.slice(correlations, 2, F.greatest(lag - 1, F.lit(0)))
     return (
         _autocorrelations(series, keys, max_lag)
-        .select(*keys, "_n", F.posexplode(_durbin_levinson(F.col("_acf"), last_lag)).alias("lag_hours", "pacf"))
-        .select(*keys, "lag_hours", "pacf", _band(F.col("pacf"), 1 / F.col("_n"), alpha))
+        .withColumn("_partials", partials)
+        .select("*", F.posexplode(correlations).alias("lag_hours", "acf"))
+        .withColumn("acf_band", _band(F.col("acf"), (1 + 2 * _dot(shorter_lags, shorter_lags)) / n, alpha))
+        .withColumn("pacf", F.get("_partials", lag))
+        .withColumn("pacf_band", _band(F.col("pacf"), 1 / n, alpha))
+        .drop("_correlations", "_partials")
     )
 
 
-def correlogram(series: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG) -> DataFrame:
-    """``acf`` and ``pacf`` side by side, with the bands as ``acf_band`` and ``pacf_band``."""
-    plain = acf(series, keys, max_lag).withColumnRenamed("band", "acf_band")
-    partial = pacf(series, keys, max_lag).withColumnRenamed("band", "pacf_band")
-    return null_safe_join(plain, partial, [*keys, "lag_hours"], "left")
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
 def _autocorrelations(series: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
-    """One row per series with its length ``_n`` and the array ``_acf`` from lag 0."""
-    lags = range(max_lag + 1)
-    centred = series.withColumn("_y", F.col("volume") - F.avg("volume").over(whole_series(keys)))
-    products = ((F.col("_y") * F.lag("_y", lag, 0.0).over(by_hour(keys))).alias(f"_lag{lag}") for lag in lags)
+    """One row per series with its ``n_hours`` and the array ``_correlations`` from lag 0.
+
+    Each hour looks its predecessors up in the packed series, which compiles to a tight loop; a window would run one
+    interpreted frame per lag.
+    """
+    n, mean, sums = F.col("n_hours"), F.col("_mean"), F.col("_sums")
+    earlier = (F.get("volumes", F.col("_hour") - lag) for lag in range(max_lag + 1))
+    correlations = F.transform(F.slice(sums, 1, n), lambda total: F.try_divide(total, sums[0]))
     return (
-        centred.select(*keys, *products)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_n"), F.array(*(F.sum(f"_lag{lag}") for lag in lags)).alias("_sums"))
-        .where(F.col("_n") > 0)
-        .select(*keys, "_n", F.transform("_sums", lambda total: F.try_divide(total, F.col("_sums")[0])).alias("_acf"))
+        pack(series, keys)
+        .withColumn("n_hours", F.size("volumes"))
+        .withColumn("_mean", F.aggregate("volumes", F.lit(0.0), lambda total, volume: total + volume) / n)
+        .select("*", F.posexplode("volumes").alias("_hour", "_volume"))
+        .groupBy(*keys, n)
+        .agg(F.array(*(F.sum((F.col("_volume") - mean) * (volume - mean)) for volume in earlier)).alias("_sums"))
+        .select(*keys, n, computed_once(correlations).alias("_correlations"))
     )
 
 
@@ -69,12 +74,7 @@ def _durbin_levinson(correlations: Column, last_lag: Column) -> Column:
 
     def add_order(state: Column, correlation: Column) -> Column:
         weights = state["weights"]
-        order = F.size(weights)
-        predicted = F.aggregate(
-            F.transform(weights, lambda weight, index: weight * correlations[order - index]),
-            F.lit(0.0),
-            lambda total, term: total + term,
-        )
+        predicted = _dot(F.reverse(weights), F.slice(correlations, 2, F.size(weights)))
 
         def extended(partial: Column) -> Column:
             adjusted = F.zip_with(weights, F.reverse(weights), lambda weight, mirror: weight - partial * mirror)
@@ -97,4 +97,4 @@ def _durbin_levinson(correlations: Column, last_lag: Column) -> Column:
 
 def _band(value: Column, variance: Column, alpha: float) -> Column:
     half_width = F.when(F.col("lag_hours") == 0, 0.0).otherwise(normal_quantile(alpha) * F.sqrt(variance))
-    return F.when(value.isNotNull(), half_width).alias("band")
+    return F.when(value.isNotNull(), half_width)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach_stored
 from ledgersift.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def histogram(rows: DataFrame, value: str, keys: Sequence[str], bins: Column | i
     )
     low, span, n_bins = F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
     bin_no = F.least(F.floor(F.try_divide(n_bins * (F.col("_value") - low), span)), n_bins - 1).cast("int")
-    hits = attach(values, ranges, keys).select(*ranges.columns, bin_no.alias("bin_no"), F.lit(1).alias("n_rows"))
+    hits = attach_stored(values, ranges, keys).select(*ranges.columns, bin_no.alias("bin_no"), F.lit(1).alias("n_rows"))
     every_bin = ranges.select("*", F.explode(F.sequence(F.lit(0), n_bins - 1)).alias("bin_no"), F.lit(0).alias("n_rows"))
     return (
         hits.unionByName(every_bin)

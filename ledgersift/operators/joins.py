@@ -38,10 +38,20 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is computed and measured first. Adaptive execution would learn its size too, but only after it had
     already shuffled ``rows``. Without keys the table is a single row of table-wide statistics.
     """
+    return attach_stored(rows, materialize(table), keys, how) if keys else attach_stats(rows, table)
+
+
+def attach_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
+    """``attach`` a table that is cheap to read again: broadcast within the session's limit, else with salted keys."""
     if not keys:
         return attach_stats(rows, table)
-    table = materialize(table)
-    return attach_measured(rows, table, keys, table.agg(total_bytes(table)).first()[0], how)
+    if table_bytes is None:
+        table_bytes = table.agg(total_bytes(table)).first()[0]
+    if table_bytes <= broadcast_limit(rows.sparkSession):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how)
 
 
 def total_bytes(table: DataFrame) -> Column:
@@ -59,13 +69,6 @@ def _fixed_bytes(data_type: DataType) -> int:
     return 8 + sum(_fixed_bytes(field.dataType) for field in data_type) if isinstance(data_type, StructType) else 8
 
 
-def attach_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int, how: str) -> DataFrame:
-    """``attach`` for a table of known size: broadcast it if the session's limit allows, else salt the hot keys."""
-    if table_bytes <= broadcast_limit(rows.sparkSession):
-        return null_safe_join(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on broadcast tables in bytes; negative if broadcasting is turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

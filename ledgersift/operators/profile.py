@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.features import LABEL, is_anomalous, is_labelled
 from ledgersift.functions.numeric import is_outside
-from ledgersift.functions.tabular import as_lines
 from ledgersift.operators.histograms import histogram
 from ledgersift.operators.joins import attach, attach_stats
 from ledgersift.operators.quantiles import summarize
@@ -115,14 +114,27 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where a column is constant, a case in which Spark's own ``corr`` raises an error.
     """
-
-    def cell(a: str, b: str) -> dict[str, Column]:
-        if a == b:
-            return {"n_pairs": F.count(a), "correlation": F.when(F.min(a) < F.max(a), 1.0)}
-        spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-        return {"n_pairs": F.regr_count(a, b), "correlation": F.try_divide(F.regr_sxy(a, b), spread)}
-
-    # Both orders of a pair share their expressions, so each is aggregated once and the matrix is exactly symmetric.
-    cells = {pair: cell(*pair) for pair in itertools.combinations_with_replacement(sorted(columns), 2)}
-    lines = ({"col_a": a, "col_b": b, **cells[min(a, b), max(a, b)]} for a, b in itertools.product(columns, repeat=2))
-    return rows.select(*(F.col(name).cast("double") for name in columns)).select(as_lines(lines))
+    # A narrow aggregation by pair of columns compiles; a wide one with a buffer for every pair is too large to.
+    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
+    values = F.array(*(F.col(name).cast("double") for name in columns)).alias("_values")
+    a, b = (F.col("_values")[F.lit(list(places))[F.col("_pair")]] for places in zip(*pairs))
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    by_pair = (
+        rows.select(values)
+        .withColumn("_pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
+        .select("_pair", a.alias("a"), b.alias("b"))
+        .dropna()
+        .groupBy("_pair")
+        .agg(F.count("*").alias("n_pairs"), coefficient.alias("correlation"))
+    )
+    places = itertools.product(enumerate(columns), repeat=2)
+    cells = [(col_a, col_b, pairs.index((min(i, j), max(i, j)))) for (i, col_a), (j, col_b) in places]
+    correlation = F.col("correlation")
+    is_perfect = (F.col("col_a") == F.col("col_b")) | (F.abs(correlation) > 1)
+    return (
+        small_table(rows.sparkSession, cells, "col_a string, col_b string, _pair int")
+        .join(by_pair, "_pair", "left")
+        .withColumn("correlation", F.when(is_perfect, F.signum(correlation)).otherwise(correlation))
+        .fillna({"n_pairs": 0})
+        .drop("_pair")
+    )

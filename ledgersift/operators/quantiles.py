@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import attach_measured, total_bytes
+from ledgersift.operators.joins import attach_stored, total_bytes
 from ledgersift.operators.moments import long_values, merged_parts, part
 from ledgersift.workspace import materialize
 
@@ -58,22 +58,22 @@ def order_statistics(
     A rank may depend on the keys and on ``n_values``; one that lies outside the group gives null.
     """
     group = [*keys, "column_name"]
-    values = _with_cell(long_values(rows, columns, keys))
     holds = {name: rank.between(F.col("_before"), F.col("_before") + F.col("_n") - 1) for name, rank in ranks.items()}
     is_wanted = functools.reduce(operator.or_, holds.values())
     is_settled = F.col("_low") == F.col("_high")
 
-    found = cells = materialize(_coarse_cells(values, group).where(is_wanted))
-    while True:
+    found = cells = materialize(_coarse_cells(_values_in_cells(rows, columns, keys), group).where(is_wanted))
+    is_last_scan = False
+    while not is_last_scan:
         unsettled = cells.where(~is_settled).select(*group, "_cell", "n_values", "_before", "_n", "_low", "_high")
-        largest, size = unsettled.agg(F.max("_n"), total_bytes(unsettled)).first()
-        if largest is None:
+        columns, largest, size = unsettled.agg(F.collect_set("column_name"), F.max("_n"), total_bytes(unsettled)).first()
+        if not columns:
             break
-        cells = _split_cells(attach_measured(values, unsettled, [*group, "_cell"], size, "inner"), group).where(is_wanted)
-        if largest <= SORTABLE_VALUES:
-            found = found.unionByName(cells, allowMissingColumns=True)
-            break
-        cells = materialize(cells)
+        members = attach_stored(_values_in_cells(rows, columns, keys), unsettled, [*group, "_cell"], "inner", size)
+        cells = _split_cells(members, group).where(is_wanted)
+        is_last_scan = largest <= SORTABLE_VALUES
+        if not is_last_scan:
+            cells = materialize(cells)
         found = found.unionByName(cells, allowMissingColumns=True)
 
     return found.groupBy(*group).agg(
@@ -88,7 +88,7 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str],
     It takes one scan and, unlike a sketch, gives the same edges however the rows are ordered or partitioned.
     """
     group = [*keys, "column_name"]
-    cells = _coarse_cells(_with_cell(long_values(rows, columns, keys)), group)
+    cells = _coarse_cells(_values_in_cells(rows, columns, keys), group)
     bin_no = F.floor(bins * (F.col("_before") + F.col("_n") / 2) / F.col("n_values"))
     return cells.groupBy(*group, bin_no.alias("_bin")).agg(F.min("_low").alias("edge")).drop("_bin")
 
@@ -105,11 +105,12 @@ def sketch_quantiles(
     )
 
 
-def _with_cell(values: DataFrame) -> DataFrame:
+def _values_in_cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Number cells by order of magnitude. That keeps the values' order and needs no knowledge of their range."""
     value = F.col("_value").cast("double")
     magnitude = F.ceil((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * CELLS_PER_LOG_UNIT)
-    return values.withColumn("_cell", F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0)))
+    cell = F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0))
+    return long_values(rows, columns, keys).withColumn("_cell", cell)
 
 
 def _values_before(*scope: str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgersift.functions.detectors import apply_threshold
 from ledgersift.functions.features import LABEL, is_anomalous, is_labelled, is_normal
 from ledgersift.functions.numeric import min_max_scale
-from ledgersift.operators.joins import attach, null_safe_join
+from ledgersift.functions.tabular import computed_once
+from ledgersift.operators.joins import attach, broadcast_limit, null_safe_join
 from ledgersift.operators.metrics import confusion_counts, precision_recall_f1
 from ledgersift.operators.ordering import number_rows
 from ledgersift.operators.quantiles import SKETCH_ACCURACY
@@ -38,6 +39,20 @@ def score_points(
     )
 
 
+def condense(cases: DataFrame, keys: Sequence[str], score: str = "score", label: str = LABEL) -> DataFrame:
+    """Give one score to all normals between two neighbouring anomalies, which leaves ``ranking_quality`` unchanged.
+
+    At one anomaly in a hundred that leaves a fiftieth of the points to sort. It needs the anomalies' scores on every
+    executor, so the cases are returned as they are if those exceed the broadcast limit.
+    """
+    scores = materialize(cases.where(is_anomalous(label)).select(*keys, score).distinct())
+    n_scores = scores.count()
+    if 8 * n_scores > broadcast_limit(cases.sparkSession):
+        return cases
+    cuts = scores.groupBy(*keys).agg(F.sort_array(F.collect_list(score)).alias("_cuts"))
+    return _ranked_among_cuts(cases, cuts, keys, score, n_scores.bit_length())
+
+
 def sweep(points: DataFrame, keys: Sequence[str], only_hits: bool = False) -> DataFrame:
     """Add the confusion counts of flagging at or above each point, and number the points from the highest down.
 
@@ -152,20 +167,13 @@ def estimate_ranking_quality(
     shares = F.expr(f"array({', '.join(f'{step / n_slices}D' for step in range(1, n_slices))})")
     anomalies = cases.where(is_anomalous(label))
     cuts = anomalies.groupBy(*keys).agg(F.percentile_approx(score, shares, SKETCH_ACCURACY).alias("_cuts"))
-
-    # A binary search, unrolled so that it compiles: _slice becomes the number of cuts at or below the score.
-    sliced = attach(cases, cuts, keys).withColumn("_slice", F.lit(0))
-    for stride in (2**bit for bit in reversed(range(_SLICE_BITS))):
-        passes = F.get("_cuts", F.col("_slice") + (stride - 1)) <= F.col(score)
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passes, stride).otherwise(0))
-    is_at_cut = F.get("_cuts", F.col("_slice") - 1) == F.col(score)
-    ranked = sliced.withColumn("_rank", 2 * F.col("_slice") + F.when(is_at_cut, 0).otherwise(1))
+    ranked = _ranked_among_cuts(cases, cuts, keys, score, _SLICE_BITS)
 
     # In an evenly mixed slice, the average anomaly has half of the slice's other cases below it.
     is_mixed = F.col("threshold") % 2
     tp = F.col("tp") - is_mixed * (F.col("_hits") - 1) / 2
     fp = F.col("fp") - is_mixed * F.col("_alarms") / 2
-    return _areas(sweep(score_points(ranked, keys, "_rank", label), keys, only_hits=True), keys, tp / (tp + fp))
+    return _areas(sweep(score_points(ranked, keys, score, label), keys, only_hits=True), keys, tp / (tp + fp))
 
 
 def model_points(scored: DataFrame, models: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -187,6 +195,20 @@ def compare_models(scored: DataFrame, thresholds: Mapping[str, float], label: st
     )
 
 
+def _ranked_among_cuts(cases: DataFrame, cuts: DataFrame, keys: Sequence[str], score: str, bits: int) -> DataFrame:
+    """Replace each score by its rank among fewer than ``2 ** bits`` sorted cuts: even at a cut, odd between two."""
+    # A binary search, unrolled so that it compiles: _passed becomes the number of cuts at or below the score.
+    searched = attach(cases.where(F.col(score).isNotNull()), cuts, keys).withColumn("_passed", F.lit(0))
+    for stride in (2**bit for bit in reversed(range(bits))):
+        passes = F.get("_cuts", F.col("_passed") + (stride - 1)) <= F.col(score)
+        searched = searched.withColumn("_passed", F.col("_passed") + F.when(passes, stride).otherwise(0))
+    is_at_cut = F.get("_cuts", F.col("_passed") - 1) == F.col(score)
+    rank = 2 * F.col("_passed") + F.when(is_at_cut, 0).otherwise(1)
+
+    # A filter on the rank that was pushed down through the search would double in size with every step.
+    return searched.withColumn(score, computed_once(rank)).drop("_cuts", "_passed")
+
+
 def _curve(swept: DataFrame, keys: Sequence[str], measures: Mapping[str, tuple[Column | float, Column]]) -> DataFrame:
     """Precede each group's points with point 0. ``measures`` gives each column's value there and elsewhere."""
     numbers = F.when(F.col("point_no") == 1, F.array(F.lit(0), "point_no")).otherwise(F.array("point_no"))

@@ -15,8 +15,8 @@ from ledgersift.functions.numeric import as_column, as_flag, is_finite, min_max_
 from ledgersift.functions.tabular import as_lines
 from ledgersift.operators.joins import attach, attach_stats
 from ledgersift.operators.quantiles import sketch_quantiles, summarize
-from ledgersift.operators.ranking import ranking_quality, score_points
-from ledgersift.workspace import materialize
+from ledgersift.operators.ranking import condense, ranking_quality, score_points
+from ledgersift.workspace import materialize, spread_if_narrow
 
 # The share of anomalies to assume when there are no labels.
 CONTAMINATION = 0.01
@@ -120,7 +120,8 @@ def search_weights(cases: DataFrame, scores: Sequence[str], step: int = 10, blen
     grid.add(tuple(round(100 * weight) for weight in blend.weights))
     candidates = as_lines(dict(zip(names, shares)) for shares in sorted(grid))
     blended = nine_decimals(sum(F.col(name) * F.col(score) for name, score in zip(names, scores)) / 100)
-    points = score_points(cases.select(LABEL, *scores, candidates).withColumn("score", blended), names)
+    trials = spread_if_narrow(cases, "txn_id").select(LABEL, *scores, candidates).withColumn("score", blended)
+    points = score_points(condense(trials, names), names)
     results = materialize(
         cases.sparkSession.range(1).select(candidates).join(ranking_quality(points, names), names, "left")
     )

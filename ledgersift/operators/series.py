@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.clock import add_hours, epoch_hour, from_epoch_hour, hour_start
 from ledgersift.functions.features import is_anomalous
 from ledgersift.functions.numeric import as_flag, finite
+from ledgersift.workspace import materialize
 
 HOLDOUT_HOURS = 48
 HEAD_HOURS = 300
@@ -54,10 +55,12 @@ def hourly_rollup(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def fill_gaps(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the hours missing between each series' first and last, with zero measures and ``is_filled`` 1.
 
-    Each row emits the silent hours that follow it, so no calendar has to be joined. It does so in stretches, so that
-    one stray timestamp cannot produce an array too large for a row.
+    With keys, each row emits the silent hours that follow it, which leaves the rows partitioned by series for later
+    steps. It does so in stretches, so that one stray timestamp cannot produce an array too large for a row.
     """
     measures = [name for name in hourly.columns if name not in (*keys, "hour_bucket")]
+    if not keys:
+        return _fill_from_calendar(materialize(hourly), measures)
     hour = epoch_hour("hour_bucket")
     stretch_end = F.least(F.col("_stretch") + (_HOURS_PER_STRETCH - 1), F.col("_silent"))
     is_filled = F.col("_offset") > 0
@@ -74,6 +77,19 @@ def fill_gaps(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _fill_from_calendar(hourly: DataFrame, measures: list[str]) -> DataFrame:
+    """A lone series has no key to partition a window by, so it is joined to a generated range of hours."""
+    first, last = hourly.agg(*_span_ends()).first()
+    hours = hourly.sparkSession.range(0) if first is None else hourly.sparkSession.range(first, last + 1)
+    calendar = hours.select(from_epoch_hour(F.col("id")).alias("hour_bucket"))
+    filled = calendar.join(hourly.withColumn("is_filled", F.lit(0)), "hour_bucket", "left")
+    return filled.fillna({**dict.fromkeys(measures, 0), "is_filled": 1})
+
+
+def _span_ends() -> list[Column]:
+    return [F.min(epoch_hour("hour_bucket")), F.max(epoch_hour("hour_bucket"))]
+
+
 def transaction_series(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The series of finite amounts counted per hour. Rows without one add nothing, but extend the span."""
     counted = hourly_totals(transactions, keys, "ts", F.count(finite("amount")).alias("volume"))
@@ -107,12 +123,14 @@ def with_holdout(series: DataFrame, keys: Sequence[str] = (), holdout: int = HOL
 
     ``step`` counts the held-out hours from 1; it is 0 in the last training hour and negative before that.
     """
-    return (
-        series.withColumn("hour_no", F.row_number().over(by_hour(keys)))
-        .withColumn("n_hours", F.count("*").over(whole_series(keys)))
-        .withColumn("step", (F.col("hour_no") - F.col("n_hours") + holdout).cast("int"))
-        .withColumn("split", F.when(F.col("step") > 0, "test").otherwise("train"))
-    )
+    if keys:
+        first, last = (end.over(whole_series(keys)) for end in _span_ends())
+    else:
+        first, last = (F.lit(end).cast("long") for end in series.agg(*_span_ends()).first())
+    hour = epoch_hour("hour_bucket")
+    places = {"hour_no": hour - first + 1, "n_hours": last - first + 1, "step": hour - last + holdout}
+    placed = series.withColumns({name: place.cast("int") for name, place in places.items()})
+    return placed.withColumn("split", F.when(F.col("step") > 0, "test").otherwise("train"))
 
 
 def with_report_stretches(split_series: DataFrame, head: int = HEAD_HOURS, context: int = CONTEXT_HOURS) -> DataFrame:

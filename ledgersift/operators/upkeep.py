@@ -6,12 +6,16 @@ states the final value of a row instead of adjusting it, so applying one again c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import calendar_date, hour_start
 from ledgersift.functions.features import LABEL, is_labelled
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach, attach_stored
 from ledgersift.operators.series import hourly_rollup
 from ledgersift.sources.schemas import TRANSACTION_TYPES
 from ledgersift.sources.stored import StoredTable
@@ -27,8 +31,18 @@ def with_day(rows: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def delivered_once(feed: DataFrame) -> DataFrame:
-    """The feed without its repeated deliveries, which are copies."""
-    return feed.dropDuplicates(["txn_id"])
+    """The feed without its repeated deliveries, which are copies.
+
+    In a batch, Spark drops copies on both sides of the shuffle. In a stream it would send them all to the task that
+    holds the id's state, so there they are thinned out first.
+    """
+    thinned = feed.mapInArrow(_without_copies, feed.schema) if feed.isStreaming else feed
+    return thinned.dropDuplicates(["txn_id"])
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["txn_id"].to_numpy(), return_index=True)[1])
 
 
 def stored_ledger(ledger: DataFrame, path: str) -> StoredTable:
@@ -43,7 +57,7 @@ def merge_feed(ledger: StoredTable, feed: DataFrame) -> None:
     """Upsert the feed by ``txn_id``. Its values replace everything but the label; ``origin`` says who had the id."""
     arrivals = materialize(delivered_once(feed.select(*TRANSACTION_TYPES, "memo")))
     known = ledger.read().select("txn_id", DAY, LABEL, "origin")
-    earlier = materialize(attach(known, arrivals.select("txn_id"), ["txn_id"], "left_semi"))
+    earlier = materialize(attach_stored(known, arrivals.select("txn_id"), ["txn_id"], "left_semi"))
     origin = F.when(F.col("origin").isin("history", "both"), "both").otherwise("feed")
     changes = with_day(arrivals.join(earlier.drop(DAY), "txn_id", "left").withColumn("origin", origin))
     ledger.upsert(changes, obsolete=earlier)
@@ -64,11 +78,11 @@ def refresh_rollup(rollup: StoredTable, ledger: DataFrame, feed: DataFrame) -> N
     """
     columns = ("txn_id", "ts", "merchant_id", "amount")
     ledger, arrivals = ledger.select(*columns, LABEL), materialize(delivered_once(feed.select(*columns)))
-    corrected = materialize(attach(ledger, arrivals.select("txn_id"), ["txn_id"], "left_semi"))
+    corrected = materialize(attach_stored(ledger, arrivals.select("txn_id"), ["txn_id"], "left_semi"))
     moves = arrivals.unionByName(corrected.drop(LABEL))
     touched = materialize(moves.select("merchant_id", hour_start("ts").alias("hour_bucket")).distinct())
 
-    in_touched_hours = attach(ledger.withColumn("hour_bucket", hour_start("ts")), touched, ROLLUP_KEYS, "left_semi")
+    in_touched_hours = attach_stored(ledger.withColumn("hour_bucket", hour_start("ts")), touched, ROLLUP_KEYS, "left_semi")
     unchanged = in_touched_hours.drop("hour_bucket").join(corrected.select("txn_id"), "txn_id", "left_anti")
     current = unchanged.unionByName(arrivals.join(corrected.select("txn_id", LABEL), "txn_id", "left"))
     recounted = hourly_rollup(current, ["merchant_id"])
@@ -103,7 +117,7 @@ def apply_reviews(labels: StoredTable, reviews: DataFrame) -> DataFrame:
     reviewed = materialize(attach(labels.read(), latest, ["txn_id"], "inner"))
     standing = F.greatest("verdict", "_latest")
     labels.upsert(reviewed.where(~standing.eqNullSafe(F.col("verdict"))).withColumn("verdict", standing).drop("_latest"))
-    return attach(reviews, reviewed.select("txn_id"), ["txn_id"], "left_anti")
+    return attach_stored(reviews, reviewed.select("txn_id"), ["txn_id"], "left_anti")
 
 
 def label_outcomes(labels: DataFrame) -> DataFrame:

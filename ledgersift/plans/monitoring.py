@@ -47,7 +47,7 @@ def forecast_stage(
         series_summary=series.volume_summary(volumes, [], "hour_bucket", F.sum("volume")),
         volume_histogram=_volume_histogram(volumes, []),
         volume_model=model.select("status", *test, "d", *settings.parameters, *_MODEL_FIGURES),
-        autocorrelations=correlogram.correlogram(modelled),
+        autocorrelations=correlogram.correlogram(modelled).drop("n_hours"),
         volume_forecast=forecast,
         forecast_context=context.join(forecast.select("hour_bucket", *INTERVAL, "is_abnormal"), "hour_bucket", "left"),
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.tabular import computed_once
 from ledgersift.operators.ordering import number_rows
 from ledgersift.sources.mapping import clock_columns
 
@@ -70,9 +71,7 @@ def parse_lines(lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT)
         *faults,
     )
     texts = {f"_text_{field.name}": F.trim(F.get("_fields", place)) for place, field in enumerate(layout)}
-
-    # Splitting in a generator keeps a later filter on the reason from repeating the split for every field.
-    split = lines.withColumn("_fields", F.explode(F.array(F.split("line", ","))))
+    split = lines.withColumn("_fields", computed_once(F.split("line", ",")))
     return split.withColumns(texts).withColumns(values).withColumn("reason", reason).drop("_fields", *texts)
 
 
