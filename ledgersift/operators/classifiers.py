@@ -8,16 +8,14 @@ whose size is bounded by the grid of bins instead of by the ledger, and every tr
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,26 +23,33 @@ from ledgersift.functions.draws import DEFAULT_SEED
 from ledgersift.functions.features import FEATURES, LABEL, is_anomalous
 from ledgersift.operators.quantiles import quantile_edges
 from ledgersift.operators.ranking import condense, ranking_quality, score_points
-from ledgersift.operators.sampling import class_sizes
-from ledgersift.workspace import materialize, small_table, spread
+from ledgersift.operators.trees import Tree, TreeModel
+from ledgersift.workspace import fresh_folder, materialize, small_table, spread
 
-MAX_BINS = 256
+MAX_BINS = 64
 
 # Equal rows are merged into this many, not one, so that row sampling and minimum node sizes keep their meaning.
-ROWS_PER_CELL = 8
+ROWS_PER_CELL = 5
 
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
+_LEARNER_INPUT = {"featuresCol": "features", "labelCol": LABEL, "weightCol": "weight", "maxBins": MAX_BINS}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Bootstrapped trees as deep as MLlib allows. Two distinct rows per child is about five drawn rows to split."""
+    """Bootstrapped trees as deep as MLlib allows. Two distinct rows per child is about five drawn rows to split.
+
+    Such trees grow with their input. Beyond ``unbounded_rows`` a leaf must therefore also hold ``1 / max_leaves`` of
+    the weight, which keeps the forest small enough to hold in memory and to send to executors.
+    """
 
     trees: int = 200
     max_depth: int = 30
     features_per_split: int = 2
     min_rows_per_child: int = 2
+    unbounded_rows: int = 10_000_000
+    max_leaves: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -63,148 +68,170 @@ DEFAULT_BOOSTING = BoostingSettings()
 
 
 @dataclass(frozen=True)
-class TreeClassifier:
-    """A fitted MLlib model of three stages: bin the features, assemble them, and apply the trees."""
+class BinnedRows:
+    """Labelled rows as a ``count`` per class and occupied cell of the grid of bins."""
 
-    model: PipelineModel
+    binning: Bucketizer
+    cells: DataFrame
+    normals: int
+    anomalies: int
+
+    @classmethod
+    def of(cls, training: DataFrame, features: Sequence[str]) -> BinnedRows:
+        """Each class gets half of the bins, so that the rare one's range is resolved as finely as the common one's."""
+        edges = quantile_edges(training, features, [LABEL], MAX_BINS // 2).collect()
+        starts = ({float(row.edge) for row in edges if row.column_name == name} for name in features)
+        binning = _bucketizer(features, [sorted(values)[1:] for values in starts])
+        cells = materialize(binning.transform(training).groupBy(LABEL, *binning.getOutputCols()).count())
+
+        is_incomplete = sum(F.col(name) for name in binning.getOutputCols()).isNull()
+        sizes = dict(cells.groupBy(F.when(~is_incomplete, F.col(LABEL))).sum("count").take(3))
+        if sizes.keys() - {0, 1}:
+            raise ValueError("Training rows must be labelled 0 or 1 and must not have null features")
+        if len(sizes) < 2:
+            raise ValueError(f"Training needs both classes, but the rows per label are {sizes}")
+        return cls(binning, cells, sizes[0], sizes[1])
+
+    def weighted(self, normal_weight: float, anomaly_weight: float, core_share: float) -> DataFrame:
+        """MLlib's input, in an order that depends only on the values, which makes its sampling repeatable."""
+        cells = self.cells.withColumn("_rows", F.least("count", F.lit(ROWS_PER_CELL)))
+        n_rows = cells.agg(F.sum("_rows")).first()[0]
+        cores = math.ceil(cells.sparkSession.sparkContext.defaultParallelism * core_share)
+        tasks = max(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+
+        bins = self.binning.getOutputCols()
+        class_weight = F.when(is_anomalous(), anomaly_weight).otherwise(normal_weight)
+        merged = (
+            cells.withColumn("weight", class_weight * F.col("count") / F.col("_rows"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_rows")))
+            .repartition(tasks, LABEL, *bins, "_copy")
+            .sortWithinPartitions(LABEL, *bins, "_copy")
+        )
+        # VectorAssembler would pass on the Bucketizer's note that bins are categories, and trees would ignore their order.
+        return materialize(merged.select(array_to_vector(F.array(*bins)).alias("features"), LABEL, "weight"))
+
+    def trees_of(self, model: MLWritable, leaf_value: Column) -> list[Tree]:
+        """Read a model's nodes from MLlib's saved form, and turn its cuts between bins into cuts between values."""
+        spark = self.cells.sparkSession
+        folder = fresh_folder(spark, "mllib-model")
+        model.save(folder)
+        is_leaf = F.col("leftChild") < 0
+        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        table = nodes.select(
+            "treeID",
+            "id",
+            F.when(is_leaf, 0).otherwise(F.col("split.featureIndex")).alias("axis"),
+            F.when(is_leaf, 0).otherwise(F.floor(F.get("split.leftCategoriesOrThreshold", 0)) + 1).alias("right_bin"),
+            *(F.when(is_leaf, F.col("id")).otherwise(F.col(side)).alias(side) for side in ("leftChild", "rightChild")),
+            leaf_value.alias("value"),
+        )
+        bin_starts = np.array([np.resize(splits, MAX_BINS + 1) for splits in self.binning.getSplitsArray()])
+        return [
+            Tree(
+                axis=tree["axis"].to_numpy(np.int64),
+                cut=np.nextafter(bin_starts[tree["axis"], tree["right_bin"]], -np.inf),
+                children=tree[["leftChild", "rightChild"]].to_numpy(np.int64).ravel(),
+                value=tree["value"].to_numpy(),
+            )
+            for _, tree in table.toArrow().to_pandas().sort_values("id").groupby("treeID")
+        ]
+
+
+@dataclass(frozen=True, eq=False)
+class RandomForest(TreeModel):
+    """Each leaf holds the share of anomalies among its rows. ``importances`` are known only to the fitted original."""
+
+    importances: tuple[float, ...] = ()
 
     @classmethod
-    def load(cls, path: str) -> TreeClassifier:
-        """Read a model that ``save`` wrote."""
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model in MLlib's format, replacing an earlier one."""
-        self.model.write().overwrite().save(path)
-
-    def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability that each row is an anomaly. No feature may be null."""
-        return self.model.transform(rows).select(*rows.columns, vector_to_array("_probability")[1].alias(name))
-
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the trees' decrease in impurity, numbered by ``sort_no`` from the least."""
-        binning, _, trees = self.model.stages
-        ranked = sorted(zip(trees.featureImportances.toArray().tolist(), binning.getInputCols()))
+    def fit(
+        cls,
+        training: DataFrame,
+        features: Sequence[str] = FEATURES,
+        settings: ForestSettings = DEFAULT_FOREST,
+        seed: int = DEFAULT_SEED,
+        core_share: float = 1.0,
+    ) -> RandomForest:
+        """Train with both classes weighing the same."""
+        rows = BinnedRows.of(training, features)
+        n_rows = rows.normals + rows.anomalies
+        model = RandomForestClassifier(
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy=str(settings.features_per_split),
+            minInstancesPerNode=settings.min_rows_per_child,
+            minWeightFractionPerNode=1 / settings.max_leaves if n_rows > settings.unbounded_rows else 0.0,
+            cacheNodeIds=True,
+            seed=seed,
+            **_LEARNER_INPUT,
+        ).fit(rows.weighted(n_rows / (2 * rows.normals), n_rows / (2 * rows.anomalies), core_share))
+        normal, anomalous = F.col("impurityStats")[0], F.col("impurityStats")[1]
+        trees = rows.trees_of(model, F.coalesce(F.try_divide(anomalous, normal + anomalous), F.lit(0.0)))
+        return cls(tuple(features), tuple(trees), tuple(model.featureImportances.toArray().tolist()))
+
+    def score(self) -> Column:
+        """The probability that a row is an anomaly."""
+        return self.total() / len(self.trees)
+
+    def importance_ranking(self, spark: SparkSession) -> DataFrame:
+        """Each feature's share of the decrease in Gini impurity, numbered by ``sort_no`` from the least."""
+        ranked = sorted(zip(self.importances, self.features, strict=True))
         rows = [(feature, importance, place) for place, (importance, feature) in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, sort_no int")
 
 
-def fit_forest(
-    training: DataFrame,
-    features: Sequence[str] = FEATURES,
-    settings: ForestSettings = DEFAULT_FOREST,
-    seed: int = DEFAULT_SEED,
-    core_share: float = 1.0,
-) -> TreeClassifier:
-    """Train a random forest in which both classes weigh the same."""
-    normals, anomalies = _both_class_sizes(training)
-    weight = (normals + anomalies) / (2 * F.when(is_anomalous(), anomalies).otherwise(normals).cast("double"))
-    learner = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        featureSubsetStrategy=str(settings.features_per_split),
-        minInstancesPerNode=settings.min_rows_per_child,
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return _fit(learner, training, features, weight, core_share)
-
-
-def fit_boosting(
-    training: DataFrame,
-    features: Sequence[str] = FEATURES,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
-    seed: int = DEFAULT_SEED,
-    core_share: float = 1.0,
-) -> TreeClassifier:
-    """Train boosted trees in which an anomaly weighs as much as there are normal rows per anomaly."""
-    normals, anomalies = _both_class_sizes(training)
-    learner = GBTClassifier(
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(max(int(settings.feature_share * len(features)), 1)),
-        seed=seed,
-    )
-    return _fit(learner, training, features, F.when(is_anomalous(), normals / anomalies).otherwise(1.0), core_share)
-
-
-def learning_curve(boosting: TreeClassifier, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ranking quality of the first ``round_no`` boosted trees, for every ``round_no`` and group of ``rows``.
+class BoostedTrees(TreeModel):
+    """The leaf values add up to half the log-odds of an anomaly."""
 
-    Each distinct binned row goes down the trees once; its score after every tree is a running sum over its leaves.
-    """
-    binning, assembler, trees = boosting.model.stages
-    leaf_values = np.zeros((trees.getNumTrees, 2 ** trees.getMaxDepth()))
-    for values, tree, weight in zip(leaf_values, trees.trees, trees.treeWeights):
-        # The description lists the leaves in the order in which the leaf column numbers them.
-        predictions = re.findall(r"Predict: (\S+)", tree.toDebugString)
-        values[: len(predictions)] = weight * np.array(predictions, float)
-
-    @F.pandas_udf("array<double>")
-    def running_scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for leaves in batches:
-            steps = leaf_values[np.arange(len(leaf_values)), np.stack(leaves).astype(np.intp)]
-            yield pd.Series(list(np.cumsum(steps, axis=1)))
-
-    bins = binning.getOutputCols()
-    cells = materialize(spread(binning.transform(rows).groupBy(*keys, LABEL, *bins).count(), *bins))
-    staged = trees.transform(assembler.transform(cells), {trees.leafCol: "_leaves"}).select(
-        *keys, LABEL, "count", F.posexplode(running_scores(vector_to_array("_leaves"))).alias("_tree", "score")
-    )
-    group = [*keys, "round_no"]
-    cases = condense(staged.withColumn("round_no", F.col("_tree") + 1), group)
-    return ranking_quality(score_points(cases, group, weight=F.col("count")), group)
-
-
-def _both_class_sizes(training: DataFrame) -> tuple[int, int]:
-    normals, anomalies = class_sizes(training)
-    if not normals or not anomalies:
-        raise ValueError(f"Training needs both classes, but there are {normals} normal rows and {anomalies} anomalies")
-    return normals, anomalies
-
-
-def _fit(
-    learner: RandomForestClassifier | GBTClassifier,
-    training: DataFrame,
-    features: Sequence[str],
-    class_weight: Column,
-    core_share: float,
-) -> TreeClassifier:
-    binning = _fit_bins(training, features)
-    assembler = VectorAssembler(inputCols=binning.getOutputCols(), outputCol="_features")
-    merged = _merge_equal_rows(binning.transform(training), binning.getOutputCols(), class_weight, core_share)
-    learner.setParams(featuresCol="_features", labelCol=LABEL, weightCol="_weight", maxBins=MAX_BINS)
-    learner.setRawPredictionCol("_margin").setProbabilityCol("_probability").setPredictionCol("_prediction")
-    trees = learner.fit(materialize(assembler.transform(merged).select("_features", LABEL, "_weight")))
-    return TreeClassifier(PipelineModel([binning, assembler, trees]))
-
-
-def _fit_bins(training: DataFrame, features: Sequence[str]) -> Bucketizer:
-    """Give each class half of the bins, so that the rare one's range is resolved as finely as the common one's."""
-    edges = quantile_edges(training, features, [LABEL], MAX_BINS // 2)
-    by_feature = dict(edges.groupBy("column_name").agg(F.collect_set(F.col("edge").cast("double"))).collect())
+    @classmethod
+    def fit(
+        cls,
+        training: DataFrame,
+        features: Sequence[str] = FEATURES,
+        settings: BoostingSettings = DEFAULT_BOOSTING,
+        seed: int = DEFAULT_SEED,
+        core_share: float = 1.0,
+    ) -> BoostedTrees:
+        """Train with an anomaly weighing as much as there are normal rows per anomaly."""
+        rows = BinnedRows.of(training, features)
+        model = GBTClassifier(
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(max(int(settings.feature_share * len(features)), 1)),
+            seed=seed,
+            **_LEARNER_INPUT,
+        ).fit(rows.weighted(1.0, rows.normals / rows.anomalies, core_share))
+        weighted = zip(rows.trees_of(model, F.col("prediction")), model.treeWeights, strict=True)
+        return cls(tuple(features), tuple(tree._replace(value=weight * tree.value) for tree, weight in weighted))
+
+    def score(self) -> Column:
+        """The probability that a row is an anomaly."""
+        return 1 / (1 + F.exp(-2 * self.total()))
+
+    def learning_curve(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ranking quality of the first ``round_no`` trees, for every ``round_no`` and group of ``rows``.
+
+        Rows that no cut of the model separates go down the trees as one, and only once.
+        """
+        axes, cuts = (np.concatenate([getattr(tree, name) for tree in self.trees]) for name in ("axis", "cut"))
+        used = (cuts[(axes == place) & np.isfinite(cuts)] for place in range(len(self.features)))
+        binning = _bucketizer(self.features, [np.nextafter(np.unique(own), np.inf).tolist() for own in used])
+        cells = binning.transform(rows).groupBy(*keys, LABEL, *binning.getOutputCols())
+        members = cells.agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in self.features))
+        staged = materialize(spread(members, *self.features)).select(
+            *keys, LABEL, "count", F.posexplode(self.running_totals()).alias("_tree", "score")
+        )
+        group = [*keys, "round_no"]
+        cases = condense(staged.withColumn("round_no", F.col("_tree") + 1), group)
+        return ranking_quality(score_points(cases, group, weight=F.col("count")), group)
+
+
+def _bucketizer(features: Sequence[str], inner_edges: Sequence[Sequence[float]]) -> Bucketizer:
+    """A ``Bucketizer`` needs two bins, so a feature without an edge gets an arbitrary one."""
     return Bucketizer(
-        splitsArray=[[-math.inf, *(sorted(set(by_feature[name]))[1:] or [0.0]), math.inf] for name in features],
+        splitsArray=[[-math.inf, *(edges or [0.0]), math.inf] for edges in inner_edges],
         inputCols=list(features),
         outputCols=[f"_bin_{name}" for name in features],
     )
-
-
-def _merge_equal_rows(binned: DataFrame, bins: Sequence[str], class_weight: Column, core_share: float) -> DataFrame:
-    """Weighted rows in an order that depends only on their values, which makes MLlib's sampling repeatable."""
-    cells = materialize(binned.groupBy(LABEL, *bins).count().withColumn("_rows", F.least("count", F.lit(ROWS_PER_CELL))))
-    n_rows, n_incomplete = cells.agg(F.sum("_rows"), F.count_if(sum(F.col(name) for name in bins).isNull())).first()
-    if n_incomplete:
-        raise ValueError("Training rows must not have null features")
-
-    cores = math.ceil(binned.sparkSession.sparkContext.defaultParallelism * core_share)
-    tasks = max(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    identity = [LABEL, *bins, "_copy"]
-    return (
-        cells.withColumn("_weight", class_weight * F.col("count") / F.col("_rows"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_rows")))
-        .repartition(tasks, *identity)
-        .sortWithinPartitions(*identity)
-    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,10 @@ from ledgersift.functions.numeric import min_max_scale, number
 from ledgersift.operators.classifiers import (
     DEFAULT_BOOSTING,
     DEFAULT_FOREST,
+    BoostedTrees,
     BoostingSettings,
     ForestSettings,
-    TreeClassifier,
-    fit_boosting,
-    fit_forest,
+    RandomForest,
 )
 from ledgersift.operators.isolation import DEFAULT_ISOLATION, IsolationForest, IsolationSettings
 from ledgersift.operators.neighbours import NEIGHBOURS
@@ -59,8 +58,8 @@ class Ensemble:
     scaler: Scaler
     isolation: IsolationForest
     isolation_bounds: tuple[float, float]
-    forest: TreeClassifier
-    boosting: TreeClassifier
+    forest: RandomForest
+    boosting: BoostedTrees
     blend: Blend
 
     @classmethod
@@ -81,12 +80,12 @@ class Ensemble:
             scores = scaler.transform(training if holdout is None else holdout).select(forest.score().alias("score"))
             return forest, tuple(scores.agg(F.min("score"), F.max("score")).first())
 
-        def bag() -> TreeClassifier:
+        def bag() -> RandomForest:
             balanced = smote(scaled, FEATURES, settings.smote_neighbours, seed)
-            return fit_forest(balanced, FEATURES, settings.forest, seed, 1 - _BOOSTING_CORE_SHARE)
+            return RandomForest.fit(balanced, FEATURES, settings.forest, seed, 1 - _BOOSTING_CORE_SHARE)
 
-        def boost() -> TreeClassifier:
-            return fit_boosting(scaled, FEATURES, settings.boosting, seed, _BOOSTING_CORE_SHARE)
+        def boost() -> BoostedTrees:
+            return BoostedTrees.fit(scaled, FEATURES, settings.boosting, seed, _BOOSTING_CORE_SHARE)
 
         boosting, forest, (isolation, bounds) = concurrently(training.sparkSession, boost, bag, isolate)
         return cls(scaler, isolation, bounds, forest, boosting, settings.blend)
@@ -94,52 +93,51 @@ class Ensemble:
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a ``save`` to that path ran to its end."""
-        return ResultFolder(spark, path).has("calibration")
+        folder = ResultFolder(spark, path)
+        return folder.has("calibration") and not folder.read("calibration").isEmpty()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         """Read an ensemble that ``save`` wrote."""
+        if not cls.is_saved(spark, path):
+            raise FileNotFoundError(f"There is no completely saved ensemble at {path}")
         folder = ResultFolder(spark, path)
         scaler, isolation, forest, boosting, (bounds, weights, *thresholds) = concurrently(
             spark,
             lambda: Scaler.from_frame(folder.read("scaler")),
             lambda: IsolationForest.from_frame(folder.read("isolation")),
-            lambda: TreeClassifier.load(folder.path("forest")),
-            lambda: TreeClassifier.load(folder.path("boosting")),
+            lambda: RandomForest.from_frame(folder.read("forest")),
+            lambda: BoostedTrees.from_frame(folder.read("boosting")),
             lambda: folder.read("calibration").first(),
         )
         return cls(scaler, isolation, tuple(bounds), forest, boosting, Blend(tuple(weights), *thresholds))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write every part under ``path``, replacing an earlier ensemble."""
-        folder, blend = ResultFolder(spark, path), self.blend
-        concurrently(
-            spark,
-            lambda: folder.write_all(scaler=self.scaler.to_frame(spark), isolation=self.isolation.to_frame(spark)),
-            lambda: self.forest.save(folder.path("forest")),
-            lambda: self.boosting.save(folder.path("boosting")),
-        )
-        thresholds = (blend.outlier_threshold, blend.probability_threshold, blend.ensemble_threshold)
-        calibration = (self.isolation_bounds, blend.weights, *thresholds)
+        """Write every part as a table under ``path``, replacing an earlier ensemble.
+
+        The calibration is emptied first and written last, so an interrupted save cannot pass for a whole one.
+        """
+        folder = ResultFolder(spark, path)
+        if folder.has("calibration"):
+            folder.write("calibration", small_table(spark, [], _CALIBRATION_SCHEMA))
+        folder.write_all(**{part: getattr(self, part).to_frame(spark) for part in ("scaler", *MODELS)})
+        calibration = (self.isolation_bounds, *astuple(self.blend))
         folder.write("calibration", small_table(spark, [calibration], _CALIBRATION_SCHEMA))
 
     def score_features(self, rows: DataFrame) -> DataFrame:
-        """Replace the unscaled features, none of which may be null, by the three scores, ``ensemble`` and ``flag``."""
+        """Replace the unscaled features of complete rows by the three scores, ``ensemble`` and ``flag``."""
         lowest, highest = map(number, self.isolation_bounds)
-        clipped = F.least(F.greatest("isolation", lowest), highest)
-        scored = self.scaler.transform(rows).withColumn("isolation", self.isolation.score())
-        scored = scored.withColumn("isolation", min_max_scale(clipped, lowest, highest))
-        scored = self.boosting.score(self.forest.score(scored, "forest"), "boosting")
-        return self.blend.apply(scored.drop(*FEATURES), MODELS)
+        isolation = min_max_scale(F.least(F.greatest("isolation", lowest), highest), lowest, highest)
+        scored = self.scaler.transform(rows).withColumns({model: getattr(self, model).score() for model in MODELS})
+        return self.blend.apply(scored.withColumn("isolation", isolation).drop(*FEATURES), MODELS)
 
     def score(self, transactions: DataFrame, *carried: str) -> DataFrame:
         """``txn_id``, any ``carried`` columns, a ``status`` and the scores of raw transactions, batch or streaming.
 
-        The status is 'scored', or 'incomplete' with null scores. Incomplete rows pass through the models with
-        stand-in features and are blanked afterwards, so that the input is read only once.
+        The status is 'scored', or 'incomplete' with null scores. Incomplete rows pass through the models too and are
+        blanked afterwards, so that the input is read only once.
         """
         status = F.when(is_complete(), "scored").otherwise("incomplete")
-        prepared = transactions.withColumns({"status": status, **derived_features()})
-        scored = self.score_features(prepared.select("txn_id", *carried, "status", *FEATURES).fillna(0, list(FEATURES)))
+        scored = self.score_features(transactions.withColumns({"status": status, **derived_features()}))
         blanked = (F.when(F.col("status") == "scored", F.col(name)).alias(name) for name in SCORES)
         return scored.select("txn_id", *carried, "status", *blanked)

@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): unusual rows are cut off from the rest in few random splits.
 
 One scan deals each tree its sample, the trees grow in parallel, and scoring is a map over the rows. The forest's
-size is fixed by its settings, under two megabytes by default, whatever the size of the table.
+size is fixed by its settings, a few megabytes at most by default, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import DEFAULT_SEED, Draws
 from ledgersift.functions.features import FEATURES
-from ledgersift.workspace import small_table, spread
-
-_TREE_SCHEMA = "tree_no bigint, features array<string>, axis array<bigint>, cut array<double>, path array<double>"
+from ledgersift.operators.trees import TREE_SCHEMA, Tree, TreeModel
+from ledgersift.workspace import spread
 
 
 @dataclass(frozen=True)
@@ -41,18 +40,8 @@ def expected_path_length(n_rows: int) -> float:
     return 2 * (math.log(n_rows - 1) + np.euler_gamma) - 2 * (n_rows - 1) / n_rows
 
 
-@dataclass(frozen=True, eq=False)
-class IsolationForest:
-    """Complete binary trees as arrays with one row per tree; node ``i`` has the children ``2i`` and ``2i + 1``.
-
-    ``axis`` and ``cut`` describe the splits. ``path`` holds each bottom node's path length as a share of the expected
-    one. A branch that ends early goes on with infinite cuts, so every row takes the same number of steps.
-    """
-
-    features: tuple[str, ...]
-    axis: np.ndarray
-    cut: np.ndarray
-    path: np.ndarray
+class IsolationForest(TreeModel):
+    """Each leaf holds the length of the path to it, as a share of the expected length."""
 
     @classmethod
     def fit(
@@ -64,76 +53,48 @@ class IsolationForest:
         key: str = "txn_id",
     ) -> IsolationForest:
         """Grow each tree on its own sample, drawn without replacement from all rows. Labels play no part."""
-        features, sample_size = list(features), settings.sample_size
+        features, sample_size, n_rows = list(features), settings.sample_size, rows.count()
+        if not n_rows:
+            raise ValueError("An isolation forest needs at least one row with all its features")
 
         def grow(dealt: pa.Table) -> pa.Table:
             tree_no = dealt["tree_no"][0].as_py()
             random = np.random.default_rng([seed, tree_no])
             chosen = dealt.sort_by(key).take(random.permutation(len(dealt))[:sample_size])
             sample = np.column_stack([chosen[name].to_numpy() for name in features]).astype(float)
-            return pa.Table.from_pylist([{"tree_no": tree_no, "features": features, **_grow_tree(sample, random)}])
+            tree = _grow_tree(sample, random)
+            return pa.Table.from_pylist([{"tree_no": tree_no, "features": features, **tree._asdict()}])
 
         # A deal shares all rows out among hands of two to four sample sizes. Each tree takes one hand, so a large
         # table needs one deal, of which it keeps a sliver, and a small one is dealt again until every tree has a hand.
-        hands = max(rows.count() // (2 * max(sample_size, DEFAULT_ISOLATION.sample_size)), 1)
+        hands = max(n_rows // (2 * max(sample_size, DEFAULT_ISOLATION.sample_size)), 1)
         deal = F.explode(F.sequence(F.lit(0), F.lit((settings.trees - 1) // hands)))
         dealt = (
             rows.select(key, *features, deal.alias("_deal"))
             .withColumn("tree_no", F.col("_deal") * hands + Draws(seed, key).below(F.col("_deal"), hands))
             .where(F.col("tree_no") < settings.trees)
         )
-        return cls.from_frame(spread(dealt, "tree_no").groupBy("tree_no").applyInArrow(grow, _TREE_SCHEMA))
-
-    @classmethod
-    def from_frame(cls, frame: DataFrame) -> IsolationForest:
-        """Restore a forest from its table of one row per tree."""
-        trees = frame.toArrow().sort_by("tree_no").to_pydict()
-        if not trees["tree_no"]:
-            raise ValueError("An isolation forest needs at least one row with all its features")
-        return cls(tuple(trees["features"][0]), *(np.array(trees[name]) for name in ("axis", "cut", "path")))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The forest as a table of one row per tree."""
-        trees = enumerate(zip(self.axis, self.cut, self.path))
-        return small_table(spark, [(tree_no, self.features, *arrays) for tree_no, arrays in trees], _TREE_SCHEMA)
+        return cls.from_frame(spread(dealt, "tree_no").groupBy("tree_no").applyInArrow(grow, TREE_SCHEMA))
 
     def score(self) -> Column:
         """The anomaly score, above 0 and at most 1. It is near 1 for outliers, and 0.5 for an average path."""
-        axes, cuts, paths = self.axis, self.cut, self.path
-
-        @F.pandas_udf("double")
-        def isolation_score(batch: pd.DataFrame) -> pd.Series:
-            return pd.Series(2.0 ** -_mean_path(batch.to_numpy(float), axes, cuts, paths))
-
-        return isolation_score(F.struct(*self.features))
+        return F.pow(2.0, -self.total() / len(self.trees))
 
 
-def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
-    max_depth = (len(sample) - 1).bit_length()
-    width, expected = 2**max_depth, expected_path_length(len(sample))
-    axis, cut, path = np.zeros(width, np.int64), np.full(width, np.inf), np.ones(width)
-    pending = [(1, 0, sample)] if expected else []
-    while pending:
-        node, depth, points = pending.pop()
+def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> Tree:
+    """Split on random varying features at random points, no deeper than a balanced tree of the sample."""
+    max_depth, expected = (len(sample) - 1).bit_length(), expected_path_length(len(sample))
+    queue, nodes = [(sample, 0)], []
+    while len(nodes) < len(queue):
+        points, depth = queue[len(nodes)]
         low, high = points.min(axis=0, initial=np.inf), points.max(axis=0, initial=-np.inf)
         varying = np.flatnonzero(low < high)
         if depth == max_depth or not len(varying):
-            path[(node << max_depth - depth) - width] = (depth + expected_path_length(len(points))) / expected
+            length = (depth + expected_path_length(len(points))) / expected if expected else 1.0
+            nodes.append((0, 0.0, [len(nodes)] * 2, length))
             continue
-        feature = axis[node] = varying[random.integers(len(varying))]
-        cut[node] = random.uniform(low[feature], high[feature])
-        is_above = points[:, feature] > cut[node]
-        pending += [(2 * node, depth + 1, points[~is_above]), (2 * node + 1, depth + 1, points[is_above])]
-    return {"axis": axis, "cut": cut, "path": path}
-
-
-def _mean_path(points: np.ndarray, axes: np.ndarray, cuts: np.ndarray, paths: np.ndarray) -> np.ndarray:
-    """Send the whole batch down each tree, one level at a time."""
-    width, values = axes.shape[1], points.ravel()
-    row_starts, total = np.arange(len(points)) * points.shape[1], np.zeros(len(points))
-    for axis, cut, path in zip(axes, cuts, paths):
-        node = np.ones(len(points), np.intp)
-        for _ in range(width.bit_length() - 1):
-            node += node + (values.take(row_starts + axis.take(node)) > cut.take(node))
-        total += path.take(node - width)
-    return total / len(axes)
+        axis = varying[random.integers(len(varying))]
+        cut = random.uniform(low[axis], high[axis])
+        nodes.append((axis, cut, [len(queue), len(queue) + 1], 0.0))
+        queue += [(points[points[:, axis] <= cut], depth + 1), (points[points[:, axis] > cut], depth + 1)]
+    return Tree(*(np.ravel(column) for column in zip(*nodes)))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.detectors import apply_threshold
 from ledgersift.functions.features import FEATURES, LABEL
 from ledgersift.operators import metrics, ranking
-from ledgersift.operators.classifiers import TreeClassifier, fit_boosting, fit_forest, learning_curve
+from ledgersift.operators.classifiers import BoostedTrees, RandomForest
 from ledgersift.operators.ensemble import DEFAULT_ENSEMBLE, MODELS, SCORES, Ensemble, EnsembleSettings
 from ledgersift.operators.isolation import IsolationForest
 from ledgersift.operators.oversampling import smote
@@ -21,7 +19,7 @@ from ledgersift.operators.upkeep import delivered_once
 from ledgersift.sources.results import ResultFolder, manifest
 from ledgersift.sources.schemas import TRANSACTION_TYPES
 from ledgersift.sources.tables import read_feed, read_ledger
-from ledgersift.workspace import spread_if_narrow
+from ledgersift.workspace import spread, spread_if_narrow
 
 
 def train_on_holdout(ledger: DataFrame, settings: EnsembleSettings = DEFAULT_ENSEMBLE) -> tuple[Ensemble, DataFrame]:
@@ -42,10 +40,10 @@ def learn_stage(
     ensemble.save(results.spark, results.path("models"))
     training, holdout = rows.where(~is_test()), rows.where(is_test())
     saved = results.write_all(
-        test_scores=ensemble.score_features(holdout),
+        test_scores=ensemble.score_features(spread_if_narrow(holdout, "txn_id")),
         train_ids=training.drop(*FEATURES),
         split_counts=manifest({"train": training, "test": holdout, "unusable": unusable_rows(ledger)}),
-        importances=ensemble.forest.importances(results.spark),
+        importances=ensemble.forest.importance_ranking(results.spark),
     )
     scores, thresholds = saved["test_scores"], settings.blend.thresholds(MODELS)
     sweep = ranking.sweep(ranking.model_points(scores, list(thresholds)), ["model"])
@@ -100,16 +98,17 @@ def random_forest(
     """
     results, rows = ResultFolder(spark, output_dir), _holdout(read_ledger(spark, data_dir), settings)
     scaler, balanced = _balanced_training(rows, settings)
-    forest = fit_forest(balanced, FEATURES, settings.forest, settings.seed)
-    forest.save(results.path("forest"))
-    results.write_all(scaler=scaler.to_frame(spark), oversampled_classes=class_weights(balanced))
-    return _score_holdout(rows, lambda holdout: forest.score(scaler.transform(holdout)), settings)
+    forest = RandomForest.fit(balanced, FEATURES, settings.forest, settings.seed)
+    results.write_all(
+        scaler=scaler.to_frame(spark), forest=forest.to_frame(spark), oversampled_classes=class_weights(balanced)
+    )
+    return _score_holdout(scaler.transform(rows), forest.score(), settings)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: EnsembleSettings = DEFAULT_ENSEMBLE) -> DataFrame:
     """Rank the features by how much they drive the random forest's decisions."""
     _, balanced = _balanced_training(_holdout(read_ledger(spark, data_dir), settings), settings)
-    return fit_forest(balanced, FEATURES, settings.forest, settings.seed).importances(spark)
+    return RandomForest.fit(balanced, FEATURES, settings.forest, settings.seed).importance_ranking(spark)
 
 
 def gradient_boosting(
@@ -120,10 +119,9 @@ def gradient_boosting(
     Saves the model as ``boosting``, and the ``training_classes`` with the weight given to anomalies.
     """
     results, rows = ResultFolder(spark, output_dir), _holdout(read_ledger(spark, data_dir), settings)
-    boosting = fit_boosting(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
-    boosting.save(results.path("boosting"))
-    results.write("training_classes", class_weights(rows.where(~is_test())))
-    return _score_holdout(rows, boosting.score, settings)
+    boosting = BoostedTrees.fit(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
+    results.write_all(boosting=boosting.to_frame(spark), training_classes=class_weights(rows.where(~is_test())))
+    return _score_holdout(rows, boosting.score(), settings)
 
 
 def boosting_learning_curve(
@@ -131,9 +129,9 @@ def boosting_learning_curve(
 ) -> DataFrame:
     """Track average precision tree by tree on the training rows and on the holdout, to see where boosting levels off."""
     rows = _holdout(read_ledger(spark, data_dir), settings)
-    boosting = fit_boosting(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
+    boosting = BoostedTrees.fit(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
     return (
-        learning_curve(boosting, rows, ["split"])
+        boosting.learning_curve(rows, ["split"])
         .groupBy("round_no")
         .agg(
             F.max(F.when(~is_test(), F.col("n_cases"))).alias("n_train"),
@@ -150,7 +148,7 @@ def out_of_time_validation(
     """Train the ensemble on the earlier transactions and score the latest fifth, as production use would."""
     rows = time_split(usable_rows(read_ledger(spark, data_dir), "ts")).drop("ts")
     ensemble = Ensemble.fit(rows.where(~is_test()), settings)
-    return ensemble.score_features(rows.where(is_test())).select("txn_id", LABEL, *SCORES)
+    return ensemble.score_features(spread(rows.where(is_test()), "txn_id")).select("txn_id", LABEL, *SCORES)
 
 
 def train_and_save(ledger: DataFrame, path: str, settings: EnsembleSettings = DEFAULT_ENSEMBLE) -> None:
@@ -164,7 +162,7 @@ def score_new_transactions(
     """Train and save the ensemble as ``models``, then score the feed with the loaded copy into ``scored_batch``."""
     results = ResultFolder(spark, output_dir)
     train_and_save(read_ledger(spark, data_dir), results.path("models"), settings)
-    batch = delivered_once(read_feed(spark, data_dir).select(*TRANSACTION_TYPES))
+    batch = spread(delivered_once(read_feed(spark, data_dir).select(*TRANSACTION_TYPES)), "txn_id")
     return results.write("scored_batch", Ensemble.load(spark, results.path("models")).score(batch))
 
 
@@ -178,8 +176,8 @@ def _balanced_training(rows: DataFrame, settings: EnsembleSettings) -> tuple[Sca
     return scaler, smote(scaler.transform(training), FEATURES, settings.smote_neighbours, settings.seed)
 
 
-def _score_holdout(rows: DataFrame, score: Callable[[DataFrame], DataFrame], settings: EnsembleSettings) -> DataFrame:
+def _score_holdout(rows: DataFrame, score: Column, settings: EnsembleSettings) -> DataFrame:
     """All rows with their split; only the held-out ones go through the model and get a ``score`` and a ``flag``."""
     flag = apply_threshold("score", settings.blend.probability_threshold)
-    scored = score(rows.where(is_test())).withColumn("flag", flag).drop(*FEATURES)
-    return scored.unionByName(rows.where(~is_test()).drop(*FEATURES), allowMissingColumns=True)
+    scored = spread_if_narrow(rows.where(is_test()), "txn_id").withColumn("score", score).withColumn("flag", flag)
+    return scored.unionByName(rows.where(~is_test()), allowMissingColumns=True).drop(*FEATURES)

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ledgersift.operators.isolation import IsolationForest, IsolationSettings, expected_path_length
 from ledgersift.operators.scaling import complete_rows
@@ -37,17 +36,20 @@ def test_no_rows_is_a_clear_error(spark):
 
 
 @pytest.mark.parametrize("n_rows", [700, 30_000])
-def test_trees_are_full_sized_and_ignore_partitioning(spark, n_rows):
+def test_trees_are_eight_deep_and_ignore_partitioning(spark, n_rows):
     values = pd.DataFrame(np.random.default_rng(8).normal(size=(n_rows, 2)), columns=["x", "y"]).assign(flat=1.0)
     frame = spark.createDataFrame(values.rename_axis("txn_id").reset_index())
     one, seven, reseeded = (
         IsolationForest.fit(frame.repartition(parts), list(values), IsolationSettings(trees=30), seed)
         for parts, seed in ((1, 42), (7, 42), (7, 43))
     )
-    assert one.cut.shape == (30, 256) and len(set(one.cut[:, 1])) == 30
-    assert np.array_equal(one.cut, seven.cut) and np.array_equal(one.path, seven.path)
-    assert not np.array_equal(one.cut, reseeded.cut)
-    assert set(one.axis[np.isfinite(one.cut)]) == {0, 1}
+    assert len({tree.cut[0] for tree in (*one.trees, *reseeded.trees)}) == 60
+    assert one.to_frame(spark).collect() == seven.to_frame(spark).collect()
+    for tree in one.trees:
+        reached = [{0}]
+        for _ in range(9):
+            reached.append({child for node in reached[-1] for child in tree.children[2 * node : 2 * node + 2]})
+        assert reached[7] != reached[8] == reached[9] and set(tree.axis) == {0, 1}
 
 
 def test_job_ranks_anomalies_first_and_saves_a_forest_that_scores_alike(spark, medium_dir, tmp_path):

@@ -4,10 +4,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURES
-from ledgersift.operators.classifiers import BoostingSettings, ForestSettings, TreeClassifier, fit_boosting, fit_forest
+from ledgersift.operators.classifiers import BinnedRows, BoostedTrees, BoostingSettings, ForestSettings, RandomForest
 from ledgersift.operators.decision import decide
 from ledgersift.operators.ensemble import MODELS, SCORES, Ensemble
 from ledgersift.operators.scaling import Scaler, usable_rows
@@ -55,8 +56,7 @@ def test_full_size_ensemble_finds_held_out_anomalies(spark, medium_dir, tmp_path
     importance = dict(results.read("importances").select("feature", "importance").collect())
     assert min(importance["num_items"], importance["sessions_today"]) > importance["is_weekend"]
     ensemble = Ensemble.load(spark, results.path("models"))
-    sizes = [len(ensemble.isolation.cut), *(part.model.stages[-1].getNumTrees for part in (ensemble.forest, ensemble.boosting))]
-    assert sizes == [200, 200, 300]
+    assert [len(getattr(ensemble, model).trees) for model in MODELS] == [200, 200, 300]
     assert 0.005 <= ensemble.score(read_feed(spark, medium_dir)).agg(F.avg("flag")).first()[0] <= 0.05
 
 
@@ -108,16 +108,29 @@ def test_supervised_models_see_neither_the_holdout_nor_the_partitioning(spark, a
 def test_merged_rows_keep_their_weight(spark):
     counts = {(0.0, 0): 9000, (0.0, 1): 20, (1.0, 0): 1000, (1.0, 1): 80}
     rows = small_table(spark, [row for row, count in counts.items() for _ in range(count)], "x double, is_anomaly int")
-    stump = fit_boosting(rows, ["x"], BoostingSettings(trees=1, max_depth=1, row_share=1.0))
+    stump = BoostedTrees.fit(rows, ["x"], BoostingSettings(trees=1, max_depth=1, row_share=1.0))
     margins = {0.0: (0.2 - 0.9) / (0.2 + 0.9), 1.0: (0.8 - 0.1) / (0.8 + 0.1)}
     expected = {x: 1 / (1 + math.exp(-2 * margin)) for x, margin in margins.items()}
-    assert dict(stump.score(rows.select("x").distinct()).collect()) == pytest.approx(expected)
+    assert dict(rows.select("x", stump.score()).distinct().collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("kind", "settings"), [(RandomForest, ForestSettings(trees=5)), (BoostedTrees, FEW_TREES.boosting)])
+def test_flat_trees_give_the_probabilities_of_the_mllib_model(spark, medium_dir, monkeypatch, kind, settings):
+    exported, trees_of = [], BinnedRows.trees_of
+    monkeypatch.setattr(BinnedRows, "trees_of", lambda *arguments: exported.extend(arguments) or trees_of(*arguments))
+    rows = usable_rows(read_ledger(spark, medium_dir))
+    flat = kind.fit(rows.where("txn_id % 2 = 0"), FEATURES, settings)
+
+    binning, model = exported[0].binning, exported[1]
+    assembled = binning.transform(rows).withColumn("features", array_to_vector(F.array(*binning.getOutputCols())))
+    gaps = model.transform(assembled).select(F.abs(vector_to_array("probability")[1] - flat.score()).alias("gap"))
+    assert gaps.agg(F.max("gap")).first()[0] < 1e-12
 
 
 def test_importance_goes_to_the_signal_and_not_to_a_constant(spark):
     values = pd.DataFrame(np.random.default_rng(9).normal(size=(2000, 2)), columns=["noise", "signal"]).assign(flat=1.0)
     rows = spark.createDataFrame(values.assign(is_anomaly=(values.signal > 1.5).astype("int32")))
-    ranked = to_pandas(fit_forest(rows, list(values), ForestSettings(trees=10)).importances(spark), "sort_no")
+    ranked = to_pandas(RandomForest.fit(rows, list(values), ForestSettings(trees=10)).importance_ranking(spark), "sort_no")
     assert list(ranked.feature) == ["flat", "noise", "signal"]
     assert ranked.importance[0] == 0 and ranked.importance.sum() == pytest.approx(1)
 
@@ -127,7 +140,7 @@ def test_importance_goes_to_the_signal_and_not_to_a_constant(spark):
 )
 def test_unfit_training_rows_are_a_clear_error(spark, rows, message):
     with pytest.raises(ValueError, match=message):
-        fit_forest(small_table(spark, rows, "x double, is_anomaly int"), ["x"])
+        RandomForest.fit(small_table(spark, rows, "x double, is_anomaly int"), ["x"])
 
 
 @pytest.mark.parametrize(("job", "model"), [(training.random_forest, "forest"), (training.gradient_boosting, "boosting")])
@@ -139,7 +152,8 @@ def test_single_model_jobs_hand_back_what_scored_the_holdout(spark, awkward_dir,
     if model == "forest":
         rows = Scaler.from_frame(results.read("scaler")).transform(rows)
         assert [row.share for row in results.read("oversampled_classes").collect()] == [0.5, 0.5]
-    rescored = to_pandas(TreeClassifier.load(results.path(model)).score(rows), "txn_id").set_index("txn_id")
+    saved = {"forest": RandomForest, "boosting": BoostedTrees}[model].from_frame(results.read(model))
+    rescored = to_pandas(rows.withColumn("score", saved.score()), "txn_id").set_index("txn_id")
     np.testing.assert_allclose(rescored.score[test.txn_id], test.score)
 
 
@@ -156,7 +170,8 @@ def test_learning_curve_matches_models_that_stop_early(spark, medium_dir, tmp_pa
         settings = dataclasses.replace(FEW_TREES, boosting=BoostingSettings(trees=trees))
         splits = training.gradient_boosting(spark, medium_dir, tmp_path, settings).select("txn_id", "split")
         rows = usable_rows(read_ledger(spark, medium_dir)).join(splits, "txn_id")
-        scored = to_pandas(TreeClassifier.load(str(tmp_path / "boosting")).score(rows), "txn_id")
+        saved = BoostedTrees.from_frame(ResultFolder(spark, tmp_path).read("boosting"))
+        scored = to_pandas(rows.withColumn("score", saved.score()), "txn_id")
         for split, side in scored.groupby("split"):
             assert curve[f"n_{split}"][trees] == len(side)
             assert curve[f"{split}_ap"][trees] == pytest.approx(average_precision(side.is_anomaly, side.score))
