@@ -175,7 +175,8 @@ def _maximise(objective: Callable[[np.ndarray], np.ndarray], starts: np.ndarray)
         if not np.isfinite(around).all():
             break
         here, (ahead, behind) = around[0], around[1:].reshape(2, -1)
-        slope, bends = (ahead - behind)[:size] / (2 * _DIFFERENCE_STEP), (ahead + behind - 2 * here) / _DIFFERENCE_STEP**2
+        slope = (ahead - behind)[:size] / (2 * _DIFFERENCE_STEP)
+        bends = (ahead + behind - 2 * here) / _DIFFERENCE_STEP**2
         curvature = np.diag(bends[:size])
         for (i, j), bend in zip(pairs, bends[size:]):
             curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2

@@ -28,12 +28,14 @@ from ledgersift.workspace import fresh_folder, materialize, small_table, spread
 
 MAX_BINS = 64
 
-# Equal rows are merged into this many, not one, so that row sampling and minimum node sizes keep their meaning.
-ROWS_PER_CELL = 5
+# For the forest, equal rows are merged into this many, not one, so that its minimum node size keeps its meaning.
+FOREST_ROWS_PER_CELL = 5
 
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
-_LEARNER_INPUT = {"featuresCol": "features", "labelCol": LABEL, "weightCol": "weight", "maxBins": MAX_BINS}
+
+# Every task carries the trees grown since the last checkpoint, so frequent checkpoints also make training faster.
+_LEARNER_OPTIONS = {"labelCol": LABEL, "weightCol": "weight", "maxBins": MAX_BINS, "checkpointInterval": 4}
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,10 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Log-loss boosting. Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features."""
+    """Log-loss boosting. Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features.
+
+    Rows that were merged are drawn together.
+    """
 
     trees: int = 300
     max_depth: int = 6
@@ -92,22 +97,22 @@ class BinnedRows:
             raise ValueError(f"Training needs both classes, but the rows per label are {sizes}")
         return cls(binning, cells, sizes[0], sizes[1])
 
-    def weighted(self, normal_weight: float, anomaly_weight: float, core_share: float) -> DataFrame:
+    def weighted(self, class_weights: tuple[float, float], rows_per_cell: int, core_share: float) -> DataFrame:
         """MLlib's input, in an order that depends only on the values, which makes its sampling repeatable."""
-        cells = self.cells.withColumn("_rows", F.least("count", F.lit(ROWS_PER_CELL)))
+        cells = self.cells.withColumn("_rows", F.least("count", F.lit(rows_per_cell)))
         n_rows = cells.agg(F.sum("_rows")).first()[0]
         cores = math.ceil(cells.sparkSession.sparkContext.defaultParallelism * core_share)
         tasks = max(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
         bins = self.binning.getOutputCols()
-        class_weight = F.when(is_anomalous(), anomaly_weight).otherwise(normal_weight)
+        class_weight = F.when(is_anomalous(), class_weights[1]).otherwise(class_weights[0])
         merged = (
             cells.withColumn("weight", class_weight * F.col("count") / F.col("_rows"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_rows")))
             .repartition(tasks, LABEL, *bins, "_copy")
             .sortWithinPartitions(LABEL, *bins, "_copy")
         )
-        # VectorAssembler would pass on the Bucketizer's note that bins are categories, and trees would ignore their order.
+        # VectorAssembler would mark the Bucketizer's bins as categories, and the trees would ignore their order.
         return materialize(merged.select(array_to_vector(F.array(*bins)).alias("features"), LABEL, "weight"))
 
     def trees_of(self, model: MLWritable, leaf_value: Column) -> list[Tree]:
@@ -155,6 +160,7 @@ class RandomForest(TreeModel):
         """Train with both classes weighing the same."""
         rows = BinnedRows.of(training, features)
         n_rows = rows.normals + rows.anomalies
+        balanced = (n_rows / (2 * rows.normals), n_rows / (2 * rows.anomalies))
         model = RandomForestClassifier(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -163,8 +169,8 @@ class RandomForest(TreeModel):
             minWeightFractionPerNode=1 / settings.max_leaves if n_rows > settings.unbounded_rows else 0.0,
             cacheNodeIds=True,
             seed=seed,
-            **_LEARNER_INPUT,
-        ).fit(rows.weighted(n_rows / (2 * rows.normals), n_rows / (2 * rows.anomalies), core_share))
+            **_LEARNER_OPTIONS,
+        ).fit(rows.weighted(balanced, FOREST_ROWS_PER_CELL, core_share))
         normal, anomalous = F.col("impurityStats")[0], F.col("impurityStats")[1]
         trees = rows.trees_of(model, F.coalesce(F.try_divide(anomalous, normal + anomalous), F.lit(0.0)))
         return cls(tuple(features), tuple(trees), tuple(model.featureImportances.toArray().tolist()))
@@ -201,8 +207,8 @@ class BoostedTrees(TreeModel):
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(max(int(settings.feature_share * len(features)), 1)),
             seed=seed,
-            **_LEARNER_INPUT,
-        ).fit(rows.weighted(1.0, rows.normals / rows.anomalies, core_share))
+            **_LEARNER_OPTIONS,
+        ).fit(rows.weighted((1.0, rows.normals / rows.anomalies), 1, core_share))
         weighted = zip(rows.trees_of(model, F.col("prediction")), model.treeWeights, strict=True)
         return cls(tuple(features), tuple(tree._replace(value=weight * tree.value) for tree, weight in weighted))
 

@@ -190,7 +190,8 @@ def naive_forecasts(
 
 
 def _packed(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return spread(pack(series, keys), *keys, "first_hour")
+    packed = pack(series, keys)
+    return spread(packed, *keys) if keys else packed
 
 
 def _training_stretches(series: DataFrame, keys: Sequence[str], settings: ForecastSettings, holdout: int) -> DataFrame:
@@ -268,4 +269,5 @@ def _aic(model: Column) -> Column:
 
 
 def _interval(forecast: Column, half_width: Column) -> list[Column]:
-    return [bound.alias(name) for name, bound in zip(INTERVAL, (forecast, forecast - half_width, forecast + half_width))]
+    figures = (forecast, forecast - half_width, forecast + half_width)
+    return [figure.alias(name) for name, figure in zip(INTERVAL, figures)]

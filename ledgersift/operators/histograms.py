@@ -31,7 +31,7 @@ def histogram(rows: DataFrame, value: str, keys: Sequence[str], bins: Column | i
     low, span, n_bins = F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
     bin_no = F.least(F.floor(F.try_divide(n_bins * (F.col("_value") - low), span)), n_bins - 1).cast("int")
     hits = attach_stored(values, ranges, keys).select(*ranges.columns, bin_no.alias("bin_no"), F.lit(1).alias("n_rows"))
-    every_bin = ranges.select("*", F.explode(F.sequence(F.lit(0), n_bins - 1)).alias("bin_no"), F.lit(0).alias("n_rows"))
+    every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), n_bins - 1))).withColumn("n_rows", F.lit(0))
     return (
         hits.unionByName(every_bin)
         .groupBy(*ranges.columns, "bin_no")

@@ -11,15 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import DEFAULT_SEED, Draws
 from ledgersift.functions.features import FEATURES
 from ledgersift.operators.trees import TREE_SCHEMA, Tree, TreeModel
-from ledgersift.workspace import spread
+from ledgersift.workspace import spread_groups
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class IsolationForest(TreeModel):
             .withColumn("tree_no", F.col("_deal") * hands + Draws(seed, key).below(F.col("_deal"), hands))
             .where(F.col("tree_no") < settings.trees)
         )
-        return cls.from_frame(spread(dealt, "tree_no").groupBy("tree_no").applyInArrow(grow, TREE_SCHEMA))
+        return cls.from_frame(spread_groups(dealt, "tree_no").applyInArrow(grow, TREE_SCHEMA))
 
     def score(self) -> Column:
         """The anomaly score, above 0 and at most 1. It is near 1 for outliers, and 0.5 for an average path."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.draws import Draws
 from ledgersift.functions.features import FEATURES
 from ledgersift.operators.joins import attach
-from ledgersift.workspace import materialize, spread
+from ledgersift.workspace import materialize, spread_groups
 
 NEIGHBOURS = 5
 
@@ -108,15 +108,15 @@ def nearest_neighbours(
 
 def _search(candidates: DataFrame, sites: DataFrame, features: list[str], size: int, reach: float) -> DataFrame:
     """One row ``(_id, _nearest)`` per site, with its ``size`` nearest candidates in order."""
-    tree = sites.sparkSession.sparkContext.broadcast(_fit_cells(sites, features))
+    tree = _fit_cells(sites, features)
 
     @F.pandas_udf("long")
     def own_cell(point: pd.DataFrame) -> pd.Series:
-        return pd.Series(tree.value.cells_within(point.to_numpy(), np.zeros(len(point)))[1])
+        return pd.Series(tree.cells_within(point.to_numpy(), np.zeros(len(point)))[1])
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            owner, cell = tree.value.cells_within(batch[features].to_numpy(), batch.pop("_radius").to_numpy())
+            owner, cell = tree.cells_within(batch[features].to_numpy(), batch.pop("_radius").to_numpy())
             yield batch.iloc[owner[len(batch) :]].assign(_cell=cell[len(batch) :])
 
     placed = materialize(candidates.withColumn("_cell", own_cell(F.struct(*features))))
@@ -164,4 +164,4 @@ def _nearest_in_cells(sites: DataFrame, candidates: DataFrame, features: list[st
     shared = ["_cell", "_id", *features]
     both = sites.select(*shared, F.lit(True).alias("_asks")).union(candidates.select(*shared, F.lit(False)))
     schema = "_id bigint, id array<bigint>, distance array<double>, rank array<double>"
-    return spread(both, "_cell").groupBy("_cell").applyInPandas(search, schema)
+    return spread_groups(both, "_cell").applyInPandas(search, schema)

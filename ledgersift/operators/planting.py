@@ -51,7 +51,9 @@ def union_labelled(normal: DataFrame, anomalous: DataFrame, label: str = LABEL)
     return normal.select(*shared, F.lit(0).alias(label)).unionByName(anomalous.select(*shared, F.lit(1).alias(label)))
 
 
-def plant_anomalies(ledger: DataFrame, profile: AnomalyProfile = DEFAULT_PROFILE, seed: int = DEFAULT_SEED) -> DataFrame:
+def plant_anomalies(
+    ledger: DataFrame, profile: AnomalyProfile = DEFAULT_PROFILE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The ledger's normal transactions plus anomalies drawn from ``profile``.
 
     Planted rows take the ids after the ledger's last and fall on random clock hours within the ledger's span.

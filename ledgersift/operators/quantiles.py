@@ -66,7 +66,8 @@ def order_statistics(
     is_last_scan = False
     while not is_last_scan:
         unsettled = cells.where(~is_settled).select(*group, "_cell", "n_values", "_before", "_n", "_low", "_high")
-        columns, largest, size = unsettled.agg(F.collect_set("column_name"), F.max("_n"), total_bytes(unsettled)).first()
+        outlook = unsettled.agg(F.sort_array(F.collect_set("column_name")), F.max("_n"), total_bytes(unsettled))
+        columns, largest, size = outlook.first()
         if not columns:
             break
         members = attach_stored(_values_in_cells(rows, columns, keys), unsettled, [*group, "_cell"], "inner", size)

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.detectors import apply_threshold
 from ledgersift.functions.features import LABEL, is_labelled
 from ledgersift.functions.numeric import as_column, as_flag, is_finite, min_max_scale, nine_decimals
 from ledgersift.functions.tabular import as_lines
@@ -36,7 +35,7 @@ class Blend:
     def apply(self, scored: DataFrame, scores: Sequence[Column | str]) -> DataFrame:
         """Add the weighted sum ``ensemble`` of the three scores and its ``flag``; both are null if a score is."""
         ensemble = sum(weight * as_column(score) for weight, score in zip(self.weights, scores, strict=True))
-        flag = F.when(F.col("ensemble").isNotNull(), apply_threshold(nine_decimals("ensemble"), self.ensemble_threshold))
+        flag = (nine_decimals("ensemble") >= self.ensemble_threshold).cast("int")
         return scored.withColumn("ensemble", ensemble).withColumn("flag", flag)
 
     def thresholds(self, scores: Sequence[str]) -> dict[str, float]:

@@ -82,7 +82,8 @@ def refresh_rollup(rollup: StoredTable, ledger: DataFrame, feed: DataFrame) -> N
     moves = arrivals.unionByName(corrected.drop(LABEL))
     touched = materialize(moves.select("merchant_id", hour_start("ts").alias("hour_bucket")).distinct())
 
-    in_touched_hours = attach_stored(ledger.withColumn("hour_bucket", hour_start("ts")), touched, ROLLUP_KEYS, "left_semi")
+    with_hours = ledger.withColumn("hour_bucket", hour_start("ts"))
+    in_touched_hours = attach_stored(with_hours, touched, ROLLUP_KEYS, "left_semi")
     unchanged = in_touched_hours.drop("hour_bucket").join(corrected.select("txn_id"), "txn_id", "left_anti")
     current = unchanged.unionByName(arrivals.join(corrected.select("txn_id", LABEL), "txn_id", "left"))
     recounted = hourly_rollup(current, ["merchant_id"])
@@ -116,7 +117,8 @@ def apply_reviews(labels: StoredTable, reviews: DataFrame) -> DataFrame:
     latest = reviews.groupBy("txn_id").agg(F.max(verdict()).alias("_latest"))
     reviewed = materialize(attach(labels.read(), latest, ["txn_id"], "inner"))
     standing = F.greatest("verdict", "_latest")
-    labels.upsert(reviewed.where(~standing.eqNullSafe(F.col("verdict"))).withColumn("verdict", standing).drop("_latest"))
+    changed = reviewed.where(~standing.eqNullSafe(F.col("verdict")))
+    labels.upsert(changed.withColumn("verdict", standing).drop("_latest"))
     return attach_stored(reviews, reviewed.select("txn_id"), ["txn_id"], "left_anti")
 
 

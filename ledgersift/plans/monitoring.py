@@ -40,7 +40,7 @@ def forecast_stage(
     model = materialize(forecasting.fit_arima(volumes, settings=settings))
     forecast = _judged_hours(model, [], settings, "is_abnormal")
     shown = series.with_report_stretches(series.with_holdout(volumes, holdout=settings.horizon))
-    context = shown.where((F.col("in_context") == 1) | (F.col("split") == "test")).select("hour_bucket", "volume", "split")
+    context = shown.where((F.col("in_context") == 1) | (F.col("step") > 0)).select("hour_bucket", "volume", "split")
     modelled = volumes.where(F.lit(not model.where(F.col("status") == "ok").isEmpty()))
     test = ("adf_status", "used_lag", "adf_stat", "p_value", "is_stationary")
     return {"hourly_series": hourly} | results.write_all(
@@ -174,7 +174,8 @@ def rolling_forecast_backtest(
 ) -> DataFrame:
     """Replay the volume monitor over each gateway's past, window by window, for its error and its alarm count."""
     windows = forecasting.rolling_backtest(_gateway_series(spark, data_dir), GATEWAY, settings)
-    return windows.select(*GATEWAY, "window_start", "n_train", "d", *settings.parameters, "mae", "n_outside", "naive_mae")
+    errors = ("mae", "n_outside", "naive_mae")
+    return windows.select(*GATEWAY, "window_start", "n_train", "d", *settings.parameters, *errors)
 
 
 def _ledger_rollup(ledger: DataFrame) -> DataFrame:

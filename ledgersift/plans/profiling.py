@@ -28,7 +28,7 @@ _FENCE_COLUMNS = ("iqr", "lower_fence", "upper_fence")
 
 
 def profile_stage(ledger: DataFrame, results: ResultFolder) -> dict[str, DataFrame]:
-    """Save ``profile_report``, ``class_histograms``, ``boxplots`` and ``correlations``, and return them as read back."""
+    """Save ``profile_report``, ``class_histograms``, ``boxplots`` and ``correlations``; return them as read back."""
     builders = {
         "profile_report": lambda: _profile_report(ledger),
         "class_histograms": lambda: _class_histograms(ledger),

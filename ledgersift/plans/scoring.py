@@ -35,7 +35,8 @@ def normalize_and_flag_scores(spark: SparkSession, data_dir: str, blend: Blend =
     normalized = scores.normalize(delivered, "score", "normalized", ["scorer"]).dropDuplicates(["txn_id", "scorer"])
     by_position = apply_threshold("normalized", blend.outlier_threshold)
     by_probability = apply_threshold("score", blend.probability_threshold)
-    return normalized.withColumn("flag", F.when(F.col("scorer") == OUTLIER_SCORER, by_position).otherwise(by_probability))
+    flag = F.when(F.col("scorer") == OUTLIER_SCORER, by_position).otherwise(by_probability)
+    return normalized.withColumn("flag", flag)
 
 
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ _WITH_BASELINE = ", ".join(f"(SELECT {name} FROM baseline) AS {name}" for name i
 _ZSCORE_FLAGS = """
     (log_amount - mu) / nullif(sigma, 0) AS amount_zscore, if(abs(amount_zscore) > 2.5, 1, 0) AS pred_zscore,
     if(abs(amount_zscore) > 3, 1, 0) AS extreme_amount, if(country_risk = 1 AND is_night = 1, 1, 0) AS risky_night,
-    if(sessions_today > 10, 1, 0) AS many_sessions, greatest(extreme_amount, risky_night, many_sessions) AS pred_rules"""
+    if(sessions_today > 10, 1, 0) AS many_sessions,
+    greatest(extreme_amount, risky_night, many_sessions) AS pred_rules"""
 
 _FLAGS = f"{_ZSCORE_FLAGS}, if(log_amount < q1 - 2 * (q3 - q1) OR log_amount > q3 + 2 * (q3 - q1), 1, 0) AS pred_iqr"
 

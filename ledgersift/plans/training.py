@@ -127,7 +127,7 @@ def gradient_boosting(
 def boosting_learning_curve(
     spark: SparkSession, data_dir: str, settings: EnsembleSettings = DEFAULT_ENSEMBLE
 ) -> DataFrame:
-    """Track average precision tree by tree on the training rows and on the holdout, to see where boosting levels off."""
+    """Track average precision tree by tree on the training rows and the holdout, to see where it levels off."""
     rows = _holdout(read_ledger(spark, data_dir), settings)
     boosting = BoostedTrees.fit(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
     return (

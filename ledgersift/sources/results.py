@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgersift.sources.files import SharedPath
 from ledgersift.workspace import concurrently, fresh_folder
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class ResultFolder:
     """Holds one Parquet table per result. Without a ``root`` it is a new folder in the shared scratch area."""
@@ -33,7 +35,7 @@ class ResultFolder:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Save a result in place of any earlier or interrupted one, and return it as read back."""
-        frame.write.mode("overwrite").parquet(self.path(name))
+        frame.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

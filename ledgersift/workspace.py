@@ -14,7 +14,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,19 +56,28 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over at least one partition per core, ahead of work that costs far more than their bytes suggest.
+    """Deal rows out over all cores, ahead of work that costs far more than their bytes suggest.
 
-    The explicit partition count keeps adaptive execution from merging the small partitions again.
+    Adaptive execution would merge the small partitions unless their number is explicit. Spark would also drop a
+    shuffle by the very keys that the rows are already partitioned by, hence the hash.
     """
-    spark = frame.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(_spread_width(frame.sparkSession), F.xxhash64(*keys))
+
+
+def spread_groups(frame: DataFrame, key: str) -> GroupedData:
+    """Group by ``key`` with the groups ``spread`` over all cores."""
+    return frame.repartition(_spread_width(frame.sparkSession), key).groupBy(key)
 
 
 def spread_if_narrow(frame: DataFrame, *keys: str) -> DataFrame:
     """``spread`` a scan or a materialized frame only if it would leave cores idle, so large inputs are not moved."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if frame.rdd.getNumPartitions() <= cores else frame
+    is_narrow = frame.rdd.getNumPartitions() <= frame.sparkSession.sparkContext.defaultParallelism
+    return spread(frame, *keys) if is_narrow else frame
+
+
+def _spread_width(spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 2 * cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -90,7 +90,8 @@ def awkward_tables() -> dict[Table, list[dict]]:
     rng = random.Random(5)
     ledger = [transaction(rng, 3 * number - 30) for number in range(1200)]
     ledger += [transaction(rng, 5000 + number) | {"merchant_id": 50, "amount": 0.1} for number in range(3)]
-    ledger += [transaction(rng, 5010) | {"merchant_id": 51, "amount": None}, transaction(rng, 5011) | {"merchant_id": 52}]
+    ledger.append(transaction(rng, 5010) | {"merchant_id": 51, "amount": None})
+    ledger.append(transaction(rng, 5011) | {"merchant_id": 52})
 
     feed = [transaction(rng, 6000 + number, HOURS - 10) for number in range(250)]
     feed += [transaction(rng, row["txn_id"]) for row in ledger[-40:]]
@@ -110,10 +111,11 @@ def awkward_tables() -> dict[Table, list[dict]]:
         }
         for scorer, score in offered.items():
             spoiled = rng.choice((None, math.nan, math.inf, -math.inf)) if rng.random() < 0.05 else score
-            scores += [{"txn_id": row["txn_id"], "scorer": scorer, "score": spoiled}] * rng.choice((1, 1, 1, 1, 1, 2, 0))
+            deliveries = rng.choice((1, 1, 1, 1, 1, 2, 0))
+            scores += [{"txn_id": row["txn_id"], "scorer": scorer, "score": spoiled}] * deliveries
     scores += [scores[0]] * 1500
 
-    reviewed_ids = [row["txn_id"] for row in feed[:80] + ledger[:60] + ledger[-10:]] + [feed[3]["txn_id"]] * 60 + [-7, 99999]
+    reviewed_ids = [row["txn_id"] for row in feed[:80] + ledger[:60] + ledger[-10:] + [feed[3]] * 60] + [-7, 99999]
     reviews = [
         {
             "review_id": number,
@@ -134,7 +136,7 @@ def awkward_tables() -> dict[Table, list[dict]]:
         }
         for number, row in enumerate(ledger[:400])
     ]
-    lines = [{"line_id": number, "file_name": f"part{number % 2}.csv", "line": line} for number, line in enumerate(LINES)]
+    lines = [{"line_id": number, "file_name": f"{number % 2}.csv", "line": line} for number, line in enumerate(LINES)]
     tables = {LEDGER: ledger, FEED: feed, RISK_SCORES: scores, REVIEWS: reviews, EVENTS: events + events[:9]}
     tables |= {EXPORT_LINES: lines, GATEWAY_COUNTS: _readings(rng)}
     return {table: rng.sample(rows, len(rows)) for table, rows in tables.items()}

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -7,19 +8,23 @@ from ledgersift.session import build_session
 from tests.awkward import awkward_tables, write_folder
 from tests.support import AS_IF_LARGE, configured
 
+SESSION_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.crossJoin.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which must not show in any result."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    """A session in a zone with daylight saving, which must not show in any result.
+
+    It starts outside the repository, so that its Python workers cannot import the package, as on a cluster.
+    """
+    shared = tmp_path_factory.mktemp("shared")
+    with contextlib.chdir(shared):
+        session = build_session("local[*]", {**SESSION_SETTINGS, "spark.checkpoint.dir": str(shared)})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -21,7 +21,9 @@ from ledgersift.operators.isolation import IsolationSettings
 from ledgersift.sources.schemas import Table
 
 # Enough trees to exercise every step of a job. Accuracy is tested at full size.
-FEW_TREES = EnsembleSettings(IsolationSettings(trees=20), ForestSettings(trees=6, max_depth=6), BoostingSettings(trees=4))
+FEW_TREES = EnsembleSettings(
+    IsolationSettings(trees=20), ForestSettings(trees=6, max_depth=6), BoostingSettings(trees=4)
+)
 
 
 def write_table(path: Path, table: Table, rows: list[dict]) -> None:
@@ -45,7 +47,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
 
     def order(row: tuple) -> list[str]:
-        return [f"{row[index] + 0.0:.6e}" if isinstance(row[index], float) else repr(row[index]) for index in exact_first]
+        cells = (row[index] for index in exact_first)
+        return [f"{cell + 0.0:.6e}" if isinstance(cell, float) else repr(cell) for cell in cells]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
@@ -61,6 +64,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert list(got) == near
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
     """A small result as a pandas frame sorted by ``order``."""
     return frame.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)

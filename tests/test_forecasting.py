@@ -210,10 +210,12 @@ def test_known_processes_are_recognised_and_planted_changes_flagged(spark):
 
 def test_other_orders_horizons_and_levels(spark):
     y = np.random.default_rng(12).normal(size=300).cumsum().cumsum()
-    series, settings = as_series(spark, {"smooth": y}).drop("name"), ForecastSettings(0, 2, 0, horizon=3, alpha=0.3173105)
+    series, beyond_one_deviation = as_series(spark, {"smooth": y}).drop("name"), 0.3173105
+    settings = ForecastSettings(0, 2, 0, horizon=3, alpha=beyond_one_deviation)
     hours = to_pandas(forecasting.forecast_steps(forecasting.fit_arima(series, settings=settings), settings), "step")
     np.testing.assert_allclose(hours.forecast, y[-4] + (y[-4] - y[-5]) * np.arange(1, 4))
-    np.testing.assert_allclose((hours.upper_bound - hours.forecast) ** 2, np.mean(np.diff(y[:-3], 2) ** 2) * np.array([1, 5, 14]))
+    noise = np.mean(np.diff(y[:-3], 2) ** 2)
+    np.testing.assert_allclose((hours.upper_bound - hours.forecast) ** 2 / noise, [1, 5, 14])
     larger = forecasting.fit_arima(series, settings=ForecastSettings(3, 2, 1, horizon=3)).first()
     assert larger.ar3 is not None and larger.loglik >= hours.loglik[0]
 
@@ -275,6 +277,7 @@ def test_merchant_monitor_models_or_explains_every_merchant(spark, awkward_dir,
         training = own.total_transactions.to_numpy(float)[:-48]
         assert (merchant in skipped) == (np.count_nonzero(training) < 100)
         if merchant not in skipped:
-            assert_forecast_follows_from_its_model(found[found.merchant_id == merchant], training, own.hour_bucket.iloc[0])
+            hours = found[found.merchant_id == merchant]
+            assert_forecast_follows_from_its_model(hours, training, own.hour_bucket.iloc[0])
     assert results.read("merchant_models").count() * 48 == len(found) > 0
     assert results.read("flagged_hours").count() == found.is_abnormal.sum()

@@ -58,7 +58,8 @@ def test_job_ranks_anomalies_first_and_saves_a_forest_that_scores_alike(spark, m
     labelled = rows.dropna()
     assert rows.score.between(0, 1, "right").all() and rows.is_anomaly.isna().any()
     assert list(rows.flag) == list(rows.score > rows.score.quantile(0.99))
-    assert average_precision(labelled.is_anomaly, labelled.score) >= 0.35 and auroc(labelled.is_anomaly, labelled.score) >= 0.82
+    assert average_precision(labelled.is_anomaly, labelled.score) >= 0.35
+    assert auroc(labelled.is_anomaly, labelled.score) >= 0.82
     assert results.read("isolation_summary").first().n_positive == rows.flag.sum()
 
     saved = IsolationForest.from_frame(results.read("isolation"))

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from ledgersift.cli import all_jobs
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, plan_of, query
 
 
 def jobs_with_sql():
@@ -20,9 +21,21 @@ def jobs_with_sql():
 each_job = pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of the intermediate results that a job checkpoints."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    return plans
+
+
 @each_job
-def test_on_the_sample_tables(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir), query(small_dir, sql))
+def test_on_the_sample_tables_with_scalable_plans(spark, small_dir, stored_plans, job, sql):
+    result = job(spark, small_dir)
+    assert_same_rows(result, query(small_dir, sql))
+    for plan in (*stored_plans, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @each_job

@@ -5,7 +5,7 @@ from ledgersift.operators import joins
 from ledgersift.operators.joins import attach, attach_stats, broadcast_limit, null_safe_join
 from ledgersift.operators.ordering import number_rows
 from ledgersift.workspace import small_table
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, plan_of
 
 
 @pytest.fixture
@@ -33,13 +33,12 @@ def test_salted_join_deals_a_hot_key_out_to_many_tasks(spark, as_if_large, monke
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1m", True), ("4k", False)])
-def test_a_table_is_broadcast_only_within_the_limit(spark, capsys, lopsided, lookup, limit, is_broadcast):
+def test_a_table_is_broadcast_only_within_the_limit(spark, lopsided, lookup, limit, is_broadcast):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        attach(lopsided, lookup, ["key"]).explain()
-    assert ("_salt" not in capsys.readouterr().out) == is_broadcast
+        assert ("_salt" not in plan_of(attach(lopsided, lookup, ["key"]))) == is_broadcast
 
 
-@pytest.mark.parametrize(("setting", "size"), [("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30), ("-1", -1)])
+@pytest.mark.parametrize(("setting", "size"), [("4096b", 4096), ("64MB", 64 << 20), ("1g", 1 << 30), ("-1", -1)])
 def test_broadcast_limit_reads_any_unit(spark, setting, size):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == size

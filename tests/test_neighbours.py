@@ -80,7 +80,8 @@ def test_neighbours_of_awkward_anomalies(spark, awkward_dir, job):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_smote_balances_the_classes_with_points_between_near_anomalies(spark, request, folder):
     data_dir, features = request.getfixturevalue(folder), list(FEATURES)
-    given, rows = scaled_training_rows(data_dir), to_pandas(preparation.smote(spark, data_dir), "row_id").set_index("row_id")
+    given = scaled_training_rows(data_dir)
+    rows = to_pandas(preparation.smote(spark, data_dir), "row_id").set_index("row_id")
     real, synthetic = rows[rows.is_synthetic == 0], rows[rows.is_synthetic == 1]
 
     np.testing.assert_allclose(real[[*features, "is_anomaly"]], given[[*features, "is_anomaly"]], atol=1e-9)

@@ -34,14 +34,16 @@ def test_summary_is_exact_however_often_cells_are_split(spark, monkeypatch, sort
     groups = difficult_groups()
     rows = [(name, value) for name, values in groups.items() for value in values] + [("only null", None), (None, None)]
     wanted = {"first": 0.0, "q1": 0.25, "median": 0.5, "top": 0.99, "last": 1.0}
+    frame = small_table(spark, rows, "name string, x double").repartition(7)
 
-    found = summarize(small_table(spark, rows, "name string, x double").repartition(7), ["x"], ["name"], wanted).collect()
+    found = summarize(frame, ["x"], ["name"], wanted).collect()
 
     assert {row["name"] for row in found} == set(groups)
     for row in found:
         values = groups[row["name"]]
         assert (row.n_values, row.lowest, row.highest) == (len(values), values.min(), values.max())
-        assert [row[name] for name in wanted] == pytest.approx(np.quantile(values, list(wanted.values())), rel=3e-16, abs=0)
+        expected = np.quantile(values, list(wanted.values()))
+        assert [row[name] for name in wanted] == pytest.approx(expected, rel=3e-16, abs=0)
         assert row.mu == pytest.approx(values.mean(), abs=1e-12 * np.abs(values).max())
         assert row.sigma == (pytest.approx(values.std(ddof=1), rel=1e-6) if len(values) > 1 else None)
 

@@ -16,7 +16,8 @@ def test_six_cases_by_hand(spark):
 
 
 def test_a_blend_that_is_on_its_threshold_on_paper_is_flagged(spark):
-    rows = small_table(spark, [(0.35, 0.35, 0.35), (0.0, 0.1, 0.7), (0.0, 0.1, 0.69), (None, 1.0, 1.0)], "a double, b double, c double")
+    scores = [(0.35, 0.35, 0.35), (0.0, 0.1, 0.7), (0.0, 0.1, 0.69), (None, 1.0, 1.0)]
+    rows = small_table(spark, scores, "a double, b double, c double")
     assert [row.flag for row in DEFAULT_BLEND.apply(rows, ["a", "b", "c"]).collect()] == [1, 1, 0, None]
 
 
@@ -34,7 +35,7 @@ def cases():
         "wall": np.where(labels == 1, signal, 4 + rng.random(len(labels)) * 1e-9),
         None: np.zeros(len(labels)),
     }
-    return pd.concat(pd.DataFrame({"scorer": name, "score": values, "is_anomaly": labels}) for name, values in scores.items())
+    return pd.concat(pd.DataFrame({"scorer": name, "score": scores[name], "is_anomaly": labels}) for name in scores)
 
 
 def test_exact_areas_match_their_definitions_across_range_borders(spark, as_if_large, cases):
@@ -63,4 +64,5 @@ def test_estimated_areas_keep_their_error_bounds_on_hard_scores(spark, cases):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_estimated_areas_of_the_outside_scorers(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_close_estimates(scoring.approx_ranking_quality(spark, data_dir), scoring.scorer_ranking_quality(spark, data_dir))
+    exact = scoring.scorer_ranking_quality(spark, data_dir)
+    assert_close_estimates(scoring.approx_ranking_quality(spark, data_dir), exact)

@@ -56,7 +56,8 @@ def test_shuffle_is_a_permutation_unrelated_to_the_ids(spark, as_if_large, mediu
 
 
 def test_time_split_holds_out_the_latest_fifth(spark, awkward_dir):
-    rows = to_pandas(time_split(read_ledger(spark, awkward_dir).select("txn_id", "ts").where("txn_id != 0")), "ts", "txn_id")
+    ledger = read_ledger(spark, awkward_dir).select("txn_id", "ts").where("txn_id != 0")
+    rows = to_pandas(time_split(ledger), "ts", "txn_id")
     n_test = math.ceil(len(rows) / 5)
     assert list(rows.split) == ["train"] * (len(rows) - n_test) + ["test"] * n_test
 

@@ -1,6 +1,5 @@
 import datetime
 import math
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -53,7 +52,8 @@ def test_constant_amounts_have_no_zscore_and_no_outliers(spark, awkward_dir):
     screened = Baseline.fit(ledger).screen(ledger).select("amount_zscore", "pred_zscore", "pred_iqr")
     assert screened.distinct().collect() == [(None, 0, 0)]
     assert screen_point_in_time(ledger).select("amount_zscore").distinct().collect() == [(None,)]
-    assert correlation_matrix(ledger, ["amount", "hour"]).dropna().select("col_a", "col_b").collect() == [("hour", "hour")]
+    defined = correlation_matrix(ledger, ["amount", "hour"]).dropna()
+    assert defined.select("col_a", "col_b").collect() == [("hour", "hour")]
 
 
 def test_small_box_plot_and_histograms_by_hand(spark):
@@ -109,7 +109,7 @@ def test_rewriting_one_day_of_alerts_replaces_it_and_leaves_the_others(spark, aw
     day, quiet_day = datetime.date(2024, 3, 5), datetime.date(2020, 1, 1)
     day_file = next((tmp_path / "alerts" / f"alert_date={day}").glob("*.parquet"))
     others = set(tmp_path.glob("alerts/*/*.parquet")) - set(day_file.parent.iterdir())
-    for stray in (day_file.with_name("doubled.parquet"), Path(tmp_path, "alerts", f"alert_date={quiet_day}", "old.parquet")):
+    for stray in (day_file.with_name("doubled.parquet"), tmp_path / f"alerts/alert_date={quiet_day}/old.parquet"):
         stray.parent.mkdir(exist_ok=True)
         stray.write_bytes(day_file.read_bytes())
 
@@ -120,7 +120,8 @@ def test_rewriting_one_day_of_alerts_replaces_it_and_leaves_the_others(spark, aw
 
 def test_planted_anomalies_follow_their_profile(spark, medium_dir):
     ledger = read_ledger(spark, medium_dir)
-    planted = to_pandas(plant_anomalies(ledger, AnomalyProfile(normals_per_anomaly=1)).where("is_anomaly = 1"), "txn_id")
+    mixed = plant_anomalies(ledger, AnomalyProfile(normals_per_anomaly=1))
+    planted = to_pandas(mixed.where("is_anomaly = 1"), "txn_id")
     odds = {
         "hour": dict.fromkeys((0, 1, 2, 3, 4, 22, 23), 1 / 7),
         "num_items": dict.fromkeys((1, 99, 100), 1 / 3),
@@ -131,7 +132,8 @@ def test_planted_anomalies_follow_their_profile(spark, medium_dir):
     for column, expected in odds.items():
         assert planted[column].value_counts(normalize=True).to_dict() == pytest.approx(expected, abs=0.012)
     tiny, huge = planted.amount[planted.amount <= 5], np.log(planted.amount[planted.amount > 5])
-    assert (len(tiny) / len(planted), tiny.mean(), huge.mean(), huge.std()) == pytest.approx((0.5, 2.5, 8, 0.8), abs=0.04)
+    figures = (len(tiny) / len(planted), tiny.mean(), huge.mean(), huge.std())
+    assert figures == pytest.approx((0.5, 2.5, 8, 0.8), abs=0.04)
     assert np.abs(planted[[*odds, "amount"]].corr() - np.eye(6)).to_numpy().max() < 0.03
     first, last = ledger.agg(F.min("ts"), F.max("ts")).first()
     assert set(planted.ts) == set(pd.date_range(pd.Timestamp(first).floor("h"), last, freq="h"))

@@ -39,8 +39,8 @@ def assert_metrics_describe(metrics, scores):
     for row in metrics.collect():
         labels, score = scores.is_anomaly, scores[row.model]
         flagged = score >= row.threshold
-        expected = (average_precision(labels, score), auroc(labels, score), flagged[labels == 1].mean(), labels[flagged].mean())
-        assert row[2:] == pytest.approx((len(scores), *expected))
+        areas = (average_precision(labels, score), auroc(labels, score))
+        assert row[2:] == pytest.approx((len(scores), *areas, flagged[labels == 1].mean(), labels[flagged].mean()))
 
 
 @pytest.mark.slow
@@ -114,7 +114,9 @@ def test_merged_rows_keep_their_weight(spark):
     assert dict(rows.select("x", stump.score()).distinct().collect()) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("kind", "settings"), [(RandomForest, ForestSettings(trees=5)), (BoostedTrees, FEW_TREES.boosting)])
+@pytest.mark.parametrize(
+    ("kind", "settings"), [(RandomForest, ForestSettings(trees=5)), (BoostedTrees, BoostingSettings(trees=4))]
+)
 def test_flat_trees_give_the_probabilities_of_the_mllib_model(spark, medium_dir, monkeypatch, kind, settings):
     exported, trees_of = [], BinnedRows.trees_of
     monkeypatch.setattr(BinnedRows, "trees_of", lambda *arguments: exported.extend(arguments) or trees_of(*arguments))
@@ -127,10 +129,19 @@ def test_flat_trees_give_the_probabilities_of_the_mllib_model(spark, medium_dir,
     assert gaps.agg(F.max("gap")).first()[0] < 1e-12
 
 
+def test_a_forest_on_very_many_rows_has_a_bounded_size(spark):
+    rng = np.random.default_rng(10)
+    values = pd.DataFrame(rng.normal(size=(3000, 2)), columns=["x", "y"]).assign(is_anomaly=rng.integers(2, size=3000))
+    settings = ForestSettings(trees=2, unbounded_rows=1000, max_leaves=20)
+    forest = RandomForest.fit(spark.createDataFrame(values), ["x", "y"], settings)
+    assert all(1 < len(tree.value) < 2 * 20 for tree in forest.trees)
+
+
 def test_importance_goes_to_the_signal_and_not_to_a_constant(spark):
     values = pd.DataFrame(np.random.default_rng(9).normal(size=(2000, 2)), columns=["noise", "signal"]).assign(flat=1.0)
     rows = spark.createDataFrame(values.assign(is_anomaly=(values.signal > 1.5).astype("int32")))
-    ranked = to_pandas(RandomForest.fit(rows, list(values), ForestSettings(trees=10)).importance_ranking(spark), "sort_no")
+    forest = RandomForest.fit(rows, list(values), ForestSettings(trees=10))
+    ranked = to_pandas(forest.importance_ranking(spark), "sort_no")
     assert list(ranked.feature) == ["flat", "noise", "signal"]
     assert ranked.importance[0] == 0 and ranked.importance.sum() == pytest.approx(1)
 
@@ -143,7 +154,9 @@ def test_unfit_training_rows_are_a_clear_error(spark, rows, message):
         RandomForest.fit(small_table(spark, rows, "x double, is_anomaly int"), ["x"])
 
 
-@pytest.mark.parametrize(("job", "model"), [(training.random_forest, "forest"), (training.gradient_boosting, "boosting")])
+@pytest.mark.parametrize(
+    ("job", "model"), [(training.random_forest, "forest"), (training.gradient_boosting, "boosting")]
+)
 def test_single_model_jobs_hand_back_what_scored_the_holdout(spark, awkward_dir, tmp_path, job, model):
     test = held_out(to_pandas(job(spark, awkward_dir, tmp_path, FEW_TREES), "txn_id"), spark, awkward_dir)
     assert list(test.flag) == list(test.score >= 0.3) and average_precision(test.is_anomaly, test.score) > 0.72
@@ -186,7 +199,8 @@ def test_out_of_time_validation_scores_the_latest_fifth(spark, awkward_dir):
 
 
 def test_new_transactions_are_scored_once_each_and_apart_from_their_batch(spark, awkward_dir, tmp_path):
-    result, feed = training.score_new_transactions(spark, awkward_dir, tmp_path, FEW_TREES), read_feed(spark, awkward_dir)
+    result = training.score_new_transactions(spark, awkward_dir, tmp_path, FEW_TREES)
+    feed = read_feed(spark, awkward_dir)
     scored, given = to_pandas(result, "txn_id"), to_pandas(feed.drop("memo", "merchant_id").distinct(), "txn_id")
     is_complete = given.notna().all(axis=1) & (given.amount > -1)
     assert list(scored.txn_id) == list(given.txn_id) and not is_complete.all()
