@@ -55,8 +55,8 @@ def _autocorrelations(series: DataFrame, keys: Sequence[str], max_lag: int) -> D
     Each hour looks its predecessors up in the packed series, which compiles to a tight loop; a window would run one
     interpreted frame per lag.
     """
-    n, mean, sums = F.col("n_hours"), F.col("_mean"), F.col("_sums")
-    earlier = (F.get("volumes", F.col("_hour") - lag) for lag in range(max_lag + 1))
+    n, sums = F.col("n_hours"), F.col("_sums")
+    lagged_sums = (f"sum((_volume - _mean) * (get(volumes, _hour - {lag}) - _mean))" for lag in range(max_lag + 1))
     correlations = F.transform(F.slice(sums, 1, n), lambda total: F.try_divide(total, sums[0]))
     return (
         pack(series, keys)
@@ -64,7 +64,7 @@ def _autocorrelations(series: DataFrame, keys: Sequence[str], max_lag: int) -> D
         .withColumn("_mean", F.aggregate("volumes", F.lit(0.0), lambda total, volume: total + volume) / n)
         .select("*", F.posexplode("volumes").alias("_hour", "_volume"))
         .groupBy(*keys, n)
-        .agg(F.array(*(F.sum((F.col("_volume") - mean) * (volume - mean)) for volume in earlier)).alias("_sums"))
+        .agg(F.expr(f"array({', '.join(lagged_sums)}) AS _sums"))
         .select(*keys, n, computed_once(correlations).alias("_correlations"))
     )
 

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import DEFAULT_SEED, Draws
 from ledgersift.functions.features import FEATURES
+from ledgersift.operators.scores import CONTAMINATION
 from ledgersift.operators.trees import TREE_SCHEMA, Tree, TreeModel
 from ledgersift.workspace import spread_groups
 
 
 @dataclass(frozen=True)
 class IsolationSettings:
-    """The number of trees, and the rows that each is grown on."""
+    """The number of trees, the rows that each is grown on, and the share of rows to flag."""
 
     trees: int = 200
     sample_size: int = 256
+    contamination: float = CONTAMINATION
 
 
 DEFAULT_ISOLATION = IsolationSettings()

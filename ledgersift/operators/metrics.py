@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import LABEL, is_anomalous, is_normal
-from ledgersift.functions.numeric import as_column, as_flag, ratio
+from ledgersift.functions.numeric import as_flag, ratio
 from ledgersift.functions.tabular import as_lines
 
 # The (actual, predicted) pair that each cell of a confusion matrix counts.
@@ -26,8 +26,8 @@ def precision_recall_f1(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> dict[
     }
 
 
-def confusion_counts(rows: DataFrame, flags: Mapping[str, Column | str], label: str = LABEL) -> DataFrame:
-    """One row ``(detector, tp, fp, fn, tn)`` per named flag. Rows without a settled label are not counted."""
+def confusion_counts(rows: DataFrame, flags: Mapping[str, str], label: str = LABEL) -> DataFrame:
+    """One row ``(detector, tp, fp, fn, tn)`` per flag column. Rows without a settled label are not counted."""
     return rows.select(as_lines({"detector": name, **_confusion(flag, label)} for name, flag in flags.items()))
 
 
@@ -64,11 +64,14 @@ def classification_report(counts: DataFrame) -> DataFrame:
 
 def compare_settings(rows: DataFrame, flags: Mapping[tuple[str, float], Column], label: str = LABEL) -> DataFrame:
     """Alert load and quality of flags keyed by ``(detector, setting)``, all from one scan."""
+    names = {key: f"_flag{place}" for place, key in enumerate(flags)}
+    flagged = rows.withColumns({names[key]: flag for key, flag in flags.items()})
     lines = (
-        {"detector": detector, "setting": float(setting), "n_flagged": F.count_if(flag == 1), **_confusion(flag, label)}
-        for (detector, setting), flag in flags.items()
+        {"detector": detector, "setting": float(setting), "n_flagged": F.expr(f"count_if({name} = 1)")}
+        | _confusion(name, label)
+        for (detector, setting), name in names.items()
     )
-    return rows.select(as_lines(lines)).drop("tn").withColumns(precision_recall_f1())
+    return flagged.select(as_lines(lines)).drop("tn").withColumns(precision_recall_f1())
 
 
 def flag_summary(rows: DataFrame, flags: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
@@ -111,8 +114,8 @@ def rule_attribution(rows: DataFrame, rules: Mapping[str, Column], label: str =
     return rows.select(as_lines(lines)).withColumn("precision", precision)
 
 
-def _confusion(flag: Column | str, label: str) -> dict[str, Column]:
+def _confusion(flag: str, label: str) -> dict[str, Column]:
     return {
-        cell: F.count_if((F.col(label) == actual) & (as_column(flag) == predicted))
+        cell: F.expr(f"count_if(`{label}` = {actual} AND `{flag}` = {predicted})")
         for cell, (actual, predicted) in CONFUSION_CELLS.items()
     }

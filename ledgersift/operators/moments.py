@@ -11,6 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+_PART = (
+    "count(_value) AS _n",
+    "avg(_value) AS _mean",
+    "var_pop(_value) * count(_value) AS _m2",
+    "min(_value) AS _low",
+    "max(_value) AS _high",
+)
+_TOTALS = {
+    "n_values": "sum(_n)",
+    "lowest": "min(_low)",
+    "highest": "max(_high)",
+    "_shift": "sum(_n * (_mean - _pivot))",
+    "_squares": "sum(_m2 + _n * pow(_mean - _pivot, 2))",
+}
+_FIGURES = {
+    "n_values": "coalesce(n_values, 0)",
+    "mu": "if(lowest < highest, _pivot + _shift / n_values, lowest)",
+    "sigma": """CASE
+        WHEN lowest < highest THEN sqrt(greatest(_squares - _shift * _shift / n_values, 0) / (n_values - 1))
+        WHEN n_values > 1 THEN 0 END""",
+}
+
 
 def long_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row ``(keys..., column_name, _value)`` per non-null value of ``columns``."""
@@ -22,36 +44,21 @@ def moments(value: Column | str) -> list[Column]:
     return [F.count(value).alias("n_values"), F.avg(value).alias("mu"), F.stddev_samp(value).alias("sigma")]
 
 
-def part(value: Column | str) -> list[Column]:
-    """The aggregates that summarise a group of values as one part."""
-    return [
-        F.count(value).alias("_n"),
-        F.avg(value).alias("_mean"),
-        (F.var_pop(value) * F.count(value)).alias("_m2"),
-        F.min(value).alias("_low"),
-        F.max(value).alias("_high"),
-    ]
+def part() -> list[Column]:
+    """The aggregates that summarise a group's ``_value``s as one part."""
+    return [F.expr(aggregate) for aggregate in _PART]
 
 
-def merged_parts(pivot: Column, over: WindowSpec | None = None) -> list[Column]:
-    """``n_values``, ``mu``, ``sigma``, ``lowest`` and ``highest`` of several parts, as aggregates or over a window.
+def merge_parts(parts: DataFrame, pivot: Column, over: WindowSpec | None = None) -> DataFrame:
+    """Merge all parts into one row of ``n_values``, ``mu``, ``sigma``, ``lowest`` and ``highest``.
 
-    Squares are taken around ``pivot``, any constant near the mean, so that large values do not cancel.
+    With a window ``over``, every row instead gets those figures for the parts in its frame. Squares are taken around
+    ``pivot``, any constant near the mean, so that large values do not cancel.
     """
-
-    def total(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
-
-    shift = F.col("_mean") - pivot
-    n = F.coalesce(total(F.sum("_n")), F.lit(0))
-    lowest, highest = total(F.min("_low")), total(F.max("_high"))
-    mean_shift = F.try_divide(total(F.sum(F.col("_n") * shift)), n)
-    squares = total(F.sum(F.col("_m2") + F.col("_n") * shift * shift)) - n * mean_shift * mean_shift
-    deviation = F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), n - 1))
-    return [
-        n.alias("n_values"),
-        F.when(lowest < highest, pivot + mean_shift).otherwise(lowest).alias("mu"),
-        F.when(lowest < highest, deviation).when(n > 1, 0.0).alias("sigma"),
-        lowest.alias("lowest"),
-        highest.alias("highest"),
-    ]
+    pivoted = parts.withColumn("_pivot", pivot)
+    if over is None:
+        totals = pivoted.groupBy("_pivot").agg(*(F.expr(total).alias(name) for name, total in _TOTALS.items()))
+    else:
+        totals = pivoted.withColumns({name: F.expr(total).over(over) for name, total in _TOTALS.items()})
+    figures = totals.withColumns({name: F.expr(figure) for name, figure in _FIGURES.items()})
+    return figures.drop("_pivot", "_shift", "_squares")

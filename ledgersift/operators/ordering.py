@@ -36,6 +36,6 @@ def in_time_order(transactions: DataFrame) -> DataFrame:
     return number_rows(transactions, "ts", "txn_id")
 
 
-def earliest(transactions: DataFrame, n_rows: int = 5) -> DataFrame:
+def earliest(transactions: DataFrame, n_rows: int) -> DataFrame:
     """The first transactions in time order. Each task passes on only its own first rows."""
     return transactions.orderBy("ts", "txn_id").limit(n_rows)

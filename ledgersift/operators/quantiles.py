@@ -8,15 +8,13 @@ counts are shuffled, and no task sees more than a fixed number of cells of one g
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import attach_stored, total_bytes
-from ledgersift.operators.moments import long_values, merged_parts, part
+from ledgersift.operators.moments import long_values, merge_parts, part
 from ledgersift.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -40,32 +38,30 @@ def summarize(
     One row ``(keys..., column_name, n_values, mu, sigma, lowest, highest, quantiles...)`` per group and column that
     has a value. A quantile ``p`` is interpolated linearly at the zero-based rank ``(n - 1) * p``.
     """
-    ranks, interpolated = {}, []
+    ranks, interpolated = {}, {}
     for name, probability in quantiles.items():
-        position = (F.col("n_values") - 1) * probability
-        ranks[f"_{name}_below"], ranks[f"_{name}_above"] = F.floor(position), F.ceil(position)
-        below, above = F.col(f"_{name}_below"), F.col(f"_{name}_above")
-        interpolated.append((below + (above - below) * (position - F.floor(position))).alias(name))
+        position, below, above = f"(n_values - 1) * double('{probability}')", f"_{name}_below", f"_{name}_above"
+        ranks |= {below: f"floor({position})", above: f"ceil({position})"}
+        interpolated[name] = F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
     doubles = rows.select(*keys, *(F.col(name).cast("double") for name in columns))
-    return order_statistics(doubles, columns, keys, ranks).select(*keys, "column_name", *_GROUP_FIGURES, *interpolated)
+    return order_statistics(doubles, columns, keys, ranks).withColumns(interpolated).drop(*ranks)
 
 
 def order_statistics(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], ranks: Mapping[str, Column]
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], ranks: Mapping[str, str]
 ) -> DataFrame:
     """Like ``summarize``, but with the values at zero-based ``ranks``, in the columns' own numeric type.
 
-    A rank may depend on the keys and on ``n_values``; one that lies outside the group gives null.
+    A rank is an SQL expression of the keys and ``n_values``; one that lies outside the group gives null.
     """
     group = [*keys, "column_name"]
-    holds = {name: rank.between(F.col("_before"), F.col("_before") + F.col("_n") - 1) for name, rank in ranks.items()}
-    is_wanted = functools.reduce(operator.or_, holds.values())
-    is_settled = F.col("_low") == F.col("_high")
+    holds = {name: f"{rank} BETWEEN _before AND _before + _n - 1" for name, rank in ranks.items()}
+    is_wanted = " OR ".join(holds.values())
 
     found = cells = materialize(_coarse_cells(_values_in_cells(rows, columns, keys), group).where(is_wanted))
     is_last_scan = False
     while not is_last_scan:
-        unsettled = cells.where(~is_settled).select(*group, "_cell", "n_values", "_before", "_n", "_low", "_high")
+        unsettled = cells.where("_low < _high").select(*group, "_cell", "n_values", "_before", "_n", "_low", "_high")
         outlook = unsettled.agg(F.sort_array(F.collect_set("column_name")), F.max("_n"), total_bytes(unsettled))
         columns, largest, size = outlook.first()
         if not columns:
@@ -79,7 +75,7 @@ def order_statistics(
 
     return found.groupBy(*group).agg(
         *(F.max(name).alias(name) for name in _GROUP_FIGURES),
-        *(F.max(F.when(is_settled & held, F.col("_low"))).alias(name) for name, held in holds.items()),
+        *(F.expr(f"max(_low) FILTER (WHERE _low = _high AND {held}) AS `{name}`") for name, held in holds.items()),
     )
 
 
@@ -90,7 +86,7 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str],
     """
     group = [*keys, "column_name"]
     cells = _coarse_cells(_values_in_cells(rows, columns, keys), group)
-    bin_no = F.floor(bins * (F.col("_before") + F.col("_n") / 2) / F.col("n_values"))
+    bin_no = F.expr(f"floor({bins} * (_before + _n / 2) / n_values)")
     return cells.groupBy(*group, bin_no.alias("_bin")).agg(F.min("_low").alias("edge")).drop("_bin")
 
 
@@ -108,9 +104,8 @@ def sketch_quantiles(
 
 def _values_in_cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Number cells by order of magnitude. That keeps the values' order and needs no knowledge of their range."""
-    value = F.col("_value").cast("double")
-    magnitude = F.ceil((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * CELLS_PER_LOG_UNIT)
-    cell = F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0))
+    magnitude = f"ceil((ln(abs(double(_value))) - ({_LOG_OF_SMALLEST_DOUBLE})) * {CELLS_PER_LOG_UNIT})"
+    cell = F.expr(f"if(_value = 0, 0, bigint(sign(_value)) * {magnitude})")
     return long_values(rows, columns, keys).withColumn("_cell", cell)
 
 
@@ -123,23 +118,18 @@ def _values_before(*scope: str) -> Column:
 def _coarse_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Every occupied cell with its place in the group, and the figures of the whole group."""
     whole = Window.partitionBy(*group)
-    mean = F.sum(F.col("_n") * F.col("_mean")).over(whole) / F.sum("_n").over(whole)
-    return (
-        values.groupBy(*group, "_cell")
-        .agg(*part("_value"))
-        .withColumns({"_before": _values_before(*group), "_pivot": mean})
-        .select(*group, "_cell", "_before", "_n", "_low", "_high", *merged_parts(F.col("_pivot"), whole))
-    )
+    cells = values.groupBy(*group, "_cell").agg(*part()).withColumn("_before", _values_before(*group))
+    mean = F.expr("sum(_n * _mean)").over(whole) / F.sum("_n").over(whole)
+    return merge_parts(cells, mean, whole).drop("_mean", "_m2")
 
 
 def _split_cells(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Split a small cell into its distinct values and a large one into equal slices of its range."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    subcell = F.when(F.col("_n") <= SORTABLE_VALUES, value).otherwise(F.floor((value - low) / (high - low) * SUBCELLS))
+    subcell = f"if(_n <= {SORTABLE_VALUES}, _value, floor((_value - _low) / (_high - _low) * {SUBCELLS})) AS _subcell"
     return (
-        members.where(value.between(low, high))
-        .groupBy(*group, "_cell", "n_values", "_before", subcell.alias("_subcell"))
-        .agg(F.count("*").alias("_n"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+        members.where("_value BETWEEN _low AND _high")
+        .groupBy(*group, "_cell", "n_values", "_before", F.expr(subcell))
+        .agg(F.count("*").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
         .withColumn("_before", F.col("_before") + _values_before(*group, "_before"))
         .drop("_subcell")
     )

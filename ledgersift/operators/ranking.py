@@ -184,12 +184,13 @@ def model_points(scored: DataFrame, models: Sequence[str], label: str = LABEL) -
 def compare_models(scored: DataFrame, thresholds: Mapping[str, float], label: str = LABEL) -> DataFrame:
     """One row per score column: both areas, and recall and precision when flagging at or above its threshold."""
     flags = {model: apply_threshold(model, threshold) for model, threshold in thresholds.items()}
-    counts = confusion_counts(scored, flags, label).withColumnRenamed("detector", "model")
+    counts = confusion_counts(scored.withColumns(flags), {model: model for model in flags}, label)
     areas = ranking_quality(model_points(scored, list(thresholds), label), ["model"]).drop("n_cases")
     threshold = F.coalesce(*(F.when(F.col("model") == model, value) for model, value in thresholds.items()))
     n_cases = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     return (
-        counts.join(areas, "model", "left")
+        counts.withColumnRenamed("detector", "model")
+        .join(areas, "model", "left")
         .withColumns({"threshold": threshold, "n_cases": n_cases, **precision_recall_f1()})
         .select("model", "threshold", "n_cases", "average_precision", "auroc", "recall", "precision")
     )

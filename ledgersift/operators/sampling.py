@@ -65,7 +65,7 @@ def stratified_split(
     """
     drawn = rows.where(is_labelled(label)).withColumn("_draw", Draws(seed, key).bits("split"))
     quotas = holdout_quotas(class_sizes(drawn, label), share)
-    last_rank = F.lit(list(quotas))[F.col(label)] - 1
+    last_rank = f"if(`{label}` = 0, {quotas[0]}, {quotas[1]}) - 1"
     limits = dict(order_statistics(drawn, ["_draw"], [label], {"limit": last_rank}).select(label, "limit").take(2))
     limit = F.when(is_anomalous(label), limits.get(1)).otherwise(limits.get(0))
     return drawn.withColumn("split", _split_name(F.col("_draw") <= limit)).drop("_draw")

@@ -20,7 +20,7 @@ from ledgersift.functions.detectors import (
 from ledgersift.functions.features import derived_features, log_amount, zscore
 from ledgersift.functions.numeric import number
 from ledgersift.operators.joins import attach, attach_stats
-from ledgersift.operators.moments import merged_parts, moments, part
+from ledgersift.operators.moments import merge_parts, moments, part
 from ledgersift.operators.quantiles import summarize
 from ledgersift.workspace import materialize, small_table
 
@@ -85,13 +85,11 @@ def screen_point_in_time(transactions: DataFrame, settings: DetectorSettings = D
     Each day is summarised once, and the running baseline is merged from those summaries: one row per calendar day.
     """
     dated = transactions.withColumns({"_date": calendar_date("ts"), "log_amount": log_amount()})
-    days = dated.unpivot("_date", "log_amount", "_feature", "_value").groupBy("_feature", "_date").agg(*part("_value"))
+    days = dated.unpivot("_date", "log_amount", "_feature", "_value").groupBy("_feature", "_date").agg(*part())
     by_date = Window.partitionBy("_feature").orderBy("_date")
-    baselines = (
-        days.withColumn("_pivot", F.first("_mean", ignorenulls=True).over(by_date))
-        .select("_date", *merged_parts(F.col("_pivot"), by_date.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_date", F.col("n_values").alias("n_baseline"), "mu", "sigma")
-    )
+    first_mean = F.first("_mean", ignorenulls=True).over(by_date)
+    running = merge_parts(days, first_mean, by_date.rowsBetween(Window.unboundedPreceding, -1))
+    baselines = running.select("_date", F.col("n_values").alias("n_baseline"), "mu", "sigma")
     return (
         attach(dated, baselines, ["_date"])
         .withColumn("amount_zscore", zscore("log_amount", "mu", "sigma"))
@@ -123,8 +121,8 @@ def sigma_clip(rows: DataFrame, value: Column, limit: float = 3.0) -> DataFrame:
             reach = 2 / 3 * limit * fit.sigma
             middle = (fit.mu - reach, fit.mu + reach)
             tail_value = F.when(~F.col("_value").between(*middle), F.col("_value"))
-            parts = materialize(values.where(stays(F.col("_value"))).groupBy(tail_value).agg(*part("_value")))
-        refit = parts.where(stays(F.col("_low"))).agg(*merged_parts(F.lit(fit.mu))).first()
+            parts = materialize(values.where(stays(F.col("_value"))).groupBy(tail_value).agg(*part()))
+        refit = merge_parts(parts.where(stays(F.col("_low"))), F.lit(fit.mu)).first()
         history.append((fit.n_values, fit.mu, fit.sigma, fit.n_values - refit.n_values))
         fit = refit
     history.append((fit.n_values, fit.mu, fit.sigma, 0))

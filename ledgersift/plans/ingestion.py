@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.features import LABEL, is_anomalous
 from ledgersift.operators import planting, upkeep
-from ledgersift.operators.joins import attach_stats
 from ledgersift.operators.ordering import earliest, in_time_order
 from ledgersift.operators.validation import validation_report
 from ledgersift.sources.exports import last_versions, parse_lines, rejected_lines
@@ -17,10 +16,13 @@ from ledgersift.sources.mapping import map_to_transactions
 from ledgersift.sources.results import ResultFolder
 from ledgersift.sources.schemas import EXPORT_LINES, FEED, LEDGER, REVIEWS, TRANSACTION_TYPES
 from ledgersift.sources.tables import read_feed, read_ledger, read_table, table_path
+from ledgersift.workspace import small_table
 
 # The column of the events table that stands for each transaction column.
 EVENT_MAPPING = {"txn_id": "event_id", "ts": "ts", "segment": "event_type", "amount": "value", "buyer_id": "user_id"}
 
+PREVIEW_ROWS = 5
+
 
 def load_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw export lines as typed transactions, keeping the last valid version of each.
@@ -28,14 +30,15 @@ def load_transactions(spark: SparkSession, data_dir: str, output_dir: str | None
     Saves ``transactions``, the ``quarantine`` of rejected lines, and a ``load_report`` that accounts for every line.
     """
     results = ResultFolder(spark, output_dir)
-    parsed = parse_lines(read_table(spark, data_dir, EXPORT_LINES))
+    lines = read_table(spark, data_dir, EXPORT_LINES)
+    parsed = parse_lines(lines)
     saved = results.write_all(
         transactions=last_versions(parsed).select(*TRANSACTION_TYPES, LABEL), quarantine=rejected_lines(parsed)
     )
-    lines = parsed.agg(F.count("*").alias("n_read"), F.count("reason").alias("n_rejected"))
-    counts = attach_stats(lines, saved["transactions"].agg(F.count("*").alias("n_loaded")))
-    superseded = F.col("n_read") - F.col("n_rejected") - F.col("n_loaded")
-    results.write("load_report", counts.select("n_read", "n_loaded", superseded.alias("n_superseded"), "n_rejected"))
+    n_read, n_loaded, n_rejected = lines.count(), saved["transactions"].count(), saved["quarantine"].count()
+    counts = (n_read, n_loaded, n_read - n_rejected - n_loaded, n_rejected)
+    schema = "n_read bigint, n_loaded bigint, n_superseded bigint, n_rejected bigint"
+    results.write("load_report", small_table(spark, [counts], schema))
     return saved["transactions"]
 
 
@@ -90,11 +93,11 @@ def time_ordered_ledger(spark: SparkSession, data_dir: str, output_dir: str | No
     """Number the ledger's rows in time order. Saves them in that order as ``ordered_ledger``, with a ``preview``."""
     results = ResultFolder(spark, output_dir)
     ordered = results.write("ordered_ledger", in_time_order(read_table(spark, data_dir, LEDGER)))
-    results.write("preview", earliest(ordered))
+    results.write("preview", earliest(ordered.where(F.col("row_index") < PREVIEW_ROWS), PREVIEW_ROWS))
     return ordered.select("txn_id", "ts", "row_index")
 
 
-def time_ordered_head(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
+def time_ordered_head(spark: SparkSession, data_dir: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Preview the ledger's earliest transactions without sorting the rest."""
     return earliest(read_ledger(spark, data_dir).drop("memo"), n_rows)
 

@@ -84,9 +84,9 @@ def isolation_forest(
     forest = IsolationForest.fit(rows, FEATURES, settings.isolation, settings.seed)
     scores = spread_if_narrow(rows, "txn_id").select("txn_id", LABEL, forest.score().alias("score"))
     saved = results.write_all(isolation=forest.to_frame(spark), isolation_scores=scores)
-    flagged = contamination_flags(saved["isolation_scores"]).drop("cutoff")
+    flagged = contamination_flags(saved["isolation_scores"], contamination=settings.isolation.contamination)
     results.write("isolation_summary", metrics.flag_summary(flagged, {"isolation": "flag"}))
-    return flagged
+    return flagged.drop("cutoff")
 
 
 def random_forest(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -47,5 +51,13 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"Could not create {self}")
 
-    def delete(self) -> None:
-        self._files.delete(self._path, True)
+    @contextmanager
+    def scratch_folder(self, marker: str) -> Iterator[SharedPath]:
+        """A new, uniquely named subfolder. It is removed if the block succeeds, and left for inspection if not.
+
+        The file ``marker`` in it goes first, so that a half-removed folder never looks like one left by a failure.
+        """
+        folder = self / uuid.uuid4().hex
+        yield folder
+        self._files.delete((folder / marker)._path, False)
+        self._files.delete(folder._path, True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +13,10 @@ from ledgersift.operators.joins import null_safe_join
 from ledgersift.sources.files import SharedPath
 from ledgersift.workspace import materialize
 
+# A stage is complete once it lists the partitions that it replaces, and done with once it is marked as published.
+_TOUCHED = "_partitions.json"
+_PUBLISHED = "_published"
+
 
 def write_partitioned(rows: DataFrame, path: str, partition: str) -> None:
     """Write one folder per value of ``partition``, replacing everything at ``path``."""
@@ -38,7 +41,7 @@ def _partition_values(rows: DataFrame, partition: str) -> list[str]:
 
 
 class StoredTable:
-    """A table with one row per ``keys`` and one writer, in folders by ``partition``: a date or a bucket number.
+    """A table with one row per ``keys`` and one writer, in folders by ``partition``: a date or a number, never null.
 
     Replacing a folder is not atomic, and the rows it held exist nowhere else. So an upsert first saves the new
     contents of all the folders it touches, and only then copies them into place. If it is stopped after that, the next
@@ -62,7 +65,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows."""
         for stage in self._staging.children():
-            if (stage / "_partitions.json").exists() and not (stage / "_published").exists():
+            if (stage / _TOUCHED).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
         return self._read(self.path)
 
@@ -82,19 +85,15 @@ class StoredTable:
 
         neighbours = current.where(F.col(self.partition).cast("string").isin(touched))
         kept = null_safe_join(neighbours, replaced.select(*self.keys), self.keys, "left_anti")
-        stage = self._staging / uuid.uuid4().hex
-        kept.unionByName(changes).write.parquet(str(stage))
-        (stage / "_partitions.json").create(json.dumps(touched))
-        self._publish(stage)
-
-        # The list goes first, so that a half-removed stage is never taken for an unpublished one.
-        (stage / "_partitions.json").delete()
-        stage.delete()
+        with self._staging.scratch_folder(_TOUCHED) as stage:
+            kept.unionByName(changes).write.parquet(str(stage))
+            (stage / _TOUCHED).create(json.dumps(touched))
+            self._publish(stage)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(json.loads(self._schema_file.read_text()))).parquet(path)
 
     def _publish(self, stage: SharedPath) -> None:
-        touched = json.loads((stage / "_partitions.json").read_text())
+        touched = json.loads((stage / _TOUCHED).read_text())
         overwrite_partitions(self._read(str(stage)), self.path, self.partition, touched)
-        (stage / "_published").create()
+        (stage / _PUBLISHED).create()

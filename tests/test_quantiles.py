@@ -64,7 +64,7 @@ def test_equal_values_have_exactly_their_own_mean_and_no_spread(spark):
 def test_order_statistics_tell_apart_integers_that_doubles_cannot(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 10)
     frame = spark.range(300).select((F.col("id") + 2**62).alias("x"))
-    row = order_statistics(frame, ["x"], [], {"inside": F.lit(123), "before": F.lit(-1), "after": F.lit(300)}).first()
+    row = order_statistics(frame, ["x"], [], {"inside": "123", "before": "-1", "after": "n_values"}).first()
     assert (row.inside, row.before, row.after) == (2**62 + 123, None, None)
 
 
