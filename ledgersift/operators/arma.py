@@ -7,68 +7,81 @@ batch of candidate coefficients is scored in a few array operations.
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-MAX_ITERATIONS = 300
-LOGLIK_TOLERANCE = 1e-6
+from ledgersift.operators.newton import maximise
 
 _LARGEST_PARTIAL = 1 - 1e-7
-_DIFFERENCE_STEP = 2e-4
-_LONGEST_STEP = 1.0
 
 # Mere noise hardly ever has a frequency with this many times the average power.
 _CYCLE_PROMINENCE = 15
 
+# The radii of the autoregressive and the moving-average roots to try for such a frequency.
+_CYCLE_RADII = ((0.99, 0.9), (0.999, 0.97), (0.9999, 0.99))
 
-def fit_orders(values: np.ndarray, d: int, orders: list[tuple[int, int]], horizon: int) -> list[dict]:
-    """Fit ARIMA(p, d, q) for each of the ascending ``orders``, with a mean only if ``d`` is 0, and forecast with it.
 
-    Each search starts no lower than the best model so far that is nested in it, so a larger order never fits worse.
-    """
-    changes = np.diff(values, d)
-    centre = changes.mean() if d == 0 else 0.0
-    scale = np.sqrt(np.mean((changes - centre) ** 2))
-    standard = (changes - centre) / scale
-    reached, models = [(-np.inf, np.zeros(0), np.zeros(0))], []
-    for p, q in orders:
+class Solution(NamedTuple):
+    """A model and what it makes of the series. For a batch of models, every field has one more leading axis."""
 
-        def solve(points: np.ndarray, p: int = p) -> dict:
-            return _solve(standard, _stable(points[:, :p]), -_stable(points[:, p:]), with_mean=d == 0)
+    ar: np.ndarray
+    ma: np.ndarray
+    mu: np.ndarray
+    sigma2: np.ndarray
+    loglik: np.ndarray
+    last_residuals: np.ndarray
+    start_covariance: np.ndarray
 
-        _, ar, ma = max((fit for fit in reached if len(fit[1]) <= p and len(fit[2]) <= q), key=lambda fit: fit[0])
-        guesses = [(ar, ma), *(_cycle_guesses(standard) if min(p, q) >= 2 else [])]
-        starts = np.array([np.r_[_padded(ar, p), _padded(ma, q)] for ar, ma in guesses])
-        point, converged = _maximise(lambda points: solve(points)["loglik"], starts)
-        best = {name: batch[0] for name, batch in solve(point[None]).items()}
-        reached.append((best["loglik"], point[:p], point[p:]))
 
-        expected, variance = _forecast(standard, best, d, horizon)
-        expected = centre + scale * expected
+def fit_orders(values: np.ndarray, d: int, orders: list[tuple[int, int]], horizon: int) -> list[dict]:
+    """Fit ARIMA(p, d, q) for each of the ascending ``orders``, with a mean only if ``d`` is 0, and forecast with it."""
+    changes = np.diff(values, d)
+    centre = changes.mean() if d == 0 else 0.0
+    models = []
+    for best, converged in _best_solutions(changes - centre, orders, with_mean=d == 0):
+        expected, variance = _forecast(changes - centre, best, d, horizon)
+        expected += centre
         for level in reversed(range(d)):
             expected = np.diff(values, level)[-1] + np.cumsum(expected)
         models.append(
             {
-                "ar": best["ar"][:p],
-                "ma": best["ma"][:q],
-                "mu": centre + scale * best["mu"],
-                "sigma2": scale**2 * best["sigma2"],
+                "ar": best.ar,
+                "ma": best.ma,
+                "mu": centre + best.mu,
+                "sigma2": best.sigma2,
                 "n_obs": len(changes),
-                "loglik": best["loglik"] - len(changes) * np.log(scale),
+                "loglik": best.loglik,
                 "converged": converged,
                 "forecasts": expected,
-                "errors": scale * np.sqrt(variance),
+                "errors": np.sqrt(variance),
             }
         )
     return models
 
 
-def _padded(coefficients: np.ndarray, width: int) -> np.ndarray:
-    padded = np.zeros((*coefficients.shape[:-1], width))
-    padded[..., : coefficients.shape[-1]] = coefficients
-    return padded
+def _best_solutions(values: np.ndarray, orders: list[tuple[int, int]], with_mean: bool) -> list[tuple[Solution, bool]]:
+    """Each search starts no lower than the models nested in it ended, so a larger order never fits worse."""
+    guesses, solutions = [(np.zeros(0), np.zeros(0)), *_cycle_guesses(values)], []
+    for p, q in orders:
+        solve = functools.partial(_solve, values, p, with_mean)
+        nested = [(ar, ma) for ar, ma in guesses if len(ar) <= p and len(ma) <= q]
+        starts = np.array([np.r_[_padded(ar, p), _padded(ma, q)] for ar, ma in nested])
+        point, converged = maximise(lambda points, solve=solve: solve(points).loglik, starts)
+        guesses.append((point[:p], point[p:]))
+        solutions.append((Solution(*(field[0] for field in solve(point[None]))), converged))
+    return solutions
+
+
+def _cycle_guesses(values: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Points whose roots nearly cancel at a prominent frequency, such as a daily cycle. They shorten a long climb."""
+    power = np.abs(np.fft.rfft(values, 8 * len(values))) ** 2
+    if power.max() < _CYCLE_PROMINENCE * power.mean():
+        return []
+    cosine = np.cos(np.pi * power.argmax() / (len(power) - 1))
+    return [tuple(np.arctanh([2 * r * cosine / (1 + r * r), -r * r]) for r in radii) for radii in _CYCLE_RADII]
 
 
 def _stable(points: np.ndarray) -> np.ndarray:
@@ -79,16 +92,64 @@ def _stable(points: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _cycle_guesses(values: np.ndarray) -> list[list[np.ndarray]]:
-    """Points whose roots nearly cancel at the strongest frequency. A faint daily cycle is not found from elsewhere."""
-    power = np.abs(np.fft.rfft(values, 8 * len(values))) ** 2
-    if power.max() < _CYCLE_PROMINENCE * power.mean():
-        return []
-    angle = np.pi * power.argmax() / (len(power) - 1)
-    return [
-        [np.arctanh([2 * radius * np.cos(angle) / (1 + radius**2), -(radius**2)]) for radius in radii]
-        for radii in ((0.99, 0.9), (0.999, 0.97), (0.9999, 0.99))
-    ]
+def _solve(values: np.ndarray, p: int, with_mean: bool, points: np.ndarray) -> Solution:
+    """The best mean and variance for each row of ``points``, whose first ``p`` numbers are the autoregressive ones."""
+    ar, ma, n = _stable(points[:, :p]), -_stable(points[:, p:]), len(values)
+    order = max(ar.shape[1], ma.shape[1], 1)
+    residuals, start_effects = _plain_residuals(values, ar, ma, order)
+    prior = _start_covariance(_padded(ar, order), _padded(ma, order))
+
+    information = np.eye(order) + start_effects @ start_effects.mT @ prior
+    pull = np.linalg.solve(information, start_effects @ residuals.mT).mT
+    residuals -= pull @ prior @ start_effects
+    squares = residuals @ residuals.mT + pull @ prior @ pull.mT
+
+    # The mean is the slope of the series' residuals on those of a constant 1.
+    mu = squares[:, 0, 1] / squares[:, 1, 1] if with_mean else np.zeros(len(points))
+    sigma2 = (squares[:, 0, 0] - mu * squares[:, 0, 1]) / n
+    loglik = -(n * (np.log(2 * np.pi * sigma2) + 1) + np.log(np.linalg.det(information))) / 2
+    last_residuals = residuals[:, 0, -order:] - mu[:, None] * residuals[:, 1, -order:]
+    return Solution(ar, ma, mu, sigma2, loglik, last_residuals, prior @ np.linalg.inv(information))
+
+
+def _plain_residuals(values: np.ndarray, ar: np.ndarray, ma: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The residuals of the series and of a constant 1 from a start at zero, and the effect of each start value."""
+    distinct = {}
+    place = [distinct.setdefault(tuple(row), len(distinct)) for row in ma.tolist()]
+    pulse = np.arange(len(values)) == 0
+    undone = _divide(np.tile([values, pulse], (len(distinct), 1, 1)), np.array(list(distinct)))
+    start_effects = np.zeros((len(distinct), order, len(values)))
+    for lag in range(order):
+        start_effects[:, lag, lag:] = undone[:, 1, : len(values) - lag]
+    undone[:, 1] = np.cumsum(undone[:, 1], axis=1)
+    return _multiply(undone[place], -ar), start_effects[place]
+
+
+def _start_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """The covariance of the state that one step of the process leaves unchanged, per unit of noise variance."""
+    batch, order = ar.shape
+    transition, gain = _companion(ar), (ar + ma)[:, :, None]
+    both_sides = np.einsum("bij,bkl->bikjl", transition, transition).reshape(batch, order**2, order**2)
+    flat = np.linalg.solve(np.eye(order**2) - both_sides, (gain * gain.mT).reshape(batch, -1, 1))
+    return flat.reshape(batch, order, order)
+
+
+def _forecast(values: np.ndarray, model: Solution, d: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected next values, and the error variances of their ``d``-fold running sums."""
+    order = len(model.last_residuals)
+    ar, ma = _padded(model.ar, order), _padded(model.ma, order)
+    recent, shocks = values[::-1][:order] - model.mu, model.last_residuals[::-1]
+    state = np.array([ar[lag:] @ recent[: order - lag] + ma[lag:] @ shocks[: order - lag] for lag in range(order)])
+    transitions = [_companion(ar)] * (horizon - 1)
+    loadings = np.array(list(itertools.accumulate(transitions, np.matmul, initial=np.eye(order)[0])))
+    expected, responses = model.mu + loadings @ state, np.r_[1.0, loadings[:-1] @ (ar + ma)]
+    for _ in range(d):
+        loadings, responses = np.cumsum(loadings, axis=0), np.cumsum(responses)
+
+    # What is still unknown about the start matters only when a moving-average root is next to the unit circle.
+    carried = loadings @ np.linalg.matrix_power(_companion(-ma), len(values))
+    variance = np.cumsum(responses**2) + np.maximum(np.sum(carried @ model.start_covariance * carried, axis=1), 0)
+    return expected, model.sigma2 * np.maximum.accumulate(variance)
 
 
 def _multiply(signals: np.ndarray, coefficients: np.ndarray, stride: int = 1) -> np.ndarray:
@@ -116,100 +177,7 @@ def _companion(coefficients: np.ndarray) -> np.ndarray:
     return np.eye(order, k=1) + _padded(coefficients[..., None], order)
 
 
-def _solve(values: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) -> dict:
-    """For each row of coefficients: the best mean and variance, the log-likelihood, and the smoothed residuals."""
-    batch, n, order = len(ar), len(values), max(ar.shape[1], ma.shape[1], 1)
-
-    # Undo the moving average on the series, a constant 1 and a single pulse; many rows share their coefficients.
-    distinct = {}
-    place = [distinct.setdefault(tuple(row), len(distinct)) for row in ma.tolist()]
-    undone = _divide(np.tile([values, np.arange(n) == 0], (len(distinct), 1, 1)), np.array(list(distinct)))
-    start_effects = np.zeros((len(distinct), order, n))
-    for lag in range(order):
-        start_effects[:, lag, lag:] = undone[:, 1, : n - lag]
-    undone[:, 1] = np.cumsum(undone[:, 1], axis=1)
-    signals, start_effects = _multiply(undone[place], -ar), start_effects[place]
-
-    # Under stationarity the start's covariance is left unchanged by one step of the process.
-    ar, ma = _padded(ar, order), _padded(ma, order)
-    transition, gain = _companion(ar), (ar + ma)[:, :, None]
-    twice = np.einsum("bij,bkl->bikjl", transition, transition).reshape(batch, order**2, order**2)
-    prior = np.linalg.solve(np.eye(order**2) - twice, (gain * gain.mT).reshape(batch, -1, 1)).reshape(transition.shape)
-
-    # The two signals are now the residuals of the series and of a constant 1; the mean is their regression slope.
-    information = np.eye(order) + start_effects @ start_effects.mT @ prior
-    pull = np.linalg.solve(information, start_effects @ signals.mT).mT
-    signals -= pull @ prior @ start_effects
-    squares = signals @ signals.mT + pull @ prior @ pull.mT
-    mu = squares[:, 0, 1] / squares[:, 1, 1] if with_mean else np.zeros(batch)
-    sigma2 = (squares[:, 0, 0] - mu * squares[:, 0, 1]) / n
-    return {
-        "ar": ar,
-        "ma": ma,
-        "mu": mu,
-        "sigma2": sigma2,
-        "loglik": -(n * (np.log(2 * np.pi * sigma2) + 1) + np.log(np.linalg.det(information))) / 2,
-        "last_residuals": signals[:, 0, -order:] - mu[:, None] * signals[:, 1, -order:],
-        "start_covariance": prior @ np.linalg.inv(information),
-    }
-
-
-def _maximise(objective: Callable[[np.ndarray], np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Climb from the best start to a local maximum by damped Newton steps; also say whether the climb came to rest."""
-
-    def heights(points: np.ndarray) -> np.ndarray:
-        try:
-            with np.errstate(all="ignore"):
-                found = objective(points)
-        except np.linalg.LinAlgError:
-            return np.full(len(points), -np.inf)
-        return np.where(np.isfinite(found), found, -np.inf)
-
-    point, size = starts[heights(starts).argmax()], starts.shape[1]
-    if size == 0:
-        return point, True
-    pairs, axes = list(itertools.combinations(range(size), 2)), np.eye(size)
-    offsets = _DIFFERENCE_STEP * np.vstack([axes, *(axes[i] + axes[j] for i, j in pairs)])
-    for _ in range(MAX_ITERATIONS):
-        around = heights(np.vstack([point, point + offsets, point - offsets]))
-        if not np.isfinite(around).all():
-            break
-        here, (ahead, behind) = around[0], around[1:].reshape(2, -1)
-        slope = (ahead - behind)[:size] / (2 * _DIFFERENCE_STEP)
-        bends = (ahead + behind - 2 * here) / _DIFFERENCE_STEP**2
-        curvature = np.diag(bends[:size])
-        for (i, j), bend in zip(pairs, bends[size:]):
-            curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2
-
-        # Besides Newton steps of several lengths, try both ways along the flattest direction, to get off a saddle.
-        rates, directions = np.linalg.eigh(curvature)
-        damping = 1e-12 + np.abs(rates).max() * np.array([[0], [1e-5], [1e-3], [1e-1]])
-        steps = (slope @ directions / (np.abs(rates) + damping)) @ directions.T
-        steps /= np.maximum(1, np.abs(steps).max(axis=1, keepdims=True) / _LONGEST_STEP)
-        steps = np.vstack([steps, np.outer([1.8, 0.4, 0.1], steps[0]), np.outer([0.1, -0.1], directions[:, -1])])
-        tried = heights(point + steps)
-        if tried.max() - here < LOGLIK_TOLERANCE:
-            # Next to the unit circle the mapping is so flat that only a long step shows whether the ground rises.
-            steps = np.vstack([length * -np.sign(point) * axes for length in (0.5, 1.5, 3.0)])
-            tried = heights(point + steps)
-        if tried.max() - here < LOGLIK_TOLERANCE:
-            return point, bool(np.isfinite(tried.max()))
-        point = point + steps[tried.argmax()]
-    return point, False
-
-
-def _forecast(values: np.ndarray, model: dict, d: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """The expected next values, and the error variances of their ``d``-fold running sums."""
-    ar, ma, order = model["ar"], model["ma"], len(model["ar"])
-    recent, shocks = values[::-1][:order] - model["mu"], model["last_residuals"][::-1]
-    state = np.array([ar[lag:] @ recent[: order - lag] + ma[lag:] @ shocks[: order - lag] for lag in range(order)])
-    transition = _companion(ar)
-    loadings = np.array(list(itertools.accumulate([transition] * (horizon - 1), np.matmul, initial=np.eye(order)[0])))
-    expected, responses = model["mu"] + loadings @ state, np.r_[1.0, loadings[:-1] @ (ar + ma)]
-    for _ in range(d):
-        loadings, responses = np.cumsum(loadings, axis=0), np.cumsum(responses)
-
-    # What is still unknown about the start matters only when a moving-average root is next to the unit circle.
-    carried = loadings @ np.linalg.matrix_power(_companion(-ma), len(values))
-    variance = np.cumsum(responses**2) + np.maximum(np.sum(carried @ model["start_covariance"] * carried, axis=1), 0)
-    return expected, model["sigma2"] * np.maximum.accumulate(variance)
+def _padded(coefficients: np.ndarray, width: int) -> np.ndarray:
+    padded = np.zeros((*coefficients.shape[:-1], width))
+    padded[..., : coefficients.shape[-1]] = coefficients
+    return padded
