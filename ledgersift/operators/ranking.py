@@ -19,7 +19,7 @@ from ledgersift.operators.joins import attach, broadcast_limit, null_safe_join
 from ledgersift.operators.metrics import confusion_counts, precision_recall_f1
 from ledgersift.operators.ordering import number_rows
 from ledgersift.operators.quantiles import SKETCH_ACCURACY
-from ledgersift.workspace import materialize
+from ledgersift.workspace import materialize, spread_width
 
 # The estimates cut each group's anomalies into 2 ** 11 slices.
 _SLICE_BITS = 11
@@ -78,8 +78,11 @@ def sweep(points: DataFrame, keys: Sequence[str], only_hits: bool = False) -> Da
         "_highest": F.max("threshold").over(all_of_range),
     }
     ranges = points.repartitionByRange(*keys, F.desc("threshold")).withColumn("_range", F.spark_partition_id())
+
+    # Left to itself the window would hash the ranges, and some tasks would get three of them and others none.
+    dealt = ranges.repartitionById(spread_width(points.sparkSession), "_range")
     is_first = F.col("point_no") == 1
-    local = materialize(ranges.withColumns(totals).where(is_first | (F.col("_hits") > 0) | F.lit(not only_hits)))
+    local = materialize(dealt.withColumns(totals).where(is_first | (F.col("_hits") > 0) | F.lit(not only_hits)))
 
     across = Window.partitionBy(*keys).orderBy("_range")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.numeric import finite
@@ -20,8 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, with the declared schema."""
+    """A table as a stream of its files, with the declared schema.
+
+    A stream would read a missing column as nulls, so one of the files that are already there is checked first.
+    """
     path = table_path(data_dir, table.name)
+    for sample in spark.read.schema(table.schema).parquet(path).inputFiles()[:1]:
+        table.conform(spark.read.parquet(unquote(sample)))
     if not SharedPath(spark, path).is_folder():
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern with one alternative.
         path = table_path(data_dir, f"{{{table.name}}}")

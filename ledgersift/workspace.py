@@ -61,12 +61,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would merge the small partitions unless their number is explicit. Spark would also drop a
     shuffle by the very keys that the rows are already partitioned by, hence the hash.
     """
-    return frame.repartition(_spread_width(frame.sparkSession), F.xxhash64(*keys))
+    return frame.repartition(spread_width(frame.sparkSession), F.xxhash64(*keys))
 
 
 def spread_groups(frame: DataFrame, key: str) -> GroupedData:
     """Group by ``key`` with the groups ``spread`` over all cores."""
-    return frame.repartition(_spread_width(frame.sparkSession), key).groupBy(key)
+    return frame.repartition(spread_width(frame.sparkSession), key).groupBy(key)
 
 
 def spread_if_narrow(frame: DataFrame, *keys: str) -> DataFrame:
@@ -75,7 +75,8 @@ def spread_if_narrow(frame: DataFrame, *keys: str) -> DataFrame:
     return spread(frame, *keys) if is_narrow else frame
 
 
-def _spread_width(spark: SparkSession) -> int:
+def spread_width(spark: SparkSession) -> int:
+    """One or two partitions per core."""
     cores = spark.sparkContext.defaultParallelism
     return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 2 * cores)
 

@@ -27,9 +27,11 @@ FEW_TREES = EnsembleSettings(
 
 
 def write_table(path: Path, table: Table, rows: list[dict]) -> None:
-    """Write rows as one Parquet file; columns that a row leaves out are null."""
+    """Write rows as one Parquet file that a stream never sees half-written. Columns left out of a row are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), path)
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), draft)
+    draft.replace(path)
 
 
 def query(data_dir: str | Path, sql: str) -> pa.Table:

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.operators import ranking
 from ledgersift.operators.scores import DEFAULT_BLEND
@@ -48,6 +49,13 @@ def test_exact_areas_match_their_definitions_across_range_borders(spark, as_if_l
         assert row[1:] == pytest.approx((len(own), own.is_anomaly.sum(), *expected), rel=1e-10)
 
 
+def test_one_huge_group_is_swept_in_even_parts(spark, as_if_large):
+    cases = spark.range(16_000).selectExpr("'only' AS scorer", "sqrt(id) AS score", "int(id % 9 = 0) AS is_anomaly")
+    swept = ranking.sweep(ranking.score_points(cases, ["scorer"]), ["scorer"])
+    sizes = [row["count"] for row in swept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([2000] * 8, rel=0.4)
+
+
 def assert_close_estimates(estimated, exact):
     estimated, exact = to_pandas(estimated, "scorer"), to_pandas(exact, "scorer")
     pd.testing.assert_frame_equal(estimated.iloc[:, :3], exact.iloc[:, :3])
