@@ -1,6 +1,6 @@
 """Fitted decision trees as flat arrays: the form in which all three models are saved and applied.
 
-Scoring is a map over the rows that sends a whole Arrow batch down a tree at once. That is about ten times as fast as
+Scoring is a map over the rows that sends a whole Arrow batch down a tree at once. That is about twice as fast as
 MLlib's ``transform``, which walks linked nodes row by row.
 """
 
