@@ -51,6 +51,11 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"Could not create {self}")
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder a new name, which must be free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     @contextmanager
     def scratch_folder(self, marker: str) -> Iterator[SharedPath]:
         """A new, uniquely named subfolder. It is removed if the block succeeds, and left for inspection if not.
