@@ -13,7 +13,6 @@ from collections.abc import Callable
 from typing import Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -62,7 +62,9 @@ class ModelSettings:
         return _FIRST_WORD + self.max_words
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Score every row of ``docs``, with those whose ``doc_id`` is in ``target`` as the target.
 
     Returns ``doc_id``, ``n_tokens``, ``in_target``, and in bits per token ``target_loss``, ``background_loss`` and
@@ -78,7 +80,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, settings: Model
     chosen = F.broadcast(materialize(chosen.withColumn("in_target", F.lit(True))))
     vocabulary = _vocabulary(texts.join(chosen, "doc_id"), settings)
     marked = texts.join(chosen, "doc_id", "left").fillna({"in_target": False})
-    blocks = materialize(_token_blocks(marked, vocabulary, settings).withColumn("block", F.monotonically_increasing_id()))
+    tokenized = _token_blocks(marked, vocabulary, settings)
+    blocks = materialize(tokenized.withColumn("block", F.monotonically_increasing_id()))
 
     sizes = np.array([total or 0 for total in blocks.agg(F.sum("n_target"), F.sum("n_background")).first()])
     n_ngrams = sizes[1] * max(settings.order - 1, 1)
@@ -120,8 +123,8 @@ def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
             yield pa.record_batch(list(np.unique(_words(rows).values, return_counts=True)), ["word", "n"])
 
     counts = target.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = counts.where(F.col("n") >= settings.min_word_count).orderBy(F.desc("n"), "word").limit(settings.max_words)
-    return commonest.toArrow()["word"].to_numpy()
+    commonest = counts.where(F.col("n") >= settings.min_word_count).orderBy(F.desc("n"), "word")
+    return commonest.limit(settings.max_words).toArrow()["word"].to_numpy()
 
 
 def _token_blocks(marked: DataFrame, vocabulary: np.ndarray, settings: ModelSettings) -> DataFrame:

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import DEFAULT_SEED, Draws
 from ledgersift.llm.ragged import Ragged
-from ledgersift.llm.texts import CharacterTable, annotate, annotation, code_points, scramble, share, text_chunks, valid_text
+from ledgersift.llm.texts import (
+    CharacterTable,
+    annotate,
+    annotation,
+    code_points,
+    scramble,
+    share,
+    text_chunks,
+    valid_text,
+)
 from ledgersift.workspace import materialize, small_table
 
 UNDETERMINED = "und"

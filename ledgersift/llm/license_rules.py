@@ -54,7 +54,8 @@ SENTENCES = {
     "mpl": rf"{_NAMED}(?:mozilla public license|mpl)(?: version)? ([12](?:\.[01])?)",
     "epl": rf"{_NAMED}(?:eclipse public license|epl)(?: version)? ([12](?:\.0)?)",
     "gpl": rf"{_NAMED}(?:gnu )?(?:general public license|gpl)(?:{_GNU_VERSION} ([123](?:\.0)?))?",
-    "lgpl": rf"{_NAMED}(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?:{_GNU_VERSION} ([23](?:\.[01])?))?",
+    "lgpl": rf"{_NAMED}(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
+    rf"(?:{_GNU_VERSION} ([23](?:\.[01])?))?",
     "agpl": rf"{_NAMED}(?:gnu )?(?:affero general public license|agpl)(?:{_GNU_VERSION} ([13](?:\.0)?))?",
     "gfdl": rf"(?:{_NAMED}|this document under the terms of the )(?:gnu free documentation license|gfdl)"
     rf"(?:{_GNU_VERSION} (1\.[123]))?",
@@ -62,7 +63,8 @@ SENTENCES = {
     "cc": rf"(?:{_NAMED}|^)(?:cc|creative commons) ((?:by|attribution){_CC_TERMS}(?: version)?(?: [1-4]\.[05])?)",
     "cc_zero": rf"(?:{_NAMED}|^)(?:cc0|creative commons (?:zero|cc0))",
     "unlicense": rf"this is free and unencumbered software|{_NAMED}unlicense",
-    "public_domain": r"(?<!not )(?:(?:released|placed) (?:in|into)|dedicated to|(?:work|file|code) is in) the public domain",
+    "public_domain": r"(?<!not )(?:(?:released|placed) (?:in|into)|dedicated to|(?:work|file|code) is in) the "
+    r"public domain",
     "as_is": r"(?:is provided|is distributed on an)(?: by(?: [a-z]+){1,8})? as is|without any warranty",
 }
 

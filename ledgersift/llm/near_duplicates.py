@@ -96,6 +96,10 @@ def _can_be_linked() -> Column:
     return F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
 
 
+def _has_several_groups() -> Column:
+    return F.min("group_id") < F.max("group_id")
+
+
 def _sketch(texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
     def summarise(chunk: Ragged) -> list:
         sets = shingle_sets(chunk, settings.shingle_words)
@@ -154,7 +158,7 @@ def _open_places(documents: DataFrame) -> DataFrame:
         "bucket",
         "doc_id",
         F.col("is_mixed"),
-        is_mixed=F.min("group_id") < F.max("group_id"),
+        is_mixed=_has_several_groups(),
         smallest=F.min("n_shingles"),
         farthest=F.max("reach"),
         weight=F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT),
@@ -171,7 +175,7 @@ def _contenders(groups: DataFrame, sets: DataFrame, settings: DuplicateSettings)
         .agg(F.collect_list("bucket").alias("buckets"))
     )
     shingles = suspects.join(sets, "doc_id").select("doc_id", "group_id", F.explode("shingles").alias("shingle"))
-    common = beside_group(shingles, "shingle", "doc_id", F.col("is_mixed"), is_mixed=F.min("group_id") < F.max("group_id"))
+    common = beside_group(shingles, "shingle", "doc_id", F.col("is_mixed"), is_mixed=_has_several_groups())
     counted = suspects.join(common.groupBy("doc_id").count(), "doc_id")
     bounded = counted.withColumn("reach", settings.largest_partner(size, F.col("count"))).where("reach >= count")
     return materialize(
@@ -213,7 +217,8 @@ def _meetings(placed: DataFrame) -> DataFrame:
     is_main = F.col("only_group") == main_group.over(Window.partitionBy("bucket"))["only_group"]
     dissenting = shares.withColumn("is_main", is_main).where("is_main IS NOT TRUE").select("bucket", "block")
     pairs = dissenting.join(shares.select("bucket", F.col("block").alias("other_block")), "bucket")
-    return pairs.selectExpr("bucket", "stack(2, block, other_block, other_block, block) AS (block, other_block)").distinct()
+    both_ways = "stack(2, block, other_block, other_block, block) AS (block, other_block)"
+    return pairs.selectExpr("bucket", both_ways).distinct()
 
 
 def _link_groups(meeting: pa.Table, settings: DuplicateSettings) -> pa.Table:

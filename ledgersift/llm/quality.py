@@ -55,7 +55,7 @@ class QualityFilter:
         settled = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
         sample = F.broadcast(labelled_sample(docs, settled, settings.max_training_rows, settings.seed))
         described = annotate(docs.select("doc_id", "text").join(sample, "doc_id"), features, "features binary")
-        one_per_id = described.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("features").alias("features"))
+        one_per_id = described.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("quality", "features")))
         rows = one_per_id.toArrow().sort_by("doc_id")
 
         is_good = rows["quality"].to_numpy()

@@ -56,7 +56,9 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates other than itself, or all if fewer.
 
     Both inputs are as ``quantize`` returns them. Ties go to the smaller id. A shorter vector counts as padded with
@@ -121,7 +123,9 @@ def _as_matrix(vectors: Ragged, width: int) -> np.ndarray:
     return matrix
 
 
-def _kth_scores(candidates: DataFrame, block: Broadcast, n_queries: int, bits: int, settings: SearchSettings) -> np.ndarray:
+def _kth_scores(
+    candidates: DataFrame, block: Broadcast, n_queries: int, bits: int, settings: SearchSettings
+) -> np.ndarray:
     """Each query's k-th highest score, or less than any score if it has fewer than k candidates."""
     floors = np.full(n_queries, -(1 << bits - 1), np.int64)
     from_the_top = Window.partitionBy("query").orderBy(F.desc("bin"))
@@ -129,13 +133,16 @@ def _kth_scores(candidates: DataFrame, block: Broadcast, n_queries: int, bits: i
         shift = max(bits - settings.bin_bits, 0)
         histogram = _histogram(candidates, block, floors >> shift, shift, 1 << bits - shift, settings.k)
         reached = histogram.withColumn("n_from_here", F.sum("n").over(from_the_top))
-        found = reached.where(F.col("n_from_here") >= settings.k).groupBy("query").agg(F.max("bin").alias("bin")).toArrow()
+        holds_kth = reached.where(F.col("n_from_here") >= settings.k)
+        found = holds_kth.groupBy("query").agg(F.max("bin").alias("bin")).toArrow()
         floors[found["query"].to_numpy()] += found["bin"].to_numpy() << shift
         bits = shift
     return floors
 
 
-def _histogram(candidates: DataFrame, block: Broadcast, first_bins: np.ndarray, shift: int, n_bins: int, k: int) -> DataFrame:
+def _histogram(
+    candidates: DataFrame, block: Broadcast, first_bins: np.ndarray, shift: int, n_bins: int, k: int
+) -> DataFrame:
     """``(query, bin, n)`` over all candidates, for bins ``2 ** shift`` wide. The end bins take the scores beyond them.
 
     A task leaves out the bins below its own k-th score, since the overall k-th cannot be lower than that.
@@ -145,7 +152,8 @@ def _histogram(candidates: DataFrame, block: Broadcast, first_bins: np.ndarray,
         counts = np.zeros((len(first_bins), n_bins), np.int64)
         for asked, _, scores in block.value.tiles(batches):
             first = first_bins[asked, None]
-            cells = (scores >> shift).clip(first, first + (n_bins - 1)) - first + n_bins * np.arange(len(first))[:, None]
+            bins = (scores >> shift).clip(first, first + (n_bins - 1)) - first
+            cells = bins + n_bins * np.arange(len(first))[:, None]
             counts[asked] += np.bincount(cells.ravel(), minlength=len(first) * n_bins).reshape(-1, n_bins)
         n_above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         queries, bins = np.nonzero((counts > 0) & (n_above < k))

@@ -32,6 +32,8 @@ MISSING_URL = "about:invalid"
 
 _CAPTURE = """page_id bigint, url string, captured_at timestamp_ntz, record_type string, refers_to bigint,
     payload_digest string, payload_bytes bigint, payload binary, archive string, offset bigint, length bigint"""
+_ABOUT_ARCHIVE = b"software: ledgersift\r\nformat: WARC File Format 1.1\r\n"
+_PAGE_ID_FIELDS = ("warc-page-id", "warc-refers-to-page-id")
 _ROWS_AT_A_TIME = 256
 _UNSAFE_IN_URL = re.compile(r"[\s\x00-\x1f\x7f<>]")
 
@@ -121,7 +123,7 @@ def _archives(records: Iterable[bytes], settings: ArchiveSettings) -> Iterator[b
     records = iter(records)
     for first in records:
         fields = {"WARC-Date": f"{settings.crawl_time.isoformat()}Z", "Content-Type": "application/warc-fields"}
-        about = _record("warcinfo", _record_id(first), fields, b"software: ledgersift\r\nformat: WARC File Format 1.1\r\n")
+        about = _record("warcinfo", _record_id(first), fields, _ABOUT_ARCHIVE)
         content = bytearray(gzip.compress(about, mtime=0))
         for record in itertools.chain([first], records):
             content += zlib.compress(record, settings.compression_level, wbits=31)
@@ -194,9 +196,10 @@ def _capture(fields: Mapping[str, str], block: bytes) -> tuple:
             raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
         digest, n_bytes = actual, len(payload)
 
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("warc-page-id", "warc-refers-to-page-id"))
+    page_id, refers_to = (int(fields[name]) if name in fields else None for name in _PAGE_ID_FIELDS)
     time = datetime.fromisoformat(fields["warc-date"].removesuffix("Z"))
-    return page_id, fields["warc-target-uri"].strip("<>"), time, fields["warc-type"], refers_to, digest, n_bytes, payload
+    url = fields["warc-target-uri"].strip("<>")
+    return page_id, url, time, fields["warc-type"], refers_to, digest, n_bytes, payload
 
 
 def _records(content: memoryview) -> Iterator[tuple[int, int, dict[str, str], bytes]]:

@@ -15,7 +15,8 @@ def losses_by_hand(texts, in_target, settings):
     words = [lower_words(text) for text in texts]
     counts = Counter(word for own, is_in in zip(words, in_target) if is_in for word in own)
     known = {word for word, count in counts.items() if count >= settings.min_word_count}
-    padded = [[" start"] * settings.order + [w if w in known else " unknown" for w in own] + [" end"] * bool(own) for own in words]
+    tokens = [[word if word in known else " unknown" for word in own] + [" end"] * bool(own) for own in words]
+    padded = [[" start"] * settings.order + own for own in tokens]
     events = [
         [[tuple(own[stop - n : stop + 1]) for n in range(settings.order)] for stop in range(settings.order, len(own))]
         for own in padded

@@ -13,7 +13,8 @@ ALPHABETS = {"first": "etaoinshr", "second": "kzuyéwqjx", "third": "абвгд
 
 
 def labelled(spark, rows):
-    return small_table(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id bigint, text string, lang string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return small_table(spark, numbered, "doc_id bigint, text string, lang string")
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,8 @@ def identifier(spark):
     rows = [(prose(seed, 200, letters), name) for name, letters in ALPHABETS.items() for seed in range(8)]
     wrongly_labelled = (prose(99, 20, ALPHABETS["third"]), "first")
     odd = [(None, "first"), ("", "first"), (prose(1, 900, "ωψχφ"), None)]
-    return LanguageIdentifier.fit(with_clashing_columns(labelled(spark, [*rows, wrongly_labelled, *odd]), "draw", "number"))
+    docs = labelled(spark, [*rows, wrongly_labelled, *odd])
+    return LanguageIdentifier.fit(with_clashing_columns(docs, "draw", "number"))
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
@@ -79,7 +81,7 @@ def test_more_languages_than_one_slice_holds_and_a_bounded_sample(spark):
     rows = [(prose(0, 300, letters), f"lang{number // 2}") for number, letters in enumerate(scripts)]
     fitted = LanguageIdentifier.fit(labelled(spark, rows), LanguageSettings(max_documents=1))
     accepted = [row for row in by_id(fitted.identify(labelled(spark, rows))) if row["accepted"]]
-    assert [row["lang_pred"] for row in accepted] == [row["lang"] for row in accepted] == [f"lang{n}" for n in range(11)]
+    assert [(row["lang_pred"], row["lang"]) for row in accepted] == [(f"lang{n}", f"lang{n}") for n in range(11)]
 
 
 @pytest.mark.parametrize("rows", [[], [("some words", None)]])

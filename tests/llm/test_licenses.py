@@ -23,7 +23,8 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS".'
 GPL = (
     "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
     "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version. See the "
-    "GNU Lesser General Public License for more details. You should have received a copy of the GNU General Public License."
+    "GNU Lesser General Public License for more details. You should have received a copy of the GNU General Public "
+    "License."
 )
 
 NOTICES = {
@@ -55,9 +56,9 @@ NOTICES = {
     MIT + AS_IS: ["MIT-0"],
     f"{ISC}, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
     f"{ISC}. {AS_IS}": ["0BSD"],
-    "Permission is granted to anyone to use this software for any purpose, including commercial applications. The origin "
-    "of this software must not be misrepresented. Altered source versions must be plainly marked as such, and must not "
-    "be misrepresented as being the original software.": ["Zlib"],
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications. The "
+    "origin of this software must not be misrepresented. Altered source versions must be plainly marked as such, and "
+    "must not be misrepresented as being the original software.": ["Zlib"],
     "All rights reserved.": [RESERVED],
     "© 2021 Example Ltd. All rights reserved.": [RESERVED],
     "This is not licensed under the MIT License. It isn't released under the GPL either.": [],
@@ -76,7 +77,8 @@ def test_notices_are_recognised_and_every_known_sentence_is_exercised(spark):
 
 
 def test_the_strictest_licence_is_found_anywhere_in_a_long_text(spark):
-    long = f"Released under the MIT License.\n{prose(0, 200_000)}\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License."
+    mit = "Released under the MIT License."
+    long = "\n".join([mit, prose(0, 200_000), "Licensed under CC BY-NC 4.0.", mit])
     texts = [long, "Ask us for a license.", "SPDX-License-Identifier: WTFPL", "All rights reserved. License: MIT"]
     assert [(row["license"], row["license_category"], row["n_unknown_sentences"]) for row in scanned(spark, texts)] == [
         ("CC-BY-NC-4.0", "non_commercial", 0),
@@ -96,5 +98,5 @@ def test_odd_and_repeated_rows_and_an_empty_table(spark):
 def test_the_job_finds_every_licence_line_without_python_or_a_shuffle(spark, medium_dir):
     result = jobs.document_licenses(spark, medium_dir)
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(result))
-    stated = query(medium_dir, "SELECT doc_id FROM documents WHERE regexp_matches(text, 'icense|rights res') ORDER BY 1")
+    stated = query(medium_dir, "FROM documents WHERE regexp_matches(text, '(?i)license|rights res') ORDER BY doc_id")
     assert [row["doc_id"] for row in by_id(result) if row["license"]] == stated["doc_id"].to_pylist() != []

@@ -41,7 +41,7 @@ def hard_corpus():
     quoting = [f"{numbered('p', 0, 100)} {numbered(f'own{seed}-', 0, 8 + seed % 40)}" for seed in range(120)]
     chain = [numbered("c", start, start + 103) for start in range(0, 400, 10)]
     at_the_limit = [numbered(f"l{pair}-", 0, 3 + size) for pair in range(20) for size in (50, 40 - pair % 2)]
-    short = ["One two", "one  TWO", "one two three", "É a", "é a", "a b c d", "a b c d a b c d a b c d", "b c d a b c d"]
+    short = ["One two", "one  TWO", "one two three", "É a", "é a", "a b c d", "a b c d " * 3, "b c d a b c d"]
     texts = [*family, *quoting, *chain, *at_the_limit, *short, *ODD_TEXTS, *ODD_TEXTS, *[prose(1, 50)] * 150]
     texts += [prose(2, 60_000), prose(2, 55_000), prose(2, 40_000)]
     draw.shuffle(texts)
@@ -72,7 +72,8 @@ def test_an_empty_table_has_no_classes(spark):
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_sketches_fill_every_bin_and_estimate_similarity_as_tightly_as_minhash(size):
     pools = np.random.default_rng(size).integers(0, 2**63, (300, size * 4 // 3)).astype(np.uint64)
-    one, other = (sketch(Ragged.of_lengths(part.ravel(), [size] * 300), 64, 1) for part in (pools[:, :size], pools[:, -size:]))
+    halves = (Ragged.of_lengths(part.ravel(), [size] * 300) for part in (pools[:, :size], pools[:, -size:]))
+    one, other = (sketch(sets, 64, 1) for sets in halves)
     agreement = (one == other).mean(axis=1)
     assert (one != UNFILLED).all()
     assert agreement.mean() == pytest.approx(0.5, abs=0.015) and agreement.std() <= 1.1 * np.sqrt(0.25 / 64)

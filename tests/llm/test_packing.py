@@ -32,7 +32,8 @@ def assert_sound(pieces, totals, lengths):
     assert len(pieces) == sum(-(-total // max(lengths)) for total in totals.values())
     padded = {number: min(length for length in lengths if length >= load) for number, load in loads.items()}
     for piece in pieces:
-        assert (piece["sequence_tokens"], piece["sequence_length"]) == (loads[piece["sequence_id"]], padded[piece["sequence_id"]])
+        assert piece["sequence_tokens"] == loads[piece["sequence_id"]]
+        assert piece["sequence_length"] == padded[piece["sequence_id"]]
     return 1 - sum(loads.values()) / sum(padded.values())
 
 
@@ -73,7 +74,8 @@ def test_several_lengths_together_cost_less_than_any_one():
 
 def test_null_empty_and_repeated_rows_each_get_a_place(spark):
     pieces = by_id(pack(size_table(spark, [(1, None), (2, 0), (3, -4), (4, 9), (4, 9), (None, 5)])))
-    assert [(piece["doc_id"], piece["n_tokens"]) for piece in pieces] == [(1, 1), (2, 1), (3, 1), (4, 10), (4, 10), (None, 6)]
+    sizes = [(piece["doc_id"], piece["n_tokens"]) for piece in pieces]
+    assert sizes == [(1, 1), (2, 1), (3, 1), (4, 10), (4, 10), (None, 6)]
     assert sorted(piece["sequence_offset"] for piece in pieces) == [0, *itertools.accumulate([10, 10, 6, 1, 1])]
     assert pack(size_table(spark, [(1, 0)]), PackingSettings(separator_tokens=0)).first().n_tokens == 0
     assert by_id(pack(size_table(spark, []))) == []

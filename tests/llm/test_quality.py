@@ -28,7 +28,7 @@ def counted_by_hand(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(8)}),
+        "n_repeat_words": len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}),
     }
 
 
@@ -79,9 +79,12 @@ def test_trees_judge_held_out_documents(spark, medium_dir):
 
 def test_the_filter_learns_junk_and_leaves_rows_unchanged(spark):
     texts = [prose(seed, 60).upper().replace(" ", "!! ") if seed % 2 else prose(seed, 60) for seed in range(60)]
-    docs = with_clashing_columns(documents(spark, [*texts, texts[0], texts[2]], [*range(60), 0, None]), "kept", "quality")
-    labels = label_table(spark, [*((seed, 1 - seed % 2) for seed in range(30)), (0, 1), (40, None), (None, 0), (999, 0)])
-    assert by_id(QualityFilter.fit(docs, labels).keep_good(docs)) == by_id(docs.where("doc_id % 2 = 0 OR doc_id IS NULL"))
+    docs = documents(spark, [*texts, texts[0], texts[2]], [*range(60), 0, None])
+    docs = with_clashing_columns(docs, "kept", "quality")
+    odd_labels = [(0, 1), (40, None), (None, 0), (999, 0)]
+    labels = label_table(spark, [*((seed, 1 - seed % 2) for seed in range(30)), *odd_labels])
+    kept = QualityFilter.fit(docs, labels).keep_good(docs)
+    assert by_id(kept) == by_id(docs.where("doc_id % 2 = 0 OR doc_id IS NULL"))
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1), (1, None)]])
@@ -101,7 +104,7 @@ def test_the_training_sample_is_bounded_and_ignores_partitioning(spark):
 def test_constraints_hold_even_against_the_data():
     random = np.random.default_rng(0)
     points = random.random((3000, 3))
-    signal = np.sin(9 * points[:, 0]) + points[:, 0] + np.sin(7 * points[:, 1]) - 2 * points[:, 1] + np.sin(9 * points[:, 2])
+    signal = np.sin(points * [9, 7, 9]).sum(axis=1) + points @ [1, -2, 0]
     labels = (signal + random.normal(0, 0.3, len(points)) > 0).astype(int)
     trees = MonotoneTrees.fit(points, labels, [+1, -1, 0], GrowthSettings(trees=30))
 

@@ -50,7 +50,8 @@ def test_ids_equal_the_librarys_for_any_texts(codec, library, texts):
 
 def test_tokens_run_together_are_split_as_the_merges_would(codec, library):
     picks = np.random.default_rng(0).integers(0, 50_256, (4000, 4)).tolist()
-    texts = [library.decode(ids).replace(" ", "") for ids in picks] + [sign * n for sign in "a0=-. \n" for n in range(70)]
+    texts = [library.decode(ids).replace(" ", "") for ids in picks]
+    texts += [sign * n for sign in "a0=-. \n" for n in range(70)]
     assert encoded(codec, texts) == expected_ids(library, texts)
 
 
@@ -64,7 +65,8 @@ def test_encode_then_decode_restores_odd_and_long_texts(spark, library):
 
 def test_decode_mends_broken_characters_and_skips_unknown_ids(spark, library):
     broken = library.encode("🙂 漢").ids[:-1][1:]
-    table = small_table(spark, enumerate([None, [], broken, [64, None, -1, 10**6, 65]]), "doc_id int, token_ids array<int>")
+    lists = [None, [], broken, [64, None, -1, 10**6, 65]]
+    table = small_table(spark, enumerate(lists), "doc_id int, token_ids array<int>")
     assert [row["decoded"] for row in by_id(bpe.decode(table))] == ["", "", library.decode(broken), "ab"]
 
 

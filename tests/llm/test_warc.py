@@ -61,16 +61,19 @@ def test_odd_urls_and_ids_and_the_least_size_of_a_revisit(spark, tmp_path):
     rows = [(1, None, "abc"), (2, "http://e.org/a b\r\nX: é", "abc"), (None, "", "abc"), (3, "u", "ab"), (4, "u", "ab")]
     found = by_id(capture_histories(archived(spark, tmp_path, rows, ArchiveSettings(min_revisit_bytes=3))), "page_id")
     assert [row["url"] for row in found] == [MISSING_URL, "http://e.org/a%20b%0D%0AX:%20é", "u", "u", MISSING_URL]
-    assert [(row["refers_to"], row["capture_no"]) for row in found] == [(2, 2), (None, 1), (None, 1), (None, 2), (None, 1)]
+    assert [row["refers_to"] for row in found] == [2, None, None, None, None]
+    assert [row["capture_no"] for row in found] == [2, 1, 1, 2, 1]
 
 
 def test_histories_are_in_one_order_although_a_url_spans_many_ranges(spark, tmp_path):
     def url(number):
-        return "https://www.Example.org/hot#top" if number % 3 == 0 else f"http://hôst{number % 11}.example.org/{number % 5}"
+        ordinary = f"http://hôst{number % 11}.example.org/{number % 5}"
+        return ordinary if number % 3 else "https://www.Example.org/hot#top"
 
-    times = [datetime(2024, 3, 10) + timedelta(minutes=number * 37 % 200, microseconds=number % 2) for number in range(300)]
+    times = [datetime(2024, 3, 10) + timedelta(minutes=n * 37 % 200, microseconds=n % 2) for n in range(300)]
     rows = [(number, url(number), f"page {number % 50}", time) for number, time in enumerate(times)]
-    captures = archived(spark, tmp_path, rows, columns="page_id bigint, url string, html string, captured_at timestamp_ntz")
+    columns = "page_id bigint, url string, html string, captured_at timestamp_ntz"
+    captures = archived(spark, tmp_path, rows, columns=columns)
     index, visits = by_id(capture_histories(captures, captures_per_range=15), "index_position"), Counter()
     keys = [(row["url_key"], row["captured_at"], row["page_id"]) for row in index]
     assert keys == sorted(keys) and [row["index_position"] for row in index] == list(range(300))
@@ -108,7 +111,7 @@ def test_plain_archives_are_read_and_damaged_ones_are_named(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(gzip.decompress(packed))
     assert read_archives(spark, str(tmp_path / "plain.warc")).first().payload == b"the payload"
     # Corrupted on purpose for the test.
-    damaged = {"cut.warc.gz": packed[:-9], "altered.warc": gzip.decompress(packed).replace(b"the payload", b"the paYload")}
+    damaged = {"cut.warc.gz": packed[:-9], "altered.warc": gzip.decompress(packed).replace(b"the pay", b"the paY")}
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
         with pytest.raises(PythonException, match=f"{name} is not a sound WARC file"):
