@@ -6,11 +6,16 @@ from the epoch does not, so these expressions give the same answer in every sess
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import as_column
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def calendar_date(ts: Column | str) -> Column:
     """The date on which ``ts`` falls."""
@@ -29,9 +34,27 @@ def add_hours(ts: Column | str, hours: Column) -> Column:
 
 def from_epoch_hour(hours: Column) -> Column:
     """The start of the clock hour with that number."""
-    return add_hours(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), hours)
+    return add_hours(F.expr(_EPOCH), hours)
 
 
 def hour_start(ts: Column | str) -> Column:
     """The start of the clock hour that holds ``ts``."""
     return from_epoch_hour(epoch_hour(ts))
+
+
+def epoch_microsecond(ts: Column | str) -> Column:
+    """The microseconds from the start of 1970 to ``ts``."""
+    return ((as_column(ts) - F.expr(_EPOCH)).cast("decimal(19, 6)") * 1_000_000).cast("long")
+
+
+def from_epoch_microsecond(microseconds: Column | str) -> Column:
+    """The time that many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(microseconds).cast("long")
+
+
+def is_on_days(ts: str, days: Collection[datetime.date]) -> Column:
+    """True if ``ts`` falls on one of the ``days``. Their span is tested on the bare column, so that a scan can skip."""
+    if not days:
+        return F.lit(False)
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(days), F.date_add(F.lit(max(days)), 1)))
+    return (F.col(ts) >= start) & (F.col(ts) < end) & calendar_date(ts).isin(*days)

@@ -11,22 +11,29 @@ from ledgersift.operators.joins import attach_stored
 from ledgersift.workspace import materialize
 
 
-def histogram(rows: DataFrame, value: str, keys: Sequence[str], bins: Column | int) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, keys: Sequence[str], bins: Column | int, summary: DataFrame | None = None
+) -> DataFrame:
     """Rows ``(keys..., bin_no, bin_start, bin_end, n_rows, density)``, empty bins included.
 
     ``bins`` may depend on the keys. A value on an inner edge belongs to the upper bin and the maximum to the last.
-    The range of a group with only one distinct value is widened by 0.5 each way. Nulls are skipped.
+    The range of a group with only one distinct value is widened by 0.5 each way. Nulls are skipped. A ``summary`` of
+    the same groups, if there is one already, saves the scan for their ranges.
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("_value")).where(F.col("_value").isNotNull())
-    margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
+    if summary is None:
+        summary = values.groupBy(*keys).agg(
+            F.min("_value").alias("lowest"), F.max("_value").alias("highest"), F.count("*").alias("n_values")
+        )
+    margin = F.when(F.col("lowest") == F.col("highest"), 0.5).otherwise(0.0)
     ranges = materialize(
-        values.groupBy(*keys)
-        .agg(
-            (F.min("_value") - margin).alias("_low"),
-            (F.max("_value") + margin).alias("_high"),
-            F.count("*").alias("_total"),
+        summary.select(
+            *keys,
+            (F.col("lowest") - margin).alias("_low"),
+            (F.col("highest") + margin).alias("_high"),
+            F.col("n_values").alias("_total"),
+            F.lit(bins).alias("_bins"),
         )
-        .withColumn("_bins", F.lit(bins))
     )
     low, span, n_bins = F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
     bin_no = F.least(F.floor(F.try_divide(n_bins * (F.col("_value") - low), span)), n_bins - 1).cast("int")

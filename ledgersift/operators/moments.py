@@ -40,8 +40,16 @@ def long_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
 
 
 def moments(value: Column | str) -> list[Column]:
-    """The aggregates ``n_values``, ``mu`` and ``sigma``, the sample deviation: null below two values."""
-    return [F.count(value).alias("n_values"), F.avg(value).alias("mu"), F.stddev_samp(value).alias("sigma")]
+    """The aggregates ``n_values``, ``mu`` and ``sigma``, the sample deviation: null below two values.
+
+    Equal values are told by their extremes, because merging partitions leaves a little noise in their deviation.
+    """
+    varies = F.min(value) < F.max(value)
+    return [
+        F.count(value).alias("n_values"),
+        F.when(varies, F.avg(value)).otherwise(F.min(value)).alias("mu"),
+        F.when(varies, F.stddev_samp(value)).when(F.count(value) > 1, 0.0).alias("sigma"),
+    ]
 
 
 def part() -> list[Column]:

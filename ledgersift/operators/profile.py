@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.clock import epoch_microsecond, from_epoch_microsecond
 from ledgersift.functions.features import LABEL, is_anomalous, is_labelled
 from ledgersift.functions.numeric import is_outside
 from ledgersift.operators.histograms import histogram
 from ledgersift.operators.joins import attach, attach_stats
-from ledgersift.operators.quantiles import summarize
+from ledgersift.operators.quantiles import order_statistics, summarize
 from ledgersift.operators.screening import with_fences
 from ledgersift.workspace import small_table
 
@@ -29,10 +30,34 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _described(names, summarize(rows, columns))
 
 
-def describe_by_class(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
-    """``describe`` for the normal and for the anomalous rows."""
-    pairs = small_table(rows.sparkSession, itertools.product((0, 1), columns), f"{label} int, column_name string")
-    return _described(pairs, summarize(rows.where(is_labelled(label)), columns, [label]))
+def summarize_classes(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
+    """``summarize`` for the normal and for the anomalous rows. Tables, box plots and histograms can all share it."""
+    return summarize(rows.where(is_labelled(label)), columns, [label])
+
+
+def describe_by_class(summary: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
+    """``describe`` for both classes, from ``summarize_classes``."""
+    pairs = small_table(summary.sparkSession, itertools.product((0, 1), columns), f"{label} int, column_name string")
+    return _described(pairs, summary)
+
+
+def describe_times(rows: DataFrame, ts: str = "ts") -> DataFrame:
+    """One row with ``n_rows`` and the exact mean, extremes and quartiles of a timestamp, rounded down.
+
+    The arithmetic is on whole microseconds, since a double would blur them.
+    """
+    times, ranks, quartiles = rows.select(epoch_microsecond(ts).alias("time")), {}, {}
+    for quarters, name in enumerate(("q1", "median", "q3"), 1):
+        position = f"(n_values - 1) * {quarters}"
+        ranks |= {f"{name}_below": f"{position} div 4", f"{name}_above": f"({position} + 3) div 4"}
+        quartiles[name] = F.expr(f"{name}_below + ({name}_above - {name}_below) * ({position} % 4) div 4")
+
+    total = "sum(CAST(time AS DECIMAL(28, 0)))"
+    mean = F.expr(f"({total} - pmod({total}, count(time))) div count(time)")
+    totals = times.agg(F.count("time").alias("n_rows"), mean.alias("mean"))
+    figures = attach_stats(totals, order_statistics(times, ["time"], [], ranks))
+    moments = {"mean": "mean", "min": "lowest", **quartiles, "max": "highest"}
+    return figures.select("n_rows", *(from_epoch_microsecond(at).alias(f"{name}_ts") for name, at in moments.items()))
 
 
 def _described(expected: DataFrame, summary: DataFrame) -> DataFrame:
@@ -80,12 +105,16 @@ def group_profile(rows: DataFrame, value: str, keys: Sequence[str], label: str =
     )
 
 
-def boxplot_stats(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Each group's quartiles, whiskers at the furthest values within Tukey's fences, and counts of points beyond."""
+def boxplot_stats(rows: DataFrame, value: str, keys: Sequence[str], summary: DataFrame | None = None) -> DataFrame:
+    """Each group's quartiles, whiskers at the furthest values within Tukey's fences, and counts of points beyond.
+
+    A ``summary`` of the same groups, if there is one already, saves the scans for their quartiles.
+    """
     values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    summary = summarize(values, [value], keys) if summary is None else summary.where(F.col("column_name") == value)
     x, lower, upper = F.col(value), F.col("lower_fence"), F.col("upper_fence")
     return (
-        attach(values, iqr_fences(values, value, keys), keys)
+        attach(values, with_fences(summary, TUKEY_MULTIPLIER), keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
@@ -98,7 +127,17 @@ def boxplot_stats(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame
     )
 
 
-def class_histograms(rows: DataFrame, bins: Mapping[str, tuple[int, int]], label: str = LABEL) -> DataFrame:
+def boxplot_outliers(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``boxplot_stats`` counts as beyond their group's whiskers, with the ``side``: below or above."""
+    x = F.col(value)
+    side = F.when(x < F.col("lower_fence"), "below").when(x > F.col("upper_fence"), "above")
+    fenced = attach(rows, iqr_fences(rows, value, keys), keys)
+    return fenced.select(*rows.columns, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def class_histograms(
+    rows: DataFrame, bins: Mapping[str, tuple[int, int]], label: str = LABEL, summary: DataFrame | None = None
+) -> DataFrame:
     """A histogram per ``feature`` and class. ``bins`` gives each feature's bin counts for normals and anomalies."""
     values = (
         rows.where(is_labelled(label))
@@ -106,7 +145,9 @@ def class_histograms(rows: DataFrame, bins: Mapping[str, tuple[int, int]], label
         .unpivot(label, list(bins), "feature", "value")
     )
     choices = (F.when(F.col("feature") == name, F.lit(list(counts))[F.col(label)]) for name, counts in bins.items())
-    return histogram(values, "value", ["feature", label], F.coalesce(*choices))
+    if summary is not None:
+        summary = summary.withColumnRenamed("column_name", "feature").where(F.col("feature").isin(*bins))
+    return histogram(values, "value", ["feature", label], F.coalesce(*choices), summary)
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,7 +159,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
     values = F.array(*(F.col(name).cast("double") for name in columns)).alias("_values")
     a, b = (F.col("_values")[F.lit(list(places))[F.col("_pair")]] for places in zip(*pairs))
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    coefficient = F.when(both_vary, F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
     by_pair = (
         rows.select(values)
         .withColumn("_pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))

@@ -29,13 +29,20 @@ _FENCE_COLUMNS = ("iqr", "lower_fence", "upper_fence")
 
 def profile_stage(ledger: DataFrame, results: ResultFolder) -> dict[str, DataFrame]:
     """Save ``profile_report``, ``class_histograms``, ``boxplots`` and ``correlations``; return them as read back."""
+    ledger = _with_log_amount(ledger)
+    overall, by_class, correlations = concurrently(
+        results.spark,
+        lambda: materialize(profile.describe(ledger, NUMERIC_COLUMNS)),
+        lambda: materialize(profile.summarize_classes(ledger, sorted({*CONTRASTED_COLUMNS, *HISTOGRAM_BINS}))),
+        lambda: results.write("correlations", profile.correlation_matrix(ledger, CORRELATED_COLUMNS)),
+    )
     builders = {
-        "profile_report": lambda: _profile_report(ledger),
-        "class_histograms": lambda: _class_histograms(ledger),
-        "boxplots": lambda: _boxplots(ledger),
-        "correlations": lambda: profile.correlation_matrix(ledger, CORRELATED_COLUMNS),
+        "profile_report": lambda: _profile_report(ledger, overall, by_class),
+        "class_histograms": lambda: profile.class_histograms(ledger, HISTOGRAM_BINS, summary=by_class),
+        "boxplots": lambda: profile.boxplot_stats(ledger.where(is_labelled()), "log_amount", [LABEL], by_class),
     }
-    return results.write_all(**dict(zip(builders, concurrently(results.spark, *builders.values()))))
+    saved = results.write_all(**dict(zip(builders, concurrently(results.spark, *builders.values()))))
+    return saved | {"correlations": correlations}
 
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,8 +60,13 @@ def describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contrast the mean, median and deviation of amount, hour and sessions between the two classes."""
-    described = profile.describe_by_class(read_ledger(spark, data_dir), CONTRASTED_COLUMNS)
-    return described.select(LABEL, "column_name", "mean", "median", "std")
+    summary = profile.summarize_classes(read_ledger(spark, data_dir), CONTRASTED_COLUMNS)
+    return profile.describe_by_class(summary, CONTRASTED_COLUMNS).select(LABEL, "column_name", "mean", "median", "std")
+
+
+def timestamp_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise when the ledger's transactions took place: their count, mean, extremes and quartiles."""
+    return profile.describe_times(read_ledger(spark, data_dir))
 
 
 def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +81,19 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give histograms of amount, log amount, hour and sessions for each class."""
-    return _class_histograms(read_ledger(spark, data_dir))
+    return profile.class_histograms(_with_log_amount(read_ledger(spark, data_dir)), HISTOGRAM_BINS)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box and whiskers of log amount for each class."""
-    return _boxplots(read_ledger(spark, data_dir))
+    labelled = _with_log_amount(read_ledger(spark, data_dir)).where(is_labelled())
+    return profile.boxplot_stats(labelled, "log_amount", [LABEL])
+
+
+def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions whose log amount lies beyond the whiskers of their own class."""
+    labelled = _with_log_amount(read_ledger(spark, data_dir)).where(is_labelled())
+    return profile.boxplot_outliers(labelled.select("txn_id", LABEL, "amount", "log_amount"), "log_amount", [LABEL])
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +136,12 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fences(quartiles, DEFAULT_DETECTORS.iqr_multiplier).drop("iqr")
 
 
-def _class_histograms(ledger: DataFrame) -> DataFrame:
-    return profile.class_histograms(ledger.withColumn("log_amount", log_amount()), HISTOGRAM_BINS)
-
-
-def _boxplots(ledger: DataFrame) -> DataFrame:
-    labelled = ledger.where(is_labelled()).withColumn("log_amount", log_amount())
-    return profile.boxplot_stats(labelled, "log_amount", [LABEL])
+def _with_log_amount(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn("log_amount", log_amount())
 
 
-def _profile_report(ledger: DataFrame) -> DataFrame:
-    overall, by_class = concurrently(
-        ledger.sparkSession,
-        lambda: materialize(profile.describe(ledger, NUMERIC_COLUMNS)),
-        lambda: profile.describe_by_class(ledger, CONTRASTED_COLUMNS),
-    )
+def _profile_report(ledger: DataFrame, overall: DataFrame, class_summary: DataFrame) -> DataFrame:
+    by_class = profile.describe_by_class(class_summary, CONTRASTED_COLUMNS)
     fences = with_fences(overall.where(F.col("column_name") == "amount"), profile.TUKEY_MULTIPLIER)
     outliers = (
         profile.iqr_outliers(ledger, "amount", fences)

@@ -106,6 +106,13 @@ SELECT is_anomaly, count(*) AS n_rows, q1, median, q3, whisker_low, whisker_high
 FROM points JOIN whiskers USING (is_anomaly) GROUP BY ALL
 """
 
+BOXPLOT_OUTLIERS = f"""
+WITH {FEATURED}, points AS (SELECT *, log_amount AS v FROM featured WHERE is_anomaly IN (0, 1)),
+boxes AS (SELECT is_anomaly, {_SUMMARY}, {_TUKEY} FROM points GROUP BY 1)
+SELECT txn_id, is_anomaly, amount, log_amount, if(v < lower_fence, 'below', 'above') AS side
+FROM points JOIN boxes USING (is_anomaly) WHERE v < lower_fence OR v > upper_fence
+"""
+
 MERCHANT_AMOUNT_PROFILE = f"""
 WITH {LEDGER}, merchants AS (
     SELECT merchant_id, count(*) AS n_rows, {_SUMMARY}, {_TUKEY} FROM (SELECT *, amount AS v FROM ledger) GROUP BY 1

@@ -6,7 +6,7 @@ import pytest
 
 from ledgersift.session import build_session
 from tests.awkward import awkward_tables, write_folder
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE, configured, plan_of
 
 SESSION_SETTINGS = {
     "spark.driver.memory": "6g",
@@ -36,14 +36,30 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of the intermediate results that a job checkpoints."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    return plans
+
+
+@pytest.fixture(scope="session")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_dir(sample_tables):
+    return str(sample_tables / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_dir(sample_tables):
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -21,15 +21,6 @@ def jobs_with_sql():
 each_job = pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
 
 
-@pytest.fixture
-def stored_plans(spark, monkeypatch):
-    """The plans of the intermediate results that a job checkpoints."""
-    plans, frame_type = [], type(spark.range(0))
-    checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
-    return plans
-
-
 @each_job
 def test_on_the_sample_tables_with_scalable_plans(spark, small_dir, stored_plans, job, sql):
     result = job(spark, small_dir)
