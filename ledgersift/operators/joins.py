@@ -54,6 +54,12 @@ def attach_stored(
     return _salted_join(rows, table, keys, how)
 
 
+def attach_by_id(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``attach_stored`` for a key that is filled and unique in ``rows``, where there is no hot key to look for."""
+    is_small = table.agg(total_bytes(table)).first()[0] <= broadcast_limit(rows.sparkSession)
+    return rows.join(F.broadcast(table) if is_small else table, key, how)
+
+
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate that measures a table of strings, fixed-width values and arrays of fixed-width values."""
     size = F.lit(_fixed_bytes(table.schema))

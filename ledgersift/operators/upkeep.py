@@ -1,6 +1,6 @@
 """Keep the stored ledger, its labels and its hourly rollup current as corrections and verdicts arrive.
 
-All three tables are stored by transaction date, and an update rewrites only the days that it touches. Each update
+The tables are stored by transaction date, and an update rewrites only the days that it touches. Each update
 states the final value of a row instead of adjusting it, so applying one again changes nothing.
 """
 
@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.clock import calendar_date, hour_start
+from ledgersift.functions.clock import calendar_date, hour_start, is_on_days
 from ledgersift.functions.features import LABEL, is_labelled
-from ledgersift.operators.joins import attach, attach_stored
+from ledgersift.operators.joins import attach_by_id, attach_stored
 from ledgersift.operators.series import hourly_rollup
 from ledgersift.sources.schemas import TRANSACTION_TYPES
 from ledgersift.sources.stored import StoredTable
@@ -24,6 +24,8 @@ from ledgersift.workspace import materialize
 DAY = "txn_date"
 ROLLUP_KEYS = ("merchant_id", "hour_bucket")
 
+_COUNTED_COLUMNS = ("txn_id", "ts", "merchant_id", "amount")
+
 
 def with_day(rows: DataFrame, ts: str = "ts") -> DataFrame:
     """Add the date by which stored tables are partitioned."""
@@ -57,7 +59,7 @@ def merge_feed(ledger: StoredTable, feed: DataFrame) -> None:
     """Upsert the feed by ``txn_id``. Its values replace everything but the label; ``origin`` says who had the id."""
     arrivals = materialize(delivered_once(feed.select(*TRANSACTION_TYPES, "memo")))
     known = ledger.read().select("txn_id", DAY, LABEL, "origin")
-    earlier = materialize(attach_stored(known, arrivals.select("txn_id"), ["txn_id"], "left_semi"))
+    earlier = materialize(attach_by_id(known, arrivals.select("txn_id"), "txn_id", "left_semi"))
     origin = F.when(F.col("origin").isin("history", "both"), "both").otherwise("feed")
     changes = with_day(arrivals.join(earlier.drop(DAY), "txn_id", "left").withColumn("origin", origin))
     ledger.upsert(changes, obsolete=earlier)
@@ -74,20 +76,32 @@ def stored_rollup(ledger: DataFrame, path: str) -> StoredTable:
 def refresh_rollup(rollup: StoredTable, ledger: DataFrame, feed: DataFrame) -> None:
     """Recount the merchant-hours that the feed's transactions enter or leave.
 
-    ``ledger`` holds the transactions that the rollup counted before this feed.
+    ``ledger`` holds the transactions that the rollup was made from. Those of earlier feeds are kept beside the rollup,
+    and this feed joins them last, so that a run which stops before then finds the same hours to recount next time.
     """
-    columns = ("txn_id", "ts", "merchant_id", "amount")
-    ledger, arrivals = ledger.select(*columns, LABEL), materialize(delivered_once(feed.select(*columns)))
-    corrected = materialize(attach_stored(ledger, arrivals.select("txn_id"), ["txn_id"], "left_semi"))
-    moves = arrivals.unionByName(corrected.drop(LABEL))
-    touched = materialize(moves.select("merchant_id", hour_start("ts").alias("hour_bucket")).distinct())
-
-    with_hours = ledger.withColumn("hour_bucket", hour_start("ts"))
-    in_touched_hours = attach_stored(with_hours, touched, ROLLUP_KEYS, "left_semi")
-    unchanged = in_touched_hours.drop("hour_bucket").join(corrected.select("txn_id"), "txn_id", "left_anti")
-    current = unchanged.unionByName(arrivals.join(corrected.select("txn_id", LABEL), "txn_id", "left"))
-    recounted = hourly_rollup(current, ["merchant_id"])
-    rollup.upsert(with_day(recounted, "hour_bucket"), obsolete=with_day(touched, "hour_bucket"))
+    ledger = ledger.select(*_COUNTED_COLUMNS, LABEL)
+    applied = StoredTable(rollup.spark, f"{rollup.path}/applied_feed", ["txn_id"], DAY)
+    if not applied.exists():
+        applied.create(with_day(ledger.limit(0)))
+
+    delivered = materialize(delivered_once(feed.select(*_COUNTED_COLUMNS)))
+    fed_before = applied.read().drop(DAY).withColumn("_fed", F.lit(True))
+    known = ledger.withColumn("_fed", F.lit(False)).unionByName(fed_before)
+    earlier = materialize(attach_by_id(known, delivered.select("txn_id"), "txn_id", "left_semi"))
+    arrivals = materialize(delivered.join(earlier.where("NOT _fed").select("txn_id", LABEL), "txn_id", "left"))
+    moves = arrivals.unionByName(earlier.drop("_fed"))
+    touched = materialize(with_day(moves).select("merchant_id", hour_start("ts").alias("hour_bucket"), DAY).distinct())
+    days = [row[0] for row in touched.select(DAY).distinct().collect()]
+
+    def in_touched_hours(transactions: DataFrame) -> DataFrame:
+        placed = transactions.where(is_on_days("ts", days)).withColumn("hour_bucket", hour_start("ts"))
+        return attach_stored(placed, touched.drop(DAY), ROLLUP_KEYS, "left_semi").select(*ledger.columns)
+
+    still_booked = in_touched_hours(ledger).join(applied.read(), "txn_id", "left_anti")
+    unchanged = still_booked.unionByName(in_touched_hours(applied.read())).join(earlier, "txn_id", "left_anti")
+    recounted = hourly_rollup(unchanged.unionByName(arrivals), ["merchant_id"])
+    rollup.upsert(with_day(recounted, "hour_bucket"), obsolete=touched)
+    applied.upsert(with_day(arrivals), obsolete=with_day(earlier.where("_fed")))
 
 
 def verdict() -> Column:
@@ -114,8 +128,7 @@ def stored_labels(ledger: DataFrame, feed: DataFrame, path: str) -> StoredTable:
 
 def apply_reviews(labels: StoredTable, reviews: DataFrame) -> DataFrame:
     """Store each verdict that is newer than the stored one, and return the reviews of unknown transactions."""
-    latest = reviews.groupBy("txn_id").agg(F.max(verdict()).alias("_latest"))
-    reviewed = materialize(attach(labels.read(), latest, ["txn_id"], "inner"))
+    reviewed = materialize(attach_by_id(labels.read(), materialize(_latest_verdicts(reviews)), "txn_id", "inner"))
     standing = F.greatest("verdict", "_latest")
     changed = reviewed.where(~standing.eqNullSafe(F.col("verdict")))
     labels.upsert(changed.withColumn("verdict", standing).drop("_latest"))
@@ -133,3 +146,17 @@ def label_outcomes(labels: DataFrame) -> DataFrame:
         "verdict.review_id",
         outcome.otherwise("flipped").alias("outcome"),
     )
+
+
+def current_transactions(ledger: DataFrame, feed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each id's latest values and label: what ``merge_feed`` and ``apply_reviews`` would store."""
+    arrivals = delivered_once(feed.select(*TRANSACTION_TYPES))
+    booked = ledger.select("txn_id", LABEL, F.struct(*TRANSACTION_TYPES).alias("_booked"))
+    merged = booked.join(arrivals.select("txn_id", F.struct(*TRANSACTION_TYPES).alias("_fed")), "txn_id", "full")
+    latest = merged.withColumn("_now", F.coalesce("_fed", "_booked"))
+    reviewed = latest.join(_latest_verdicts(reviews), "txn_id", "left")
+    return reviewed.select("_now.*", F.coalesce(f"_latest.{LABEL}", LABEL).alias(LABEL))
+
+
+def _latest_verdicts(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("txn_id").agg(F.max(verdict()).alias("_latest"))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +28,12 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def names(self) -> list[str]:
+        """The names of what this folder holds; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
     def children(self) -> list[SharedPath]:
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return [SharedPath(self._spark, entry.getPath().toString()) for entry in entries]
+        return [self / name for name in self.names()]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -42,27 +44,41 @@ class SharedPath:
 
     def create(self, text: str = "") -> None:
         """Make a new file that appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft)
+        draft = SharedPath(self._spark, f"{self}.draft")
+        stream = self._files.create(draft._path)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
-            raise OSError(f"Could not create {self}")
+        draft.move_to(self)
 
     def move_to(self, target: SharedPath) -> None:
         """Give this file or folder a new name, which must be free."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    @contextmanager
-    def scratch_folder(self, marker: str) -> Iterator[SharedPath]:
-        """A new, uniquely named subfolder. It is removed if the block succeeds, and left for inspection if not.
+    def discard(self) -> None:
+        """Remove this file or folder. It is only for one that the caller has made itself."""
+        self._files.delete(self._path, True)
+
+
+class CommitLog:
+    """Numbered JSON files, of which the last is in force. One appears whole or not at all, so a commit is atomic."""
+
+    def __init__(self, folder: SharedPath) -> None:
+        self._folder = folder
+
+    def latest(self) -> Any:
+        """The value of the last commit, or None before the first."""
+        number = self._last_number()
+        return json.loads((self._folder / f"{number}.json").read_text()) if number else None
+
+    def commit(self, value: Any) -> SharedPath:
+        """Put ``value`` in force, and return the new file that holds it."""
+        entry = self._folder / f"{self._last_number() + 1}.json"
+        entry.create(json.dumps(value))
+        return entry
 
-        The file ``marker`` in it goes first, so that a half-removed folder never looks like one left by a failure.
-        """
-        folder = self / uuid.uuid4().hex
-        yield folder
-        self._files.delete((folder / marker)._path, False)
-        self._files.delete(folder._path, True)
+    def _last_number(self) -> int:
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        return max((int(stem) for stem in stems if stem.isdecimal()), default=0)

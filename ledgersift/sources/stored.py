@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.joins import null_safe_join
-from ledgersift.sources.files import SharedPath
+from ledgersift.sources.files import CommitLog, SharedPath
 from ledgersift.workspace import materialize
 
-# A stage is complete once it lists the partitions that it replaces, and done with once it is marked as published.
-_TOUCHED = "_partitions.json"
-_PUBLISHED = "_published"
+_VERSION = "version"
 
 
 def write_partitioned(rows: DataFrame, path: str, partition: str) -> None:
@@ -43,57 +41,91 @@ def _partition_values(rows: DataFrame, partition: str) -> list[str]:
 class StoredTable:
     """A table with one row per ``keys`` and one writer, in folders by ``partition``: a date or a number, never null.
 
-    Replacing a folder is not atomic, and the rows it held exist nowhere else. So an upsert first saves the new
-    contents of all the folders it touches, and only then copies them into place. If it is stopped after that, the next
-    read or upsert repeats the copy.
+    An upsert writes the partitions that it touches, once, under a new ``version=...`` folder. It then commits a
+    manifest that names each partition's current version, so a reader or a rerun sees all of the upsert or none of it.
+
+    This object removes the folders that it wrote itself one commit after they went out of use. What earlier runs left
+    behind is never touched; ``unused_folders`` lists it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str) -> None:
         self.spark, self.path, self.keys, self.partition = spark, path, list(keys), partition
-        self._schema_file = SharedPath(spark, f"{path}/_schema.json")
-        self._staging = SharedPath(spark, f"{path}/_staging")
+        self._root = SharedPath(spark, path)
+        self._manifests = CommitLog(self._root / "_manifests")
+        self._own_partitions: dict[str, set[str]] = {}
+        self._own_manifests: list[SharedPath] = []
 
     def exists(self) -> bool:
         """Whether ``create`` ran to its end."""
-        return self._schema_file.exists()
+        return self._manifests.latest() is not None
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as the table's whole contents."""
-        write_partitioned(rows, self.path, self.partition)
-        self._schema_file.create(rows.schema.json())
+        self._commit(rows, rows.schema.jsonValue(), {})
 
     def read(self) -> DataFrame:
         """The current rows."""
-        for stage in self._staging.children():
-            if (stage / _TOUCHED).exists() and not (stage / _PUBLISHED).exists():
-                self._publish(stage)
-        return self._read(self.path)
-
-    def upsert(self, changes: DataFrame, obsolete: DataFrame | None = None) -> None:
-        """Add ``changes`` in place of the rows with the same keys. Doing so twice changes nothing.
-
-        ``obsolete`` lists, by keys and partition, further rows to take out: those that go away or change partition.
+        manifest = self._manifests.latest()
+        schema, versions = StructType.fromJson(manifest["schema"]), manifest["versions"]
+        folders = [f"{self.path}/{_VERSION}={version}" for version in sorted(set(versions.values()))]
+        reader = self.spark.read.schema(StructType([*schema]).add(_VERSION, "string")).option("basePath", self.path)
+        in_use = F.split(F.lit(" ".join(f"{version}/{value}" for value, version in versions.items())), " ")
+        is_current = F.array_contains(in_use, F.concat_ws("/", _VERSION, self.partition))
+        return reader.parquet(*folders).where(is_current).select(*schema.names)
+
+    def upsert(self, changes: DataFrame, obsolete: DataFrame | None = None) -> list[str]:
+        """Add ``changes`` in place of the rows with the same keys, and return the partitions touched.
+
+        Doing so twice changes nothing. ``obsolete`` lists, by keys and partition, further rows to take out: those that
+        go away or change partition.
         """
-        current, changes = self.read(), materialize(changes)
+        manifest, changes = self._manifests.latest(), materialize(changes)
         location = [*self.keys, self.partition]
         replaced = changes.select(*location)
         if obsolete is not None:
             replaced = replaced.unionByName(materialize(obsolete.select(*location)))
         touched = _partition_values(replaced, self.partition)
-        if not touched:
-            return
-
-        neighbours = current.where(F.col(self.partition).cast("string").isin(touched))
-        kept = null_safe_join(neighbours, replaced.select(*self.keys), self.keys, "left_anti")
-        with self._staging.scratch_folder(_TOUCHED) as stage:
-            kept.unionByName(changes).write.parquet(str(stage))
-            (stage / _TOUCHED).create(json.dumps(touched))
-            self._publish(stage)
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(json.loads(self._schema_file.read_text()))).parquet(path)
-
-    def _publish(self, stage: SharedPath) -> None:
-        touched = json.loads((stage / _TOUCHED).read_text())
-        overwrite_partitions(self._read(str(stage)), self.path, self.partition, touched)
-        (stage / _PUBLISHED).create()
+        if touched:
+            kept = null_safe_join(self.read_partitions(touched), replaced.select(*self.keys), self.keys, "left_anti")
+            untouched = {value: manifest["versions"][value] for value in manifest["versions"].keys() - touched}
+            self._discard_own_folders(manifest["versions"])
+            self._commit(kept.unionByName(changes), manifest["schema"], untouched)
+        return touched
+
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The current rows of some partitions."""
+        return self.read().where(F.col(self.partition).cast("string").isin(list(values)))
+
+    def unused_folders(self) -> list[str]:
+        """The partition folders that the table no longer reads. They can be removed while no writer is running."""
+        in_use = {self._folder(version, value) for value, version in self._manifests.latest()["versions"].items()}
+        versions = [name.partition("=")[2] for name in self._root.names() if name.startswith(f"{_VERSION}=")]
+        written = {self._folder(version, value) for version in versions for value in self._partitions_of(version)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - in_use)]
+
+    def _commit(self, rows: DataFrame, schema: dict, untouched: dict[str, str]) -> None:
+        version = uuid.uuid4().hex
+        write_partitioned(rows, f"{self.path}/{_VERSION}={version}", self.partition)
+        self._own_partitions[version] = self._partitions_of(version)
+        versions = untouched | dict.fromkeys(self._own_partitions[version], version)
+        self._own_manifests.append(self._manifests.commit({"schema": schema, "versions": versions}))
+        if len(self._own_manifests) > 2:
+            self._own_manifests.pop(0).discard()
+
+    def _discard_own_folders(self, versions_in_use: dict[str, str]) -> None:
+        for version, written in list(self._own_partitions.items()):
+            unused = {value for value in written if versions_in_use.get(value) != version}
+            if unused == written:
+                (self._root / f"{_VERSION}={version}").discard()
+                del self._own_partitions[version]
+                continue
+            for value in unused:
+                (self._root / self._folder(version, value)).discard()
+                written.remove(value)
+
+    def _folder(self, version: str, value: str) -> str:
+        return f"{_VERSION}={version}/{self.partition}={value}"
+
+    def _partitions_of(self, version: str) -> set[str]:
+        names = (self._root / f"{_VERSION}={version}").names()
+        return {name.partition("=")[2] for name in names if name.startswith(f"{self.partition}=")}
