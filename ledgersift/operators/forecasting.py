@@ -7,7 +7,8 @@ is given. Intervals, verdicts and error measures are column expressions on the r
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from ledgersift.functions.clock import add_hours
 from ledgersift.functions.numeric import as_flag, is_outside, normal_quantile
-from ledgersift.functions.tabular import as_lines
+from ledgersift.functions.tabular import as_lines, computed_once
 from ledgersift.operators.arma import fit_orders
 from ledgersift.operators.joins import null_safe_join
 from ledgersift.operators.series import HOLDOUT_HOURS, pack, whole_series, with_differences, with_holdout
@@ -37,7 +38,8 @@ class ForecastSettings:
     """The ARIMA orders, the hours to forecast, and the share of usual hours that may fall outside the interval.
 
     Without a fixed ``d``, each series is differenced once unless the Dickey-Fuller test finds it stationary. A series
-    is left without a model unless at least ``min_busy_hours`` of its training hours had any volume.
+    is left without a model unless at least ``min_busy_hours`` of its training hours had any volume. Rolling
+    forecasts train on the last ``history_hours`` before each window, or with None on all of them.
     """
 
     p: int = 2
@@ -46,6 +48,7 @@ class ForecastSettings:
     horizon: int = HOLDOUT_HOURS
     alpha: float = 0.05
     min_busy_hours: int = 0
+    history_hours: int | None = None
 
     @property
     def parameters(self) -> list[str]:
@@ -80,6 +83,28 @@ def fit_arima(
     return _fit_final_order(stretches, settings)
 
 
+def is_noiseless() -> Column:
+    """True for a row of ``fit_arima`` whose differenced training hours repeat or follow a line without any error.
+
+    An autoregression with its two roots on the unit circle then fits exactly, so the likelihood has no maximum: the
+    forecasts are right, but the parameters and information criteria mean nothing. For whole numbers, the only such
+    recurrences are ``w[t] = w[t - 2]`` and ``w[t] + w[t - 2] = k * w[t - 1] + c`` with a whole ``k`` from -2 to 2.
+    """
+
+    def windows(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+        steps = F.transform(values, lambda _, place: combine(*(F.get(values, place + lag) for lag in range(width))))
+        return F.array_compact(steps)
+
+    def leaves_a_constant(k: int) -> Column:
+        rest = F.array_distinct(windows(changes, 3, lambda first, middle, last: first + last - k * middle))
+        return (F.size(rest) == 1) & ((F.col("d") == 0) | F.array_contains(rest, 0))
+
+    training = F.slice("volumes", 1, F.col("n_train")).cast("array<double>")
+    changes = F.aggregate(F.array_repeat("d", "d"), training, lambda values, _: windows(values, 2, operator.sub))
+    alternates = F.array_max(windows(changes, 3, lambda first, _, last: F.abs(last - first))) == 0
+    return F.greatest(alternates, *map(leaves_a_constant, range(-2, 3)))
+
+
 def search_orders(
     series: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
@@ -130,32 +155,50 @@ def with_verdict(hours: DataFrame) -> DataFrame:
     return hours.withColumns({"is_abnormal": is_abnormal, "direction": direction.otherwise("none")})
 
 
-def rolling_backtest(
+def rolling_forecasts(
     series: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
-    """Cut each series from its end into windows, and forecast every window from the hours before it alone.
+    """Cut each series from its end into windows, and judge every window's hours by the hours before it alone.
 
-    One row per window with its model, the forecast's ``mae``, the ``n_outside`` hours that would have raised an alarm
-    and ``naive_mae``, the error of repeating the last training value. Every window is a unit of work of its own.
+    Every window that can be modelled is a unit of work of its own. With ``settings.history_hours`` the work is linear
+    in a series' span, and the silent years after a stray timestamp are dropped before anything is moved.
     """
-    length = F.size("volumes")
+    length, origin = F.size("volumes"), F.col("_origin")
     origins = F.sequence(length - settings.horizon, F.lit(MIN_HOURS), F.lit(-settings.horizon))
+    forgotten = F.greatest(origin - settings.history_hours, F.lit(0)) if settings.history_hours else F.lit(0)
     windows = (
         pack(series, keys)
         .where(length >= MIN_HOURS + settings.horizon)
-        .withColumn("n_train", F.explode(origins))
-        .withColumn("volumes", F.slice("volumes", 1, F.col("n_train") + settings.horizon))
+        .withColumn("_origin", F.explode(origins))
+        .select(
+            *keys,
+            add_hours("first_hour", forgotten).alias("first_hour"),
+            (origin - forgotten).alias("n_train"),
+            computed_once(F.slice("volumes", forgotten + 1, origin - forgotten + settings.horizon)).alias("volumes"),
+        )
     )
-    stretches = _with_order(_with_training(spread(windows, *keys, "n_train"), settings), "_training", settings)
-    models = _fit_final_order(stretches, settings).withColumn("_last", F.element_at("volumes", F.col("n_train")))
+    usable = spread(_with_training(windows, settings).where(F.col("status") == "ok"), *keys, "first_hour", "n_train")
+    models = _fit_final_order(_with_order(usable, "_training", settings), settings)
+    last_volume = F.element_at("volumes", F.col("n_train"))
+    return with_verdict(forecast_steps(models.withColumn("last_volume", last_volume), settings))
+
+
+def rolling_backtest(
+    series: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = DEFAULT_FORECAST
+) -> DataFrame:
+    """One row per window of ``rolling_forecasts``, with its model and how it fared.
+
+    That is the forecast's ``mae``, the ``n_outside`` hours that would have raised an alarm, and ``naive_mae``, the
+    error of repeating the last training value.
+    """
     return (
-        with_verdict(forecast_steps(models, settings))
+        rolling_forecasts(series, keys, settings)
         .groupBy(*keys, F.col("n_train").cast("long").alias("n_train"), "d", *settings.parameters)
         .agg(
             F.min("hour_bucket").alias("window_start"),
             F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"),
             F.sum("is_abnormal").cast("int").alias("n_outside"),
-            F.avg(F.abs(F.col("actual") - F.col("_last"))).alias("naive_mae"),
+            F.avg(F.abs(F.col("actual") - F.col("last_volume"))).alias("naive_mae"),
         )
     )
 

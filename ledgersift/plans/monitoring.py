@@ -138,10 +138,14 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_fit(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
-    """Fit an ARIMA model to each gateway's training hours, and report its parameters, AIC and BIC."""
-    models = forecasting.fit_arima(_gateway_series(spark, data_dir), GATEWAY, settings)
-    d = F.when(F.col("status") == "ok", F.col("d")).alias("d")
-    return models.select(*GATEWAY, "status", d, "n_obs", *settings.parameters, *_MODEL_FIGURES)
+    """Fit an ARIMA model to each gateway's training hours, and report its parameters, AIC and BIC.
+
+    They are null unless the ``status`` is 'ok': a series can be 'short', or 'constant' or 'noiseless' in training.
+    """
+    models, is_ok = forecasting.fit_arima(_gateway_series(spark, data_dir), GATEWAY, settings), F.col("status") == "ok"
+    status = F.when(is_ok & forecasting.is_noiseless(), "noiseless").otherwise(F.col("status"))
+    figures = (F.when(is_ok, F.col(name)).alias(name) for name in ("d", "n_obs", *settings.parameters, *_MODEL_FIGURES))
+    return models.withColumn("status", status).select(*GATEWAY, "status", *figures)
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:

@@ -1,6 +1,7 @@
 """The series models against textbook formulas on dense matrices, which share no arithmetic with them."""
 
 import datetime
+import itertools
 import math
 
 import numpy as np
@@ -16,7 +17,7 @@ from ledgersift.plans import monitoring
 from ledgersift.plans.monitoring_sql import FILL_HOURLY_GAPS, GATEWAY_SERIES, HOURLY_ROLLUP
 from ledgersift.sources.results import ResultFolder
 from ledgersift.workspace import small_table
-from tests.support import query, to_pandas
+from tests.support import assert_same_rows, query, to_pandas
 
 HOUR = datetime.timedelta(hours=1)
 
@@ -67,6 +68,25 @@ def dense_forecast(model, training):
     return summing @ (model.mu + weights @ w) + model.d * training[-1], np.sqrt(np.diag(variance))
 
 
+def best_ar2_loglik(training, d):
+    """The best exact likelihood without moving-average terms, by narrowing a grid of the partial autocorrelations."""
+    w = np.diff(training, int(d))
+    columns = np.column_stack([w - (0 if d else w.mean()), np.ones(len(w))])
+
+    def profile(partials):
+        first, second = np.tanh(partials)
+        scales = np.sqrt([(1 - first**2) * (1 - second**2), 1 - second**2])
+        later = columns[2:] - first * (1 - second) * columns[1:-1] - second * columns[:-2]
+        errors, ones = np.vstack([scales[0] * columns[0], scales[1] * (columns[1] - first * columns[0]), later]).T
+        errors = errors if d else errors - ones * (errors @ ones) / (ones @ ones)
+        return np.log(scales).sum() - len(w) * (math.log(math.tau * np.mean(errors**2)) + 1) / 2
+
+    best, grid = np.zeros(2), np.array(list(itertools.product(range(-5, 6), repeat=2)))
+    for level in range(9):
+        best = max(best + grid / 2.5**level, key=profile)
+    return profile(best)
+
+
 def is_admissible(model):
     return all(np.abs(np.roots([1, *lags])).max() < 1 for lags in ((-model.ar1, -model.ar2), (model.ma1, model.ma2)))
 
@@ -154,7 +174,10 @@ def test_no_awkward_series_fails_the_job(spark, awkward_dir):
     assert {gateway for gateway, status in tests.items() if status == "degenerate"} == {2, 8, 9, 11}
     models = to_pandas(monitoring.arima_fit(spark, awkward_dir), "gateway_id").set_index("gateway_id")
     skipped, fitted = models[models.status != "ok"], models[models.status == "ok"]
-    assert skipped.status.to_dict() == {2: "constant", 3: "short", 5: "short", 6: "short", 7: "constant"}
+    assert skipped.status.to_dict() == {
+        **{2: "constant", 3: "short", 5: "short", 6: "short", 7: "constant"},
+        **dict.fromkeys(NOISELESS, "noiseless"),
+    }
     assert skipped.drop(columns="status").isna().all(axis=None)
     assert np.isfinite(fitted.drop(columns="status").to_numpy(float)).all() and (fitted.sigma2 > 0).all()
     ahead = to_pandas(monitoring.arima_forecast(spark, awkward_dir), "step")
@@ -168,6 +191,7 @@ def test_fits_report_their_exact_likelihood_at_a_local_maximum(spark, data_dir):
         training, n_parameters = series[model.gateway_id][1][:-48], 6 - model.d
         assert model.converged and is_admissible(model) and model.n_obs == len(training) - model.d
         assert model.loglik == pytest.approx(dense_loglik(model, training), abs=1e-4)
+        assert model.loglik >= best_ar2_loglik(training, model.d) - 0.01
         assert model.aic == pytest.approx(2 * n_parameters - 2 * model.loglik)
         assert model.bic == pytest.approx(n_parameters * math.log(model.n_obs) - 2 * model.loglik)
         nudges = dict.fromkeys(("ar1", "ar2", "ma1", "ma2"), 0.002)
@@ -247,6 +271,35 @@ def test_backtest_forecasts_each_window_from_its_own_past(spark, data_dir):
             assert window.n_outside == (np.abs(actual - mean) > 1.959964 * np.maximum.accumulate(error)).sum()
 
 
+def test_only_exact_recurrences_on_the_unit_circle_are_noiseless(spark):
+    hours = np.arange(60)
+    cases = [
+        (3 * hours, 1, True),
+        (hours**2, 1, True),
+        (hours**2, 0, True),
+        (np.resize([4, 9, 5], 60), 0, True),
+        (np.resize([1, 3], 60).cumsum(), 1, True),
+        (np.resize([4, 9, 5], 60).cumsum(), 1, False),
+        (np.resize([4, 9, 5, 1, 1], 60), 0, False),
+        (hours**3, 1, False),
+        (3 * hours + (hours == 30), 1, False),
+    ]
+    table = small_table(spark, cases, "volumes array<bigint>, d int, expected boolean").selectExpr("*", "60 AS n_train")
+    assert [row[0] for row in table.select(forecasting.is_noiseless()).collect()] == [case[2] for case in cases]
+
+
+def test_a_stray_timestamp_costs_rolling_forecasts_with_a_bounded_history_nothing(spark):
+    trade = as_series(spark, {"shop": np.random.default_rng(13).poisson(20, 300)})
+    stray = small_table(spark, [("shop", datetime.datetime(1970, 1, 1), 1)], "name string, at timestamp_ntz, y double")
+    settings = ForecastSettings(min_busy_hours=120, history_hours=120)
+    plain, with_stray = (
+        forecasting.rolling_forecasts(fill_gaps(hours, ["name"]), ["name"], settings)
+        for hours in (trade, trade.union(stray))
+    )
+    assert_same_rows(with_stray, plain)
+    assert plain.count() == 3 * 48
+
+
 def test_ledger_monitor_and_what_it_saves(spark, awkward_dir, tmp_path):
     hourly = query(awkward_dir, HOURLY_ROLLUP).to_pandas().sort_values("hour_bucket")
     y, results = hourly.total_transactions.to_numpy(float), ResultFolder(spark, tmp_path)
