@@ -26,9 +26,12 @@ def precision_recall_f1(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> dict[
     }
 
 
-def confusion_counts(rows: DataFrame, flags: Mapping[str, str], label: str = LABEL) -> DataFrame:
-    """One row ``(detector, tp, fp, fn, tn)`` per flag column. Rows without a settled label are not counted."""
-    return rows.select(as_lines({"detector": name, **_confusion(flag, label)} for name, flag in flags.items()))
+def confusion_counts(
+    rows: DataFrame, flags: Mapping[str, str], label: str = LABEL, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Rows ``(keys..., detector, tp, fp, fn, tn)`` for each flag column. Only settled labels are counted."""
+    lines = ({"detector": name, **_confusion(flag, label)} for name, flag in flags.items())
+    return rows.groupBy(*keys).agg(as_lines(lines))
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from ledgersift.operators.upkeep import delivered_once
 from ledgersift.sources.results import ResultFolder
 from ledgersift.sources.stored import overwrite_partitions, write_partitioned
 from ledgersift.sources.tables import read_feed, read_ledger
+from ledgersift.workspace import materialize
 
 FLAGS = tuple(DETECTOR_FLAGS.values())
 
@@ -43,10 +44,7 @@ def screen_stage(
     saved = results.write_all(
         screened=baseline.screen(ledger, settings).select(*columns), baseline=baseline.to_frame(results.spark, settings)
     )
-    counts = metrics.confusion_counts(saved["screened"], DETECTOR_FLAGS)
-    return saved | results.write_all(
-        confusion=metrics.confusion_matrix(counts), detector_reports=metrics.classification_report(counts)
-    )
+    return saved | _save_evaluation(saved["screened"], results)
 
 
 def statistical_screening(
@@ -95,38 +93,53 @@ def multirule_detector(spark: SparkSession, data_dir: str, settings: DetectorSet
     return standardised.select("txn_id", F.concat_ws(",", *met).alias("rules_met"), flag.alias("pred_rules"))
 
 
-def screening_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def screening_baseline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Fit and save the ``baseline`` of log amounts against which later transactions are screened."""
-    return ResultFolder(spark, output_dir).write("baseline", Baseline.fit(read_ledger(spark, data_dir)).to_frame(spark))
+    baseline = Baseline.fit(read_ledger(spark, data_dir))
+    return ResultFolder(spark, output_dir).write("baseline", baseline.to_frame(spark, settings))
 
 
-def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_clipped_baseline(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Refit the z-score baseline without its own outliers until it has none, so that anomalies do not widen it."""
-    return sigma_clip(read_ledger(spark, data_dir), features.log_amount(), DEFAULT_DETECTORS.extreme_zscore)
+    return sigma_clip(read_ledger(spark, data_dir), features.log_amount(), settings.extreme_zscore)
 
 
-def screen_new_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def screen_new_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Screen the feed against the ledger's saved baseline, and save the result as ``screened_batch``."""
     results = ResultFolder(spark, output_dir)
-    baseline = Baseline.from_frame(screening_baseline(spark, data_dir, results.root))
-    screened = baseline.screen(read_feed(spark, data_dir)).select("txn_id", "amount_zscore", *FLAGS)
+    baseline = Baseline.from_frame(screening_baseline(spark, data_dir, results.root, settings))
+    screened = baseline.screen(read_feed(spark, data_dir), settings).select("txn_id", "amount_zscore", *FLAGS)
     return results.write("screened_batch", delivered_once(screened))
 
 
-def merchant_relative_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_relative_screening(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Flag amounts that are unusual for their own merchant, even if they are ordinary for the ledger."""
-    screened = screen_within_groups(read_ledger(spark, data_dir), ["merchant_id"])
+    screened = screen_within_groups(read_ledger(spark, data_dir), ["merchant_id"], settings)
     return screened.select("txn_id", "merchant_id", "amount_zscore", "pred_zscore", "pred_iqr")
 
 
-def point_in_time_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_screening(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Replay screening with a baseline refitted every midnight, so that nothing is judged with hindsight."""
-    screened = screen_point_in_time(read_ledger(spark, data_dir))
+    screened = screen_point_in_time(read_ledger(spark, data_dir), settings)
     return screened.select("txn_id", "n_baseline", "amount_zscore", "pred_zscore", "pred_rules")
 
 
 def write_daily_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[datetime.date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[datetime.date] | None = None,
+    settings: DetectorSettings = DEFAULT_DETECTORS,
 ) -> DataFrame:
     """Publish flagged transactions under ``alerts``, one folder per day, and count what the files hold.
 
@@ -134,7 +147,7 @@ def write_daily_alerts(
     """
     path = ResultFolder(spark, output_dir).path("alerts")
     ledger = read_ledger(spark, data_dir)
-    flagged = _screened(ledger).where(detectors.is_alert())
+    flagged = _screened(ledger, settings).where(detectors.is_alert())
     alerts = flagged.select(*ledger.columns, *FLAGS, calendar_date("ts").alias("alert_date"))
     if days is None:
         write_partitioned(alerts, path, "alert_date")
@@ -145,41 +158,69 @@ def write_daily_alerts(
     return written.groupBy("alert_date").agg(F.count("*").alias("n_alerts"), *per_detector)
 
 
-def daily_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_flag_summary(spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS) -> DataFrame:
     """Track, day by day, the rate of labelled anomalies and of each detector's flags."""
-    dated = _screened(read_ledger(spark, data_dir)).withColumn("txn_date", calendar_date("ts"))
+    dated = _screened(read_ledger(spark, data_dir), settings).withColumn("txn_date", calendar_date("ts"))
     return metrics.flag_summary(dated, {**DETECTOR_FLAGS, "label": LABEL}, ["txn_date"])
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS) -> DataFrame:
     """Count each detector's true and false positives and negatives on the labelled transactions."""
-    return metrics.confusion_matrix(_detector_counts(read_ledger(spark, data_dir)))
+    return metrics.confusion_matrix(_detector_counts(read_ledger(spark, data_dir), settings))
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Report each detector's precision, recall and F1 per class, with accuracy and averages."""
-    return metrics.classification_report(_detector_counts(read_ledger(spark, data_dir)))
+    return metrics.classification_report(_detector_counts(read_ledger(spark, data_dir), settings))
 
 
-def rule_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_attribution(spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS) -> DataFrame:
     """Show what each rule of the multi-rule detector catches, and what would be lost without it."""
     standardised = with_amount_zscore(read_ledger(spark, data_dir))
-    return metrics.rule_attribution(standardised, detectors.rule_hits("amount_zscore"))
+    return metrics.rule_attribution(standardised, detectors.rule_hits("amount_zscore", settings))
 
 
-def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_overlap(spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULT_DETECTORS) -> DataFrame:
     """Count the transactions and anomalies for every combination of the three detectors' flags."""
-    return metrics.flag_overlap(_screened(read_ledger(spark, data_dir)), FLAGS)
+    return metrics.flag_overlap(_screened(read_ledger(spark, data_dir), settings), FLAGS)
 
 
 def detector_threshold_grid(spark: SparkSession, data_dir: str, grid: Sequence[float] = GRID_SETTINGS) -> DataFrame:
     """Compare z-score thresholds and IQR multipliers by alert load, precision and recall."""
     ledger = read_ledger(spark, data_dir)
-    baseline = Baseline.fit(ledger)
-    q1, q3 = number(baseline.q1), number(baseline.q3)
-    flags = {("zscore", setting): detectors.zscore_detector("amount_zscore", setting) for setting in grid}
-    flags |= {("iqr", setting): detectors.iqr_detector("log_amount", q1, q3, setting) for setting in grid}
-    return metrics.compare_settings(baseline.screen(ledger), flags)
+    return _compare_grid(ledger, Baseline.fit(ledger), grid)
+
+
+def tuned_screening_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    z_threshold: float | None = None,
+    iqr_multiplier: float | None = None,
+    grid: Sequence[float] = GRID_SETTINGS,
+) -> DataFrame:
+    """Tune the z-score threshold and IQR multiplier for F1 on the ledger, and publish the feed's alerts under them.
+
+    A setting that is given is not tuned. Saves the ``baseline`` with both settings, the ledger's ``confusion`` and
+    ``detector_reports`` under them, and the ``feed_alerts``. The feed has no say in the baseline or the settings.
+    """
+    results, ledger = ResultFolder(spark, output_dir), read_ledger(spark, data_dir)
+    fitted = Baseline.fit(ledger)
+    best = _best_settings(_compare_grid(ledger, fitted, grid)) if None in (z_threshold, iqr_multiplier) else {}
+    chosen = DetectorSettings(
+        zscore_threshold=best["zscore"] if z_threshold is None else z_threshold,
+        iqr_multiplier=best["iqr"] if iqr_multiplier is None else iqr_multiplier,
+    )
+    stated = {"z_threshold": number(chosen.zscore_threshold), "iqr_multiplier": number(chosen.iqr_multiplier)}
+    saved = results.write("baseline", fitted.to_frame(spark, chosen).withColumns(stated))
+
+    baseline, settings = Baseline.from_frame(saved), DetectorSettings(*saved.select(*stated).first())
+    _save_evaluation(baseline.screen(ledger, settings), results)
+    flagged = baseline.screen(read_feed(spark, data_dir), settings).where(detectors.is_alert()).withColumns(stated)
+    alerts = flagged.select("txn_id", calendar_date("ts").alias("alert_date"), *stated, "amount_zscore", *FLAGS)
+    return results.write("feed_alerts", delivered_once(alerts))
 
 
 def inject_anomalies(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -187,17 +228,40 @@ def inject_anomalies(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return plant_anomalies(read_ledger(spark, data_dir), seed=seed)
 
 
-def detector_backtest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def detector_backtest(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, settings: DetectorSettings = DEFAULT_DETECTORS
+) -> DataFrame:
     """Measure how many planted anomalies each detector catches, and how many normal transactions it flags."""
-    counts = _detector_counts(inject_anomalies(spark, data_dir, seed))
+    counts = _detector_counts(inject_anomalies(spark, data_dir, seed), settings)
     sizes = {"n_normal": F.col("fp") + F.col("tn"), "n_planted": F.col("tp") + F.col("fn")}
     measured = counts.withColumns(sizes | metrics.precision_recall_f1())
     return measured.select("detector", *sizes, "tp", "fp", "precision", "recall")
 
 
-def _screened(transactions: DataFrame, settings: DetectorSettings = DEFAULT_DETECTORS) -> DataFrame:
+def _screened(transactions: DataFrame, settings: DetectorSettings) -> DataFrame:
     return Baseline.fit(transactions).screen(transactions, settings)
 
 
-def _detector_counts(transactions: DataFrame) -> DataFrame:
-    return metrics.confusion_counts(_screened(transactions), DETECTOR_FLAGS)
+def _detector_counts(transactions: DataFrame, settings: DetectorSettings) -> DataFrame:
+    return metrics.confusion_counts(_screened(transactions, settings), DETECTOR_FLAGS)
+
+
+def _save_evaluation(screened: DataFrame, results: ResultFolder) -> dict[str, DataFrame]:
+    counts = materialize(metrics.confusion_counts(screened, DETECTOR_FLAGS))
+    return results.write_all(
+        confusion=metrics.confusion_matrix(counts), detector_reports=metrics.classification_report(counts)
+    )
+
+
+def _compare_grid(ledger: DataFrame, baseline: Baseline, grid: Sequence[float]) -> DataFrame:
+    q1, q3 = number(baseline.q1), number(baseline.q3)
+    flags = {("zscore", setting): detectors.zscore_detector("amount_zscore", setting) for setting in grid}
+    flags |= {("iqr", setting): detectors.iqr_detector("log_amount", q1, q3, setting) for setting in grid}
+    return metrics.compare_settings(baseline.screen(ledger), flags)
+
+
+def _best_settings(compared: DataFrame) -> dict[str, float]:
+    """Each detector's setting with the best F1, the strictest among equals; its default if there are no anomalies."""
+    best = compared.where("tp + fn > 0").groupBy("detector").agg(F.max(F.struct("f1", "setting"))["setting"])
+    defaults = {"zscore": DEFAULT_DETECTORS.zscore_threshold, "iqr": DEFAULT_DETECTORS.iqr_multiplier}
+    return defaults | dict(best.collect())

@@ -153,3 +153,20 @@ DETECTOR_THRESHOLD_GRID = f"WITH {SCREENED}" + " UNION ALL ".join(
         ("iqr", "log_amount < q1 - s * (q3 - q1) OR log_amount > q3 + s * (q3 - q1)"),
     )
 )
+
+_BEST_SETTING = """(
+    SELECT setting FROM grid WHERE detector = '{}' AND tp + fn > 0 ORDER BY f1 DESC, setting DESC LIMIT 1
+)"""
+
+TUNED_SCREENING_RUN = f"""
+WITH grid AS ({DETECTOR_THRESHOLD_GRID}), {SCREENED_FEED}, tuned AS (
+    SELECT txn_id, ts::DATE AS alert_date, coalesce({_BEST_SETTING.format("zscore")}, 2.5) AS z_threshold,
+           coalesce({_BEST_SETTING.format("iqr")}, 2) AS iqr_multiplier, amount_zscore, log_amount, q1, q3, pred_rules
+    FROM screened
+)
+SELECT txn_id, alert_date, z_threshold, iqr_multiplier, amount_zscore,
+       if(abs(amount_zscore) > z_threshold, 1, 0) AS pred_zscore,
+       if(log_amount NOT BETWEEN q1 - iqr_multiplier * (q3 - q1) AND q3 + iqr_multiplier * (q3 - q1), 1, 0) AS pred_iqr,
+       pred_rules
+FROM tuned WHERE pred_zscore + pred_iqr + pred_rules > 0
+"""

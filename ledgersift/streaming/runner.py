@@ -47,20 +47,19 @@ def upsert_stream(
     table: StoredTable,
     to_rows: Callable[[DataFrame], DataFrame],
     pacing: Pacing = CATCH_UP,
-    after_batch: Callable[[], None] = lambda: None,
+    after_batch: Callable[[list[str]], None] = lambda touched: None,
 ) -> DataFrame:
     """Keep ``table`` in step with a streaming aggregation, and return its rows.
 
     ``to_rows`` turns the groups that a batch changed into table rows. They carry totals, not increments, so a batch
-    that is replayed after a stop writes the same rows again.
+    that is replayed after a stop writes the same rows again. ``after_batch`` is told which partitions were touched.
     """
     spark = totals.sparkSession
     if not table.exists():
         table.create(to_rows(spark.createDataFrame([], totals.schema).limit(0)))
 
     def store(changed: DataFrame, _batch_no: int) -> None:
-        table.upsert(to_rows(materialize(changed)))
-        after_batch()
+        after_batch(table.upsert(to_rows(materialize(changed))))
 
     _run(spark, totals.writeStream.outputMode("update").foreachBatch(store), table.path, pacing)
     return table.read().drop(table.partition)

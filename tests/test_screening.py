@@ -11,7 +11,7 @@ from ledgersift.functions import detectors, features
 from ledgersift.functions.detectors import DetectorSettings
 from ledgersift.operators.histograms import histogram
 from ledgersift.operators.planting import AnomalyProfile, plant_anomalies
-from ledgersift.operators.profile import boxplot_stats, correlation_matrix
+from ledgersift.operators.profile import boxplot_stats, correlation_matrix, describe_times
 from ledgersift.operators.screening import Baseline, screen_point_in_time, sigma_clip
 from ledgersift.plans import screening
 from ledgersift.sources.results import ResultFolder
@@ -166,3 +166,25 @@ def test_backtest_counts_match_a_recount_of_the_planted_table(spark, medium_dir)
         counts = (len(rows) - n_planted, n_planted, hits, flagged.sum() - hits)
         assert found[detector][1:] == pytest.approx((*counts, hits / flagged.sum(), hits / n_planted))
     assert found["rules"].recall >= 0.8
+
+
+@pytest.mark.parametrize("start", ["0001-01-01", "1969-12-31 23:59:59.999990", "2024-03-10 02:30", "9999-12-01"])
+def test_time_summary_is_exact_to_the_microsecond_in_any_year(spark, start):
+    def times(*microseconds):
+        return [datetime.datetime.fromisoformat(start) + datetime.timedelta(microseconds=n) for n in microseconds]
+
+    rows = small_table(spark, zip(times(0, 1, 4, 4, 9, 11)), "ts timestamp_ntz").repartition(3)
+    assert list(describe_times(rows).toArrow().to_pylist()[0].values()) == [6, *times(4, 0, 1, 4, 7, 11)]
+
+
+def test_time_summary_of_no_rows(spark):
+    assert describe_times(small_table(spark, [], "ts timestamp_ntz")).collect() == [(0, *[None] * 6)]
+
+
+def test_a_given_setting_replaces_the_tuned_one_in_alerts_and_reports(spark, awkward_dir, tmp_path):
+    tuned = screening.tuned_screening_run(spark, awkward_dir, tmp_path).first()
+    alerts = to_pandas(screening.tuned_screening_run(spark, awkward_dir, tmp_path, z_threshold=0.75), "txn_id")
+    assert set(zip(alerts.z_threshold, alerts.iqr_multiplier)) == {(0.75, tuned.iqr_multiplier)}
+    assert alerts.txn_id.is_unique and list(alerts.pred_zscore) == list(alerts.amount_zscore.abs() > 0.75)
+    expected = screening.confusion_matrix(spark, awkward_dir, DetectorSettings(0.75, tuned.iqr_multiplier))
+    assert_same_rows(ResultFolder(spark, tmp_path).read("confusion"), expected)
