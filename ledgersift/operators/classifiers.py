@@ -1,15 +1,14 @@
 """The supervised models, a random forest and boosted trees, trained with MLlib.
 
-Tree learners see a feature only through its bin, and they pass over their input once per tree level. So the rows are
-binned first and those that agree in every bin are merged into weighted rows. The hundreds of passes then read a table
-whose size is bounded by the grid of bins instead of by the ledger, and every transaction still counts.
+Tree learners see a feature only through its bin. The bins are cut here, and not by MLlib, so that the rare class has a
+say in them and so that they do not depend on the partitioning. MLlib then gets every training row.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -22,50 +21,43 @@ from pyspark.sql import functions as F
 from ledgersift.functions.draws import DEFAULT_SEED
 from ledgersift.functions.features import FEATURES, LABEL, is_anomalous
 from ledgersift.operators.quantiles import quantile_edges
-from ledgersift.operators.ranking import condense, ranking_quality, score_points
+from ledgersift.operators.ranking import condensed_points, ranking_quality
 from ledgersift.operators.trees import Tree, TreeModel
 from ledgersift.workspace import fresh_folder, materialize, small_table, spread
 
-MAX_BINS = 64
+DEFAULT_BINS = 256
 
-# For the forest, equal rows are merged into this many, not one, so that its minimum node size keeps its meaning.
-FOREST_ROWS_PER_CELL = 5
+# A model is sent to every task that scores with it. This many nodes take 400 MB.
+MAX_MODEL_NODES = 10_000_000
 
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
 
 # Every task carries the trees grown since the last checkpoint, so frequent checkpoints also make training faster.
-_LEARNER_OPTIONS = {"labelCol": LABEL, "weightCol": "weight", "maxBins": MAX_BINS, "checkpointInterval": 4}
+_LEARNER_OPTIONS = {"labelCol": LABEL, "weightCol": "weight", "checkpointInterval": 4}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Bootstrapped trees as deep as MLlib allows. Two distinct rows per child is about five drawn rows to split.
-
-    Such trees grow with their input. Beyond ``unbounded_rows`` a leaf must therefore also hold ``1 / max_leaves`` of
-    the weight, which keeps the forest small enough to hold in memory and to send to executors.
-    """
+    """Bootstrapped trees as deep as MLlib allows. Two distinct rows per child is about five drawn rows to split."""
 
     trees: int = 200
     max_depth: int = 30
     features_per_split: int = 2
     min_rows_per_child: int = 2
-    unbounded_rows: int = 10_000_000
-    max_leaves: int = 20_000
+    bins: int = DEFAULT_BINS
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Log-loss boosting. Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features.
-
-    Rows that were merged are drawn together.
-    """
+    """Log-loss boosting. A tree sees ``row_share`` of the rows, and a split ``feature_share`` of the features."""
 
     trees: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
+    bins: int = DEFAULT_BINS
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -82,9 +74,9 @@ class BinnedRows:
     anomalies: int
 
     @classmethod
-    def of(cls, training: DataFrame, features: Sequence[str]) -> BinnedRows:
+    def of(cls, training: DataFrame, features: Sequence[str], bins: int) -> BinnedRows:
         """Each class gets half of the bins, so that the rare one's range is resolved as finely as the common one's."""
-        edges = quantile_edges(training, features, [LABEL], MAX_BINS // 2).collect()
+        edges = quantile_edges(training, features, [LABEL], bins // 2).collect()
         starts = ({float(row.edge) for row in edges if row.column_name == name} for name in features)
         binning = _bucketizer(features, [sorted(values)[1:] for values in starts])
         cells = materialize(binning.transform(training).groupBy(LABEL, *binning.getOutputCols()).count())
@@ -97,26 +89,27 @@ class BinnedRows:
             raise ValueError(f"Training needs both classes, but the rows per label are {sizes}")
         return cls(binning, cells, sizes[0], sizes[1])
 
-    def weighted(self, class_weights: tuple[float, float], rows_per_cell: int, core_share: float) -> DataFrame:
-        """MLlib's input, in an order that depends only on the values, which makes its sampling repeatable."""
-        cells = self.cells.withColumn("_rows", F.least("count", F.lit(rows_per_cell)))
-        n_rows = cells.agg(F.sum("_rows")).first()[0]
-        cores = math.ceil(cells.sparkSession.sparkContext.defaultParallelism * core_share)
-        tasks = max(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    def weighted(self, class_weights: tuple[float, float], core_share: float) -> DataFrame:
+        """MLlib's input: one row for each training row, weighted by its class alone.
 
-        bins = self.binning.getOutputCols()
-        class_weight = F.when(is_anomalous(), class_weights[1]).otherwise(class_weights[0])
-        merged = (
-            cells.withColumn("weight", class_weight * F.col("count") / F.col("_rows"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_rows")))
+        Unfolding the counts gives an order that depends only on the values, which makes MLlib's sampling repeatable.
+        """
+        n_rows, bins = self.normals + self.anomalies, self.binning.getOutputCols()
+        cores = math.ceil(self.cells.sparkSession.sparkContext.defaultParallelism * core_share)
+        tasks = max(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+        rows = (
+            self.cells.withColumn("_copy", F.explode(F.sequence(F.lit(1), "count")))
             .repartition(tasks, LABEL, *bins, "_copy")
             .sortWithinPartitions(LABEL, *bins, "_copy")
+            .withColumn("weight", F.when(is_anomalous(), class_weights[1]).otherwise(class_weights[0]))
         )
         # VectorAssembler would mark the Bucketizer's bins as categories, and the trees would ignore their order.
-        return materialize(merged.select(array_to_vector(F.array(*bins)).alias("features"), LABEL, "weight"))
+        return materialize(rows.select(array_to_vector(F.array(*bins)).alias("features"), LABEL, "weight"))
 
     def trees_of(self, model: MLWritable, leaf_value: Column) -> list[Tree]:
         """Read a model's nodes from MLlib's saved form, and turn its cuts between bins into cuts between values."""
+        if model.totalNumNodes > MAX_MODEL_NODES:
+            raise ValueError(f"A model of {model.totalNumNodes} nodes is too large to apply; train on fewer rows")
         spark = self.cells.sparkSession
         folder = fresh_folder(spark, "mllib-model")
         model.save(folder)
@@ -130,7 +123,7 @@ class BinnedRows:
             *(F.when(is_leaf, F.col("id")).otherwise(F.col(side)).alias(side) for side in ("leftChild", "rightChild")),
             leaf_value.alias("value"),
         )
-        bin_starts = np.array([np.resize(splits, MAX_BINS + 1) for splits in self.binning.getSplitsArray()])
+        bin_starts = np.array([np.resize(splits, model.getMaxBins() + 1) for splits in self.binning.getSplitsArray()])
         return [
             Tree(
                 axis=tree["axis"].to_numpy(np.int64),
@@ -144,7 +137,7 @@ class BinnedRows:
 
 @dataclass(frozen=True, eq=False)
 class RandomForest(TreeModel):
-    """Each leaf holds the share of anomalies among its rows. ``importances`` are known only to the fitted original."""
+    """Each leaf holds the share of anomalies among its rows. ``importances`` are in the order of the features."""
 
     importances: tuple[float, ...] = ()
 
@@ -158,23 +151,32 @@ class RandomForest(TreeModel):
         core_share: float = 1.0,
     ) -> RandomForest:
         """Train with both classes weighing the same."""
-        rows = BinnedRows.of(training, features)
+        rows = BinnedRows.of(training, features, settings.bins)
         n_rows = rows.normals + rows.anomalies
         balanced = (n_rows / (2 * rows.normals), n_rows / (2 * rows.anomalies))
         model = RandomForestClassifier(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
+            maxBins=settings.bins,
             featureSubsetStrategy=str(settings.features_per_split),
             minInstancesPerNode=settings.min_rows_per_child,
-            minWeightFractionPerNode=1 / settings.max_leaves if n_rows > settings.unbounded_rows else 0.0,
             cacheNodeIds=True,
             seed=seed,
             **_LEARNER_OPTIONS,
-        ).fit(rows.weighted(balanced, FOREST_ROWS_PER_CELL, core_share))
+        ).fit(rows.weighted(balanced, core_share))
         normal, anomalous = F.col("impurityStats")[0], F.col("impurityStats")[1]
         trees = rows.trees_of(model, F.coalesce(F.try_divide(anomalous, normal + anomalous), F.lit(0.0)))
         return cls(tuple(features), tuple(trees), tuple(model.featureImportances.toArray().tolist()))
 
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> RandomForest:
+        """Restore a forest, importances included, from its table of one row per tree."""
+        return replace(super().from_frame(frame), importances=tuple(frame.select("importances").first()[0]))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The forest as a table of one row per tree, each with the whole forest's importances."""
+        return super().to_frame(spark).withColumn("importances", F.lit(list(self.importances)))
+
     def score(self) -> Column:
         """The probability that a row is an anomaly."""
         return self.total() / len(self.trees)
@@ -199,16 +201,17 @@ class BoostedTrees(TreeModel):
         core_share: float = 1.0,
     ) -> BoostedTrees:
         """Train with an anomaly weighing as much as there are normal rows per anomaly."""
-        rows = BinnedRows.of(training, features)
+        rows = BinnedRows.of(training, features, settings.bins)
         model = GBTClassifier(
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
+            maxBins=settings.bins,
             stepSize=settings.learning_rate,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(max(int(settings.feature_share * len(features)), 1)),
             seed=seed,
             **_LEARNER_OPTIONS,
-        ).fit(rows.weighted((1.0, rows.normals / rows.anomalies), 1, core_share))
+        ).fit(rows.weighted((1.0, rows.normals / rows.anomalies), core_share))
         weighted = zip(rows.trees_of(model, F.col("prediction")), model.treeWeights, strict=True)
         return cls(tuple(features), tuple(tree._replace(value=weight * tree.value) for tree, weight in weighted))
 
@@ -230,8 +233,8 @@ class BoostedTrees(TreeModel):
             *keys, LABEL, "count", F.posexplode(self.running_totals()).alias("_tree", "score")
         )
         group = [*keys, "round_no"]
-        cases = condense(staged.withColumn("round_no", F.col("_tree") + 1), group)
-        return ranking_quality(score_points(cases, group, weight=F.col("count")), group)
+        cases = staged.withColumn("round_no", F.col("_tree") + 1)
+        return ranking_quality(condensed_points(cases, group, weight=F.col("count")), group)
 
 
 def _bucketizer(features: Sequence[str], inner_edges: Sequence[Sequence[float]]) -> Bucketizer:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from ledgersift.operators.classifiers import (
 from ledgersift.operators.isolation import DEFAULT_ISOLATION, IsolationForest, IsolationSettings
 from ledgersift.operators.neighbours import NEIGHBOURS
 from ledgersift.operators.oversampling import smote
+from ledgersift.operators.sampling import TrainingSample
 from ledgersift.operators.scaling import Scaler
 from ledgersift.operators.scores import DEFAULT_BLEND, Blend
+from ledgersift.sources.files import CommitLog, SharedPath
 from ledgersift.sources.results import ResultFolder
 from ledgersift.workspace import concurrently, small_table
 
@@ -32,19 +35,25 @@ SCORES = (*MODELS, "ensemble", "flag")
 # The share of the cores that boosting keeps for its many short stages while the two forests train beside it.
 _BOOSTING_CORE_SHARE = 0.375
 
-_CALIBRATION_SCHEMA = """isolation_bounds array<double>, weights array<double>,
-    outlier_threshold double, probability_threshold double, ensemble_threshold double"""
+_CALIBRATION_SCHEMA = """n_rows_available bigint, n_rows_used bigint, isolation_bounds array<double>,
+    weights array<double>, outlier_threshold double, probability_threshold double, ensemble_threshold double"""
 
 
 @dataclass(frozen=True)
 class EnsembleSettings:
-    """Everything that decides how the ensemble is trained."""
+    """Everything that decides how the ensemble is trained.
+
+    The forest and boosting learn from a seeded, stratified sample of at most ``max_training_rows`` labelled rows, taken
+    before oversampling; None means all. That bounds the training time and the forest's size. The scaler and the
+    isolation forest always draw on all rows, and all rows are scored.
+    """
 
     isolation: IsolationSettings = DEFAULT_ISOLATION
     forest: ForestSettings = DEFAULT_FOREST
     boosting: BoostingSettings = DEFAULT_BOOSTING
     blend: Blend = DEFAULT_BLEND
     smote_neighbours: int = NEIGHBOURS
+    max_training_rows: int | None = 1_000_000
     seed: int = DEFAULT_SEED
 
 
@@ -61,18 +70,21 @@ class Ensemble:
     forest: RandomForest
     boosting: BoostedTrees
     blend: Blend
+    n_rows_available: int
+    n_rows_used: int
 
     @classmethod
     def fit(
         cls, training: DataFrame, settings: EnsembleSettings = DEFAULT_ENSEMBLE, holdout: DataFrame | None = None
     ) -> Ensemble:
-        """Train the three models side by side on ``usable_rows``.
+        """Train the three models side by side on ``usable_rows``, which are read many times and should be stored.
 
         The isolation forest needs no labels, so it may also learn from a ``holdout``; its score is then scaled by the
         holdout's bounds instead of the training rows'. Nothing else sees the holdout.
         """
         scaler, seed = Scaler.fit(training), settings.seed
         scaled = scaler.transform(training)
+        sample = TrainingSample.draw(scaled, settings.max_training_rows, seed)
 
         def isolate() -> tuple[IsolationForest, tuple[float, float]]:
             seen = scaled if holdout is None else scaled.unionByName(scaler.transform(holdout))
@@ -81,20 +93,20 @@ class Ensemble:
             return forest, tuple(scores.agg(F.min("score"), F.max("score")).first())
 
         def bag() -> RandomForest:
-            balanced = smote(scaled, FEATURES, settings.smote_neighbours, seed)
+            balanced = smote(sample.rows, FEATURES, settings.smote_neighbours, seed, sizes=sample.used)
             return RandomForest.fit(balanced, FEATURES, settings.forest, seed, 1 - _BOOSTING_CORE_SHARE)
 
         def boost() -> BoostedTrees:
-            return BoostedTrees.fit(scaled, FEATURES, settings.boosting, seed, _BOOSTING_CORE_SHARE)
+            return BoostedTrees.fit(sample.rows, FEATURES, settings.boosting, seed, _BOOSTING_CORE_SHARE)
 
         boosting, forest, (isolation, bounds) = concurrently(training.sparkSession, boost, bag, isolate)
-        return cls(scaler, isolation, bounds, forest, boosting, settings.blend)
+        return cls(scaler, isolation, bounds, forest, boosting, settings.blend, sum(sample.available), sum(sample.used))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a ``save`` to that path ran to its end."""
+        """Whether a ``save`` to that path ran to its end, and all its parts are still there."""
         folder = ResultFolder(spark, path)
-        return folder.has("calibration") and not folder.read("calibration").isEmpty()
+        return all(map(folder.has, ("scaler", *MODELS, "calibration"))) and not folder.read("calibration").isEmpty()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
@@ -102,7 +114,7 @@ class Ensemble:
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"There is no completely saved ensemble at {path}")
         folder = ResultFolder(spark, path)
-        scaler, isolation, forest, boosting, (bounds, weights, *thresholds) = concurrently(
+        scaler, isolation, forest, boosting, (n_available, n_used, bounds, weights, *thresholds) = concurrently(
             spark,
             lambda: Scaler.from_frame(folder.read("scaler")),
             lambda: IsolationForest.from_frame(folder.read("isolation")),
@@ -110,18 +122,19 @@ class Ensemble:
             lambda: BoostedTrees.from_frame(folder.read("boosting")),
             lambda: folder.read("calibration").first(),
         )
-        return cls(scaler, isolation, tuple(bounds), forest, boosting, Blend(tuple(weights), *thresholds))
+        blend = Blend(tuple(weights), *thresholds)
+        return cls(scaler, isolation, tuple(bounds), forest, boosting, blend, n_available, n_used)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write every part as a table under ``path``, replacing an earlier ensemble.
+    def save(self, spark: SparkSession, path: str, **companions: DataFrame) -> None:
+        """Write every part, and any ``companions``, as a table under ``path``, replacing an earlier ensemble.
 
         The calibration is emptied first and written last, so an interrupted save cannot pass for a whole one.
         """
         folder = ResultFolder(spark, path)
         if folder.has("calibration"):
             folder.write("calibration", small_table(spark, [], _CALIBRATION_SCHEMA))
-        folder.write_all(**{part: getattr(self, part).to_frame(spark) for part in ("scaler", *MODELS)})
-        calibration = (self.isolation_bounds, *astuple(self.blend))
+        folder.write_all(**{part: getattr(self, part).to_frame(spark) for part in ("scaler", *MODELS)}, **companions)
+        calibration = (self.n_rows_available, self.n_rows_used, self.isolation_bounds, *astuple(self.blend))
         folder.write("calibration", small_table(spark, [calibration], _CALIBRATION_SCHEMA))
 
     def score_features(self, rows: DataFrame) -> DataFrame:
@@ -141,3 +154,29 @@ class Ensemble:
         scored = self.score_features(transactions.withColumns({"status": status, **derived_features()}))
         blanked = (F.when(F.col("status") == "scored", F.col(name)).alias(name) for name in SCORES)
         return scored.select("txn_id", *carried, "status", *blanked)
+
+
+class ModelShelf:
+    """Saved ensembles, one of which is in use. None is ever overwritten and a switch is atomic, so a stop is safe."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._choices = CommitLog(SharedPath(spark, path) / "_in_use")
+
+    def add(self, ensemble: Ensemble) -> str:
+        """Save an ensemble without putting it in use, and return its name."""
+        name = uuid.uuid4().hex
+        ensemble.save(self._spark, f"{self._path}/{name}")
+        return name
+
+    def put_in_use(self, name: str) -> None:
+        """Make ``in_use`` return the ensemble of that name."""
+        if not Ensemble.is_saved(self._spark, f"{self._path}/{name}"):
+            raise FileNotFoundError(f"There is no completely saved ensemble {name} at {self._path}")
+        self._choices.commit(name)
+
+    def in_use(self) -> Ensemble:
+        """Load the ensemble that was last put in use."""
+        if (name := self._choices.latest()) is None:
+            raise FileNotFoundError(f"No ensemble at {self._path} is in use")
+        return Ensemble.load(self._spark, f"{self._path}/{name}")

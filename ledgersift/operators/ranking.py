@@ -6,57 +6,60 @@ each distinct score of a group. Tied scores therefore move together, and cost on
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgersift.functions.detectors import apply_threshold
 from ledgersift.functions.features import LABEL, is_anomalous, is_labelled, is_normal
 from ledgersift.functions.numeric import min_max_scale
 from ledgersift.functions.tabular import computed_once
-from ledgersift.operators.joins import attach, broadcast_limit, null_safe_join
+from ledgersift.operators.joins import attach, null_safe_join
 from ledgersift.operators.metrics import confusion_counts, precision_recall_f1
-from ledgersift.operators.ordering import number_rows
 from ledgersift.operators.quantiles import SKETCH_ACCURACY
 from ledgersift.workspace import materialize, spread_width
 
 # The estimates cut each group's anomalies into 2 ** 11 slices.
 _SLICE_BITS = 11
 
+POINTS_PER_RANGE = 4_000_000
+_SAMPLES_PER_RANGE = 64
+
 
 def score_points(
     cases: DataFrame, keys: Sequence[str], score: str = "score", label: str = LABEL, weight: Column | int = 1
 ) -> DataFrame:
     """Reduce labelled cases to points. A row may stand for ``weight`` equal cases."""
-    return (
-        cases.where(is_labelled(label) & F.col(score).isNotNull())
-        .groupBy(*keys, F.col(score).alias("threshold"))
-        .agg(
-            F.sum(F.when(is_anomalous(label), weight).otherwise(0)).alias("_hits"),
-            F.sum(F.when(is_normal(label), weight).otherwise(0)).alias("_alarms"),
-        )
-    )
+    return _summed(_case_points(cases, keys, score, label, weight), keys)
 
 
-def condense(cases: DataFrame, keys: Sequence[str], score: str = "score", label: str = LABEL) -> DataFrame:
-    """Give one score to all normals between two neighbouring anomalies, which leaves ``ranking_quality`` unchanged.
+def condensed_points(
+    cases: DataFrame, keys: Sequence[str], score: str = "score", label: str = LABEL, weight: Column | int = 1
+) -> DataFrame:
+    """``score_points`` with the normals between two neighbouring anomalies merged, which keeps ``ranking_quality``.
 
-    At one anomaly in a hundred that leaves a fiftieth of the points to sort. It needs the anomalies' scores on every
-    executor, so the cases are returned as they are if those exceed the broadcast limit.
+    The cases are shuffled once, into sorted ranges that split even a tie, and nothing is broadcast. At one anomaly in a
+    hundred, a fiftieth of the points is left for the later steps.
     """
-    scores = materialize(cases.where(is_anomalous(label)).select(*keys, score).distinct())
-    n_scores = scores.count()
-    if 8 * n_scores > broadcast_limit(cases.sparkSession):
-        return cases
-    cuts = scores.groupBy(*keys).agg(F.sort_array(F.collect_list(score)).alias("_cuts"))
-    return _ranked_among_cuts(cases, cuts, keys, score, n_scores.bit_length())
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_merge_normals(batch, keys) for batch in batches if len(batch))
+
+    points = _case_points(cases, keys, score, label, weight)
+    ranges = points.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "threshold", "_source")
+    in_order = ranges.drop("_source").sortWithinPartitions(*keys, "threshold")
+    return _summed(in_order.mapInArrow(merge_runs, points.schema), keys)
 
 
 def sweep(points: DataFrame, keys: Sequence[str], only_hits: bool = False) -> DataFrame:
     """Add the confusion counts of flagging at or above each point, and number the points from the highest down.
 
-    A group can be too large for one window partition, so points are cut into ranges of similar size and totalled
+    A group can be too large for one window partition, so points are cut into ranges of bounded size and totalled
     inside each range. Only a group that crosses the border between two ranges needs anything from elsewhere, so the
     corrections are at most two rows per range. ``only_hits`` drops most points without an anomaly before they are
     stored; they add nothing to any area.
@@ -77,10 +80,7 @@ def sweep(points: DataFrame, keys: Sequence[str], only_hits: bool = False) -> Da
         "_lowest": F.min("threshold").over(all_of_range),
         "_highest": F.max("threshold").over(all_of_range),
     }
-    ranges = points.repartitionByRange(*keys, F.desc("threshold")).withColumn("_range", F.spark_partition_id())
-
-    # Left to itself the window would hash the ranges, and some tasks would get three of them and others none.
-    dealt = ranges.repartitionById(spread_width(points.sparkSession), "_range")
+    dealt = _in_ranges(materialize(points), keys)
     is_first = F.col("point_no") == 1
     local = materialize(dealt.withColumns(totals).where(is_first | (F.col("_hits") > 0) | F.lit(not only_hits)))
 
@@ -122,9 +122,13 @@ def roc_curve(swept: DataFrame, keys: Sequence[str]) -> DataFrame:
     repeats_step = (F.col("_next.hits") == F.col("_hits")) & (F.col("_next.alarms") == F.col("_alarms"))
     corners = swept.where((F.col("point_no") == 1) | F.col("_next").isNull() | ~repeats_step)
     rates = {"fpr": (0.0, F.try_divide("fp", "n_normals")), "tpr": (0.0, F.try_divide("tp", "n_anomalies"))}
-    numbered = number_rows(corners, *keys, "point_no")
-    starts = numbered.where(F.col("point_no") == 1).select(*keys, F.col("row_index").alias("_start"))
-    renumbered = attach(numbered, starts, keys).withColumn("point_no", F.col("row_index") - F.col("_start") + 1)
+
+    # A sweep's rows lie in order, so the corners are numbered where they are and each range gets an offset.
+    placed = corners.withColumn("_place", F.monotonically_increasing_id())
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0)) + 1 - F.min("_place")
+    shifts = placed.groupBy("_range", *keys).agg(shift.alias("_shift"))
+    renumbered = attach(placed, shifts, ["_range", *keys]).withColumn("point_no", F.col("_place") + F.col("_shift"))
     return _curve(renumbered, keys, rates)
 
 
@@ -199,13 +203,69 @@ def compare_models(scored: DataFrame, thresholds: Mapping[str, float], label: st
     )
 
 
+def _case_points(cases: DataFrame, keys: Sequence[str], score: str, label: str, weight: Column | int) -> DataFrame:
+    return cases.where(is_labelled(label) & F.col(score).isNotNull()).select(
+        *keys,
+        F.col(score).alias("threshold"),
+        F.when(is_anomalous(label), weight).otherwise(0).cast("long").alias("_hits"),
+        F.when(is_normal(label), weight).otherwise(0).cast("long").alias("_alarms"),
+    )
+
+
+def _summed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return points.groupBy(*keys, "threshold").agg(*(F.sum(name).alias(name) for name in ("_hits", "_alarms")))
+
+
+def _merge_normals(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """Merge sorted points. The batch's first and last score stay apart, since their ties may go on in another batch."""
+
+    def changes(name: str) -> np.ndarray:
+        return np.diff(batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy(), prepend=-1) != 0
+
+    scores, hits, alarms = (batch[name].to_numpy() for name in ("threshold", "_hits", "_alarms"))
+    opens_group = np.logical_or.reduce([np.arange(len(batch)) == 0, *map(changes, keys)])
+    ties = np.flatnonzero(opens_group | np.append(True, scores[1:] != scores[:-1]))
+    stays_apart = np.add.reduceat(hits, ties) > 0
+    stays_apart[[0, -1]] = True
+    runs = ties[opens_group[ties] | stays_apart | np.roll(stays_apart, 1)]
+    counts = (np.add.reduceat(hits, runs), np.add.reduceat(alarms, runs))
+    return pa.record_batch([*batch.take(runs).columns[:-2], *counts], schema=batch.schema)
+
+
+def _in_ranges(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal stored points out by ``_range``, in order of group and falling score, with borders from a sample."""
+    n_points = points.count()
+    n_ranges = max(math.ceil(n_points / POINTS_PER_RANGE), spread_width(points.sparkSession))
+    placed = points.withColumn("_position", F.struct(*keys, (-F.col("threshold")).alias("depth")))
+    stride = max(n_points // (n_ranges * _SAMPLES_PER_RANGE), 1)
+    sample = F.sort_array(F.collect_list("_position"))
+    shares = F.sequence(F.lit(1).cast("long"), F.lit(n_ranges))
+    picks = F.array_compact(F.transform(shares, lambda n: F.get(sample, F.floor(n * F.size(sample) / n_ranges))))
+    found = placed.where(F.xxhash64("_position") % stride == 0).agg(F.to_json(picks)).first()[0]
+
+    borders = F.from_json(F.lit(found), ArrayType(placed.schema["_position"].dataType))
+    searched = _with_cuts_passed(placed, borders, F.col("_position"), (n_ranges - 1).bit_length())
+    ranged = searched.select(*points.columns, computed_once(F.col("_passed")).alias("_range"))
+    # Left to itself a window would hash the ranges, and some tasks would get three of them and others none.
+    return ranged.repartitionById(n_ranges, "_range")
+
+
+def _with_cuts_passed(rows: DataFrame, cuts: Column, value: Column, bits: int) -> DataFrame:
+    """Add ``_passed``: how many of fewer than ``2 ** bits`` sorted cuts are at or below the value.
+
+    It is a binary search, unrolled so that it compiles.
+    """
+    rows = rows.withColumn("_passed", F.lit(0))
+    for stride in (2**bit for bit in reversed(range(bits))):
+        passes = F.get(cuts, F.col("_passed") + (stride - 1)) <= value
+        rows = rows.withColumn("_passed", F.col("_passed") + F.when(passes, stride).otherwise(0))
+    return rows
+
+
 def _ranked_among_cuts(cases: DataFrame, cuts: DataFrame, keys: Sequence[str], score: str, bits: int) -> DataFrame:
     """Replace each score by its rank among fewer than ``2 ** bits`` sorted cuts: even at a cut, odd between two."""
-    # A binary search, unrolled so that it compiles: _passed becomes the number of cuts at or below the score.
-    searched = attach(cases.where(F.col(score).isNotNull()), cuts, keys).withColumn("_passed", F.lit(0))
-    for stride in (2**bit for bit in reversed(range(bits))):
-        passes = F.get("_cuts", F.col("_passed") + (stride - 1)) <= F.col(score)
-        searched = searched.withColumn("_passed", F.col("_passed") + F.when(passes, stride).otherwise(0))
+    with_cuts = attach(cases.where(F.col(score).isNotNull()), cuts, keys)
+    searched = _with_cuts_passed(with_cuts, F.col("_cuts"), F.col(score), bits)
     is_at_cut = F.get("_cuts", F.col("_passed") - 1) == F.col(score)
     rank = 2 * F.col("_passed") + F.when(is_at_cut, 0).otherwise(1)
 

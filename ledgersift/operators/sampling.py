@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.clock import epoch_microsecond
 from ledgersift.functions.draws import DEFAULT_SEED, Draws
 from ledgersift.functions.features import LABEL, is_anomalous, is_labelled, is_normal
 from ledgersift.functions.tabular import as_lines
-from ledgersift.operators.ordering import in_time_order, number_rows
+from ledgersift.operators.ordering import number_rows
 from ledgersift.operators.quantiles import order_statistics
+from ledgersift.workspace import materialize, small_table
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -28,7 +31,12 @@ def class_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
     ``balanced_weight`` keeps the total weight at the number of rows; ``boosting_weight`` keeps normal rows at 1.
     """
-    normals, anomalies = F.count_if(is_normal(label)), F.count_if(is_anomalous(label))
+    return weights_for_sizes(rows.sparkSession, class_sizes(rows, label), label)
+
+
+def weights_for_sizes(spark: SparkSession, sizes: tuple[int, int], label: str = LABEL) -> DataFrame:
+    """``class_weights`` for classes that have been counted already."""
+    normals, anomalies = F.col("normals"), F.col("anomalies")
     lines = (
         {
             label: value,
@@ -39,7 +47,8 @@ def class_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
         }
         for value, size in enumerate((normals, anomalies))
     )
-    return rows.select(as_lines(lines)).where(F.col("n_rows") > 0)
+    counted = small_table(spark, [sizes], "normals bigint, anomalies bigint")
+    return counted.select(as_lines(lines)).where(F.col("n_rows") > 0)
 
 
 def shuffle(rows: DataFrame, seed: int = DEFAULT_SEED, key: str = "txn_id") -> DataFrame:
@@ -55,27 +64,74 @@ def holdout_quotas(sizes: tuple[int, int], share: Fraction = TEST_SHARE) -> tupl
     return held_out - anomalies, anomalies
 
 
-def stratified_split(
-    rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE, key: str = "txn_id", label: str = LABEL
-) -> DataFrame:
-    """The labelled rows with ``split`` 'test' or 'train', each class being split in exactly its quota.
+def stratified_choice(rows: DataFrame, quotas: tuple[int, int], draw: Column, label: str = LABEL) -> Column:
+    """A test, on a row alone, that exactly each class's quota of the labelled ``rows`` passes.
 
-    Every row draws a distinct number from its integer ``key``, and the lowest draws of each class are held out.
-    Finding the last such draw is a selection, so the rows are neither sorted nor shuffled.
+    Every row has a distinct ``draw``, and the lowest draws of each class are chosen. Finding the last such draw is a
+    selection, so the rows are neither sorted nor shuffled.
     """
-    drawn = rows.where(is_labelled(label)).withColumn("_draw", Draws(seed, key).bits("split"))
-    quotas = holdout_quotas(class_sizes(drawn, label), share)
+    drawn = rows.where(is_labelled(label)).withColumn("_draw", draw)
     last_rank = f"if(`{label}` = 0, {quotas[0]}, {quotas[1]}) - 1"
     limits = dict(order_statistics(drawn, ["_draw"], [label], {"limit": last_rank}).select(label, "limit").take(2))
-    limit = F.when(is_anomalous(label), limits.get(1)).otherwise(limits.get(0))
-    return drawn.withColumn("split", _split_name(F.col("_draw") <= limit)).drop("_draw")
+    return F.coalesce(draw <= F.when(is_anomalous(label), limits.get(1)).otherwise(limits.get(0)), F.lit(False))
+
+
+def holdout_choice(
+    rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE, key: str = "txn_id", label: str = LABEL
+) -> Column:
+    """True for the random ``share`` of each class that is held out, by a draw from the integer ``key``."""
+    quotas = holdout_quotas(class_sizes(rows, label), share)
+    return stratified_choice(rows, quotas, Draws(seed, key).bits("split"), label)
+
+
+def stratified_split(
+    rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE, key: str = "txn_id", label: str = LABEL
+) -> DataFrame:
+    """The labelled rows with ``split`` 'test' or 'train', each class being split in exactly its quota."""
+    labelled = rows.where(is_labelled(label))
+    return labelled.withColumn("split", _split_name(holdout_choice(labelled, seed, share, key, label)))
 
 
 def time_split(rows: DataFrame, share: Fraction = TEST_SHARE) -> DataFrame:
-    """Add ``split``: 'test' for the latest ``share`` of the rows, rounded up, and 'train' before."""
-    ordered = in_time_order(rows)
-    n_train = math.floor(ordered.count() * (1 - share))
-    return ordered.withColumn("split", _split_name(F.col("row_index") >= n_train)).drop("row_index")
+    """Add ``split``: 'test' for the latest ``share`` of the rows, rounded up, and 'train' before; ids settle ties.
+
+    The first test row is found by selecting its time and then its id, so the rows are neither sorted nor shuffled.
+    """
+
+    def value_at(among: DataFrame, value: Column, rank: int) -> Column:
+        found = order_statistics(among.select(value.alias("value")), ["value"], [], {"found": str(rank)}).first()
+        return F.lit(found and found.found).cast("long")
+
+    time, n_train = epoch_microsecond("ts"), math.floor(rows.count() * (1 - share))
+    first_time = value_at(rows, time, n_train)
+    n_earlier = rows.where(time < first_time).count()
+    first_id = value_at(rows.where(time == first_time), F.col("txn_id"), n_train - n_earlier)
+    is_late = (time > first_time) | ((time == first_time) & (F.col("txn_id") >= first_id))
+    return rows.withColumn("split", _split_name(is_late))
+
+
+@dataclass(frozen=True)
+class TrainingSample:
+    """The rows that the supervised models learn from, with the normals and anomalies ``available`` and ``used``."""
+
+    rows: DataFrame
+    available: tuple[int, int]
+    used: tuple[int, int]
+
+    @classmethod
+    def draw(cls, training: DataFrame, max_rows: int | None, seed: int = DEFAULT_SEED) -> TrainingSample:
+        """A seeded sample of at most ``max_rows`` labelled rows, with both classes in proportion. None takes all."""
+        available = class_sizes(training)
+        if max_rows is None or sum(available) <= max_rows:
+            return cls(training, available, available)
+        used = holdout_quotas(available, Fraction(max_rows, sum(available)))
+        is_chosen = stratified_choice(training, used, Draws(seed).bits("training sample"))
+        return cls(materialize(training.where(is_chosen)), available, used)
+
+    def report(self) -> DataFrame:
+        """The ``class_weights`` of the rows used, with the ``n_available`` of each class."""
+        available = F.when(is_anomalous(), self.available[1]).otherwise(self.available[0]).cast("long")
+        return weights_for_sizes(self.rows.sparkSession, self.used).withColumn("n_available", available)
 
 
 def is_test() -> Column:

@@ -14,7 +14,7 @@ from ledgersift.functions.numeric import as_column, as_flag, is_finite, min_max_
 from ledgersift.functions.tabular import as_lines
 from ledgersift.operators.joins import attach, attach_stats
 from ledgersift.operators.quantiles import sketch_quantiles, summarize
-from ledgersift.operators.ranking import condense, ranking_quality, score_points
+from ledgersift.operators.ranking import condensed_points, ranking_quality
 from ledgersift.workspace import materialize, spread_if_narrow
 
 # The share of anomalies to assume when there are no labels.
@@ -32,10 +32,14 @@ class Blend:
     probability_threshold: float = 0.30
     ensemble_threshold: float = 0.35
 
-    def apply(self, scored: DataFrame, scores: Sequence[Column | str]) -> DataFrame:
-        """Add the weighted sum ``ensemble`` of the three scores and its ``flag``; both are null if a score is."""
+    def apply(self, scored: DataFrame, scores: Sequence[Column | str], decimal_scores: bool = False) -> DataFrame:
+        """Add the weighted sum ``ensemble`` of the three scores and its ``flag``; both are null if a score is.
+
+        ``decimal_scores`` are stated to a few decimals, so a sum that is on the threshold on paper must be flagged.
+        """
         ensemble = sum(weight * as_column(score) for weight, score in zip(self.weights, scores, strict=True))
-        flag = (nine_decimals("ensemble") >= self.ensemble_threshold).cast("int")
+        compared = nine_decimals("ensemble") if decimal_scores else F.col("ensemble")
+        flag = (compared >= self.ensemble_threshold).cast("int")
         return scored.withColumn("ensemble", ensemble).withColumn("flag", flag)
 
     def thresholds(self, scores: Sequence[str]) -> dict[str, float]:
@@ -120,7 +124,7 @@ def search_weights(cases: DataFrame, scores: Sequence[str], step: int = 10, blen
     candidates = as_lines(dict(zip(names, shares)) for shares in sorted(grid))
     blended = nine_decimals(sum(F.col(name) * F.col(score) for name, score in zip(names, scores)) / 100)
     trials = spread_if_narrow(cases, "txn_id").select(LABEL, *scores, candidates).withColumn("score", blended)
-    points = score_points(condense(trials, names), names)
+    points = condensed_points(trials, names)
     results = materialize(
         cases.sparkSession.range(1).select(candidates).join(ranking_quality(points, names), names, "left")
     )

@@ -133,7 +133,8 @@ def _fully_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blended(aligned: DataFrame, blend: Blend = DEFAULT_BLEND) -> DataFrame:
     """Scale the unbounded score over exactly these rows, then blend."""
-    return blend.apply(scores.normalize(materialize(aligned), OUTLIER_SCORER, OUTLIER_SCORER), BLENDED_SCORERS)
+    scaled = scores.normalize(materialize(aligned), OUTLIER_SCORER, OUTLIER_SCORER)
+    return blend.apply(scaled, BLENDED_SCORERS, decimal_scores=True)
 
 
 def _blended_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,14 @@ from ledgersift.operators.classifiers import BoostedTrees, RandomForest
 from ledgersift.operators.ensemble import DEFAULT_ENSEMBLE, MODELS, SCORES, Ensemble, EnsembleSettings
 from ledgersift.operators.isolation import IsolationForest
 from ledgersift.operators.oversampling import smote
-from ledgersift.operators.sampling import class_weights, is_test, stratified_split, time_split
-from ledgersift.operators.scaling import Scaler, complete_rows, unusable_rows, usable_rows
+from ledgersift.operators.sampling import TrainingSample, is_test, stratified_split, time_split, weights_for_sizes
+from ledgersift.operators.scaling import Scaler, complete_rows, usable_rows
 from ledgersift.operators.scores import contamination_flags
 from ledgersift.operators.upkeep import delivered_once
-from ledgersift.sources.results import ResultFolder, manifest
+from ledgersift.sources.results import ResultFolder
 from ledgersift.sources.schemas import TRANSACTION_TYPES
 from ledgersift.sources.tables import read_feed, read_ledger
-from ledgersift.workspace import spread, spread_if_narrow
-
-
-def train_on_holdout(ledger: DataFrame, settings: EnsembleSettings = DEFAULT_ENSEMBLE) -> tuple[Ensemble, DataFrame]:
-    """Split the usable rows and train the ensemble. Returns it with those rows and their ``split``."""
-    rows = _holdout(ledger, settings)
-    return Ensemble.fit(rows.where(~is_test()), settings, holdout=rows.where(is_test())), rows
+from ledgersift.workspace import materialize, small_table, spread, spread_if_narrow
 
 
 def learn_stage(
@@ -33,16 +27,21 @@ def learn_stage(
 ) -> dict[str, DataFrame]:
     """Train and evaluate the ensemble, save it as ``models``, and return the tables saved with it as read back.
 
-    These are ``test_scores``, ``train_ids``, ``split_counts``, ``importances``, ``model_metrics``,
+    These are ``test_scores``, ``train_ids``, ``split_counts``, ``training_rows``, ``importances``, ``model_metrics``,
     ``ensemble_report``, ``roc_curves`` and ``pr_curves``.
     """
-    ensemble, rows = train_on_holdout(ledger, settings)
-    ensemble.save(results.spark, results.path("models"))
+    rows = _holdout(ledger, settings)
     training, holdout = rows.where(~is_test()), rows.where(is_test())
+    ensemble = Ensemble.fit(training, settings, holdout)
+    ensemble.save(results.spark, results.path("models"))
+    sizes = {"train": ensemble.n_rows_available, "test": holdout.count()}
+    sizes["unusable"] = ledger.count() - sum(sizes.values())
+    learned_from = [(ensemble.n_rows_available, ensemble.n_rows_used)]
     saved = results.write_all(
         test_scores=ensemble.score_features(spread_if_narrow(holdout, "txn_id")),
         train_ids=training.drop(*FEATURES),
-        split_counts=manifest({"train": training, "test": holdout, "unusable": unusable_rows(ledger)}),
+        split_counts=small_table(results.spark, sizes.items(), "name string, n_rows bigint"),
+        training_rows=small_table(results.spark, learned_from, "n_available bigint, n_used bigint"),
         importances=ensemble.forest.importance_ranking(results.spark),
     )
     scores, thresholds = saved["test_scores"], settings.blend.thresholds(MODELS)
@@ -94,21 +93,23 @@ def random_forest(
 ) -> DataFrame:
     """Train a random forest on oversampled training rows, and score and flag the holdout.
 
-    Saves the ``scaler``, the ``forest`` and the ``oversampled_classes`` that it was trained on.
+    Saves the ``scaler``, the ``forest``, the ``training_classes`` used and the ``oversampled_classes`` made of them.
     """
     results, rows = ResultFolder(spark, output_dir), _holdout(read_ledger(spark, data_dir), settings)
-    scaler, balanced = _balanced_training(rows, settings)
-    forest = RandomForest.fit(balanced, FEATURES, settings.forest, settings.seed)
+    scaler, sample, forest = _fit_forest(rows, settings)
     results.write_all(
-        scaler=scaler.to_frame(spark), forest=forest.to_frame(spark), oversampled_classes=class_weights(balanced)
+        scaler=scaler.to_frame(spark),
+        forest=forest.to_frame(spark),
+        training_classes=sample.report(),
+        oversampled_classes=weights_for_sizes(spark, (sample.used[0], max(sample.used))),
     )
     return _score_holdout(scaler.transform(rows), forest.score(), settings)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: EnsembleSettings = DEFAULT_ENSEMBLE) -> DataFrame:
     """Rank the features by how much they drive the random forest's decisions."""
-    _, balanced = _balanced_training(_holdout(read_ledger(spark, data_dir), settings), settings)
-    return RandomForest.fit(balanced, FEATURES, settings.forest, settings.seed).importance_ranking(spark)
+    _, _, forest = _fit_forest(_holdout(read_ledger(spark, data_dir), settings), settings)
+    return forest.importance_ranking(spark)
 
 
 def gradient_boosting(
@@ -119,8 +120,9 @@ def gradient_boosting(
     Saves the model as ``boosting``, and the ``training_classes`` with the weight given to anomalies.
     """
     results, rows = ResultFolder(spark, output_dir), _holdout(read_ledger(spark, data_dir), settings)
-    boosting = BoostedTrees.fit(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
-    results.write_all(boosting=boosting.to_frame(spark), training_classes=class_weights(rows.where(~is_test())))
+    sample = TrainingSample.draw(rows.where(~is_test()), settings.max_training_rows, settings.seed)
+    boosting = BoostedTrees.fit(sample.rows, FEATURES, settings.boosting, settings.seed)
+    results.write_all(boosting=boosting.to_frame(spark), training_classes=sample.report())
     return _score_holdout(rows, boosting.score(), settings)
 
 
@@ -129,7 +131,8 @@ def boosting_learning_curve(
 ) -> DataFrame:
     """Track average precision tree by tree on the training rows and the holdout, to see where it levels off."""
     rows = _holdout(read_ledger(spark, data_dir), settings)
-    boosting = BoostedTrees.fit(rows.where(~is_test()), FEATURES, settings.boosting, settings.seed)
+    sample = TrainingSample.draw(rows.where(~is_test()), settings.max_training_rows, settings.seed)
+    boosting = BoostedTrees.fit(sample.rows, FEATURES, settings.boosting, settings.seed)
     return (
         boosting.learning_curve(rows, ["split"])
         .groupBy("round_no")
@@ -146,14 +149,14 @@ def out_of_time_validation(
     spark: SparkSession, data_dir: str, settings: EnsembleSettings = DEFAULT_ENSEMBLE
 ) -> DataFrame:
     """Train the ensemble on the earlier transactions and score the latest fifth, as production use would."""
-    rows = time_split(usable_rows(read_ledger(spark, data_dir), "ts")).drop("ts")
+    rows = time_split(materialize(usable_rows(read_ledger(spark, data_dir), "ts"))).drop("ts")
     ensemble = Ensemble.fit(rows.where(~is_test()), settings)
     return ensemble.score_features(spread(rows.where(is_test()), "txn_id")).select("txn_id", LABEL, *SCORES)
 
 
 def train_and_save(ledger: DataFrame, path: str, settings: EnsembleSettings = DEFAULT_ENSEMBLE) -> None:
     """Train the ensemble on every usable row of the ledger, and save it for scoring new transactions."""
-    Ensemble.fit(usable_rows(ledger), settings).save(ledger.sparkSession, path)
+    Ensemble.fit(materialize(usable_rows(ledger)), settings).save(ledger.sparkSession, path)
 
 
 def score_new_transactions(
@@ -167,13 +170,16 @@ def score_new_transactions(
 
 
 def _holdout(ledger: DataFrame, settings: EnsembleSettings) -> DataFrame:
-    return stratified_split(usable_rows(ledger), settings.seed)
+    """The usable rows with their ``split``. They are stored, so training reads the ledger itself only once."""
+    return stratified_split(materialize(usable_rows(ledger)), settings.seed)
 
 
-def _balanced_training(rows: DataFrame, settings: EnsembleSettings) -> tuple[Scaler, DataFrame]:
+def _fit_forest(rows: DataFrame, settings: EnsembleSettings) -> tuple[Scaler, TrainingSample, RandomForest]:
     training = rows.where(~is_test())
     scaler = Scaler.fit(training)
-    return scaler, smote(scaler.transform(training), FEATURES, settings.smote_neighbours, settings.seed)
+    sample = TrainingSample.draw(scaler.transform(training), settings.max_training_rows, settings.seed)
+    balanced = smote(sample.rows, FEATURES, settings.smote_neighbours, settings.seed, sizes=sample.used)
+    return scaler, sample, RandomForest.fit(balanced, FEATURES, settings.forest, settings.seed)
 
 
 def _score_holdout(rows: DataFrame, score: Column, settings: EnsembleSettings) -> DataFrame:

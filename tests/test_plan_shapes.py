@@ -4,8 +4,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgersift.plans import ingestion, monitoring, preparation, scoring, screening
-from tests.support import plan_of
+from ledgersift.operators import ranking, sampling
+from ledgersift.plans import ingestion, monitoring, preparation, scoring, screening, training
+from ledgersift.sources.tables import read_ledger
+from tests.support import FEW_TREES, plan_of
 
 
 def shuffles(plan):
@@ -39,3 +41,29 @@ def test_each_series_is_tested_and_fitted_once_and_in_parallel(spark, small_dir)
     hours = monitoring.volume_anomalies(spark, small_dir)
     assert plan_of(hours.where("direction = 'spike'")).count("ArrowEvalPython") == 2
     assert hours.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_the_time_split_does_not_move_the_ledger(spark, small_dir):
+    plan = plan_of(sampling.time_split(read_ledger(spark, small_dir)))
+    assert "FileScan" in plan and "Exchange" not in plan
+
+
+def test_cases_and_points_are_each_shuffled_once_without_broadcasts(spark, as_if_large, stored_plans):
+    cases = spark.range(5000).selectExpr("id % 3 AS model", "sqrt(id) AS score", "int(id % 100 = 0) AS is_anomaly")
+    points = ranking.condensed_points(cases, ["model"])
+    assert plan_of(points).partition("MapInArrow")[2].count("Exchange") == 1 and points.count() < 200
+    curve = ranking.roc_curve(ranking.sweep(points, ["model"]), ["model"])
+    assert stored_plans[1].count("Exchange") == 1
+    assert not any("rangepartitioning" in plan for plan in (*stored_plans[1:], plan_of(curve)))
+
+
+def test_upserts_take_no_census_of_the_ledgers_ids_and_prune_its_days(spark, as_if_large, awkward_dir, stored_plans):
+    ingestion.merge_feed_into_history(spark, awkward_dir)
+    ingestion.refresh_hourly_rollup(spark, awkward_dir)
+    assert not any(re.search(r"keys=\[txn_id#\w+\], functions=\[count", plan) for plan in stored_plans)
+    assert any("GreaterThanOrEqual(ts" in plan for plan in stored_plans)
+
+
+def test_training_works_from_one_stored_copy_of_the_ledger(spark, awkward_dir, stored_plans):
+    result = training.random_forest(spark, awkward_dir, settings=FEW_TREES)
+    assert sum(plan.count("FileScan") for plan in (*stored_plans, plan_of(result))) == 1

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.operators import ranking
-from ledgersift.operators.scores import DEFAULT_BLEND
+from ledgersift.operators.scores import DEFAULT_BLEND, search_weights
 from ledgersift.plans import scoring
 from ledgersift.workspace import small_table
-from tests.support import auroc, average_precision, to_pandas
+from tests.support import auroc, average_precision, configured, to_pandas
 
 
 def test_six_cases_by_hand(spark):
@@ -19,7 +19,40 @@ def test_six_cases_by_hand(spark):
 def test_a_blend_that_is_on_its_threshold_on_paper_is_flagged(spark):
     scores = [(0.35, 0.35, 0.35), (0.0, 0.1, 0.7), (0.0, 0.1, 0.69), (None, 1.0, 1.0)]
     rows = small_table(spark, scores, "a double, b double, c double")
-    assert [row.flag for row in DEFAULT_BLEND.apply(rows, ["a", "b", "c"]).collect()] == [1, 1, 0, None]
+    assert [row.flag for row in DEFAULT_BLEND.apply(rows, "abc", decimal_scores=True).collect()] == [1, 1, 0, None]
+
+
+def test_a_blend_of_model_scores_is_not_rounded_up_to_its_threshold(spark):
+    rows = small_table(spark, [[0.35 - 1e-10] * 3, [0.35 + 1e-10] * 3], "a double, b double, c double")
+    assert [row.flag for row in DEFAULT_BLEND.apply(rows, "abc").collect()] == [0, 1]
+
+
+def points_of(spark, labels_from_the_top):
+    cases = [("m", label, -float(place)) for place, tied in enumerate(labels_from_the_top) for label in tied]
+    return ranking.score_points(small_table(spark, cases, "scorer string, is_anomaly int, score double"), ["scorer"])
+
+
+def test_curves_by_hand(spark):
+    swept = ranking.sweep(points_of(spark, [[1], [1], [1], [0], [0, 0], [0, 0]]), ["scorer"])
+    # The second and fifth points repeat a step. The fourth is on a straight line too, but the next step is longer.
+    corners = [(0, np.nan, 0, 0), (1, 1, 0, 1 / 3), (2, 0.6, 0, 1), (3, 0.4, 0.2, 1), (4, 0, 1, 1)]
+    np.testing.assert_allclose(to_pandas(ranking.roc_curve(swept, ["scorer"]).drop("scorer"), "point_no"), corners)
+    curve = to_pandas(ranking.pr_curve(swept, ["scorer"]), "point_no")
+    np.testing.assert_allclose(curve.precision, [1, 1, 1, 1, 3 / 4, 3 / 6, 3 / 8])
+    np.testing.assert_allclose(curve.recall, [0, 1 / 3, 2 / 3, 1, 1, 1, 1])
+    assert set(curve.baseline) == {3 / 8}
+
+
+def test_the_higher_of_two_equally_good_thresholds_wins(spark):
+    best = ranking.best_f1_threshold(points_of(spark, [[1], [0], [0], [1], [0]]), ["scorer"]).first()
+    assert best == ("m", 0.0, 1, 0, 1, 1.0, 0.5, 2 / 3)
+
+
+def test_weight_search_by_hand(spark):
+    rows = [(1, 1, 1.0, 0.0, 0.5), (2, 0, 0.0, 1.0, 0.5)]
+    found = search_weights(small_table(spark, rows, "txn_id int, is_anomaly int, a double, b double, c double"), "abc")
+    outcomes = [(row.w_a > row.w_b, row.average_precision, row.is_best) for row in found.collect()]
+    assert len(outcomes) == 67 and set(outcomes) == {(True, 1.0, 1), (False, 0.5, 0)}
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +72,11 @@ def cases():
     return pd.concat(pd.DataFrame({"scorer": name, "score": scores[name], "is_anomaly": labels}) for name in scores)
 
 
-def test_exact_areas_match_their_definitions_across_range_borders(spark, as_if_large, cases):
-    points = ranking.score_points(spark.createDataFrame(cases), ["scorer"])
-    found = ranking.ranking_quality(points, ["scorer"]).collect()
+@pytest.mark.parametrize("to_points", [ranking.score_points, ranking.condensed_points])
+def test_exact_areas_match_their_definitions_across_range_borders(spark, as_if_large, cases, to_points):
+    points = to_points(spark.createDataFrame(cases), ["scorer"])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        found = ranking.ranking_quality(points, ["scorer"]).collect()
     assert len(found) == 6
     for row in found:
         own = cases[cases.scorer.isna() if row.scorer is None else cases.scorer == row.scorer]
@@ -49,11 +84,13 @@ def test_exact_areas_match_their_definitions_across_range_borders(spark, as_if_l
         assert row[1:] == pytest.approx((len(own), own.is_anomaly.sum(), *expected), rel=1e-10)
 
 
-def test_one_huge_group_is_swept_in_even_parts(spark, as_if_large):
+@pytest.mark.parametrize(("points_per_range", "n_parts"), [(ranking.POINTS_PER_RANGE, 8), (800, 20)])
+def test_one_huge_group_is_swept_in_even_parts(spark, as_if_large, monkeypatch, points_per_range, n_parts):
+    monkeypatch.setattr(ranking, "POINTS_PER_RANGE", points_per_range)
     cases = spark.range(16_000).selectExpr("'only' AS scorer", "sqrt(id) AS score", "int(id % 9 = 0) AS is_anomaly")
     swept = ranking.sweep(ranking.score_points(cases, ["scorer"]), ["scorer"])
     sizes = [row["count"] for row in swept.groupBy(F.spark_partition_id()).count().collect()]
-    assert sizes == pytest.approx([2000] * 8, rel=0.4)
+    assert sizes == pytest.approx([16_000 / n_parts] * n_parts, rel=0.4)
 
 
 def assert_close_estimates(estimated, exact):

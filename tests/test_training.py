@@ -8,9 +8,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURES
+from ledgersift.operators import classifiers
 from ledgersift.operators.classifiers import BinnedRows, BoostedTrees, BoostingSettings, ForestSettings, RandomForest
 from ledgersift.operators.decision import decide
 from ledgersift.operators.ensemble import MODELS, SCORES, Ensemble
+from ledgersift.operators.sampling import TrainingSample, class_sizes, time_split
 from ledgersift.operators.scaling import Scaler, usable_rows
 from ledgersift.plans import detection, training
 from ledgersift.sources.results import ResultFolder
@@ -23,7 +25,7 @@ from tests.support import FEW_TREES, assert_same_rows, auroc, average_precision,
 def assert_blended(rows):
     assert rows[list(MODELS)].stack().between(0, 1).all() and rows[list(SCORES)].notna().all(axis=None)
     np.testing.assert_allclose(rows.ensemble, rows[list(MODELS)] @ [0.20, 0.35, 0.45])
-    assert list(rows.flag) == list(rows.ensemble.round(9) >= 0.35)
+    assert list(rows.flag) == list(rows.ensemble >= 0.35)
 
 
 def held_out(rows, spark, data_dir):
@@ -105,7 +107,7 @@ def test_supervised_models_see_neither_the_holdout_nor_the_partitioning(spark, a
     assert_same_rows(*(fit.score_features(holdout).select("txn_id", "forest", "boosting") for fit in (plain, other)))
 
 
-def test_merged_rows_keep_their_weight(spark):
+def test_boosting_weighs_the_classes_alike(spark):
     counts = {(0.0, 0): 9000, (0.0, 1): 20, (1.0, 0): 1000, (1.0, 1): 80}
     rows = small_table(spark, [row for row, count in counts.items() for _ in range(count)], "x double, is_anomaly int")
     stump = BoostedTrees.fit(rows, ["x"], BoostingSettings(trees=1, max_depth=1, row_share=1.0))
@@ -129,12 +131,38 @@ def test_flat_trees_give_the_probabilities_of_the_mllib_model(spark, medium_dir,
     assert gaps.agg(F.max("gap")).first()[0] < 1e-12
 
 
-def test_a_forest_on_very_many_rows_has_a_bounded_size(spark):
-    rng = np.random.default_rng(10)
-    values = pd.DataFrame(rng.normal(size=(3000, 2)), columns=["x", "y"]).assign(is_anomaly=rng.integers(2, size=3000))
-    settings = ForestSettings(trees=2, unbounded_rows=1000, max_leaves=20)
-    forest = RandomForest.fit(spark.createDataFrame(values), ["x", "y"], settings)
-    assert all(1 < len(tree.value) < 2 * 20 for tree in forest.trees)
+def test_the_learners_get_every_row_however_many_are_equal(spark):
+    rows = spark.range(3000).selectExpr("if(id < 1000, 0, exp(id / 100)) AS x", "int(id % 2) AS is_anomaly")
+    given = BinnedRows.of(rows, ["x"], ForestSettings().bins).weighted((1.0, 7.0), 1.0)
+    assert sorted(given.groupBy("is_anomaly", "weight").count().collect()) == [(0, 1.0, 1500), (1, 7.0, 1500)]
+    assert 128 < given.select("features").distinct().count() <= 256
+
+
+def test_the_training_bound_is_exact_stratified_and_seeded(spark):
+    rows = spark.range(5000).selectExpr("id AS txn_id", "int(id % 10 = 0) AS is_anomaly")
+    sample, again = (TrainingSample.draw(frame, 1000) for frame in (rows, rows.repartition(3)))
+    assert class_sizes(sample.rows) == sample.used == (900, 100) and sample.available == (4500, 500)
+    assert_same_rows(sample.rows, again.rows)
+    assert sample.rows.intersect(TrainingSample.draw(rows, 1000, seed=1).rows).count() < 400
+    assert TrainingSample.draw(rows, None).used == TrainingSample.draw(rows, 5000).used == (4500, 500)
+
+
+def test_a_bounded_run_says_what_it_used_and_still_scores_the_whole_holdout(spark, awkward_dir, tmp_path, monkeypatch):
+    given, weighted = [], BinnedRows.weighted
+    monkeypatch.setattr(BinnedRows, "weighted", lambda rows, *rest: given.append(rows) or weighted(rows, *rest))
+    settings = dataclasses.replace(FEW_TREES, max_training_rows=800)
+    rows = to_pandas(training.ensemble_training_run(spark, awkward_dir, tmp_path, settings), "txn_id")
+    assert_blended(held_out(rows, spark, awkward_dir))
+    assert ResultFolder(spark, tmp_path).read("training_rows").first() == ((rows.split == "train").sum(), 800)
+    boosted, balanced = sorted((rows.normals, rows.anomalies) for rows in given)
+    assert sum(boosted) == 800 and balanced == (boosted[0], boosted[0])
+
+
+def test_a_model_too_large_to_send_to_tasks_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_MODEL_NODES", 2)
+    rows = spark.range(100).selectExpr("double(id) AS x", "int(id > 50) AS is_anomaly")
+    with pytest.raises(ValueError, match="too large to apply"):
+        RandomForest.fit(rows, ["x"], ForestSettings(trees=2))
 
 
 def test_importance_goes_to_the_signal_and_not_to_a_constant(spark):
@@ -190,6 +218,14 @@ def test_learning_curve_matches_models_that_stop_early(spark, medium_dir, tmp_pa
             assert curve[f"{split}_ap"][trees] == pytest.approx(average_precision(side.is_anomaly, side.score))
 
 
+def test_the_time_split_cuts_through_a_tie_by_id(spark):
+    rows = spark.range(101).selectExpr("50 - id AS txn_id", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS ts")
+    rows = rows.withColumn("ts", F.expr("ts + INTERVAL '0.000001' SECOND * int(txn_id < -45)"))
+    late = time_split(rows).where("split = 'test'")
+    assert sorted(row.txn_id for row in late.collect()) == [*range(-50, -45), *range(35, 51)]
+    assert time_split(rows.limit(0)).count() == 0
+
+
 def test_out_of_time_validation_scores_the_latest_fifth(spark, awkward_dir):
     scored = to_pandas(training.out_of_time_validation(spark, awkward_dir, FEW_TREES), "txn_id")
     by_time = to_pandas(usable_rows(read_ledger(spark, awkward_dir), "ts"), "ts", "txn_id")
@@ -229,6 +265,7 @@ def test_decision_policy(spark):
     decided = decide(small_table(spark, cases, schema).withColumns(others)).collect()
     assert [row.decision for row in decided] == [row.expected for row in decided]
     assert (decided[3].n_layers, decided[3].layers) == (2, "rules,volume")
+    assert [row.volume_flag for row in decided] == [row.in_spike for row in decided]
 
 
 def test_four_layers_decide_on_every_transaction(spark, awkward_dir):
@@ -238,3 +275,21 @@ def test_four_layers_decide_on_every_transaction(spark, awkward_dir):
     unseen = rows[(rows.was_trained_on == 0) & rows.is_anomaly.isin([0, 1])]
     assert (unseen.decision[unseen.is_anomaly == 1] != "pass").mean() > 0.8
     assert unseen.is_anomaly[unseen.decision == "block"].mean() > 0.8
+
+
+def test_a_spike_in_the_middle_of_the_ledger_reaches_its_transactions(spark, tmp_path):
+    rng = np.random.default_rng(14)
+    volumes = rng.poisson(6, 400)
+    volumes[200] = 60
+    hours = small_table(spark, enumerate(np.repeat(np.arange(400), volumes)), "txn_id bigint, hour_no int")
+    ledger = hours.selectExpr(
+        *("*", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, hour_no) AS ts", "1L AS merchant_id"),
+        *("double(20 + txn_id % 9) AS amount", "12 AS hour", "int(txn_id % 50 = 0) AS is_anomaly", "1 AS day_of_week"),
+        *("1 + 98 * is_anomaly AS num_items", "0 AS country_risk", "1 AS sessions_today", "'' AS memo"),
+    )
+    ledger.write.parquet(str(tmp_path / "txn_history.parquet"))
+    decisions = detection.four_layer_decision(spark, str(tmp_path), settings=FEW_TREES)
+    rows = to_pandas(decisions.join(hours, "txn_id"), "txn_id")
+    assert list(rows.volume_flag.isna()) == list(rows.hour_no < 400 - 6 * 48)
+    assert list(rows.volume_flag[rows.hour_no == 200]) == [1] * 60 and rows.volume_flag.mean() < 0.15
+    assert set(rows.decision[(rows.hour_no == 200) & (rows.is_anomaly == 1)]) == {"block"}
