@@ -3,17 +3,41 @@
 from __future__ import annotations
 
 import argparse
+import ast
+import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.plans import detection, ingestion, monitoring, preparation, profiling, scoring, screening, training
+from ledgersift.plans import (
+    detection,
+    ingestion,
+    monitoring,
+    preparation,
+    profiling,
+    scoring,
+    screening,
+    serving,
+    training,
+)
 from ledgersift.session import build_session
 from ledgersift.sources.results import ResultFolder
 from ledgersift.streaming import jobs as streaming
 
-_JOB_MODULES = (detection, ingestion, profiling, screening, preparation, training, scoring, monitoring, streaming)
+_JOB_MODULES = (
+    detection,
+    ingestion,
+    profiling,
+    screening,
+    preparation,
+    training,
+    serving,
+    scoring,
+    monitoring,
+    streaming,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -29,12 +53,42 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+def settings_of(job: Callable[..., DataFrame]) -> dict[str, Any]:
+    """What can be set for a job, by dotted name such as ``settings.forest.trees``, with the defaults."""
+
+    def leaves(name: str, value: Any) -> dict[str, Any]:
+        if not dataclasses.is_dataclass(value):
+            return {name: value}
+        branches = (leaves(f"{name}.{field}", own) for field, own in vars(value).items())
+        return {path: leaf for branch in branches for path, leaf in branch.items()}
+
+    return {path: leaf for name, value in _defaults(job).items() for path, leaf in leaves(name, value).items()}
+
+
+def arguments_for(job: Callable[..., DataFrame], changes: Mapping[str, Any]) -> dict[str, Any]:
+    """The job's optional arguments with ``changes`` made. The end of a dotted name will do if it is unambiguous."""
+
+    def changed(value: Any, fields: list[str], new: Any) -> Any:
+        if not fields:
+            return new
+        return dataclasses.replace(value, **{fields[0]: changed(getattr(value, fields[0]), fields[1:], new)})
+
+    arguments, known = _defaults(job), settings_of(job)
+    for name, new in changes.items():
+        matches = [path for path in known if f".{path}".endswith(f".{name}")]
+        if len(matches) != 1:
+            raise ValueError(f"{name} must name exactly one of these settings: {', '.join(matches or known) or 'none'}")
+        argument, *fields = matches[0].split(".")
+        arguments[argument] = changed(arguments[argument], fields, new)
+    return arguments
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **arguments: Any) -> DataFrame:
     """Run a job into ``output_dir``. The result of a job that saves nothing itself is saved under the job's name."""
     job = all_jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, output_dir=output_dir)
-    return ResultFolder(spark, output_dir).write(name, job(spark, data_dir))
+        return job(spark, data_dir, output_dir=output_dir, **arguments)
+    return ResultFolder(spark, output_dir).write(name, job(spark, data_dir, **arguments))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,10 +104,38 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the input tables")
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="the folder to save results in")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting; repeatable", **assignments)
+    parser.add_argument("--set", help="a setting of the job, such as zscore_threshold=3; repeatable", **assignments)
+    parser.add_argument("--show-settings", action="store_true", help="list the job's settings instead of running it")
     options = parser.parse_args(arguments)
-    if not all("=" in setting for setting in options.conf):
-        parser.error("--conf takes KEY=VALUE")
+    if options.show_settings:
+        print("\n".join(f"{name}={default!r}" for name, default in settings_of(jobs[options.job]).items()))
+        return
+    try:
+        job_arguments = arguments_for(jobs[options.job], {name: _value_of(text) for name, text in options.set})
+    except ValueError as error:
+        parser.error(str(error))
+
+    spark = build_session(options.master, dict(options.conf))
+    run_job(spark, options.job, options.data_dir, options.output_dir, **job_arguments).show(truncate=40)
+
+
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.values()
+    return {own.name: own.default for own in parameters if own.default is not own.empty and own.name != "output_dir"}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return name, value
+
 
-    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    run_job(spark, options.job, options.data_dir, options.output_dir).show(truncate=40)
+def _value_of(text: str) -> Any:
+    """A number, None, tuple or other Python literal; anything else is a string."""
+    try:
+        return ast.literal_eval(text)
+    except (SyntaxError, ValueError):
+        return text

@@ -22,10 +22,9 @@ SELECT is_anomaly, n_rows, n_rows / sum(n_rows) OVER () AS share, sum(n_rows) OV
 FROM (SELECT is_anomaly, count(*) AS n_rows FROM txn_history WHERE is_anomaly IN (0, 1) GROUP BY 1)
 """
 
-STANDARD_SCALE = f"""
-WITH {_USABLE}, {FEED}
-SELECT source, txn_id, {_STANDARDISED} FROM (
+TRAINING_AND_NEW = f"""{_USABLE}, {FEED}, sides AS (
     SELECT 'train' AS source, txn_id, {_FEATURES} FROM usable
     UNION ALL SELECT 'new', txn_id, {_FEATURES} FROM (SELECT *, {DERIVED_FEATURES} FROM feed) WHERE {_IS_COMPLETE}
-)
-"""
+)"""
+
+STANDARD_SCALE = f"WITH {TRAINING_AND_NEW} SELECT source, txn_id, {_STANDARDISED} FROM sides"

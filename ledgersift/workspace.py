@@ -88,8 +88,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list:
     """Run independent steps side by side, so that one's short stages fill the cores that another leaves idle."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_most or max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -46,3 +46,25 @@ def test_help_describes_every_job(capsys):
 def test_a_job_leaves_its_result_in_the_output_folder(spark, small_dir, tmp_path, job, saved_as, n_rows):
     cli.run_job(spark, job, small_dir, str(tmp_path))
     assert ResultFolder(spark, tmp_path).read(saved_as).count() == n_rows
+
+
+def test_a_threshold_on_the_command_line_changes_the_alerts(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+
+    def flagged(*options):
+        cli.main(["screen_new_transactions", small_dir, str(tmp_path), *options])
+        return ResultFolder(spark, tmp_path).read("screened_batch").where("pred_zscore = 1").count()
+
+    assert flagged("--set", "zscore_threshold=1") > flagged() > flagged("--set", "settings.zscore_threshold=99") == 0
+
+
+def test_nested_settings_are_listed_set_and_checked(capsys):
+    job = cli.all_jobs()["full_detection_run"]
+    arguments = cli.arguments_for(job, {"forest.trees": 7, "max_training_rows": None, "alpha": 0.01})
+    assert (arguments["settings"].forest.trees, arguments["settings"].boosting.trees) == (7, 300)
+    assert arguments["settings"].max_training_rows is None and arguments["forecast"].alpha == 0.01
+    for name in ("trees", "no_such_setting"):
+        with pytest.raises(ValueError, match="exactly one of these settings: .*settings.forest.trees"):
+            cli.arguments_for(job, {name: 1})
+    cli.main(["full_detection_run", "in", "out", "--show-settings"])
+    assert "detectors.iqr_multiplier=2.0" in capsys.readouterr().out
