@@ -7,6 +7,7 @@ import ast
 import dataclasses
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,11 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that is called as ``job(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -83,20 +84,23 @@ def arguments_for(job: Callable[..., DataFrame], changes: Mapping[str, Any]) ->
     return arguments
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **arguments: Any) -> DataFrame:
+def run_job(
+    spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str, **arguments: Any
+) -> DataFrame:
     """Run a job into ``output_dir``. The result of a job that saves nothing itself is saved under the job's name."""
-    job = all_jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, output_dir=output_dir, **arguments)
-    return ResultFolder(spark, output_dir).write(name, job(spark, data_dir, **arguments))
+    return ResultFolder(spark, output_dir).write(job.__name__, job(spark, data_dir, **arguments))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line and show the first rows of its result."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES, program: str = "ledgersift"
+) -> None:
+    """Run the job of ``modules`` that the command line names, and show the first rows of its result."""
+    jobs = all_jobs(modules)
     parser = argparse.ArgumentParser(
-        prog="ledgersift",
-        description="Find anomalies in payment transactions.",
+        prog=program,
+        description="Run one job over the tables of a data folder.",
         epilog="jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -118,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     spark = build_session(options.master, dict(options.conf))
-    run_job(spark, options.job, options.data_dir, options.output_dir, **job_arguments).show(truncate=40)
+    run_job(spark, jobs[options.job], options.data_dir, options.output_dir, **job_arguments).show(truncate=40)
 
 
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:

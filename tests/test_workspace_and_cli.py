@@ -44,7 +44,7 @@ def test_help_describes_every_job(capsys):
     ("job", "saved_as", "n_rows"), [("class_weights", "class_weights", 2), ("screening_baseline", "baseline", 1)]
 )
 def test_a_job_leaves_its_result_in_the_output_folder(spark, small_dir, tmp_path, job, saved_as, n_rows):
-    cli.run_job(spark, job, small_dir, str(tmp_path))
+    cli.run_job(spark, cli.all_jobs()[job], small_dir, str(tmp_path))
     assert ResultFolder(spark, tmp_path).read(saved_as).count() == n_rows
 
 
