@@ -31,7 +31,7 @@ from ledgersift.llm.texts import (
     text_chunks,
     valid_text,
 )
-from ledgersift.workspace import materialize, small_table
+from ledgersift.workspace import materialize, small_table, spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
@@ -172,20 +172,24 @@ def _ngrams(letters: Ragged, orders: tuple[int, ...]) -> Iterator[tuple[int, np.
 
 
 def _training_sample(docs: DataFrame, settings: LanguageSettings) -> tuple[tuple[str, ...], DataFrame]:
-    """The languages, commonest first, and ``(number, text)`` of the sample. Only ids are read to choose it."""
-    draw = Draws(settings.seed, "doc_id").bits("language sample").alias("draw")
+    """The languages, commonest first, and ``(number, text)`` of each one's documents with the lowest draws.
+
+    No text is read to choose them, and a language is thinned to about twice its quota before it is ranked.
+    """
+    draw = Draws(settings.seed, "doc_id").uniform("language sample").alias("draw")
     labelled = docs.select(F.col("lang").cast("string"), draw, "text").where("lang IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = labelled.withColumn("place", place).where(F.col("place") <= settings.max_documents)
-    cutoffs = chosen.groupBy("lang").agg(F.max("draw").alias("cutoff")).join(labelled.groupBy("lang").count(), "lang")
-    found = cutoffs.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
+    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
 
-    numbered = [(row.lang, number, row.cutoff) for number, row in enumerate(found)]
-    table = F.broadcast(small_table(docs.sparkSession, numbered, "lang string, number int, cutoff bigint"))
-    sample = labelled.join(table, "lang").where("draw <= cutoff").select("number", valid_text().alias("text"))
-    return tuple(row.lang for row in found), sample
+    rates = [(lang, number, (2 * settings.max_documents + 100) / sizes[lang]) for number, lang in enumerate(sizes)]
+    languages = F.broadcast(small_table(docs.sparkSession, rates, "lang string, number int, rate double"))
+    thinned = labelled.join(languages, "lang").where("draw < rate")
+    place = F.row_number().over(Window.partitionBy("number").orderBy("draw"))
+    chosen = thinned.withColumn("place", place).where(F.col("place") <= settings.max_documents)
+    cutoffs = F.broadcast(chosen.groupBy("number").agg(F.max("draw").alias("cutoff")))
+    sample = thinned.join(cutoffs, "number").where("draw <= cutoff")
+    return tuple(sizes), spread(sample, "draw").select("number", valid_text().alias("text"))
 
 
 def _typical_ngrams(sample: DataFrame, settings: LanguageSettings) -> DataFrame:

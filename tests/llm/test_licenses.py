@@ -1,6 +1,8 @@
 import re
+import runpy
 import textwrap
 
+from ledgersift import cli
 from ledgersift.llm import jobs
 from ledgersift.llm.license_rules import RESERVED, SENTENCES
 from ledgersift.llm.licenses import scan_licenses
@@ -100,3 +102,11 @@ def test_the_job_finds_every_licence_line_without_python_or_a_shuffle(spark, med
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(result))
     stated = query(medium_dir, "FROM documents WHERE regexp_matches(text, '(?i)license|rights res') ORDER BY doc_id")
     assert [row["doc_id"] for row in by_id(result) if row["license"]] == stated["doc_id"].to_pylist() != []
+
+
+def test_the_scan_runs_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    monkeypatch.setattr("sys.argv", ["ledgersift.llm", "document_licenses", small_dir, str(tmp_path)])
+    runpy.run_module("ledgersift.llm", run_name="__main__")
+    saved = spark.read.parquet(str(tmp_path / "document_licenses"))
+    assert by_id(saved) == by_id(jobs.document_licenses(spark, small_dir))
