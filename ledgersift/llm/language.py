@@ -37,6 +37,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 
 _PREDICTION = "lang_pred string, score double, accepted boolean"
+_WINDOW = 1 << 16
 _GAP = ord(" ")
 # Set in a folded character that is a combining mark: part of a word, but no letter.
 _MARK = 1 << 21
@@ -117,10 +118,9 @@ class SlicedFilters:
         has_letter = letters.reduce((letters.values != _GAP) & (letters.values < _MARK)) > 0
         if not self.languages:
             return [[UNDETERMINED] * len(letters), np.zeros(len(letters)), has_letter]
-        hits, totals = np.zeros((len(letters), len(self.languages))), np.zeros(len(letters))
-        for order, ngrams, owners in _ngrams(letters, self.settings.orders):
-            hits += self._popcounts(ngrams, owners, len(letters))
-            totals += np.maximum(letters.lengths - order + 1, 0)
+        orders = self.settings.orders
+        hits = sum(self._popcounts(ngrams, owners, len(letters)) for ngrams, owners in _ngrams(letters, orders))
+        totals = sum(np.maximum(letters.lengths - order + 1, 0) for order in orders)
 
         chance = self.false_positive_rates
         shares = (hits / np.maximum(totals, 1)[:, None] - chance) / np.maximum(1 - chance, np.finfo(float).tiny)
@@ -159,16 +159,17 @@ def _letters(texts: Ragged, fold: CharacterTable) -> Ragged:
     return padded.with_values(folded).where(keep)
 
 
-def _ngrams(letters: Ragged, orders: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order, the hash of the n-gram at each place and its text; ``len(letters)`` if it runs over the end."""
-    hashes, owners = np.zeros(len(letters.values), np.uint64), letters.owners
-    for order in range(1, max(orders) + 1):
-        last = letters.values[order - 1 :]
-        hashes, owners = (hashes[: len(last)] + last) * 0x9E3779B97F4A7C15, owners[: len(last)]
-        overrunning = letters.offsets[1:] - order + 1
-        owners[overrunning[(order > 1) & (overrunning >= 0) & (overrunning < len(owners))]] = len(letters)
-        if order in orders:
-            yield order, hashes, owners
+def _ngrams(letters: Ragged, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each n-gram's hash and text, a window at a time. One that runs over a text's end has text ``len(letters)``."""
+    for start in range(0, len(letters.values), _WINDOW):
+        values = letters.values[start : start + _WINDOW + max(orders) - 1]
+        owners = Ragged(values, (letters.offsets - start).clip(0, len(values))).owners
+        hashes = np.zeros(len(values), np.uint64)
+        for order in range(1, max(orders) + 1):
+            last, last_owners = values[order - 1 :][:_WINDOW], owners[order - 1 :][:_WINDOW]
+            hashes = (hashes[: len(last)] + last) * 0x9E3779B97F4A7C15
+            if order in orders:
+                yield hashes, np.where(owners[: len(last)] == last_owners, last_owners, len(letters))
 
 
 def _training_sample(docs: DataFrame, settings: LanguageSettings) -> tuple[tuple[str, ...], DataFrame]:
@@ -201,7 +202,7 @@ def _typical_ngrams(sample: DataFrame, settings: LanguageSettings) -> DataFrame:
             for number in batch["number"].unique():
                 for texts in text_chunks([batch["text"].filter(pc.equal(batch["number"], number))]):
                     found = _ngrams(_letters(texts, fold), settings.orders)
-                    whole = np.concatenate([ngrams[owners < len(texts)] for _, ngrams, owners in found])
+                    whole = np.concatenate([ngrams[owners < len(texts)] for ngrams, owners in found])
                     ngrams, counts = np.unique(whole.view(np.int64), return_counts=True)
                     yield pa.record_batch({"number": pa.repeat(number, len(ngrams)), "ngram": ngrams, "n": counts})
 

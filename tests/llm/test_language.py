@@ -61,7 +61,7 @@ def test_scores_equal_the_share_of_known_ngrams(spark):
         padded = f" {' '.join(text.replace('.', ' ').split())} "
         return [padded[start : start + n] for n in (2, 3, 4) for start in range(len(padded) - n + 1)]
 
-    taught, texts = prose(0, 80), [prose(seed, 1 + seed % 9) for seed in range(1, 40)]
+    taught, texts = prose(0, 80), [prose(99, 30_000), *(prose(seed, 1 + seed % 9) for seed in range(1, 40))]
     rows = by_id(LanguageIdentifier.fit(labelled(spark, [(taught, "only")])).identify(documents(spark, texts)))
     expected = [np.isin(ngrams(text), ngrams(taught)).mean() for text in texts]
     assert [row["score"] for row in rows] == pytest.approx(expected, abs=1e-6)
