@@ -90,6 +90,11 @@ def test_the_strictest_licence_is_found_anywhere_in_a_long_text(spark):
     ]
 
 
+def test_endless_tags_and_grants_neither_hang_nor_overflow_the_matcher(spark):
+    texts = ["SPDX-License-Identifier: " + "abcdefghijklmnop " * 5000, "Licensed under CC BY-NC-SA" + " nc" * 50_000]
+    assert [row["licenses"] for row in scanned(spark, texts)] == [[], ["CC-BY-NC-SA"]]
+
+
 def test_odd_and_repeated_rows_and_an_empty_table(spark):
     rows = by_id(scan_licenses(documents(spark, ODD_TEXTS * 2, [None, *range(1, len(ODD_TEXTS))] * 2)))
     found = [(row["license"], row["license_category"], row["licenses"], row["sentence_ids"]) for row in rows]
