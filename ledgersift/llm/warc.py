@@ -19,9 +19,10 @@ from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.clock import from_epoch_microsecond
 from ledgersift.llm.relations import beside_group, rows_not_in
 from ledgersift.llm.texts import arrow_schema, valid_text
 from ledgersift.sources.files import SharedPath
@@ -59,9 +60,7 @@ def write_archives(pages: DataFrame, folder: str, settings: ArchiveSettings = Ar
     A null or empty URL is written as ``MISSING_URL``, and characters that would break a header are percent-encoded.
     An empty table gives a folder without records, and other columns play no part.
     """
-    has_time = "captured_at" in pages.columns
-    time = F.col("captured_at").cast("string").try_cast("timestamp_ntz") if has_time else F.lit(None)
-    time = F.coalesce(time, F.lit(settings.crawl_time.isoformat()).cast("timestamp_ntz"))
+    time = F.coalesce(_utc_time(pages), F.lit(settings.crawl_time.isoformat()).cast("timestamp_ntz"))
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     captures = pages.select(
         F.col("page_id").cast("long"),
@@ -110,6 +109,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, _CAPTURE)
 
 
+def _utc_time(pages: DataFrame) -> Column:
+    """``captured_at``, or null without that column. A time that has no zone is taken to be UTC."""
+    kind = dict(pages.dtypes).get("captured_at")
+    if kind == "timestamp":
+        return from_epoch_microsecond(F.unix_micros("captured_at"))
+    return (F.col("captured_at") if kind else F.lit(None)).cast("string").try_cast("timestamp_ntz")
+
+
 def _revisits(described: DataFrame, settings: ArchiveSettings) -> DataFrame:
     """The captures whose payload is stored with another, their ``original``."""
     eligible = described.where((F.col("n_bytes") >= settings.min_revisit_bytes) & F.col("page_id").isNotNull())

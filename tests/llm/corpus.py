@@ -17,7 +17,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "x",
     "12 345 !?",
-    "Ünïcödé ǅ İ ß 漢字かな 🙂👩‍👩‍👧 é a b c\u0085d \x00\x1c﻿",
+    "Ünïcödé ǅ İ ß 漢字かな 🙂👩\u200d👩\u200d👧 e\u0301 a\u00a0b\u2003c\u0085d \x00\x1c\ufeff",
     "it's they're I'LL 'tis ''s we've'd  'm\n's",
     "before<|endoftext|> <|endoftext|><|endoftext|>'s after <|endoftext",
     "|> trailing spaces   ",

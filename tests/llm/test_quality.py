@@ -16,7 +16,7 @@ from ledgersift.workspace import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
 from tests.support import query
 
-PIECES = ["a ", "b ", "a b a b ", "é", "\n", "\r\n", " ", "\t", "#", "<", " ", "a b\n"]
+PIECES = ["a ", "b ", "a b a b ", "é", "\n", "\r\n", " ", "\t", "#", "<", "\u00a0", "a b\n"]
 
 
 def counted_by_hand(text):

@@ -20,7 +20,7 @@ from ledgersift.workspace import materialize, small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import plan_of, query
 
-FRAGMENTS = [*"aZé漢 \n\t 　'1٣!.=", "s", "re", "ll", "ve", "d", "  ", "the", "ing", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"aZé漢 \n\t\u00a0\u3000'1٣!.=", "s", "re", "ll", "ve", "d", "  ", "the", "ing", "<|endoftext|>", "<|"]
 TEXTS = [*ODD_TEXTS, prose(1, 200_000), prose(2, 50), prose(2, 50)]
 
 
@@ -83,7 +83,7 @@ def test_counts_are_exact_whatever_the_table_holds(spark, library, table_size):
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, library):
     docs = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("text"))
-    assert TokenCounter.fit(docs).count(docs).select("n_tokens").first()[0] == len(library.encode("a�b").ids)
+    assert TokenCounter.fit(docs).count(docs).select("n_tokens").first()[0] == len(library.encode("a\ufffdb").ids)
 
 
 def test_summaries_merged_in_a_tree_find_the_commonest_pieces(spark):

@@ -83,6 +83,13 @@ def test_histories_are_in_one_order_although_a_url_spans_many_ranges(spark, tmp_
     assert visits["org,example)/hot"] == 100
 
 
+def test_a_zoned_capture_time_is_written_in_utc(spark, tmp_path):
+    time = "TIMESTAMP '2024-06-01 12:00:00+02' AS captured_at"
+    page = spark.range(1).selectExpr("id AS page_id", "'u' AS url", "'' AS html", time)
+    write_archives(page, str(tmp_path / "crawl"))
+    assert read_archives(spark, str(tmp_path / "crawl")).first().captured_at == datetime(2024, 6, 1, 10)
+
+
 def test_url_keys(spark):
     keys = {
         "HTTP://user@WWW.Blog.Example.org:80/A/?b=2&a=1#top": "org,example,blog)/a?a=1&b=2",
