@@ -137,7 +137,10 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
 
 
 def _follow_leaders(members: DataFrame, sets: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    """Give the documents that are linked to the same leader one ``group_id``, the smallest of their ids."""
+    """Give the documents that are linked to the same leader one ``group_id``, the smallest of their ids.
+
+    A document's ``camp`` is the leader that it was verified against, and whether it ``follows``.
+    """
     most_central = F.max(F.struct("centrality", "doc_id"))["doc_id"]
     placed = members.withColumn("bucket", F.explode("buckets"))
     led = beside_group(placed, "bucket", "doc_id", leader=most_central).where("bucket = anchor")
@@ -146,9 +149,10 @@ def _follow_leaders(members: DataFrame, sets: DataFrame, settings: DuplicateSett
 
     size, overlap = F.size("shingles").cast("long"), F.size(F.array_intersect("shingles", "leader_shingles"))
     is_linked = F.size("leader_shingles") <= settings.largest_partner(size, overlap.cast("long"))
-    follows = F.when(is_linked, F.col("leader")).otherwise(F.col("doc_id"))
-    verified = materialize(pairs.select("doc_id", "buckets", size.alias("n_shingles"), follows.alias("leader")))
-    return materialize(beside_group(verified, "leader", "doc_id", group_id=F.min("doc_id")).drop("leader"))
+    camp = F.struct("leader", is_linked.alias("follows"))
+    verified = materialize(pairs.select("doc_id", "buckets", size.alias("n_shingles"), camp.alias("camp")))
+    grouped = verified.withColumn("head", F.expr("if(camp.follows, camp.leader, doc_id)"))
+    return materialize(beside_group(grouped, "head", "doc_id", group_id=F.min("doc_id")).drop("head"))
 
 
 def _open_places(documents: DataFrame) -> DataFrame:
@@ -161,7 +165,6 @@ def _open_places(documents: DataFrame) -> DataFrame:
         is_mixed=_has_several_groups(),
         smallest=F.min("n_shingles"),
         farthest=F.max("reach"),
-        weight=F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT),
     )
     return places.where("smallest <= reach AND n_shingles <= farthest")
 
@@ -171,7 +174,7 @@ def _contenders(groups: DataFrame, sets: DataFrame, settings: DuplicateSettings)
     size = F.col("n_shingles")
     suspects = materialize(
         _open_places(groups.withColumn("reach", settings.largest_partner(size, size)))
-        .groupBy("doc_id", "group_id", "n_shingles")
+        .groupBy("doc_id", "group_id", "camp", "n_shingles")
         .agg(F.collect_list("bucket").alias("buckets"))
     )
     shingles = suspects.join(sets, "doc_id").select("doc_id", "group_id", F.explode("shingles").alias("shingle"))
@@ -180,20 +183,24 @@ def _contenders(groups: DataFrame, sets: DataFrame, settings: DuplicateSettings)
     bounded = counted.withColumn("reach", settings.largest_partner(size, F.col("count"))).where("reach >= count")
     return materialize(
         _open_places(bounded)
-        .groupBy("doc_id", "group_id", "n_shingles", "reach")
-        .agg(F.collect_list("bucket").alias("buckets"), F.max(F.struct("weight", "bucket")).alias("anchor"))
+        .groupBy("doc_id", "group_id", "camp", "n_shingles", "reach")
+        .agg(F.collect_list("bucket").alias("buckets"))
     )
 
 
 def _links_between(contenders: DataFrame, sets: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """Enough links between groups to connect all that any pair of contenders in one bucket connects.
 
-    Documents with the same heaviest bucket go to the same block, or to as few as will hold that bucket.
+    Each camp fills as few blocks as will hold it, going out from its leader's block. So a small family stays in one
+    block, and the few outsiders of a large one lie together instead of drawing its members to every block.
     """
-    weight = contenders.agg(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)).first()[0] or 0
-    n_blocks = max(math.ceil(weight / settings.block_shingles), spread_width(contenders.sparkSession))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("anchor.weight") / settings.block_shingles))
-    blocked = contenders.withColumn("block", F.pmod(F.xxhash64("anchor.bucket") % n_blocks + part, F.lit(n_blocks)))
+    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
+    total = contenders.agg(weight).first()[0] or 0
+    n_blocks = max(math.ceil(total / settings.block_shingles), spread_width(contenders.sparkSession))
+    camps = beside_group(contenders, "camp", "doc_id", n_parts=F.ceil(weight / settings.block_shingles))
+    step = F.pmod(F.xxhash64("doc_id"), F.col("n_parts")) * F.when(F.col("camp.follows"), 1).otherwise(-1)
+    block = F.pmod(F.xxhash64("camp.leader") % n_blocks + step, F.lit(n_blocks))
+    blocked = materialize(camps.withColumn("block", block))
 
     placed = _by_bucket(blocked)
     visits = (
