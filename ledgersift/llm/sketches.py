@@ -12,6 +12,9 @@ UNFILLED = np.iinfo(np.uint64).max
 # A sketch value has its round in the high bits, so that a later round never displaces an earlier one.
 ROUND_BITS = 16
 
+# Once few elements are left, several rounds are run together. One round too many changes nothing.
+_PLACEMENTS_AT_ONCE = 8192
+
 
 def shingle_sets(texts: Ragged, width: int) -> Ragged:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes. A text of fewer words is a single run."""
@@ -41,14 +44,13 @@ def sketch(sets: Ragged, size: int, seed: int) -> np.ndarray:
     """
     bins = np.full((len(sets), size), UNFILLED)
     elements, owners, unfinished = sets.values, sets.owners, np.flatnonzero(sets.lengths)
-    round_keys = scramble(scramble(np.array([seed]).astype(np.uint64)) + np.arange(2 * size, dtype=np.uint64))
-    for round_no, key in enumerate(round_keys):
-        if not len(unfinished):
-            break
-        hashes = scramble(elements ^ key)
-        places = ((hashes & 0xFFFFFFFF) * size >> 32).view(np.int64) if round_no < size else round_no - size
-        values = (hashes >> ROUND_BITS) | (round_no << 64 - ROUND_BITS)
-        np.minimum.at(bins.reshape(-1), owners * size + places, values)
+    key, rounds_left = scramble(np.array([seed]).astype(np.uint64)), np.arange(2 * size, dtype=np.uint64)[:, None]
+    while len(unfinished):
+        rounds, rounds_left = np.split(rounds_left, [max(_PLACEMENTS_AT_ONCE // len(elements), 1)])
+        hashes = scramble(elements ^ scramble(key + rounds))
+        places = np.where(rounds < size, (hashes & 0xFFFFFFFF) * size >> 32, rounds - size).view(np.int64)
+        values = (hashes >> ROUND_BITS) | (rounds << 64 - ROUND_BITS)
+        np.minimum.at(bins.reshape(-1), (owners * size + places).ravel(), values.ravel())
         has_gap = bins[unfinished].max(axis=1) == UNFILLED
         if not has_gap.all():
             goes_on = np.repeat(has_gap, sets.lengths[unfinished])
