@@ -99,7 +99,7 @@ class LanguageIdentifier:
     def keep_accepted(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, unchanged, that ``identify`` accepts."""
         shared = share(docs.sparkSession, self.filters)
-        return docs.where(annotation(lambda texts: shared.value.predict(texts), _PREDICTION)["accepted"])
+        return docs.where(annotation(docs, lambda texts: shared.value.predict(texts), _PREDICTION)["accepted"])
 
 
 @dataclass(frozen=True, eq=False)

@@ -76,7 +76,7 @@ class QualityFilter:
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, unchanged, that ``judge`` keeps."""
-        return docs.where(annotation(self._verdicts(), _VERDICT).kept)
+        return docs.where(annotation(docs, self._verdicts(), _VERDICT).kept)
 
     def _verdicts(self) -> Callable[[Ragged], list[np.ndarray]]:
         kinds, trees, settings = character_kinds(), self.trees, self.settings

@@ -23,6 +23,8 @@ from ledgersift.llm.ragged import Ragged, number_distinct
 # Texts are worked on in runs of about this many bytes, which bounds a worker's memory and suits the processor's cache.
 CHUNK_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def valid_text(name: str = "text") -> Column:
     """The text, with U+FFFD in place of any bytes that are not UTF-8."""
@@ -34,11 +36,22 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def annotation(compute: Callable[[Ragged], Sequence], columns: str) -> Column:
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few runs at a time, unless the session has chosen a batch size itself.
+
+    Spark's default suits narrow rows. With texts, each task would hold several copies of a 64 MB batch off the heap.
+    The setting is read when a plan runs, so it stays in force.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(4 * CHUNK_BYTES))
+
+
+def annotation(docs: DataFrame, compute: Callable[[Ragged], Sequence], columns: str) -> Column:
     """A struct of ``columns``, for which ``compute`` returns one array each from the UTF-8 bytes of a run of texts.
 
     Only ``text`` travels to Python, where a null is an empty text. No text is ever cut.
     """
+    use_small_batches(docs.sparkSession)
     schema = arrow_schema(columns)
 
     @F.arrow_udf(StructType.fromDDL(columns))
@@ -51,7 +64,7 @@ def annotation(compute: Callable[[Ragged], Sequence], columns: str) -> Column:
 
 def annotate(docs: DataFrame, compute: Callable[[Ragged], Sequence], columns: str) -> DataFrame:
     """Add the columns of an ``annotation``. The generator keeps the optimizer from copying it into later filters."""
-    return docs.drop(*arrow_schema(columns).names).select("*", F.inline(F.array(annotation(compute, columns))))
+    return docs.drop(*arrow_schema(columns).names).select("*", F.inline(F.array(annotation(docs, compute, columns))))
 
 
 def text_chunks(columns: Iterable[pa.Array]) -> Iterator[Ragged]:

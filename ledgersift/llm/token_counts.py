@@ -23,7 +23,7 @@ from tokenizers.models import Model
 
 from ledgersift.llm.pretokens import PieceCache, PreTokenizer, byte_alphabet, read_tokenizer, special_tokens
 from ledgersift.llm.ragged import Ragged, number_distinct
-from ledgersift.llm.texts import annotate, arrow_schema, fingerprints, share, text_chunks, valid_text
+from ledgersift.llm.texts import annotate, arrow_schema, fingerprints, share, text_chunks, use_small_batches, valid_text
 from ledgersift.workspace import spread_width
 
 FREQUENT_PIECES = 1 << 17
@@ -123,6 +123,7 @@ def frequent_pieces(docs: DataFrame, splitter: PreTokenizer, size: int, fan_in:
     Each task boils its share of the corpus down to one summary of that size. A cluster with more than ``fan_in`` tasks
     merges the summaries in a tree, so what moves depends on the number of cores and not on the corpus.
     """
+    use_small_batches(docs.sparkSession)
     schema, shared = arrow_schema(_SUMMARY), share(docs.sparkSession, splitter)
 
     def as_row(tallies: Iterable[tuple[pa.Array, np.ndarray]]) -> pa.Table:

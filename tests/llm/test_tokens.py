@@ -15,10 +15,11 @@ from tokenizers import Tokenizer
 from ledgersift.llm import bpe, jobs
 from ledgersift.llm.pretokens import PieceCache, PreTokenizer, read_tokenizer
 from ledgersift.llm.ragged import Ragged
+from ledgersift.llm.texts import BATCH_SETTING, use_small_batches
 from ledgersift.llm.token_counts import LengthTable, TokenCounter, frequent_pieces
 from ledgersift.workspace import materialize, small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import plan_of, query
+from tests.support import configured, plan_of, query
 
 FRAGMENTS = [*"aZé漢 \n\t\u00a0\u3000'1٣!.=", "s", "re", "ll", "ve", "d", "  ", "the", "ing", "<|endoftext|>", "<|"]
 TEXTS = [*ODD_TEXTS, prose(1, 200_000), prose(2, 50), prose(2, 50)]
@@ -105,6 +106,17 @@ def test_the_cache_stays_small_and_keeps_what_is_in_use():
     assert calls[b"hot"] == 1 and len(cache) <= 22
 
 
+def test_texts_travel_in_small_batches_unless_the_session_says_otherwise(spark):
+    with configured(spark, {BATCH_SETTING: "9m"}):
+        use_small_batches(spark)
+        assert spark.conf.get(BATCH_SETTING) == "9m"
+    spark.conf.unset(BATCH_SETTING)
+    use_small_batches(spark)
+    texts = spark.range(0, 200, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n bigint")
+    assert sizes.agg(F.max("n")).first()[0] < 5_000_000
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
