@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from ledgersift.llm.ragged import Ragged, number_distinct
 
 # Texts are worked on in runs of about this many bytes, which bounds a worker's memory and suits the processor's cache.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -43,7 +43,7 @@ def use_small_batches(spark: SparkSession) -> None:
     The setting is read when a plan runs, so it stays in force.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(4 * CHUNK_BYTES))
+        spark.conf.set(BATCH_SETTING, str(8 * CHUNK_BYTES))
 
 
 def annotation(docs: DataFrame, compute: Callable[[Ragged], Sequence], columns: str) -> Column:
@@ -71,6 +71,8 @@ def text_chunks(columns: Iterable[pa.Array]) -> Iterator[Ragged]:
     """The texts of successive Arrow batches, in runs of bounded size."""
     for column in columns:
         yield from Ragged.from_binary(column).chunks(CHUNK_BYTES)
+        # A worker outlives its task, and would otherwise keep the most memory that any of its tasks ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def regroup(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.Table]:
