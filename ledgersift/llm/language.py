@@ -77,12 +77,8 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``. Rows with a null ``lang`` are ignored."""
         languages, sample = _training_sample(docs, settings)
-        slices = np.zeros((math.ceil(len(languages) / 8), 1 << settings.slot_bits), np.uint8)
-        fill = np.zeros(len(languages))
-        for number, packed in _filters(_typical_ngrams(sample, settings), settings).collect():
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-            slices[number // 8] |= bits << number % 8
-            fill[number] = bits.mean()
+        slices = _slices(_typical_ngrams(sample, settings), len(languages), settings)
+        fill = np.array([np.mean(slices[number // 8] >> number % 8 & 1) for number in range(len(languages))])
         return cls(SlicedFilters(languages, slices, fill**settings.probes, settings, _folding()))
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -186,9 +182,8 @@ def _training_sample(docs: DataFrame, settings: LanguageSettings) -> tuple[tuple
     rates = [(lang, number, (2 * settings.max_documents + 100) / sizes[lang]) for number, lang in enumerate(sizes)]
     languages = F.broadcast(small_table(docs.sparkSession, rates, "lang string, number int, rate double"))
     thinned = labelled.join(languages, "lang").where("draw < rate")
-    place = F.row_number().over(Window.partitionBy("number").orderBy("draw"))
-    chosen = thinned.withColumn("place", place).where(F.col("place") <= settings.max_documents)
-    cutoffs = F.broadcast(chosen.groupBy("number").agg(F.max("draw").alias("cutoff")))
+    lowest_draws = F.slice(F.sort_array(F.collect_list("draw")), 1, settings.max_documents)
+    cutoffs = F.broadcast(thinned.groupBy("number").agg(F.array_max(lowest_draws).alias("cutoff")))
     sample = thinned.join(cutoffs, "number").where("draw <= cutoff")
     return tuple(sizes), spread(sample, "draw").select("number", valid_text().alias("text"))
 
@@ -215,13 +210,18 @@ def _typical_ngrams(sample: DataFrame, settings: LanguageSettings) -> DataFrame:
     return relative.where(F.col("relative_use") >= settings.min_relative_use).select("number", "ngram")
 
 
-def _filters(ngrams: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """One row per language, with its Bloom filter as packed bits."""
+def _slices(ngrams: DataFrame, n_languages: int, settings: LanguageSettings) -> np.ndarray:
+    """Set the bits of all languages' n-grams. Spark merges them by 64-bit word, so no more than the filters returns."""
 
-    def build(language: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << settings.slot_bits, bool)
-        for slots in settings.slots(language["ngram"].to_numpy().view(np.uint64)):
-            bits[slots] = True
-        return pa.table({"number": language["number"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    return ngrams.groupBy("number").applyInArrow(build, "number int, bits binary")
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plane, lane = np.divmod(batch["number"].to_numpy().astype(np.int64), 8)
+            for slots in settings.slots(batch["ngram"].to_numpy().view(np.uint64)):
+                word, bit = np.divmod(8 * ((plane << settings.slot_bits) + slots) + lane, 64)
+                yield pa.record_batch({"word": word, "bits": 1 << bit})
+
+    located = ngrams.mapInArrow(locate, "word bigint, bits bigint")
+    merged = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slices = np.zeros((math.ceil(n_languages / 8), 1 << settings.slot_bits), np.uint8)
+    slices.reshape(-1).view("<i8")[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+    return slices
