@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import quote
@@ -36,6 +37,7 @@ _CAPTURE = """page_id bigint, url string, captured_at timestamp_ntz, record_type
 _ABOUT_ARCHIVE = b"software: ledgersift\r\nformat: WARC File Format 1.1\r\n"
 _PAGE_ID_FIELDS = ("warc-page-id", "warc-refers-to-page-id")
 _ROWS_AT_A_TIME = 256
+_RENAMES_AT_A_TIME = 32
 _UNSAFE_IN_URL = re.compile(r"[\s\x00-\x1f\x7f<>]")
 
 
@@ -84,9 +86,7 @@ def write_archives(pages: DataFrame, folder: str, settings: ArchiveSettings = Ar
     # The text writer copies bytes as they are and adds a line end, which here puts back the archive's last byte.
     contents = rows.drop("identity").mapInArrow(archive, "content binary").select(F.col("content").cast("string"))
     contents.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(folder)
-    for file in SharedPath(pages.sparkSession, folder).children():
-        if str(file).endswith(".txt"):
-            file.move_to(SharedPath(pages.sparkSession, str(file).removesuffix(".txt") + ".warc.gz"))
+    _name_as_archives(SharedPath(pages.sparkSession, folder))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +109,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, _CAPTURE)
 
 
+def _name_as_archives(folder: SharedPath) -> None:
+    """Give the files just written their proper ending. A large crawl has millions, and a remote rename is slow."""
+    stems = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
+
+    def rename(lane: int) -> None:
+        for stem in stems[lane::_RENAMES_AT_A_TIME]:
+            (folder / f"{stem}.txt").move_to(folder / f"{stem}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_A_TIME) as pool:
+        list(pool.map(rename, range(_RENAMES_AT_A_TIME)))
+
+
 def _utc_time(pages: DataFrame) -> Column:
     """``captured_at``, or null without that column. A time that has no zone is taken to be UTC."""
     kind = dict(pages.dtypes).get("captured_at")
