@@ -32,9 +32,6 @@ class SharedPath:
         """The names of what this folder holds; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
-    def children(self) -> list[SharedPath]:
-        return [self / name for name in self.names()]
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
