@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.numeric import is_finite
 from ledgersift.llm.ragged import Ragged, ranges
 from ledgersift.llm.texts import share
-from ledgersift.operators.ordering import number_rows
+from ledgersift.sources.files import SharedPath
 from ledgersift.workspace import fresh_folder, small_table
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
@@ -29,6 +29,9 @@ _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 # A task holds this many scores, or components of candidates, at a time.
 _TILE_CELLS = 1 << 19
 
+# Blocks are dealt this full, so that an uneven deal seldom overflows into a small extra block with its own passes.
+_BLOCK_FILL = 0.9
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -66,8 +69,7 @@ def top_inner_products(
     candidate can take several ranks. If either side is empty there are no rows, and other columns play no part.
     """
     spark, candidates = candidates.sparkSession, candidates.select("vec_id", "vector")
-    numbered = number_rows(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vec_id")
-    n_queries, width = numbered.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     largest_norm = candidates.agg(F.sqrt(F.max(squared_norm))).first()[0]
     if not n_queries or largest_norm is None:
@@ -75,8 +77,7 @@ def top_inner_products(
 
     per_block = max(min(settings.block_queries, settings.block_components // max(width, 1)), 1)
     folder = fresh_folder(spark, "top-k")
-    for start in range(0, n_queries, per_block):
-        rows = numbered.where(F.col("row_index").between(start, start + per_block - 1)).toArrow()
+    for rows in _in_blocks(queries, n_queries, per_block):
         block = _QueryBlock.of(rows, largest_norm)
         shared = share(spark, block)
         thresholds = _kth_scores(candidates, shared, len(rows), block.score_bits, settings)
@@ -85,6 +86,16 @@ def top_inner_products(
     return spark.read.schema(_RESULT).parquet(folder)
 
 
+def _in_blocks(queries: DataFrame, n_queries: int, per_block: int) -> Iterator[pa.Table]:
+    """The distinct queries, a block at a time. Each block is stored as a file, so fetching one reads no other."""
+    spark, distinct = queries.sparkSession, queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    folder = fresh_folder(spark, "queries")
+    dealt = distinct.repartition(math.ceil(n_queries / (_BLOCK_FILL * per_block)))
+    dealt.write.option("maxRecordsPerFile", per_block).parquet(folder)
+    files = (f"{folder}/{name}" for name in SharedPath(spark, folder).names() if name.endswith(".parquet"))
+    yield from filter(len, (spark.read.schema(dealt.schema).parquet(file).toArrow() for file in files))
+
+
 @dataclass(frozen=True, eq=False)
 class _QueryBlock:
     """Queries as a matrix, in the fastest type in which their scores, of up to ``score_bits`` with sign, are exact."""
