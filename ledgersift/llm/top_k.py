@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,14 @@ def _in_blocks(queries: DataFrame, n_queries: int, per_block: int) -> Iterator[p
     yield from filter(len, (spark.read.schema(dealt.schema).parquet(file).toArrow() for file in files))
 
 
+class _Scores(NamedTuple):
+    """Some scores, each with its query's place in the block and its candidate's id, in order of those two."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class _QueryBlock:
     """Queries as a matrix, in the fastest type in which their scores, of up to ``score_bits`` with sign, are exact."""
@@ -113,19 +122,36 @@ class _QueryBlock:
         dtype = np.float32 if bits <= 24 else np.float64 if bits <= 53 else np.int64 if bits <= 64 else object
         return cls(rows["vec_id"].to_numpy(), matrix.astype(dtype), min(bits, 64))
 
-    def tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """All scores, as (some queries, some candidates' ids in order, their scores). A query's own row is lowest."""
+    def contenders(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[_Scores]:
+        """Score every pair, a tile at a time, and pass on the scores that may be among their query's k highest."""
         width = self.matrix.shape[1]
-        for batch in batches:
+        for batch in filter(len, batches):
             for part in pa.table(batch).sort_by("vec_id").to_batches(max(_TILE_CELLS // width, 1)):
-                ids, step = part["vec_id"].to_numpy(), max(_TILE_CELLS // max(len(part), 1024), 1)
+                ids, step = part["vec_id"].to_numpy(), max(_TILE_CELLS // len(part), 1)
                 columns = _as_matrix(Ragged.from_lists(part["vector"]), width).astype(self.matrix.dtype).T
                 for start in range(0, len(self.ids), step):
                     asked = slice(start, start + step)
-                    scores = self.matrix[asked] @ columns
-                    scores = (scores.clip(_LOWEST, _HIGHEST) if scores.dtype == object else scores).astype(np.int64)
-                    scores[self.ids[asked, None] == ids] = _LOWEST
-                    yield asked, ids, scores
+                    found = _high_scores(self.matrix[asked] @ columns, self.ids[asked], ids, k)
+                    yield found._replace(queries=start + found.queries)
+
+
+def _high_scores(tile: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> _Scores:
+    """Cut each query's scores into k runs. Its k-th highest cannot be below the least of the runs' maxima.
+
+    ``ids`` are in order, and a query's score with itself takes no part.
+    """
+    if tile.dtype == object:
+        tile = tile.clip(_LOWEST, _HIGHEST).astype(np.int64)
+    first_own = np.searchsorted(ids, query_ids)
+    own = ranges(first_own, np.searchsorted(ids, query_ids, "right") - first_own)
+    tile[own.owners, own.values] = _LOWEST
+
+    n_runs = min(k, len(ids))
+    maxima = np.maximum.reduceat(tile, np.arange(n_runs) * len(ids) // n_runs, axis=1)
+    rows, columns = np.divmod(np.flatnonzero(tile >= maxima.min(axis=1, keepdims=True)), len(ids))
+    is_other = query_ids[rows] != ids[columns]
+    rows, columns = rows[is_other], columns[is_other]
+    return _Scores(rows, ids[columns], tile[rows, columns].astype(np.int64))
 
 
 def _as_matrix(vectors: Ragged, width: int) -> np.ndarray:
@@ -161,11 +187,10 @@ def _histogram(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(first_bins), n_bins), np.int64)
-        for asked, _, scores in block.value.tiles(batches):
-            first = first_bins[asked, None]
+        for queries, _, scores in block.value.contenders(batches, k):
+            first = first_bins[queries]
             bins = (scores >> shift).clip(first, first + (n_bins - 1)) - first
-            cells = bins + n_bins * np.arange(len(first))[:, None]
-            counts[asked] += np.bincount(cells.ravel(), minlength=len(first) * n_bins).reshape(-1, n_bins)
+            np.add.at(counts.reshape(-1), queries * n_bins + bins, 1)
         n_above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         queries, bins = np.nonzero((counts > 0) & (n_above < k))
         yield pa.record_batch({"query": queries, "bin": bins, "n": counts[queries, bins]})
@@ -178,11 +203,11 @@ def _best(candidates: DataFrame, block: Broadcast, thresholds: np.ndarray, k: in
     """Rank the scores that reach their query's threshold. Of those that equal it, only the smallest ids can count."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asked, ids, scores in block.value.tiles(batches):
-            query_ids, threshold = block.value.ids[asked], thresholds[asked, None]
-            ties = (scores == threshold) & (query_ids[:, None] != ids)
-            rows, columns = np.nonzero((scores > threshold) | ties & (ties.cumsum(axis=1) <= k))
-            yield pa.record_batch({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores[rows, columns]})
+        for queries, ids, scores in block.value.contenders(batches, k):
+            tied = np.flatnonzero(scores == thresholds[queries])
+            earlier_ties = np.arange(len(tied)) - np.searchsorted(queries[tied], queries[tied])
+            kept = np.append(np.flatnonzero(scores > thresholds[queries]), tied[earlier_ties < k])
+            yield pa.record_batch({"query_id": block.value.ids[queries], "vec_id": ids, "score": scores}).take(kept)
 
     selected = candidates.mapInArrow(select, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

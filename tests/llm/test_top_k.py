@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from ledgersift.llm import jobs, jobs_sql
+from ledgersift.llm import jobs, jobs_sql, top_k
 from ledgersift.llm.top_k import SearchSettings, quantize, top_inner_products
 from ledgersift.workspace import small_table
 from tests.llm.corpus import with_clashing_columns
@@ -38,6 +38,14 @@ def test_ties_odd_vectors_and_several_blocks(spark, as_if_large):
     assert search(spark, rows, SearchSettings(block_queries=20, bin_bits=7)) == search_by_hand(rows)
 
 
+@pytest.mark.parametrize(("tile_cells", "k"), [(7, 5), (64, 1), (200, 12)])
+def test_small_tiles_of_mostly_tied_scores_lose_no_rank(spark, monkeypatch, tile_cells, k):
+    monkeypatch.setattr(top_k, "_TILE_CELLS", tile_cells)
+    rows = list(enumerate(np.random.default_rng(2).integers(-2, 3, (240, 3)).astype(float).tolist()))
+    rows += [(240, [9.0, 9.0, 9.0])] * 20
+    assert search(spark, rows, SearchSettings(k=k, bin_bits=13)) == search_by_hand(rows, k)
+
+
 @pytest.mark.parametrize("scale", [300, 4e6, 1e8])
 def test_large_components_stay_exact(spark, scale):
     rows = list(enumerate((np.random.default_rng(1).uniform(-1, 1, (25, 3)) * scale).tolist()))
