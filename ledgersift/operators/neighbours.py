@@ -2,7 +2,8 @@
 
 1. Rows with equal features are one *site*. Only its first few ids can be anyone's neighbour, so a site costs the
    same however many rows share it.
-2. Median cuts through a sample divide the space into cells of similar size.
+2. Median cuts through a sample divide the space into cells of similar size. There is a limit to their number, so a
+   task that is handed a crowded cell cuts it further.
 3. Each site is searched in its own cell, which bounds the distance to its last neighbour.
 4. Only the sites that are nearer than that to another cell are searched there too, and the results are merged.
 """
@@ -33,9 +34,16 @@ _SAMPLED_PER_CELL = 16
 _MAX_CELLS = 2**17
 _DISTANCES_AT_ONCE = 2**18
 
+# A cell with this many times its share of rows is cut into parts, of up to this many rows for each neighbour sought.
+_CROWDED = 8
+_PART_ROWS_PER_NEIGHBOUR = 24
+
 # Distances that agree to this many decimals tie, and the smaller id goes first.
 _DECIMALS = 9
 
+# Added to a search radius, this takes in rows that lie a hair farther away but tie once distances are rounded.
+_TIE_MARGIN = 2 * 10.0**-_DECIMALS
+
 
 class CellTree(NamedTuple):
     """A complete binary tree of cuts. Node ``i`` has the children ``2i`` and ``2i + 1``; the leaves are the cells."""
@@ -75,6 +83,15 @@ class CellTree(NamedTuple):
             gaps = np.vstack([gaps, far_gaps[crosses]])
         return owner, node
 
+    def cells_of(self, points: np.ndarray) -> pd.Series:
+        """The cell in which each point lies."""
+        return pd.Series(self.cells_within(points, np.zeros(len(points)))[1])
+
+    def members(self, points: np.ndarray) -> dict[int, np.ndarray]:
+        """The positions of the points in each cell that has any."""
+        cells = self.cells_of(points)
+        return cells.groupby(cells).indices
+
 
 def nearest_neighbours(
     rows: DataFrame, features: Sequence[str] = FEATURES, k: int = NEIGHBOURS, key: str = "txn_id", reach: float = 1.0
@@ -112,7 +129,7 @@ def _search(candidates: DataFrame, sites: DataFrame, features: list[str], size:
 
     @F.pandas_udf("long")
     def own_cell(point: pd.DataFrame) -> pd.Series:
-        return pd.Series(tree.cells_within(point.to_numpy(), np.zeros(len(point)))[1])
+        return tree.cells_of(point.to_numpy())
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,8 +140,7 @@ def _search(candidates: DataFrame, sites: DataFrame, features: list[str], size:
     residents = placed.where(F.col("_copy") == 1).drop("_copy")
     at_home = materialize(_nearest_in_cells(residents, placed, features, size))
 
-    # The margin takes in rows that lie a hair farther away but tie once distances are rounded.
-    radius = F.coalesce(reach * F.get("distance", size - 1) + 2 * 10.0**-_DECIMALS, F.lit(math.inf))
+    radius = F.coalesce(reach * F.get("distance", size - 1) + _TIE_MARGIN, F.lit(math.inf))
     bounded = residents.join(at_home.select("_id", radius.alias("_radius")), "_id")
     elsewhere = _nearest_in_cells(bounded.mapInPandas(visits, residents.schema), placed, features, size)
 
@@ -151,17 +167,39 @@ def _nearest_in_cells(sites: DataFrame, candidates: DataFrame, features: list[st
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         asking, offered = cell[cell["_asks"]], cell[~cell["_asks"]].sort_values("_id")
         origins, targets, ids = asking[features].to_numpy(), offered[features].to_numpy(), offered["_id"].to_numpy()
-        found = {"_id": asking["_id"].to_numpy(), "id": [], "distance": [], "rank": []}
-        for block in np.array_split(origins, 1 + len(origins) * len(targets) // _DISTANCES_AT_ONCE):
-            distance = np.sqrt(sum((here[:, None] - there) ** 2 for here, there in zip(block.T, targets.T)))
-            rank = distance.round(_DECIMALS)
-            best = np.argsort(rank, axis=1, kind="stable")[:, :size]
-            found["id"].extend(ids[best])
-            found["distance"].extend(np.take_along_axis(distance, best, axis=1))
-            found["rank"].extend(np.take_along_axis(rank, best, axis=1))
+        found = {"_id": [], "id": [], "distance": [], "rank": []}
+        for some, near in _worth_comparing(origins, targets, size):
+            found["_id"].extend(asking["_id"].iloc[some])
+            for block in np.array_split(origins[some], 1 + len(some) * len(near) // _DISTANCES_AT_ONCE):
+                distance = _distances(block, targets[near])
+                rank = distance.round(_DECIMALS)
+                best = np.argsort(rank, axis=1, kind="stable")[:, :size]
+                found["id"].extend(ids[near[best]])
+                found["distance"].extend(np.take_along_axis(distance, best, axis=1))
+                found["rank"].extend(np.take_along_axis(rank, best, axis=1))
         return pd.DataFrame(found) if len(asking) else pd.DataFrame()
 
     shared = ["_cell", "_id", *features]
     both = sites.select(*shared, F.lit(True).alias("_asks")).union(candidates.select(*shared, F.lit(False)))
     schema = "_id bigint, id array<bigint>, distance array<double>, rank array<double>"
     return spread_groups(both, "_cell").applyInPandas(search, schema)
+
+
+def _worth_comparing(origins: np.ndarray, targets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The origins' positions in groups, each with the ordered positions of all targets that can be nearest to it."""
+    if len(targets) < _CROWDED * SITES_PER_CELL:
+        yield np.arange(len(origins)), np.arange(len(targets))
+        return
+    tree = CellTree.fit(targets, (len(targets) // (_PART_ROWS_PER_NEIGHBOUR * size)).bit_length())
+    residents = tree.members(targets)
+    for cell, asking in tree.members(origins).items():
+        for some in np.array_split(asking, math.ceil(len(asking) / SITES_PER_CELL)):
+            radii = np.full(len(some), np.inf)
+            if len(residents.get(cell, ())) >= size:
+                radii = np.partition(_distances(origins[some], targets[residents[cell]]), size - 1)[:, size - 1]
+            reached = np.unique(tree.cells_within(origins[some], radii + _TIE_MARGIN)[1])
+            yield some, np.sort(np.concatenate([residents[other] for other in reached if other in residents]))
+
+
+def _distances(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum((here[:, None] - there) ** 2 for here, there in zip(origins.T, targets.T)))

@@ -49,6 +49,21 @@ def test_search_across_many_cells_is_exact(spark, monkeypatch, cloud, sites_per_
     pd.testing.assert_frame_equal(found, all_pairs_search(points), check_dtype=False, rtol=1e-12)
 
 
+@pytest.mark.parametrize("cloud", ["lattice with ties", "a third identical"])
+def test_search_stays_exact_when_the_cells_run_out(spark, monkeypatch, cloud):
+    monkeypatch.setattr(neighbours, "SITES_PER_CELL", 16)
+    monkeypatch.setattr(neighbours, "_MAX_CELLS", 2)
+    found, points = search(spark, clouds()[cloud])
+    pd.testing.assert_frame_equal(found, all_pairs_search(points), check_dtype=False, rtol=1e-12)
+
+
+def test_a_crowded_cell_compares_few_of_its_pairs():
+    points = np.random.default_rng(7).normal(size=(60_000, 3))
+    groups = list(neighbours._worth_comparing(points, points, 6))
+    assert sorted(np.concatenate([some for some, _ in groups])) == list(range(len(points)))
+    assert sum(len(some) * len(near) for some, near in groups) < 0.1 * len(points) ** 2
+
+
 @pytest.mark.parametrize("cloud", ["seven dimensions", "lattice with ties"])
 def test_shorter_reach_finds_nine_in_ten_and_leaves_no_row_short(spark, monkeypatch, cloud):
     monkeypatch.setattr(neighbours, "SITES_PER_CELL", 50)
