@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import DEFAULT_SEED
-from ledgersift.llm.ngram_counts import ANSWER, QUESTION, CountExchange
+from ledgersift.llm.ngram_counts import QUESTION, CountExchange
 from ledgersift.llm.ragged import Ragged, number_distinct, ranges
 from ledgersift.llm.relations import labelled_sample
 from ledgersift.llm.texts import arrow_schema, regroup, share, text_chunks, valid_text, word_fingerprints
@@ -40,7 +40,7 @@ class ModelSettings:
 
     The target is at most ``max_target_documents`` of the chosen documents, by a hash of the id. The vocabulary is its
     ``max_words`` commonest words that occur ``min_word_count`` times; all others are one unknown word.
-    ``block_bytes`` and ``shard_ngrams`` bound a task's memory and not the result.
+    ``block_bytes``, ``shard_ngrams`` and ``fan_in`` bound a task's memory and not the result.
     """
 
     order: int = 2
@@ -50,11 +50,14 @@ class ModelSettings:
     max_target_documents: int = 500_000
     block_bytes: int = 3 << 20
     shard_ngrams: int = 1_000_000
+    fan_in: int = 8192
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.prior_strength <= 0 or self.base**self.order >= 2**64:
             raise ValueError("order and prior_strength must be positive, and an n-gram must fit in 64 bits")
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
 
     @property
     def base(self) -> int:
@@ -83,10 +86,12 @@ def cross_entropy_difference(
     tokenized = _token_blocks(marked, vocabulary, settings)
     blocks = materialize(tokenized.withColumn("block", F.monotonically_increasing_id()))
 
-    sizes = np.array([total or 0 for total in blocks.agg(F.sum("n_target"), F.sum("n_background")).first()])
-    n_ngrams = sizes[1] * max(settings.order - 1, 1)
-    n_shards = max(math.ceil(n_ngrams / settings.shard_ngrams), spread_width(spark))
-    exchange = CountExchange(n_shards, np.min_scalar_type(settings.base**settings.order), width=2)
+    n_blocks, *totals = blocks.agg(F.count("*"), F.sum("n_target"), F.sum("n_background")).first()
+    sizes = np.array([total or 0 for total in totals])
+    ngrams_per_relay = sizes[1] * max(settings.order - 1, 1) / max(math.ceil(n_blocks / settings.fan_in), 1)
+    n_shards = max(math.ceil(ngrams_per_relay / settings.shard_ngrams), spread_width(spark))
+    key_type = np.min_scalar_type(settings.base**settings.order)
+    exchange = CountExchange(n_shards, key_type, width=2, fan_in=settings.fan_in)
     n_outcomes, schema = len(vocabulary) + len((_END, _UNKNOWN)), arrow_schema(_SCORES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +100,6 @@ def cross_entropy_difference(
                 block = _Block(row, settings)
                 yield exchange.ask(row["block"].as_py(), block.ngrams, block.own_counts())
 
-    def answer(questions: pa.Table) -> pa.Table:
-        return exchange.answer(questions)
-
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(stored.to_struct_array()[0], settings)
         target_loss, background_loss = block.losses(exchange.totals(block.ngrams, answers), sizes, n_outcomes)
@@ -105,7 +107,7 @@ def cross_entropy_difference(
         per_token = [pa.array(loss / np.maximum(lengths, 1), mask=lengths == 0) for loss in losses]
         return pa.table([block.doc_ids, lengths, block.in_target, *per_token], schema=schema)
 
-    answers = blocks.mapInArrow(ask, QUESTION).groupBy("shard").applyInArrow(answer, ANSWER)
+    answers = exchange.answers(blocks.mapInArrow(ask, QUESTION), n_blocks)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 

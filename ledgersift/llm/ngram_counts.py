@@ -1,16 +1,22 @@
 """Give every block of a corpus the corpus-wide counts of its own n-grams, with no pruning and no broadcast.
 
 A block adds up its own n-grams first, so even the commonest is sent once per block. It sends them, packed, to shards
-chosen by a hash of the n-gram. Each shard sums what it gets and answers every block in the order of its question. The
-number of shards grows with the corpus, so a shard's size does not.
+chosen by a hash of the n-gram. Each shard sums what it gets and answers every block in the order of its question.
+
+The shard of a common n-gram would hear from every block of the corpus. So beyond ``fan_in`` blocks, relays pool the
+questions of that many each, and ask finer shards as if they were blocks themselves. However large the corpus, a task
+then gets about ``fan_in`` questions at most, and a question still carries many n-grams.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.llm.ragged import Ragged, number_distinct
 from ledgersift.llm.texts import scramble
@@ -26,6 +32,8 @@ class CountExchange:
     n_shards: int
     key_type: np.dtype
     width: int
+    fan_in: int
+    count_type: type = np.uint32
 
     def ask(self, block: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """A block's distinct n-grams and its own counts, as one ``QUESTION`` per shard."""
@@ -36,18 +44,20 @@ class CountExchange:
                 "shard": shards.astype(np.int64),
                 "block": np.full(len(shards), block),
                 "ngrams": Ragged.of_lengths(ngrams.take(order).astype(self.key_type), sizes).to_binary(),
-                "counts": self._pack(counts.astype(np.uint32).take(order, axis=0), sizes),
+                "counts": self._pack(counts.astype(self.count_type).take(order, axis=0), sizes),
             }
         )
 
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """One ``ANSWER`` for each question to one shard."""
-        asked = Ragged.from_binary(questions["ngrams"], self.key_type)
-        numbers, _ = number_distinct(asked.values)
-        counts = self._unpack(questions["counts"], np.uint32)
-        totals = np.column_stack([np.bincount(numbers, column).astype(np.int64) for column in counts.T])
-        packed = self._pack(totals.take(numbers, axis=0), asked.lengths)
-        return pa.table({"block": questions["block"], "shard": questions["shard"], "totals": packed})
+    def answers(self, questions: DataFrame, n_blocks: int) -> DataFrame:
+        """One ``ANSWER`` for each question of ``n_blocks`` blocks."""
+
+        def answer(asked: pa.Table) -> pa.Table:
+            places, _ = self._number(asked)
+            return self._reply(asked, places, self._sums(asked, places))
+
+        if n_blocks > self.fan_in:
+            return self._through_relays(questions, math.ceil(n_blocks / self.fan_in))
+        return questions.groupBy("shard").applyInArrow(answer, ANSWER)
 
     def totals(self, ngrams: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide counts of the n-grams that a block asked for, from all its answers."""
@@ -55,6 +65,39 @@ class CountExchange:
         totals[self._route(ngrams)[0]] = self._unpack(answers.sort_by("shard")["totals"], np.int64)
         return totals
 
+    def _through_relays(self, questions: DataFrame, n_relays: int) -> DataFrame:
+        """A relay sorts its questions, so that it numbers their n-grams alike on the way up and on the way down."""
+        finer = replace(self, n_shards=self.n_shards * min(n_relays, self.fan_in), count_type=np.int64)
+
+        def pass_up(asked: pa.Table) -> pa.Table:
+            asked = asked.sort_by("block")
+            places, ngrams = self._number(asked)
+            return pa.table(finer.ask(asked["relay"][0].as_py(), ngrams, self._sums(asked, places)))
+
+        def pass_down(asked: pa.Table, replies: pa.Table) -> pa.Table:
+            asked = asked.sort_by("block")
+            places, ngrams = self._number(asked)
+            return self._reply(asked, places, finer.totals(ngrams, replies))
+
+        relays = questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays))).groupBy("relay", "shard")
+        replies = finer.answers(relays.applyInArrow(pass_up, QUESTION), n_relays)
+        addressed = replies.withColumn("coarse_shard", F.col("shard") % self.n_shards).groupBy("block", "coarse_shard")
+        return relays.cogroup(addressed).applyInArrow(pass_down, ANSWER)
+
+    def _number(self, asked: pa.Table) -> tuple[Ragged, np.ndarray]:
+        """The distinct n-grams of some questions, and before them each question's places among those."""
+        ngrams = Ragged.from_binary(asked["ngrams"], self.key_type)
+        places, distinct = number_distinct(ngrams.values)
+        return ngrams.with_values(places), distinct.to_numpy()
+
+    def _sums(self, asked: pa.Table, places: Ragged) -> np.ndarray:
+        counts = self._unpack(asked["counts"], self.count_type)
+        return np.column_stack([np.bincount(places.values, column).astype(np.int64) for column in counts.T])
+
+    def _reply(self, asked: pa.Table, places: Ragged, totals: np.ndarray) -> pa.Table:
+        packed = self._pack(totals.take(places.values, axis=0), places.lengths)
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "totals": packed})
+
     def _route(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shards = (scramble(ngrams.astype(np.uint64)) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
         return np.argsort(shards, kind="stable"), shards

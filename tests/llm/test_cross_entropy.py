@@ -2,10 +2,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ledgersift.llm import jobs
 from ledgersift.llm.cross_entropy import ModelSettings, cross_entropy_difference
+from ledgersift.llm.ngram_counts import CountExchange
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, with_clashing_columns
 from tests.support import auroc, query
 
@@ -38,9 +41,9 @@ def losses_by_hand(texts, in_target, settings):
     return [(len(events[one]), loss(one, np.flatnonzero(in_target)), loss(one, everyone)) for one in everyone]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_brute_force_across_many_blocks_and_shards(spark, as_if_large, order):
-    settings = ModelSettings(order=order, prior_strength=5, block_bytes=1500, shard_ngrams=100)
+@pytest.mark.parametrize(("order", "fan_in"), [(1, 100), (2, 100), (3, 100), (2, 2)])
+def test_losses_equal_brute_force_across_many_blocks_and_shards(spark, as_if_large, order, fan_in):
+    settings = ModelSettings(order=order, prior_strength=5, block_bytes=1500, shard_ngrams=100, fan_in=fan_in)
     texts = [*(prose(seed % 25, 60, "abc") for seed in range(30)), *ODD_TEXTS, prose(1, 60, "abc"), prose(1, 60, "abc")]
     ids = [*range(len(texts) - 2), None, None]
     docs = with_clashing_columns(documents(spark, texts, ids), "in_target", "n_tokens")
@@ -52,6 +55,21 @@ def test_losses_equal_brute_force_across_many_blocks_and_shards(spark, as_if_lar
     assert rows[0]["loss_difference"] == pytest.approx(rows[0]["target_loss"] - rows[0]["background_loss"])
 
 
+def test_an_ngram_of_every_block_is_totalled_without_any_task_hearing_from_them_all(spark):
+    class Watched(CountExchange):
+        def _number(self, asked):
+            assert len(asked) <= 3 * self.fan_in
+            return super()._number(asked)
+
+    exchange, n_blocks, large = Watched(2, np.dtype(np.uint32), width=2, fan_in=6), 100, 2**32 - 1
+    ngrams = [np.array([7, 1000 + block, 100 + block % 4], np.uint64) for block in range(n_blocks)]
+    asked = [exchange.ask(block, own, np.array([[1, large], [0, block], [2, 3]])) for block, own in enumerate(ngrams)]
+    answers = exchange.answers(spark.createDataFrame(pa.Table.from_batches(asked).combine_chunks()), n_blocks).toArrow()
+    for block, own in enumerate(ngrams):
+        totals = exchange.totals(own, answers.filter(pc.field("block") == block))
+        assert totals.tolist() == [[n_blocks, n_blocks * large], [0, block], [50, 75]]
+
+
 def test_unlabelled_documents_like_the_target_score_lowest_even_if_very_long(spark):
     texts = [prose(seed, 200_000 if seed > 57 else 300, "etaoin" if seed % 2 else "kzuywq") for seed in range(60)]
     docs = documents(spark, texts)
