@@ -24,6 +24,8 @@ from ledgersift.workspace import materialize
 _PLACED = """doc_id bigint, piece_no bigint, token_start bigint, n_tokens bigint,
     sequence_id bigint, sequence_offset bigint, sequence_tokens bigint, sequence_length bigint"""
 
+_COPIES_AT_A_TIME = 1 << 16
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -62,10 +64,11 @@ def pack(sizes: DataFrame, settings: PackingSettings = PackingSettings()) -> Dat
     longest = max(settings.lengths)
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)) + settings.separator_tokens
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
+    n_tokens = F.least(F.col("total") - F.col("token_start"), F.lit(longest))
     pieces = materialize(
-        sizes.select(F.col("doc_id").cast("long"), total.alias("total"))
+        _number_copies(sizes.select(F.col("doc_id").cast("long"), total.alias("total")))
         .select("*", F.posexplode(starts).alias("piece_no", "token_start"))
-        .selectExpr("doc_id", "bigint(piece_no)", "token_start", f"least(total - token_start, {longest}) AS n_tokens")
+        .select("doc_id", F.col("piece_no").cast("long"), "token_start", n_tokens.alias("n_tokens"), "copy_no")
     )
     n_shards = max(math.ceil(pieces.count() / settings.pieces_per_shard), 1)
     schema = arrow_schema(_PLACED)
@@ -76,8 +79,20 @@ def pack(sizes: DataFrame, settings: PackingSettings = PackingSettings()) -> Dat
         sequence_ids = bins * n_shards + shard["shard"].to_numpy()
         return pa.table([*shard.columns[:4], sequence_ids, offsets, loads[bins], lengths[bins]], schema=schema)
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece_no", "n_tokens"), F.lit(n_shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED)
+    shard = F.pmod(F.xxhash64("doc_id", "piece_no", "n_tokens") % n_shards + F.col("copy_no"), F.lit(n_shards))
+    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, _PLACED)
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``copy_no`` from 0. They are counted and unfolded again, so none are gathered."""
+    last, step = F.col("count") - 1, _COPIES_AT_A_TIME
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        .withColumn("copy_no", F.explode(F.sequence("first", F.least(F.col("first") + step - 1, last))))
+        .drop("count", "first")
+    )
 
 
 def best_fit(sizes: Sequence[int], settings: PackingSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgersift.llm import jobs
+from ledgersift.llm import jobs, packing
 from ledgersift.llm.packing import PackingSettings, best_fit, pack
 from ledgersift.workspace import small_table
 from tests.llm.corpus import by_id, with_clashing_columns
@@ -83,6 +83,19 @@ def test_null_empty_and_repeated_rows_each_get_a_place(spark):
         PackingSettings(lengths=())
 
 
+def test_copies_of_one_row_are_spread_over_all_shards(spark, monkeypatch):
+    def watched(sizes, settings):
+        assert len(sizes) < 1.5 * settings.pieces_per_shard
+        return best_fit(sizes, settings)
+
+    monkeypatch.setattr(packing, "best_fit", watched)
+    monkeypatch.setattr(packing, "_COPIES_AT_A_TIME", 64)
+    rows = [*((number, 50) for number in range(1000)), *[(None, 70)] * 1000]
+    pieces = by_id(pack(size_table(spark, rows), PackingSettings(pieces_per_shard=200)))
+    assert [(piece["doc_id"], piece["n_tokens"] - 1) for piece in pieces] == rows
+    assert len({(piece["sequence_id"], piece["sequence_offset"]) for piece in pieces}) == len(rows)
+
+
 def test_the_job_packs_all_counted_tokens(spark, small_dir):
     totals = {row["doc_id"]: row["n_tokens"] + 1 for row in by_id(jobs.document_token_counts(spark, small_dir))}
     assert assert_sound(by_id(jobs.packed_sequences(spark, small_dir)), totals, PackingSettings().lengths) < 0.05
