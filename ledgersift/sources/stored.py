@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,11 +39,11 @@ def _partition_values(rows: DataFrame, partition: str) -> list[str]:
     return [row[0] for row in rows.select(F.col(partition).cast("string")).distinct().collect()]
 
 
-class StoredTable:
+class VersionedTable(ABC):
     """A table with one row per ``keys`` and one writer, in folders by ``partition``: a date or a number, never null.
 
-    An upsert writes the partitions that it touches, once, under a new ``version=...`` folder. It then commits a
-    manifest that names each partition's current version, so a reader or a rerun sees all of the upsert or none of it.
+    An upsert writes its partitions under a new ``version=...`` folder. It then commits a manifest that names each
+    partition's current version, so a reader or a rerun sees all of the upsert or none of it.
 
     This object removes the folders that it wrote itself one commit after they went out of use. What earlier runs left
     behind is never touched; ``unused_folders`` lists it.
@@ -73,28 +74,9 @@ class StoredTable:
         is_current = F.array_contains(in_use, F.concat_ws("/", _VERSION, self.partition))
         return reader.parquet(*folders).where(is_current).select(*schema.names)
 
-    def upsert(self, changes: DataFrame, obsolete: DataFrame | None = None) -> list[str]:
-        """Add ``changes`` in place of the rows with the same keys, and return the partitions touched.
-
-        Doing so twice changes nothing. ``obsolete`` lists, by keys and partition, further rows to take out: those that
-        go away or change partition.
-        """
-        manifest, changes = self._manifests.latest(), materialize(changes)
-        location = [*self.keys, self.partition]
-        replaced = changes.select(*location)
-        if obsolete is not None:
-            replaced = replaced.unionByName(materialize(obsolete.select(*location)))
-        touched = _partition_values(replaced, self.partition)
-        if touched:
-            kept = null_safe_join(self.read_partitions(touched), replaced.select(*self.keys), self.keys, "left_anti")
-            untouched = {value: manifest["versions"][value] for value in manifest["versions"].keys() - touched}
-            self._discard_own_folders(manifest["versions"])
-            self._commit(kept.unionByName(changes), manifest["schema"], untouched)
-        return touched
-
-    def read_partitions(self, values: Sequence[str]) -> DataFrame:
-        """The current rows of some partitions."""
-        return self.read().where(F.col(self.partition).cast("string").isin(list(values)))
+    @abstractmethod
+    def upsert(self, changes: DataFrame) -> list[str]:
+        """Add ``changes`` in place of the rows with the same keys, and return the partitions touched."""
 
     def unused_folders(self) -> list[str]:
         """The partition folders that the table no longer reads. They can be removed while no writer is running."""
@@ -129,3 +111,69 @@ class StoredTable:
     def _partitions_of(self, version: str) -> set[str]:
         names = (self._root / f"{_VERSION}={version}").names()
         return {name.partition("=")[2] for name in names if name.startswith(f"{self.partition}=")}
+
+
+class StoredTable(VersionedTable):
+    """For changes that fall in few partitions, such as recent days. An upsert rewrites those that it touches, once."""
+
+    def upsert(self, changes: DataFrame, obsolete: DataFrame | None = None) -> list[str]:
+        """Add ``changes`` in place of the rows with the same keys, and return the partitions touched.
+
+        Doing so twice changes nothing. ``obsolete`` lists, by keys and partition, further rows to take out: those that
+        go away or change partition.
+        """
+        manifest, changes = self._manifests.latest(), materialize(changes)
+        location = [*self.keys, self.partition]
+        replaced = changes.select(*location)
+        if obsolete is not None:
+            replaced = replaced.unionByName(materialize(obsolete.select(*location)))
+        touched = _partition_values(replaced, self.partition)
+        if touched:
+            kept = null_safe_join(self.read_partitions(touched), replaced.select(*self.keys), self.keys, "left_anti")
+            untouched = {value: manifest["versions"][value] for value in manifest["versions"].keys() - touched}
+            self._discard_own_folders(manifest["versions"])
+            self._commit(kept.unionByName(changes), manifest["schema"], untouched)
+        return touched
+
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The current rows of some partitions."""
+        return self.read().where(F.col(self.partition).cast("string").isin(list(values)))
+
+
+class RevisedTable(VersionedTable):
+    """For changes that are scattered over all keys, so that no partitioning could confine them.
+
+    An upsert writes only its own rows, as a new ``revision``, and a reader takes each key's latest. The table is
+    rewritten only when it would have more than ``max_revisions``, which also bounds the stored rows per key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_revisions: int = 32) -> None:
+        super().__init__(spark, path, keys, "revision")
+        self.max_revisions = max_revisions
+
+    def create(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the table's whole contents."""
+        super().create(self._as_revision(rows, 0))
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the revision that holds it."""
+        return self._latest(super().read())
+
+    def upsert(self, changes: DataFrame) -> list[str]:
+        """Add ``changes`` in place of the rows with the same keys, and return the revision written."""
+        manifest = self._manifests.latest()
+        earlier = manifest["versions"]
+        revision = max(map(int, earlier), default=0) + 1
+        rows = self._as_revision(changes, revision)
+        self._discard_own_folders(earlier)
+        if len(earlier) >= self.max_revisions:
+            rows, earlier = self._as_revision(self._latest(super().read().unionByName(rows)), revision), {}
+        self._commit(rows, manifest["schema"], earlier)
+        return [str(revision)]
+
+    def _as_revision(self, rows: DataFrame, revision: int) -> DataFrame:
+        return rows.withColumn(self.partition, F.lit(revision).cast("long"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self.partition)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

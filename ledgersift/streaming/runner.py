@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgersift.sources.stored import StoredTable
+from ledgersift.sources.stored import VersionedTable
 from ledgersift.workspace import materialize
 
 # A repeat may come after any delay, so no watermark can expire the ids seen. They are kept on disk, not on the heap.
@@ -44,7 +44,7 @@ def append_stream(rows: DataFrame, path: str, pacing: Pacing = CATCH_UP) -> Data
 
 def upsert_stream(
     totals: DataFrame,
-    table: StoredTable,
+    table: VersionedTable,
     to_rows: Callable[[DataFrame], DataFrame],
     pacing: Pacing = CATCH_UP,
     after_batch: Callable[[list[str]], None] = lambda touched: None,
