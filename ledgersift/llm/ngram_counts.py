@@ -24,6 +24,10 @@ from ledgersift.llm.texts import scramble
 QUESTION = "shard bigint, block bigint, ngrams binary, counts binary"
 ANSWER = "block bigint, shard bigint, totals binary"
 
+# Most counts are small, so they travel in base 128, a byte to a digit, with this bit set in a number's last one.
+_LAST_DIGIT = 128
+_POWERS = 128 ** np.arange(1, 9, dtype=np.int64)
+
 
 @dataclass(frozen=True)
 class CountExchange:
@@ -33,7 +37,6 @@ class CountExchange:
     key_type: np.dtype
     width: int
     fan_in: int
-    count_type: type = np.uint32
 
     def ask(self, block: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """A block's distinct n-grams and its own counts, as one ``QUESTION`` per shard."""
@@ -44,7 +47,7 @@ class CountExchange:
                 "shard": shards.astype(np.int64),
                 "block": np.full(len(shards), block),
                 "ngrams": Ragged.of_lengths(ngrams.take(order).astype(self.key_type), sizes).to_binary(),
-                "counts": self._pack(counts.astype(self.count_type).take(order, axis=0), sizes),
+                "counts": self._pack(counts.take(order, axis=0), sizes),
             }
         )
 
@@ -62,12 +65,12 @@ class CountExchange:
     def totals(self, ngrams: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide counts of the n-grams that a block asked for, from all its answers."""
         totals = np.empty((len(ngrams), self.width), np.int64)
-        totals[self._route(ngrams)[0]] = self._unpack(answers.sort_by("shard")["totals"], np.int64)
+        totals[self._route(ngrams)[0]] = self._unpack(answers.sort_by("shard")["totals"])
         return totals
 
     def _through_relays(self, questions: DataFrame, n_relays: int) -> DataFrame:
         """A relay sorts its questions, so that it numbers their n-grams alike on the way up and on the way down."""
-        finer = replace(self, n_shards=self.n_shards * min(n_relays, self.fan_in), count_type=np.int64)
+        finer = replace(self, n_shards=self.n_shards * min(n_relays, self.fan_in))
 
         def pass_up(asked: pa.Table) -> pa.Table:
             asked = asked.sort_by("block")
@@ -91,7 +94,7 @@ class CountExchange:
         return ngrams.with_values(places), distinct.to_numpy()
 
     def _sums(self, asked: pa.Table, places: Ragged) -> np.ndarray:
-        counts = self._unpack(asked["counts"], self.count_type)
+        counts = self._unpack(asked["counts"])
         return np.column_stack([np.bincount(places.values, column).astype(np.int64) for column in counts.T])
 
     def _reply(self, asked: pa.Table, places: Ragged, totals: np.ndarray) -> pa.Table:
@@ -103,7 +106,27 @@ class CountExchange:
         return np.argsort(shards, kind="stable"), shards
 
     def _pack(self, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        return Ragged.of_lengths(rows.ravel(), sizes * self.width).to_binary()
-
-    def _unpack(self, column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-        return Ragged.from_binary(column, dtype).values.reshape(-1, self.width)
+        counts = Ragged.of_lengths(rows.ravel(), sizes * self.width)
+        return to_digits(counts.values).joined(counts.offsets).to_binary()
+
+    def _unpack(self, column: pa.ChunkedArray) -> np.ndarray:
+        return from_digits(Ragged.from_binary(column).values).reshape(-1, self.width)
+
+
+def to_digits(counts: np.ndarray) -> Ragged:
+    """The bytes of each count, highest digit first."""
+    offsets = np.append(0, np.cumsum(np.searchsorted(_POWERS, counts, "right") + 1))
+    digits, places, mark = np.empty(offsets[-1], np.uint8), offsets[1:] - 1, _LAST_DIGIT
+    while len(places):
+        digits[places] = counts & 127 | mark
+        longer = np.flatnonzero(counts > 127)
+        counts, places, mark = counts.take(longer) >> 7, places.take(longer) - 1, 0
+    return Ragged(digits, offsets)
+
+
+def from_digits(digits: np.ndarray) -> np.ndarray:
+    """The counts that the bytes of ``to_digits`` spell."""
+    ends, leading = np.flatnonzero(digits >= _LAST_DIGIT), np.flatnonzero(digits < _LAST_DIGIT)
+    counts, owners = (digits.take(ends) & 127).astype(np.int64), leading - np.arange(len(leading))
+    np.add.at(counts, owners, digits.take(leading).astype(np.int64) << 7 * (ends.take(owners) - leading))
+    return counts

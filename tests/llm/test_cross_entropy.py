@@ -5,10 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from ledgersift.llm import jobs
 from ledgersift.llm.cross_entropy import ModelSettings, cross_entropy_difference
-from ledgersift.llm.ngram_counts import CountExchange
+from ledgersift.llm.ngram_counts import CountExchange, from_digits, to_digits
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, with_clashing_columns
 from tests.support import auroc, query
 
@@ -70,6 +72,13 @@ def test_an_ngram_of_every_block_is_totalled_without_any_task_hearing_from_them_
         assert totals.tolist() == [[n_blocks, n_blocks * large], [0, block], [50, 75]]
 
 
+@given(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([0, 127, 128, 16_383, 16_384, 2**56, 2**63 - 1])))
+def test_counts_come_back_from_as_few_digits_as_hold_them(counts):
+    digits = to_digits(np.array(counts, np.int64))
+    assert from_digits(digits.values).tolist() == counts
+    assert digits.lengths.tolist() == [max(math.ceil(count.bit_length() / 7), 1) for count in counts]
+
+
 def test_unlabelled_documents_like_the_target_score_lowest_even_if_very_long(spark):
     texts = [prose(seed, 200_000 if seed > 57 else 300, "etaoin" if seed % 2 else "kzuywq") for seed in range(60)]
     docs = documents(spark, texts)
