@@ -83,6 +83,36 @@ def pack(sizes: DataFrame, settings: PackingSettings = PackingSettings()) -> Dat
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, _PLACED)
 
 
+def training_sequences(
+    encoded: DataFrame, separator_id: int, padding_id: int, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
+    """``pack`` the rows of ``(doc_id, token_ids)`` and fill in their tokens: one row per sequence, ready to train on.
+
+    Returns ``sequence_id``, the padded ``token_ids``, and in order the ``spans`` that documents take up, from which
+    attention masks follow. A null list is an empty document, null ids and repeated rows are packed like any other, an
+    empty table gives no rows, and other columns play no part. Rows are told apart by their place in the input, so
+    which of them share a sequence depends on its partitioning.
+    """
+    longest, separators = max(settings.lengths), F.array_repeat(F.lit(separator_id), settings.separator_tokens)
+    tokens = F.concat(F.coalesce("token_ids", F.array()), separators).alias("tokens")
+    docs = materialize(encoded.select("doc_id", tokens, F.monotonically_increasing_id().alias("row_no")))
+    sizes = docs.select("row_no", F.size("tokens") - settings.separator_tokens).toDF("doc_id", "n_tokens")
+    places = pack(sizes, settings).withColumnRenamed("doc_id", "row_no").where("n_tokens > 0")
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(longest))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("tokens", start, longest)))
+    span = F.struct("sequence_offset", "n_tokens", "doc_id", "token_start").alias("span")
+    padding = F.array_repeat(F.lit(padding_id), F.expr("int(sequence_length - sequence_tokens)"))
+    padded = F.concat(F.flatten("parts.piece"), padding)
+    return (
+        docs.select("row_no", "doc_id", cut.alias("piece_no", "piece"))
+        .join(places, ["row_no", "piece_no"])
+        .groupBy("sequence_id", "sequence_tokens", "sequence_length")
+        .agg(F.sort_array(F.collect_list(F.struct(span, "piece"))).alias("parts"))
+        .select("sequence_id", padded.alias("token_ids"), F.col("parts.span").alias("spans"))
+    )
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Tell equal rows apart by a ``copy_no`` from 0. They are counted and unfolded again, so none are gathered."""
     last, step = F.col("count") - 1, _COPIES_AT_A_TIME

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgersift.llm import jobs, packing
-from ledgersift.llm.packing import PackingSettings, best_fit, pack
+from ledgersift.llm.packing import PackingSettings, best_fit, pack, training_sequences
 from ledgersift.workspace import small_table
 from tests.llm.corpus import by_id, with_clashing_columns
 from tests.support import rows_of
@@ -96,6 +96,24 @@ def test_copies_of_one_row_are_spread_over_all_shards(spark, monkeypatch):
     assert len({(piece["sequence_id"], piece["sequence_offset"]) for piece in pieces}) == len(rows)
 
 
+def test_filled_sequences_give_every_document_back(spark):
+    settings, separator, padding = PackingSettings(lengths=(8, 32), pieces_per_shard=40), -1, -2
+    rows = [(number, list(range(number, 3 * number))) for number in range(40)]
+    rows += [rows[3], (None, [5, 6]), (None, [7, 8]), (50, None), (51, list(range(3000)))]
+    encoded = with_clashing_columns(small_table(spark, rows, "doc_id bigint, token_ids array<int>"), "tokens", "row_no")
+    found = []
+    for _, ids, spans in training_sequences(encoded, separator, padding, settings).collect():
+        ends = list(itertools.accumulate((span.n_tokens for span in spans), initial=0))
+        assert [span.sequence_offset for span in spans] == ends[:-1]
+        assert len(ids) in settings.lengths and set(ids[ends[-1] :]) <= {padding}
+        found += [(span.doc_id, span.token_start, ids[start:stop]) for span, start, stop in zip(spans, ends, ends[1:])]
+
+    whole = [(number, [*(ids or []), separator]) for number, ids in rows]
+    expected = [(number, start, ids[start : start + 32]) for number, ids in whole for start in range(0, len(ids), 32)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert training_sequences(encoded.limit(0), separator, padding).collect() == []
+
+
 def test_the_job_packs_all_counted_tokens(spark, small_dir):
     totals = {row["doc_id"]: row["n_tokens"] + 1 for row in by_id(jobs.document_token_counts(spark, small_dir))}
     assert assert_sound(by_id(jobs.packed_sequences(spark, small_dir)), totals, PackingSettings().lengths) < 0.05
