@@ -89,6 +89,11 @@ class Ragged:
         """The given rows, in that order."""
         return Ragged.from_binary(self.to_binary().take(rows), self.values.dtype)
 
+    def between(self, start: int, stop: int) -> Ragged:
+        """Rows ``start`` up to ``stop``, without copying their values."""
+        offsets = self.offsets[start : stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def joined(self, groups: np.ndarray) -> Ragged:
         """Concatenate rows ``groups[i]`` up to ``groups[i + 1]`` into row ``i``."""
         return Ragged(self.values, self.offsets[groups])
@@ -98,8 +103,7 @@ class Ragged:
         start = 0
         while start < len(self):
             stop = max(start + 1, np.searchsorted(self.offsets, self.offsets[start] + n_values, "right") - 1)
-            offsets = self.offsets[start : stop + 1]
-            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+            yield self.between(start, stop)
             start = stop
 
 

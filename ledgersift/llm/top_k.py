@@ -2,7 +2,8 @@
 
 Queries are broadcast in blocks of bounded size and scored against every candidate where it lies. Each pass adds up one
 histogram of scores per query over the whole cluster and narrows the range that holds the query's k-th highest score.
-Once that is a single value, a last pass keeps the scores that reach it. Neither vectors nor scores are shuffled.
+Once that is a single value, a last pass keeps the scores that reach it. Candidates are read once and stored as packed
+bytes for these passes; neither they nor their scores are shuffled.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numeric import is_finite
 from ledgersift.llm.ragged import Ragged, ranges
-from ledgersift.llm.texts import share
+from ledgersift.llm.texts import arrow_schema, share
 from ledgersift.sources.files import SharedPath
-from ledgersift.workspace import fresh_folder, small_table
+from ledgersift.workspace import fresh_folder, materialize, small_table
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
+_PACKED = "ids binary, offsets binary, components binary, component_type string, largest_norm double"
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 # A task holds this many scores, or components of candidates, at a time.
@@ -69,10 +71,9 @@ def top_inner_products(
     zeros, and a score beyond 64 bits as the nearest that fits. A repeated query is asked once, while a repeated
     candidate can take several ranks. If either side is empty there are no rows, and other columns play no part.
     """
-    spark, candidates = candidates.sparkSession, candidates.select("vec_id", "vector")
+    spark, candidates = candidates.sparkSession, materialize(_packed(candidates))
     n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    largest_norm = candidates.agg(F.sqrt(F.max(squared_norm))).first()[0]
+    largest_norm = candidates.agg(F.max("largest_norm")).first()[0]
     if not n_queries or largest_norm is None:
         return small_table(spark, [], _RESULT)
 
@@ -87,6 +88,31 @@ def top_inner_products(
     return spark.read.schema(_RESULT).parquet(folder)
 
 
+def _packed(candidates: DataFrame) -> DataFrame:
+    """One row per batch of candidates, in order of id, with their components in the narrowest type that holds them."""
+    schema = arrow_schema(_PACKED)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ordered = batch.sort_by("vec_id")
+            ids, vectors = ordered["vec_id"].to_numpy(), Ragged.from_lists(ordered["vector"])
+            kind = np.min_scalar_type(min(vectors.values.min(initial=0), -1 - vectors.values.max(initial=0)))
+            norm = math.sqrt(vectors.reduce(np.square(vectors.values, dtype=float)).max())
+            row = (ids.tobytes(), vectors.offsets.tobytes(), vectors.values.astype(kind).tobytes(), kind.str, norm)
+            yield pa.record_batch([[cell] for cell in row], schema=schema)
+
+    return candidates.select("vec_id", "vector").mapInArrow(pack, _PACKED)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """The ids and vectors of ``_packed`` candidates, at most ``n_rows`` at a time."""
+    for packed in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        ids, offsets = (np.frombuffer(packed[name], np.int64) for name in ("ids", "offsets"))
+        vectors = Ragged(np.frombuffer(packed["components"], packed["component_type"]), offsets)
+        for start in range(0, len(ids), n_rows):
+            yield ids[start : start + n_rows], vectors.between(start, start + n_rows)
+
+
 def _in_blocks(queries: DataFrame, n_queries: int, per_block: int) -> Iterator[pa.Table]:
     """The distinct queries, a block at a time. Each block is stored as a file, so fetching one reads no other."""
     spark, distinct = queries.sparkSession, queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
@@ -125,14 +151,12 @@ class _QueryBlock:
     def contenders(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[_Scores]:
         """Score every pair, a tile at a time, and pass on the scores that may be among their query's k highest."""
         width = self.matrix.shape[1]
-        for batch in filter(len, batches):
-            for part in pa.table(batch).sort_by("vec_id").to_batches(max(_TILE_CELLS // width, 1)):
-                ids, step = part["vec_id"].to_numpy(), max(_TILE_CELLS // len(part), 1)
-                columns = _as_matrix(Ragged.from_lists(part["vector"]), width).astype(self.matrix.dtype).T
-                for start in range(0, len(self.ids), step):
-                    asked = slice(start, start + step)
-                    found = _high_scores(self.matrix[asked] @ columns, self.ids[asked], ids, k)
-                    yield found._replace(queries=start + found.queries)
+        for ids, vectors in _unpacked(batches, max(_TILE_CELLS // width, 1)):
+            columns, step = _as_matrix(vectors, width).astype(self.matrix.dtype).T, max(_TILE_CELLS // len(ids), 1)
+            for start in range(0, len(self.ids), step):
+                asked = slice(start, start + step)
+                found = _high_scores(self.matrix[asked] @ columns, self.ids[asked], ids, k)
+                yield found._replace(queries=start + found.queries)
 
 
 def _high_scores(tile: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> _Scores:

@@ -52,6 +52,12 @@ def test_large_components_stay_exact(spark, scale):
     assert search(spark, rows, SearchSettings(k=20, bin_bits=16)) == search_by_hand(rows, k=20)
 
 
+@pytest.mark.parametrize("extreme", [127, 128, -129, 32_768])
+def test_components_at_the_edge_of_a_stored_type_stay_exact(spark, extreme):
+    rows = [(0, [1 / 256, -1 / 256]), (1, [extreme / 256, 0.0]), (2, [0.0, -128 / 256])]
+    assert search(spark, rows, SearchSettings(bin_bits=16)) == search_by_hand(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])], [(0, [1.0]), (1, [-1.0]), (2, [-0.5])]])
 def test_fewer_candidates_than_k(spark, rows):
     assert search(spark, rows) == search_by_hand(rows)
