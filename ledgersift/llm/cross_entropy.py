@@ -4,48 +4,51 @@ The target model is counted on chosen documents and the background model on all
 have the same order and smoothing, they share the target's vocabulary, and the background's counts are scaled to the
 target's size. A document's own words are taken out of both models while it is scored, so being in the target is of no
 advantage to it.
+
+No process holds the vocabulary. Each block of documents asks for the corpus-wide counts of its own words, which tell it
+the unknown ones, and then for those of its n-grams. Both are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from ledgersift.functions.draws import DEFAULT_SEED
-from ledgersift.llm.ngram_counts import QUESTION, CountExchange
+from ledgersift.llm.ngram_counts import QUESTION, CountExchange, from_digits, to_digits
 from ledgersift.llm.ragged import Ragged, number_distinct, ranges
 from ledgersift.llm.relations import labelled_sample
-from ledgersift.llm.texts import arrow_schema, regroup, share, text_chunks, valid_text, word_fingerprints
+from ledgersift.llm.texts import arrow_schema, regroup, scramble, text_chunks, valid_text, word_fingerprints
 from ledgersift.workspace import materialize, spread_width
 
-_BLOCK = """doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary,
-    n_target bigint, n_background bigint"""
+_BLOCK = """doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, words binary, tokens binary,
+    n_words bigint, n_target bigint, n_background bigint"""
 _SCORES = """doc_id bigint, n_tokens bigint, in_target boolean,
     target_loss double, background_loss double, loss_difference double"""
 
-# No token is 0, so n-grams of different orders, written as digits, are different numbers.
-_START, _END, _UNKNOWN, _FIRST_WORD = range(1, 5)
+# These stand among the words' hashes. None is 0, which scrambling would leave as it is.
+_START, _END, _UNKNOWN = np.arange(1, 4, dtype=np.uint64)
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """Models of n-grams up to ``order``. Each order is smoothed with ``prior_strength`` tokens from the one below.
 
-    The target is at most ``max_target_documents`` of the chosen documents, by a hash of the id. The vocabulary is its
-    ``max_words`` commonest words that occur ``min_word_count`` times; all others are one unknown word.
+    The target is at most ``max_target_documents`` of the chosen documents, by a hash of the id. The vocabulary is
+    every word that occurs ``min_word_count`` times in it; all others are one unknown word.
     ``block_bytes``, ``shard_ngrams`` and ``fan_in`` bound a task's memory and not the result.
     """
 
     order: int = 2
     prior_strength: float = 1000.0
-    max_words: int = 65_000
     min_word_count: int = 2
     max_target_documents: int = 500_000
     block_bytes: int = 3 << 20
@@ -54,16 +57,11 @@ class ModelSettings:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.prior_strength <= 0 or self.base**self.order >= 2**64:
-            raise ValueError("order and prior_strength must be positive, and an n-gram must fit in 64 bits")
+        if self.order < 1 or self.prior_strength <= 0:
+            raise ValueError("order and prior_strength must be positive")
         if self.fan_in < 2:
             raise ValueError("fan_in must be at least 2")
 
-    @property
-    def base(self) -> int:
-        """One more than the highest token."""
-        return _FIRST_WORD + self.max_words
-
 
 def cross_entropy_difference(
     docs: DataFrame, target: DataFrame, settings: ModelSettings = ModelSettings()
@@ -77,111 +75,146 @@ def cross_entropy_difference(
     scores, and a null id is never in the target. Without target words both models are uniform and every difference is
     0. An empty table gives no rows, and other columns play no part.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     chosen = labelled_sample(texts, target.select("doc_id").distinct(), settings.max_target_documents, settings.seed)
     chosen = F.broadcast(materialize(chosen.withColumn("in_target", F.lit(True))))
-    vocabulary = _vocabulary(texts.join(chosen, "doc_id"), settings)
     marked = texts.join(chosen, "doc_id", "left").fillna({"in_target": False})
-    tokenized = _token_blocks(marked, vocabulary, settings)
-    blocks = materialize(tokenized.withColumn("block", F.monotonically_increasing_id()))
-
-    n_blocks, *totals = blocks.agg(F.count("*"), F.sum("n_target"), F.sum("n_background")).first()
-    sizes = np.array([total or 0 for total in totals])
-    ngrams_per_relay = sizes[1] * max(settings.order - 1, 1) / max(math.ceil(n_blocks / settings.fan_in), 1)
-    n_shards = max(math.ceil(ngrams_per_relay / settings.shard_ngrams), spread_width(spark))
-    key_type = np.min_scalar_type(settings.base**settings.order)
-    exchange = CountExchange(n_shards, key_type, width=2, fan_in=settings.fan_in)
-    n_outcomes, schema = len(vocabulary) + len((_END, _UNKNOWN)), arrow_schema(_SCORES)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                block = _Block(row, settings)
-                yield exchange.ask(row["block"].as_py(), block.ngrams, block.own_counts())
+    blocks = materialize(_token_blocks(marked, settings).withColumn("block", F.monotonically_increasing_id()))
+
+    totals = blocks.agg(F.count("*"), F.sum("n_words"), F.sum("n_target"), F.sum("n_background")).first()
+    n_blocks, n_words, *sizes = (total or 0 for total in totals)
+    of_words = _exchange(docs.sparkSession, n_words, n_blocks, settings)
+    of_ngrams = _exchange(docs.sparkSession, sizes[1] * (settings.order - 1), n_blocks, settings)
+    n_outcomes, schema = _vocabulary_size(blocks, settings) + len((_END, _UNKNOWN)), arrow_schema(_SCORES)
+
+    def ask_for_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _read_blocks(batches, settings):
+            yield of_words.ask(block.number, block.words, block.word_counts())
+
+    def ask_for_ngrams(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(stored.to_struct_array()[0], settings)
+        ngrams, ending = block.ngrams(of_words.totals(block.words, answers))
+        counts = block.own_counts(ending, len(block.words) + len(ngrams))
+        return pa.table(of_ngrams.ask(block.number, ngrams, counts[len(block.words) :]))
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(stored.to_struct_array()[0], settings)
-        target_loss, background_loss = block.losses(exchange.totals(block.ngrams, answers), sizes, n_outcomes)
+        word_totals = of_words.totals(block.words, answers.filter(answers["of_words"]))
+        ngrams, ending = block.ngrams(word_totals)
+        ngram_totals = of_ngrams.totals(ngrams, answers.filter(pc.invert(answers["of_words"])))
+        target_loss, background_loss = block.losses(ending, np.vstack([word_totals, ngram_totals]), sizes, n_outcomes)
         lengths, losses = block.tokens.lengths, (target_loss, background_loss, target_loss - background_loss)
         per_token = [pa.array(loss / np.maximum(lengths, 1), mask=lengths == 0) for loss in losses]
         return pa.table([block.doc_ids, lengths, block.in_target, *per_token], schema=schema)
 
-    answers = exchange.answers(blocks.mapInArrow(ask, QUESTION), n_blocks)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    def beside_blocks(answers: DataFrame) -> PandasCogroupedOps:
+        return blocks.groupBy("block").cogroup(answers.groupBy("block"))
+
+    word_answers = of_words.answers(blocks.mapInArrow(ask_for_words, QUESTION), n_blocks)
+    ngram_answers = of_ngrams.answers(beside_blocks(word_answers).applyInArrow(ask_for_ngrams, QUESTION), n_blocks)
+    answers = word_answers.withColumn("of_words", F.lit(True)).union(ngram_answers.withColumn("of_words", F.lit(False)))
+    return beside_blocks(answers).applyInArrow(score, _SCORES)
+
+
+def _exchange(spark: SparkSession, n_keys: int, n_blocks: int, settings: ModelSettings) -> CountExchange:
+    """An exchange of target and background counts for blocks that ask for up to ``n_keys`` between them."""
+    keys_per_relay = n_keys / max(math.ceil(n_blocks / settings.fan_in), 1)
+    n_shards = max(math.ceil(keys_per_relay / settings.shard_ngrams), spread_width(spark))
+    return CountExchange(n_shards, np.dtype(np.uint64), width=2, fan_in=settings.fan_in)
 
 
 def _words(rows: pa.Table) -> Ragged:
     parts = [word_fingerprints(texts) for texts in text_chunks(rows["text"].chunks)]
-    values, lengths = zip(*((part.values.view(np.int64), part.lengths) for part in parts))
+    values, lengths = zip(*((part.values, part.lengths) for part in parts))
     return Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
-    """The hashes of the target's commonest words."""
+def _vocabulary_size(blocks: DataFrame, settings: ModelSettings) -> int:
+    """The number of words that the target uses often enough."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in regroup(batches, "text", settings.block_bytes):
-            yield pa.record_batch(list(np.unique(_words(rows).values, return_counts=True)), ["word", "n"])
+        for block in _read_blocks(batches, settings):
+            counts = block.word_counts()[:, 0]
+            is_used = (counts > 0) & (block.words != _END)
+            yield pa.record_batch({"word": block.words[is_used].view(np.int64), "n": counts[is_used]})
 
-    counts = target.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = counts.where(F.col("n") >= settings.min_word_count).orderBy(F.desc("n"), "word")
-    return commonest.limit(settings.max_words).toArrow()["word"].to_numpy()
+    partial = blocks.where("n_target > 0").mapInArrow(count, "word bigint, n bigint")
+    return partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= settings.min_word_count).count()
 
 
-def _token_blocks(marked: DataFrame, vocabulary: np.ndarray, settings: ModelSettings) -> DataFrame:
-    """One row for each run of documents, with their tokens packed."""
-    shared, schema = share(marked.sparkSession, vocabulary), arrow_schema(_BLOCK)
+def _token_blocks(marked: DataFrame, settings: ModelSettings) -> DataFrame:
+    """One row for each run of documents. Its commonest words come first, so that most tokens pack into few digits."""
+    schema = arrow_schema(_BLOCK)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in regroup(batches, "text", settings.block_bytes):
             words, in_target = _words(rows), rows["in_target"].to_numpy()
-            places = pc.index_in(words.values, pa.array(shared.value)).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-            tokens = np.insert(places + _FIRST_WORD, words.offsets[1:][words.lengths > 0], _END)
-            packed = tokens.astype(np.min_scalar_type(settings.base)).tobytes()
+            tokens, distinct = number_distinct(np.insert(words.values, words.offsets[1:][words.lengths > 0], _END))
+            by_use = np.argsort(-np.bincount(tokens), kind="stable")
+            packed = distinct.to_numpy().take(by_use), to_digits(np.argsort(by_use).take(tokens)).values
             lengths = words.lengths + (words.lengths > 0)
-            row = (rows["doc_id"].to_pylist(), in_target, lengths, packed, lengths[in_target].sum(), len(tokens))
+            sizes = len(distinct), lengths[in_target].sum(), len(tokens)
+            row = (rows["doc_id"].to_pylist(), in_target, lengths, *(part.tobytes() for part in packed), *sizes)
             yield pa.record_batch([[cell] for cell in row], schema=schema)
 
     return marked.mapInArrow(tokenize, _BLOCK)
 
 
+def _read_blocks(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Iterator[_Block]:
+    return (_Block(row, settings) for batch in batches for row in batch.to_struct_array())
+
+
 class _Block:
-    """A stored run of documents with its distinct ``ngrams``. ``ending[k]`` is the one of order k + 1 at each token."""
+    """A stored run of documents. Its ``tokens`` are places among its distinct ``words``, which include the end mark."""
 
     def __init__(self, row: pa.StructScalar, settings: ModelSettings) -> None:
         self.doc_ids, self.in_target = row["doc_ids"].values, row["in_target"].values.to_numpy(zero_copy_only=False)
-        values = np.frombuffer(row["tokens"].as_py(), np.min_scalar_type(settings.base)).astype(np.uint64)
+        self.number, self.words = row["block"].as_py(), np.frombuffer(row["words"].as_py(), np.uint64)
+        values = from_digits(np.frombuffer(row["tokens"].as_py(), np.uint8))
         self.tokens, self._settings = Ragged.of_lengths(values, row["lengths"].values.to_numpy()), settings
-
         self._places = ranges(np.zeros(len(self.tokens), np.int64), self.tokens.lengths).values
-        keys = [values]
-        for back in range(1, settings.order):
-            keys.append(keys[-1] + np.where(self._places < back, _START, np.roll(values, back)) * settings.base**back)
-        numbers, distinct = number_distinct(np.concatenate(keys))
-        self.ngrams, self.ending = distinct.to_numpy(), numbers.reshape(settings.order, -1)
 
-    def own_counts(self) -> np.ndarray:
+    def word_counts(self) -> np.ndarray:
+        """The ``own_counts`` of the words."""
+        return self.own_counts(self.tokens.values[None], len(self.words))
+
+    def own_counts(self, ending: np.ndarray, n_ngrams: int) -> np.ndarray:
         """How often each n-gram occurs in the block's target documents, and in all of them."""
-        in_target = self.ending[:, np.repeat(self.in_target, self.tokens.lengths)]
-        return np.column_stack([np.bincount(at.ravel(), minlength=len(self.ngrams)) for at in (in_target, self.ending)])
+        in_target = ending[:, np.repeat(self.in_target, self.tokens.lengths)]
+        return np.column_stack([np.bincount(at.ravel(), minlength=n_ngrams) for at in (in_target, ending)])
 
-    def losses(self, totals: np.ndarray, sizes: np.ndarray, n_outcomes: int) -> Iterator[np.ndarray]:
+    def ngrams(self, word_totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unknown word and the distinct longer n-grams, which are numbered on from ``words``, and ``ending``.
+
+        ``ending[k]`` is the number of the n-gram of order k + 1 that ends at each token.
+        """
+        n_words = len(self.words)
+        is_known = (word_totals[:, 0] >= max(self._settings.min_word_count, 1)) | (self.words == _END)
+        unigrams = np.where(is_known, np.arange(n_words), n_words).take(self.tokens.values)
+        keys = [np.append(self.words, _UNKNOWN).take(unigrams)]
+        for back in range(1, self._settings.order):
+            keys.append(scramble(keys[-1]) + np.where(self._places < back, _START, np.roll(keys[0], back)))
+        numbers, distinct = number_distinct(np.concatenate([[_UNKNOWN], *keys[1:]]))
+        return distinct.to_numpy(), np.append(unigrams, n_words + numbers[1:]).reshape(self._settings.order, -1)
+
+    def losses(
+        self, ending: np.ndarray, totals: np.ndarray, sizes: Sequence[int], n_outcomes: int
+    ) -> Iterator[np.ndarray]:
         """Each document's loss in bits under the target model, and then under the background model.
 
         A context occurs as often as the shorter n-gram that ends at the token before, or once per document.
         """
         owners, has_words = self.tokens.owners, self.tokens.lengths > 0
         repeats = []
-        for ngrams in self.ending:
-            in_document, _ = number_distinct(owners * len(self.ngrams) + ngrams)
+        for ngrams in ending:
+            in_document, _ = number_distinct(owners * len(totals) + ngrams)
             repeats.append(np.bincount(in_document).take(in_document))
 
         for counts, size, is_member in zip(totals.T, sizes, (self.in_target, has_words)):
             weight, is_own = sizes[0] / max(size, 1) / self._settings.prior_strength, is_member.take(owners)
-            n_documents = counts[self.ngrams == _END].sum() - is_own
+            n_documents = counts[np.flatnonzero(self.words == _END)].sum() - is_own
             chance, context = 1 / n_outcomes, size - is_own * self.tokens.lengths.take(owners)
-            for ngrams, own in zip(self.ending, repeats):
+            for ngrams, own in zip(ending, repeats):
                 seen = counts.take(ngrams) - is_own * own
                 chance = (weight * seen + chance) / (weight * context + 1)
                 context = np.where(self._places == 0, n_documents, np.roll(seen, 1))

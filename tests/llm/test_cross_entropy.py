@@ -57,6 +57,15 @@ def test_losses_equal_brute_force_across_many_blocks_and_shards(spark, as_if_lar
     assert rows[0]["loss_difference"] == pytest.approx(rows[0]["target_loss"] - rows[0]["background_loss"])
 
 
+def test_every_word_that_the_target_repeats_is_known_however_many_there_are(spark):
+    words, settings = [f"w{number}" for number in range(70_000)], ModelSettings(block_bytes=100_000)
+    texts = [" ".join(words), " ".join([*reversed(words), "once"]), " ".join([*words[::7], "once", "never"]), None]
+    docs = documents(spark, texts)
+    rows = by_id(cross_entropy_difference(docs, docs.where("doc_id < 2"), settings))
+    found = [(row["n_tokens"], row["target_loss"], row["background_loss"]) for row in rows]
+    assert found == losses_by_hand(texts, [True, True, False, False], settings)
+
+
 def test_an_ngram_of_every_block_is_totalled_without_any_task_hearing_from_them_all(spark):
     class Watched(CountExchange):
         def _number(self, asked):
