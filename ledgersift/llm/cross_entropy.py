@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from ledgersift.functions.draws import DEFAULT_SEED
 from ledgersift.llm.ngram_counts import QUESTION, CountExchange, from_digits, to_digits
 from ledgersift.llm.ragged import Ragged, number_distinct, ranges
-from ledgersift.llm.relations import labelled_sample
+from ledgersift.llm.relations import with_membership
 from ledgersift.llm.texts import arrow_schema, regroup, scramble, text_chunks, valid_text, word_fingerprints
-from ledgersift.workspace import materialize, spread_width
+from ledgersift.workspace import materialize_and_release, spread_width
 
 _BLOCK = """doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, words binary, tokens binary,
     n_words bigint, n_target bigint, n_background bigint"""
@@ -42,23 +41,22 @@ _START, _END, _UNKNOWN = np.arange(1, 4, dtype=np.uint64)
 class ModelSettings:
     """Models of n-grams up to ``order``. Each order is smoothed with ``prior_strength`` tokens from the one below.
 
-    The target is at most ``max_target_documents`` of the chosen documents, by a hash of the id. The vocabulary is
-    every word that occurs ``min_word_count`` times in it; all others are one unknown word.
-    ``block_bytes``, ``shard_ngrams`` and ``fan_in`` bound a task's memory and not the result.
+    The vocabulary is every word that occurs ``min_word_count`` times in the target; all others are one unknown word.
+    ``block_bytes``, ``shard_ngrams`` and ``fan_in`` bound a task's memory and not the result. Nor does the result
+    depend on ``passes``: each totals a share of the n-grams, so more of them take less disk and more time.
     """
 
     order: int = 2
     prior_strength: float = 1000.0
     min_word_count: int = 2
-    max_target_documents: int = 500_000
     block_bytes: int = 3 << 20
     shard_ngrams: int = 1_000_000
     fan_in: int = 8192
-    seed: int = DEFAULT_SEED
+    passes: int = 2
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.prior_strength <= 0:
-            raise ValueError("order and prior_strength must be positive")
+        if self.order < 1 or self.prior_strength <= 0 or self.passes < 1:
+            raise ValueError("order, prior_strength and passes must be positive")
         if self.fan_in < 2:
             raise ValueError("fan_in must be at least 2")
 
@@ -76,10 +74,9 @@ def cross_entropy_difference(
     0. An empty table gives no rows, and other columns play no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    chosen = labelled_sample(texts, target.select("doc_id").distinct(), settings.max_target_documents, settings.seed)
-    chosen = F.broadcast(materialize(chosen.withColumn("in_target", F.lit(True))))
-    marked = texts.join(chosen, "doc_id", "left").fillna({"in_target": False})
-    blocks = materialize(_token_blocks(marked, settings).withColumn("block", F.monotonically_increasing_id()))
+    chosen = materialize_and_release(target.select(F.col("doc_id").cast("long")))
+    tokenized = _token_blocks(with_membership(texts, chosen, "doc_id", "in_target"), settings)
+    blocks = materialize_and_release(tokenized.withColumn("block", F.monotonically_increasing_id()))
 
     totals = blocks.agg(F.count("*"), F.sum("n_words"), F.sum("n_target"), F.sum("n_background")).first()
     n_blocks, n_words, *sizes = (total or 0 for total in totals)
@@ -110,9 +107,12 @@ def cross_entropy_difference(
     def beside_blocks(answers: DataFrame) -> PandasCogroupedOps:
         return blocks.groupBy("block").cogroup(answers.groupBy("block"))
 
-    word_answers = of_words.answers(blocks.mapInArrow(ask_for_words, QUESTION), n_blocks)
-    ngram_answers = of_ngrams.answers(beside_blocks(word_answers).applyInArrow(ask_for_ngrams, QUESTION), n_blocks)
-    answers = word_answers.withColumn("of_words", F.lit(True)).union(ngram_answers.withColumn("of_words", F.lit(False)))
+    word_answers = materialize_and_release(of_words.answers(blocks.mapInArrow(ask_for_words, QUESTION), n_blocks))
+    questions = beside_blocks(word_answers).applyInArrow(ask_for_ngrams, QUESTION)
+    answers = word_answers.withColumn("of_words", F.lit(True))
+    for turn in range(settings.passes):
+        answered = of_ngrams.answers(questions.where(F.col("shard") % settings.passes == turn), n_blocks)
+        answers = answers.union(materialize_and_release(answered).withColumn("of_words", F.lit(False)))
     return beside_blocks(answers).applyInArrow(score, _SCORES)
 
 
@@ -139,7 +139,8 @@ def _vocabulary_size(blocks: DataFrame, settings: ModelSettings) -> int:
             yield pa.record_batch({"word": block.words[is_used].view(np.int64), "n": counts[is_used]})
 
     partial = blocks.where("n_target > 0").mapInArrow(count, "word bigint, n bigint")
-    return partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= settings.min_word_count).count()
+    known = partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= settings.min_word_count)
+    return materialize_and_release(known.agg(F.count("*"))).first()[0]
 
 
 def _token_blocks(marked: DataFrame, settings: ModelSettings) -> DataFrame:

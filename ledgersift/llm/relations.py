@@ -45,6 +45,14 @@ def rows_not_in(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Data
     return marked.where(~F.col(mark)).unionByName(cleared).drop(mark)
 
 
+def with_membership(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a column that says whether a row's ``key`` is in a stored table, shuffling few rows beyond those that are."""
+    marked, mark = _mark_possible_matches(rows, listed, key)
+    possible, members = F.col(mark) & F.col(key).isNotNull(), listed.select(key, F.lit(True).alias(name)).distinct()
+    looked_up = marked.where(possible).join(members, key, "left").fillna({name: False})
+    return marked.where(~possible).withColumn(name, F.lit(False)).unionByName(looked_up).drop(mark)
+
+
 def _mark_possible_matches(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, str]:
     """Test rows against a bitmap of the listed keys' hashes. Its size is bounded; when it fills up it passes all."""
     n_words = min(listed.count() * _BITS_PER_ID // 64 + 1, _MAX_BITMAP_WORDS)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 
@@ -55,6 +56,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark free the shuffles of just this step at once, not at some garbage collection."""
+    conf = frame.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A query takes the setting when it is built.
+        released = frame.select("*")
+    finally:
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(released)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all cores, ahead of work that costs far more than their bytes suggest.
 

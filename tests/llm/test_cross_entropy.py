@@ -66,6 +66,16 @@ def test_every_word_that_the_target_repeats_is_known_however_many_there_are(spar
     assert found == losses_by_hand(texts, [True, True, False, False], settings)
 
 
+def test_every_chosen_document_is_counted_in_the_target_however_many_there_are(spark):
+    docs, n_chosen = spark.range(510_000).selectExpr("id AS doc_id", "'word' AS text"), 505_000
+    scored = cross_entropy_difference(docs, docs.where(f"doc_id < {n_chosen}"))
+    groups = scored.groupBy("in_target", "target_loss").count().orderBy("in_target").collect()
+    assert [(row["in_target"], row["count"]) for row in groups] == [(False, 5000), (True, n_chosen)]
+    prior = ModelSettings().prior_strength
+    alone = (n_chosen + prior / 3) / (2 * n_chosen + prior)
+    assert groups[0]["target_loss"] == pytest.approx(-math.log2((n_chosen + prior * alone) / (n_chosen + prior)))
+
+
 def test_an_ngram_of_every_block_is_totalled_without_any_task_hearing_from_them_all(spark):
     class Watched(CountExchange):
         def _number(self, asked):
