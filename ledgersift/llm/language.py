@@ -11,7 +11,7 @@ import functools
 import math
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,16 @@ from ledgersift.llm.texts import (
     text_chunks,
     valid_text,
 )
-from ledgersift.workspace import materialize, small_table, spread
+from ledgersift.workspace import concurrently, materialize, small_table, spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 
 _PREDICTION = "lang_pred string, score double, accepted boolean"
 _WINDOW = 1 << 16
+_HELD_OUT_SHARE = 0.2
+# No held-out document counts as better than this, or a sample of copies would leave no room for a new word.
+_BEST_HELD_OUT_SCORE = 0.95
 _GAP = ord(" ")
 # Set in a folded character that is a combining mark: part of a word, but no letter.
 _MARK = 1 << 21
@@ -49,7 +52,12 @@ class LanguageSettings:
 
     A language contains an n-gram that makes up ``1 / capacity`` of its n-grams or more, so it has at most ``capacity``.
     It must also use it ``min_relative_use`` times as much as the language that uses it most, which keeps quotations and
-    wrong labels out. A text is accepted if its best language contains ``min_score`` of its n-grams.
+    wrong labels out.
+
+    Languages of one alphabet share many n-grams, so each gets a threshold from the scores of a fifth of its sample
+    under filters learned from the rest. A text is accepted if it misses at most ``max_relative_misses`` times the share
+    of n-grams that the worst of those does, and scores ``min_relative_score`` times their median, which junk in the
+    sample hardly moves. No threshold is below ``min_score``, which also serves if nothing can be held out.
     """
 
     orders: tuple[int, ...] = (2, 3, 4)
@@ -59,6 +67,8 @@ class LanguageSettings:
     slot_bits: int = 20
     probes: int = 3
     min_score: float = 0.3
+    min_relative_score: float = 0.6
+    max_relative_misses: float = 3.0
     seed: int = DEFAULT_SEED
 
     def slots(self, ngrams: np.ndarray) -> Iterator[np.ndarray]:
@@ -77,9 +87,13 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``. Rows with a null ``lang`` are ignored."""
         languages, sample = _training_sample(docs, settings)
-        slices = _slices(_typical_ngrams(sample, settings), len(languages), settings)
-        fill = np.array([np.mean(slices[number // 8] >> number % 8 & 1) for number in range(len(languages))])
-        return cls(SlicedFilters(languages, slices, fill**settings.probes, settings, _folding()))
+        sample = materialize(sample)
+        filters, thresholds = concurrently(
+            docs.sparkSession,
+            lambda: _learn(languages, sample, settings),
+            lambda: _thresholds(languages, sample, settings),
+        )
+        return cls(replace(filters, thresholds=thresholds))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``accepted``, from the whole ``text`` alone.
@@ -105,6 +119,7 @@ class SlicedFilters:
     languages: tuple[str, ...]
     slices: np.ndarray
     false_positive_rates: np.ndarray
+    thresholds: np.ndarray
     settings: LanguageSettings
     fold: CharacterTable
 
@@ -121,9 +136,9 @@ class SlicedFilters:
         chance = self.false_positive_rates
         shares = (hits / np.maximum(totals, 1)[:, None] - chance) / np.maximum(1 - chance, np.finfo(float).tiny)
         shares = shares.clip(0, 1) * has_letter[:, None]
-        names = np.array([*self.languages, UNDETERMINED], object)[np.where(has_letter, shares.argmax(axis=1), -1)]
-        scores = shares.max(axis=1)
-        return [names, scores, has_letter & (scores >= self.settings.min_score)]
+        best, scores = shares.argmax(axis=1), shares.max(axis=1)
+        names = np.array([*self.languages, UNDETERMINED], object)[np.where(has_letter, best, -1)]
+        return [names, scores, has_letter & (scores >= self.thresholds.take(best))]
 
     def _popcounts(self, ngrams: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
         """For each text and language, the number of n-grams whose mask has the language's bit."""
@@ -136,6 +151,23 @@ class SlicedFilters:
         return np.hstack(counts)
 
 
+def _learn(languages: tuple[str, ...], sample: DataFrame, settings: LanguageSettings) -> SlicedFilters:
+    """The filters of a sample, as yet without thresholds."""
+    slices = _slices(_typical_ngrams(sample, settings), len(languages), settings)
+    fill = np.array([np.mean(slices[number // 8] >> number % 8 & 1) for number in range(len(languages))])
+    return SlicedFilters(languages, slices, fill**settings.probes, np.zeros(len(languages)), settings, _folding())
+
+
+def _thresholds(languages: tuple[str, ...], sample: DataFrame, settings: LanguageSettings) -> np.ndarray:
+    """Each language's least accepted score, from its held-out documents that are recognised as such."""
+    trial = LanguageIdentifier(_learn(languages, sample.where("NOT held_out"), settings))
+    recognised = trial.identify(sample.where("held_out")).where("accepted AND lang_pred = lang")
+    by_median = settings.min_relative_score * F.median("score")
+    by_worst = 1 - settings.max_relative_misses * (1 - F.least(F.min("score"), F.lit(_BEST_HELD_OUT_SCORE)))
+    found = dict(recognised.groupBy("lang").agg(F.greatest(by_median, by_worst)).collect())
+    return np.maximum([found.get(lang, 0.0) for lang in languages], settings.min_score)
+
+
 def _folding() -> CharacterTable:
     def fold(character: str) -> int:
         if character.isalpha():
@@ -169,7 +201,7 @@ def _ngrams(letters: Ragged, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarr
 
 
 def _training_sample(docs: DataFrame, settings: LanguageSettings) -> tuple[tuple[str, ...], DataFrame]:
-    """The languages, commonest first, and ``(number, text)`` of each one's documents with the lowest draws.
+    """The languages, commonest first, and ``(number, lang, held_out, text)`` of each one's lowest draws.
 
     No text is read to choose them, and a language is thinned to about twice its quota before it is ranked.
     """
@@ -183,9 +215,11 @@ def _training_sample(docs: DataFrame, settings: LanguageSettings) -> tuple[tuple
     languages = F.broadcast(small_table(docs.sparkSession, rates, "lang string, number int, rate double"))
     thinned = labelled.join(languages, "lang").where("draw < rate")
     lowest_draws = F.slice(F.sort_array(F.collect_list("draw")), 1, settings.max_documents)
-    cutoffs = F.broadcast(thinned.groupBy("number").agg(F.array_max(lowest_draws).alias("cutoff")))
-    sample = thinned.join(cutoffs, "number").where("draw <= cutoff")
-    return tuple(sizes), spread(sample, "draw").select("number", valid_text().alias("text"))
+    last_taught = F.element_at(lowest_draws, F.ceil(F.size(lowest_draws) * (1 - _HELD_OUT_SHARE)).cast("int"))
+    cutoffs = thinned.groupBy("number").agg(F.array_max(lowest_draws).alias("cutoff"), last_taught.alias("last_taught"))
+    sample = spread(thinned.join(F.broadcast(cutoffs), "number").where("draw <= cutoff"), "draw")
+    held_out = (F.col("draw") > F.col("last_taught")).alias("held_out")
+    return tuple(sizes), sample.select("number", "lang", held_out, valid_text().alias("text"))
 
 
 def _typical_ngrams(sample: DataFrame, settings: LanguageSettings) -> DataFrame:

@@ -56,6 +56,13 @@ def test_the_filter_drops_only_texts_in_no_learned_language(spark, identifier):
     assert by_id(identifier.keep_accepted(docs)) == by_id(docs.where("doc_id < 3"))
 
 
+def test_an_unlearned_language_in_a_learned_alphabet_is_dropped(spark, identifier):
+    learned, unlearned = ALPHABETS["first"], ALPHABETS["first"][::-1]
+    docs = documents(spark, [prose(seed, 200, letters) for letters in (learned, unlearned) for seed in range(50, 60)])
+    assert all(row["score"] > LanguageSettings().min_score for row in by_id(identifier.identify(docs)))
+    assert [row["doc_id"] for row in by_id(identifier.keep_accepted(docs))] == [*range(10)]
+
+
 def test_scores_equal_the_share_of_known_ngrams(spark):
     def ngrams(text):
         padded = f" {' '.join(text.replace('.', ' ').split())} "
