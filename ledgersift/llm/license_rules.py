@@ -25,9 +25,11 @@ _OR = r"(?:license|[0-9]) (?:or|and)(?: under)?(?: the)?"
 _NAMED = rf"(?:{_GRANT}|{_OR}|^license) "
 _GNU_VERSION = r"(?: [al]?gpl)?(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
 _CC_TERMS = r"(?: (?:nc|nd|sa|non ?commercial|no ?deriv[a-z]*|share ?alike)\b){0,2}"
+# Repeated possessively, this is matched in a loop without backtracking, so a tag may have any length.
+_TAG_WORD = r"(?!endoftag\b|spdx license identifier\b)[a-z0-9.]++"
 
 SENTENCES = {
-    "spdx": r"spdx license identifier ([a-z0-9.]++(?: [a-z0-9.]++){0,24}?)(?= endoftag)",
+    "spdx": rf"spdx license identifier ({_TAG_WORD}(?: {_TAG_WORD})*+)(?= endoftag)",
     "copyright": r"copyright (?:c |copyright )?[0-9]{4}",
     "reserved": r"all rights reserved",
     "mit": rf"{_NAMED}(?:mit|expat)|^(?:the )?mit license(?: mit)?(?=$| copyright)",

@@ -22,8 +22,16 @@ COLUMNS = ("license", "license_category", "licenses", "sentence_ids", "n_unknown
 # line break ends none, because notices are wrapped.
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\binc\.)(?<!\bltd\.)(?<!\bcorp\.)[\"')]*(?=\s|$)|\n[^\p{L}\p{N}\n]*+\n"
 
+# A tag runs to the end of its line or to the next tag. Text that opens with three plain words, with no licence's name
+# at their head and no operator among them, is prose and no licence expression: it counts as an unknown sentence.
+_PROSE = (
+    r"[ \t]*+(?!(?:mit|isc|bsd|apache|zlib|bsl|cc|[al]?gpl|gfdl|mpl|epl|unlicense)\b)"
+    r"(?:(?!(?:and|or|with)\b)[a-z]++(?!\S)[ \t]*+){3}"
+)
+_TAG = rf"(spdx-license-identifier:(?!{_PROSE})(?:(?!spdx-license-identifier:)[^\n])*+)"
+
 _NORMAL_FORM = (
-    (r"(spdx-license-identifier:[^\n]*)", "$1 endoftag "),
+    (_TAG, "$1 endoftag "),
     ("©", " copyright "),
     ("licenc", "licens"),
     (r"(?<=[0-9])\+", " or later "),

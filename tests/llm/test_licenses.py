@@ -90,6 +90,24 @@ def test_the_strictest_licence_is_found_anywhere_in_a_long_text(spark):
     ]
 
 
+def test_every_licence_of_a_tag_is_found_however_long_the_tag_is(spark):
+    # The tags and the LicenseRef names are made up for the test.
+    seven = "GPL-2.0-or-later LGPL-2.1-or-later BSD-3-Clause BSD-2-Clause CC-BY-SA-4.0 Apache-2.0 MIT".split()
+    tags = [
+        " AND ".join(seven),
+        "(BSD-3-Clause OR Zlib) AND " * 5000 + "CC-BY-NC-4.0",
+        "Zlib SPDX-License-Identifier: MPL-2.0",
+        "LicenseRef" + "-part" * 5000,
+    ]
+    *rows, long_name = scanned(spark, [f"// SPDX-License-Identifier: {tag}\nint main();" for tag in tags])
+    assert [(row["licenses"], row["license_category"]) for row in rows] == [
+        (seven, "copyleft"),
+        (["BSD-3-Clause", "Zlib", "CC-BY-NC-4.0"], "non_commercial"),
+        (["Zlib", "MPL-2.0"], "weak_copyleft"),
+    ]
+    assert long_name["licenses"] == [tags[-1].upper()]
+
+
 def test_endless_tags_and_grants_neither_hang_nor_overflow_the_matcher(spark):
     texts = ["SPDX-License-Identifier: " + "abcdefghijklmnop " * 5000, "Licensed under CC BY-NC-SA" + " nc" * 50_000]
     assert [row["licenses"] for row in scanned(spark, texts)] == [[], ["CC-BY-NC-SA"]]
