@@ -17,7 +17,7 @@ from ledgersift.plans import monitoring
 from ledgersift.plans.monitoring_sql import FILL_HOURLY_GAPS, GATEWAY_SERIES, HOURLY_ROLLUP
 from ledgersift.sources.results import ResultFolder
 from ledgersift.workspace import small_table
-from tests.support import assert_same_rows, query, to_pandas
+from tests.support import assert_same_rows, plan_of, query, to_pandas
 
 HOUR = datetime.timedelta(hours=1)
 
@@ -288,6 +288,12 @@ def test_only_exact_recurrences_on_the_unit_circle_are_noiseless(spark):
     assert [row[0] for row in table.select(forecasting.is_noiseless()).collect()] == [case[2] for case in cases]
 
 
+def test_the_noiseless_check_differences_a_series_once(spark):
+    table = spark.range(1).selectExpr("sequence(id, 20000) AS volumes", "int(id + 1) AS d", "20000 AS n_train")
+    checked = table.select(forecasting.is_noiseless().alias("is_noiseless"))
+    assert plan_of(checked).count("aggregate(") == 1 and checked.first().is_noiseless
+
+
 def test_a_stray_timestamp_costs_rolling_forecasts_with_a_bounded_history_nothing(spark):
     trade = as_series(spark, {"shop": np.random.default_rng(13).poisson(20, 300)})
     stray = small_table(spark, [("shop", datetime.datetime(1970, 1, 1), 1)], "name string, at timestamp_ntz, y double")
