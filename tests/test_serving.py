@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.features import FEATURES
 from ledgersift.operators.drift import feature_drift
 from ledgersift.operators.ensemble import Ensemble, ModelShelf
+from ledgersift.operators.explanation import contributions
 from ledgersift.operators.scaling import usable_rows
 from ledgersift.plans import ingestion_sql, screening_sql, serving
 from ledgersift.sources.results import ResultFolder
@@ -76,6 +77,22 @@ def test_contributions_are_averages_over_all_orders_of_the_features(spark, awkwa
         assert one.contribution[name] == pytest.approx(np.mean(gains), abs=1e-12)
 
 
+def test_sets_that_differ_only_in_typical_features_are_scored_once(spark):
+    scored = []
+
+    class Product:
+        def score_features(self, rows):
+            scored.append(rows)
+            return rows.withColumn("ensemble", F.col("hour") * F.col("num_items"))
+
+    typical = dict.fromkeys(FEATURES, 1.0)
+    rows = pd.DataFrame([{"txn_id": 1, **typical, "hour": 3.0, "num_items": 5.0}, {"txn_id": 2, **typical}])
+    found = contributions(Product(), spark.createDataFrame(rows), typical).collect()
+    shares = {(row.txn_id, row.feature): row.contribution for row in found if row.contribution != 0}
+    assert len(found) == 14 and shares == pytest.approx({(1, "hour"): 6, (1, "num_items"): 8})
+    assert scored[0].count() == 4 + 1
+
+
 def test_retraining_compares_both_ensembles_on_rows_that_neither_saw(spark, awkward_dir, tmp_path, monkeypatch):
     taught, fit = [], Ensemble.fit
     monkeypatch.setattr(Ensemble, "fit", lambda rows, settings: taught.append(rows) or fit(rows, settings))
