@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURES
-from ledgersift.operators import classifiers
+from ledgersift.operators import classifiers, ranking
 from ledgersift.operators.classifiers import BinnedRows, BoostedTrees, BoostingSettings, ForestSettings, RandomForest
 from ledgersift.operators.decision import decide
 from ledgersift.operators.ensemble import MODELS, SCORES, Ensemble
@@ -99,6 +99,13 @@ def test_model_comparison_describes_the_saved_scores(spark, small_dir, tmp_path)
     assert_metrics_describe(metrics, to_pandas(ResultFolder(spark, tmp_path).read("test_scores"), "txn_id"))
 
 
+def test_metrics_and_curves_share_one_ranking_of_the_holdout(spark, awkward_dir, tmp_path, monkeypatch):
+    ranked, sweep = [], ranking.sweep
+    monkeypatch.setattr(ranking, "sweep", lambda *given, **options: ranked.append(given) or sweep(*given, **options))
+    assert training.trained_model_comparison(spark, awkward_dir, tmp_path, FEW_TREES).count() == 4
+    assert len(ranked) == 1
+
+
 def test_supervised_models_see_neither_the_holdout_nor_the_partitioning(spark, awkward_dir):
     rows = usable_rows(read_ledger(spark, awkward_dir))
     train, holdout = rows.where("txn_id < 3000"), rows.where("txn_id >= 3000")
