@@ -45,3 +45,12 @@ def test_rows_that_no_cut_separates_go_down_the_trees_once(monkeypatch):
     for _ in range(5):
         scorer.totals(random.uniform(-1, 1, (1000, 2)))
     assert len(sent) == 4
+
+
+def test_small_trees_are_applied_without_walking_them(monkeypatch):
+    random = np.random.default_rng(18)
+    model = tuple(random_tree(random, depth, 5, 1) for depth in (6, 0, 11, 1, 12, 8))
+    assert max(np.count_nonzero(~tree.is_split) for tree in model) > 128
+    monkeypatch.delattr(trees._Scorer, "_turns")
+    points = random.normal(size=(700, 5)).round(1)
+    assert list(trees._Scorer(model).totals(points)) == [sum(walk(tree, point) for tree in model) for point in points]
