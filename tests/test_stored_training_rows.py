@@ -5,7 +5,7 @@ import pytest
 from ledgersift.functions.features import LABEL
 from ledgersift.operators.ensemble import Ensemble
 from ledgersift.operators.scaling import usable_rows
-from ledgersift.plans import training
+from ledgersift.plans import serving, training
 from ledgersift.sources.tables import read_ledger, table_path
 from tests.support import FEW_TREES, assert_same_rows, plan_of
 
@@ -26,6 +26,7 @@ def wide_dir(spark, awkward_dir, tmp_path_factory):
     [
         training.ensemble_training_run,
         training.score_new_transactions,
+        serving.score_with_saved_models,
     ],
 )
 def test_training_scans_only_the_columns_it_needs(spark, wide_dir, tmp_path, monkeypatch, job):
