@@ -41,3 +41,9 @@ def test_training_scans_only_the_columns_it_needs(spark, wide_dir, tmp_path, mon
     assert "FileScan parquet" in plan and "log_amount" not in plan
     assert not any("txn_history" in path for path in rows.inputFiles())
     assert_same_rows(rows, usable_rows(read_ledger(spark, wide_dir)))
+
+
+def test_boosting_gives_the_same_rows_however_the_ledger_is_stored(spark, awkward_dir, wide_dir):
+    narrow, wide = (training.gradient_boosting(spark, folder, settings=FEW_TREES) for folder in (awkward_dir, wide_dir))
+    assert "FileScan parquet" in plan_of(wide)
+    assert_same_rows(wide, narrow)
