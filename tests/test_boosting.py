@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from ledgersift.operators import boosting, classifiers
@@ -33,3 +34,29 @@ def test_large_boosting_draws_single_rows_without_unfolding_them(spark, monkeypa
     assert one.to_frame(spark).collect() == seven.to_frame(spark).collect()
     _, low, high = one.trees[0].value
     assert (low, high) == pytest.approx((-0.6, 0.6), abs=0.03) and not math.isclose(high, 0.6)
+
+
+def test_blocks_that_share_a_task_send_one_histogram_and_give_the_same_trees(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("double(id % 31) AS x", "double(id % 37) AS y", "int(id % 7 = 0) AS is_anomaly")
+    received, sums_of_nodes = [], boosting._sums_of_nodes
+    monkeypatch.setattr(boosting, "_sums_of_nodes", lambda *given: received.append(given[2]) or sums_of_nodes(*given))
+    monkeypatch.setattr(classifiers, "MAX_ROW_TREE_PAIRS", 0)
+    monkeypatch.setattr(boosting, "CELLS_PER_BLOCK", 200)
+
+    def fit(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return BoostedTrees.fit(rows, ["x", "y"], BoostingSettings(trees=2, max_depth=3)).to_frame(spark).collect()
+
+    assert fit(cores=1) == fit(cores=3)
+    assert len(received[0][0, 0][0]) == 31
+
+
+def test_margins_stay_right_between_rare_checkpoints(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("double(id % 31) AS x", "int(id % 31 > id % 47) AS is_anomaly")
+    written, checkpoint, settings = [], RDD.checkpoint, BoostingSettings(trees=10, max_depth=2)
+    monkeypatch.setattr(RDD, "checkpoint", lambda blocks: written.append(blocks) or checkpoint(blocks))
+    monkeypatch.setattr(classifiers, "MAX_ROW_TREE_PAIRS", 0)
+    found = BoostedTrees.fit(rows, ["x"], settings)
+    assert len(written) == 1
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 3)
+    assert found.to_frame(spark).collect() == BoostedTrees.fit(rows, ["x"], settings).to_frame(spark).collect()
