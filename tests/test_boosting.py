@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import boosting, classifiers
 from ledgersift.operators.classifiers import BinnedRows, BoostedTrees, BoostingSettings
+from ledgersift.plans import training
+from ledgersift.sources.results import ResultFolder
+from ledgersift.sources.tables import table_path
 
 
 def test_without_random_draws_counts_give_the_boosted_trees_of_mllib(spark, monkeypatch):
@@ -60,3 +63,19 @@ def test_margins_stay_right_between_rare_checkpoints(spark, monkeypatch):
     assert len(written) == 1
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 3)
     assert found.to_frame(spark).collect() == BoostedTrees.fit(rows, ["x"], settings).to_frame(spark).collect()
+
+
+def test_the_boosting_job_learns_from_every_training_row_of_a_large_ledger(spark, tmp_path, monkeypatch):
+    # The transactions are made up for the test.
+    ledger = spark.range(1_300_000).selectExpr(
+        *("id AS txn_id", "TIMESTAMP_NTZ '2024-01-01' AS ts", "1L AS merchant_id", "double(id % 100) AS amount"),
+        *("12 AS hour", "1 AS num_items", "1 AS day_of_week", "0 AS country_risk", "1 AS sessions_today"),
+        *("int(id % 100 = 99) AS is_anomaly", "'' AS memo"),
+    )
+    ledger.write.parquet(table_path(tmp_path, "txn_history"))
+    given = []
+    monkeypatch.setattr(classifiers, "boost", lambda *task: given.append(task[1]) or boosting.boost(*task[:2], 1))
+    training.gradient_boosting(spark, str(tmp_path), tmp_path / "results")
+    expected, report = {0: 1_029_600, 1: 10_400}, ResultFolder(spark, tmp_path / "results").read("training_classes")
+    assert dict(given[0].groupBy("is_anomaly").sum("count").collect()) == expected
+    assert dict(report.select("is_anomaly", "n_rows").collect()) == expected
