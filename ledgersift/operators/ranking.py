Count normals before the sort in ensemble_weight_search

Symptom: ensemble_weight_search wrote 609 MB of shuffle and read 623 MB for 0.06 GB of input.
Evidence: Every case was copied for each of the 67 blends before a range shuffle, which moved 36.8 million rows (550 MB) only to merge them into 0.6 million.
Fix: Each task now sends one narrow row with a count for the normals between the same two anomalies. The anomaly scores broadcast for that are held to a million (8 MB); normals above them are sorted as before, so results stay exact and the saving shrinks beyond about 15,000 anomalies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2083 -> 1065 s, shuffle 4.25 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 30 -> 42 s, peak JVM execution memory of a task 873 -> 302 MB; at 6 GB of input CPU 11972 -> 6150 s, shuffle 25.45 -> 7.33 GB, spill 11.96 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 66 -> 84 s, peak JVM execution memory of a task 956 -> 807 MB; with hot keys, at 1 GB of input CPU 2099 -> 914 s, shuffle 4.25 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 873 -> 302 MB.

@@ -22,7 +22,7 @@ from ledgersift.functions.numeric import min_max_scale
 from ledgersift.functions.tabular import computed_once
 from ledgersift.operators.joins import attach, null_safe_join
 from ledgersift.operators.metrics import confusion_counts, precision_recall_f1
-from ledgersift.operators.quantiles import SKETCH_ACCURACY
+from ledgersift.operators.quantiles import SKETCH_ACCURACY, sketch_quantiles
 from ledgersift.workspace import materialize, spread_width
 
 # The estimates cut each group's anomalies into 2 ** 11 slices.
@@ -31,6 +31,9 @@ _SLICE_BITS = 11
 POINTS_PER_RANGE = 4_000_000
 _SAMPLES_PER_RANGE = 64
 
+# Pooling broadcasts this many scores at most, 8 MB, however many anomalies there are.
+MAX_POOLING_CUTS = 1_000_000
+
 # A task holds one such range of one round in memory.
 POINTS_PER_PACKED_RANGE = 1_000_000
 
@@ -64,6 +67,26 @@ def condensed_points(
     return _summed(in_order.mapInArrow(merge_runs, points.schema), keys)
 
 
+def pool_normals(cases: DataFrame, keys: Sequence[str], score: str = "score", label: str = LABEL) -> DataFrame:
+    """Shrink the stored cases of a few groups to rows with a ``weight`` that have the same ``ranking_quality``.
+
+    Normals between the same two anomalies rank alike, so each task counts them before anything is shuffled. That takes
+    the anomalies' scores. If they are too many, the lowest ones serve, among which a useful scorer puts most normals,
+    and the normals above those keep a row each.
+    """
+    cases = cases.where(is_labelled(label) & F.col(score).isNotNull()).select(*keys, score, label)
+    cuts = materialize(_lowest_scores(cases.where(is_anomalous(label)), keys, score))
+    with_cuts = null_safe_join(cases, F.broadcast(cuts), keys, "left")
+    is_pooled = is_normal(label) & (F.col("_cuts").isNull() | (F.col(score) <= F.element_at("_cuts", -1)))
+    pools = materialize(
+        _with_cuts_passed(with_cuts.where(is_pooled), F.col("_cuts"), F.col(score), MAX_POOLING_CUTS.bit_length())
+        .groupBy(*keys, _rank_among_cuts(score).alias("_rank"))
+        .agg(F.min(score).alias(score), F.lit(0).alias(label), F.count("*").alias("weight"))
+    )
+    singles = with_cuts.where(~is_pooled).select(*cases.columns, F.lit(1).alias("weight"))
+    return singles.union(pools.select(singles.columns))
+
+
 def sweep(points: DataFrame, keys: Sequence[str], only_hits: bool = False) -> DataFrame:
     """Add the confusion counts of flagging at or above each point, and number the points from the highest down.
 
@@ -273,6 +296,17 @@ def _summed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys, "threshold").agg(*(F.sum(name).alias(name) for name in ("_hits", "_alarms")))
 
 
+def _lowest_scores(cases: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Each group's lowest distinct scores as sorted ``_cuts``. The groups share ``MAX_POOLING_CUTS`` by their sizes."""
+    n_cases = cases.count()
+    if n_cases > MAX_POOLING_CUTS:
+        # The share leaves room for the sketch's error.
+        share = max(MAX_POOLING_CUTS / n_cases - 1 / SKETCH_ACCURACY, 0.0)
+        limits = sketch_quantiles(cases, score, keys, {"_limit": share})
+        cases = attach(cases, limits, keys).where(F.col(score) <= F.col("_limit"))
+    return cases.groupBy(*keys).agg(F.sort_array(F.collect_set(score)).alias("_cuts"))
+
+
 def _merge_normals(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     """Merge sorted points. The batch's first and last score stay apart, since their ties may go on in another batch."""
     scores, hits, alarms = (batch[name].to_numpy() for name in ("threshold", "_hits", "_alarms"))
@@ -374,11 +408,14 @@ def _ranked_among_cuts(cases: DataFrame, cuts: DataFrame, keys: Sequence[str], s
     """Replace each score by its rank among fewer than ``2 ** bits`` sorted cuts: even at a cut, odd between two."""
     with_cuts = attach(cases.where(F.col(score).isNotNull()), cuts, keys)
     searched = _with_cuts_passed(with_cuts, F.col("_cuts"), F.col(score), bits)
-    is_at_cut = F.get("_cuts", F.col("_passed") - 1) == F.col(score)
-    rank = 2 * F.col("_passed") + F.when(is_at_cut, 0).otherwise(1)
 
     # A filter on the rank that was pushed down through the search would double in size with every step.
-    return searched.withColumn(score, computed_once(rank)).drop("_cuts", "_passed")
+    return searched.withColumn(score, computed_once(_rank_among_cuts(score))).drop("_cuts", "_passed")
+
+
+def _rank_among_cuts(score: str) -> Column:
+    is_at_cut = F.get("_cuts", F.col("_passed") - 1) == F.col(score)
+    return 2 * F.col("_passed") + F.when(is_at_cut, 0).otherwise(1)
 
 
 def _curve(swept: DataFrame, keys: Sequence[str], measures: Mapping[str, tuple[Column | float, Column]]) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgersift.functions.numeric import as_column, as_flag, is_finite, min_max_
 from ledgersift.functions.tabular import as_lines
 from ledgersift.operators.joins import attach, attach_stats
 from ledgersift.operators.quantiles import sketch_quantiles, summarize
-from ledgersift.operators.ranking import condensed_points, ranking_quality
+from ledgersift.operators.ranking import condensed_points, pool_normals, ranking_quality
 from ledgersift.workspace import materialize, spread_if_narrow
 
 # The share of anomalies to assume when there are no labels.
@@ -118,15 +118,17 @@ def search_weights(cases: DataFrame, scores: Sequence[str], step: int = 10, blen
     The weights are the columns ``w_<score>``, and ``is_best`` marks the highest result. All candidates are ranked in
     a single sweep.
     """
-    names = [f"w_{score}" for score in scores]
+    names, keys = [f"w_{score}" for score in scores], ["blend_no"]
     grid = {shares for shares in itertools.product(range(0, 101, step), repeat=len(scores)) if sum(shares) == 100}
     grid.add(tuple(round(100 * weight) for weight in blend.weights))
-    candidates = as_lines(dict(zip(names, shares)) for shares in sorted(grid))
+    candidates = as_lines(dict(zip(names, shares), blend_no=number) for number, shares in enumerate(sorted(grid)))
     blended = nine_decimals(sum(F.col(name) * F.col(score) for name, score in zip(names, scores)) / 100)
-    trials = spread_if_narrow(cases, "txn_id").select(LABEL, *scores, candidates).withColumn("score", blended)
-    points = condensed_points(trials, names)
+    stored = materialize(spread_if_narrow(cases, "txn_id").select(LABEL, *scores))
+    # In billionths the scores keep their order and ties, and whole numbers compress better in a shuffle.
+    trials = stored.select("*", candidates).withColumn("score", blended * 1e9)
+    points = condensed_points(pool_normals(trials, keys), keys, weight=F.col("weight"))
     results = materialize(
-        cases.sparkSession.range(1).select(candidates).join(ranking_quality(points, names), names, "left")
+        cases.sparkSession.range(1).select(candidates).join(ranking_quality(points, keys), keys, "left")
     )
     is_best = as_flag(F.col("_highest") - F.col("average_precision") <= _BEST_WITHIN)
     return attach_stats(results, results.agg(F.max("average_precision").alias("_highest"))).select(

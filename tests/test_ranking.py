@@ -7,7 +7,7 @@ from ledgersift.operators import ranking
 from ledgersift.operators.scores import DEFAULT_BLEND, search_weights
 from ledgersift.plans import scoring
 from ledgersift.workspace import small_table
-from tests.support import auroc, average_precision, configured, to_pandas
+from tests.support import assert_same_rows, auroc, average_precision, configured, to_pandas
 
 
 def test_six_cases_by_hand(spark):
@@ -55,6 +55,22 @@ def test_weight_search_by_hand(spark):
     assert len(outcomes) == 67 and set(outcomes) == {(True, 1.0, 1), (False, 0.5, 0)}
 
 
+def test_weight_search_sorts_no_row_per_case_and_blend(spark, monkeypatch):
+    def condense(rows, *keys, **options):
+        sorted_rows.append(rows.count())
+        return ranking.condensed_points(rows, *keys, **options)
+
+    sorted_rows, rng = [], np.random.default_rng(8)
+    monkeypatch.setattr("ledgersift.operators.scores.condensed_points", condense)
+    rows = pd.DataFrame({"txn_id": np.arange(5000) // 2, "is_anomaly": rng.binomial(1, 0.01, 5000)})
+    rows[list("abc")] = rng.normal(rows.is_anomaly, size=(3, 5000)).T.round(2)
+    found = search_weights(spark.createDataFrame(rows), "abc").collect()
+    assert len(found) == 67 and sorted_rows[0] < 67 * 5000 / 20
+    for row in found:
+        blended = ((row.w_a * rows.a + row.w_b * rows.b + row.w_c * rows.c) / 100).round(9)
+        assert row.average_precision == pytest.approx(average_precision(rows.is_anomaly, blended), rel=1e-12)
+
+
 @pytest.fixture(scope="module")
 def cases():
     """Scorers that are hard to bin: heavy ties, a tiny range, and a wall of normals just under the best anomalies."""
@@ -84,6 +100,31 @@ def test_exact_areas_match_their_definitions_across_range_borders(spark, as_if_l
         assert row[1:] == pytest.approx((len(own), own.is_anomaly.sum(), *expected), rel=1e-10)
 
 
+def assert_pooling_keeps_the_areas(cases):
+    pooled = ranking.condensed_points(ranking.pool_normals(cases, ["scorer"]), ["scorer"], weight=F.col("weight"))
+    plain = ranking.score_points(cases, ["scorer"])
+    assert_same_rows(ranking.ranking_quality(pooled, ["scorer"]), ranking.ranking_quality(plain, ["scorer"]))
+
+
+def test_pooling_stays_exact_with_more_anomalies_than_it_may_broadcast(spark, monkeypatch, cases):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table) or broadcast(table))
+    monkeypatch.setattr(ranking, "MAX_POOLING_CUTS", 3000)
+    assert_pooling_keeps_the_areas(spark.createDataFrame(cases))
+    (cuts,) = (table for table in sent if "_cuts" in table.columns)
+    assert 1000 < cuts.select(F.explode("_cuts")).count() <= 3000
+
+
+@pytest.mark.parametrize("max_cuts", [ranking.MAX_POOLING_CUTS, 3])
+def test_pooling_keeps_the_areas_of_odd_groups(spark, monkeypatch, max_cuts):
+    monkeypatch.setattr(ranking, "MAX_POOLING_CUTS", max_cuts)
+    edges = [-np.inf, -1.0, -0.0, 0.0, 0.5, 0.5, 2.0, np.inf, None]
+    rows = [(name, label, score) for name, label in [("normals", 0), ("anomalies", 1), (None, 0)] for score in edges]
+    rows += [("mixed", label, score) for label in (0, 1, 2, None) for score in edges]
+    rows += [(None, 1, 0.0), (None, 1, 1.0), ("unsettled", None, 1.0)]
+    assert_pooling_keeps_the_areas(small_table(spark, rows, "scorer string, is_anomaly int, score double"))
+
+
 @pytest.mark.parametrize(("points_per_range", "n_parts"), [(ranking.POINTS_PER_RANGE, 8), (800, 20)])
 def test_one_huge_group_is_swept_in_even_parts(spark, as_if_large, monkeypatch, points_per_range, n_parts):
     monkeypatch.setattr(ranking, "POINTS_PER_RANGE", points_per_range)
