@@ -102,7 +102,8 @@ def scorer_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact AUROC and average precision per scorer and merchant, to find where a scorer ranks badly."""
     keys = ["scorer", "merchant_id"]
-    return ranking.ranking_quality(ranking.score_points(_cases(spark, data_dir, "merchant_id"), keys), keys)
+    cases = _cases(spark, data_dir, "merchant_id", by_txn=True)
+    return ranking.ranking_quality(ranking.score_points(cases, keys), keys)
 
 
 def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +111,18 @@ def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.estimate_ranking_quality(_cases(spark, data_dir), ["scorer"])
 
 
-def _distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores.distinct_scores(read_table(spark, data_dir, RISK_SCORES))
+def _distinct_scores(spark: SparkSession, data_dir: str, by_txn: bool = False) -> DataFrame:
+    return scores.distinct_scores(read_table(spark, data_dir, RISK_SCORES), by_txn)
 
 
-def _cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return scores.labelled_scores(_distinct_scores(spark, data_dir), read_ledger(spark, data_dir), *columns)
+def _cases(spark: SparkSession, data_dir: str, *columns: str, by_txn: bool = False) -> DataFrame:
+    """``by_txn`` saves a shuffle. The same rows come in other partitions, which would move a sketch's estimates."""
+    distinct = _distinct_scores(spark, data_dir, by_txn)
+    return scores.labelled_scores(distinct, read_ledger(spark, data_dir), *columns)
 
 
 def _scorer_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.score_points(_cases(spark, data_dir), ["scorer"])
+    return ranking.score_points(_cases(spark, data_dir, by_txn=True), ["scorer"])
 
 
 def _scorer_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
